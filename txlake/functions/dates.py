@@ -1,5 +1,6 @@
 """Dates and instants. Nothing here depends on the session's time zone."""
 
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import Column, Window, WindowSpec
@@ -32,6 +33,15 @@ def utc_date(instant: ColumnOrName) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
+def is_among(column: str, days: Iterable[date]) -> Column:
+    """Whether a date column holds one of the days, as a filter that prunes partitions.
+
+    Unlike ``isin``, this also works for the very early dates that senders use as placeholders.
+    """
+    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    return F.expr(f"{column} IN ({literals})" if literals else "false")
+
+
 def week_start(day: ColumnOrName) -> Column:
     """The Monday on or before the date."""
     return F.trunc(day, "week")

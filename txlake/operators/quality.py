@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType
 
 from txlake.config import DEFAULT_POLICY, Policy
 from txlake.functions.columns import named, or_zero
-from txlake.functions.dates import at_time
+from txlake.functions.dates import at_time, is_among
 from txlake.functions.money import AMOUNT, RATE, mean_amount, ratio
 from txlake.functions.text import is_filled
 from txlake.operators.ordering import values_at
@@ -83,7 +83,7 @@ def batch_metrics(
 def row_outcomes(feed: DataFrame, held_dates: list[date], policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Every delivered row with its joined ``issues`` and its ``outcome``: rejected, held or passed."""
     rules = business_rules(policy)
-    held = F.col("run_date").isin(held_dates)
+    held = is_among("run_date", held_dates)
     return feed.withColumns(
         {
             "issues": F.concat_ws("; ", *(F.when(rule.broken, rule.message) for rule in rules)),

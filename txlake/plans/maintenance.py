@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from txlake.config import DEFAULT_POLICY, Policy
 from txlake.functions.columns import named
-from txlake.functions.dates import at_time
+from txlake.functions.dates import at_time, is_among
 from txlake.operators import cases, outliers, sketches, summaries, validation
 from txlake.operators.audits import orphans
 from txlake.operators.ordering import first_per_key
@@ -92,4 +92,4 @@ def deduplicate_anomaly_log(warehouse: Warehouse) -> DataFrame:
 
 def _stored_on(warehouse: Warehouse, dates: Sequence[date] | None) -> DataFrame:
     stored = warehouse.table(specs.TRANSACTIONS).read()
-    return stored if dates is None else stored.filter(F.col("tx_date").isin(list(dates)))
+    return stored if dates is None else stored.filter(is_among("tx_date", dates))

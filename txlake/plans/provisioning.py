@@ -1,5 +1,6 @@
 """Setting up a warehouse from a snapshot of existing tables."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -39,5 +40,6 @@ def sandbox(spark: SparkSession, data_dir: str, *tables: TableSpec) -> Warehouse
 
 
 def _copy_table(warehouse: Warehouse, spec: TableSpec, data_dir: str) -> int:
-    table = warehouse.table(spec)
+    """Keys and required columns are enforced. Checks on values bind only new rows: history is taken as it is."""
+    table = warehouse.table(replace(spec, checks={}))
     return table.append(table.absent(read_table(warehouse.spark, data_dir, spec.name)))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txlake.config import DEFAULT_POLICY, Policy
-from txlake.functions.dates import utc_date
+from txlake.functions.dates import is_among, utc_date
 from txlake.functions.money import AMOUNT, TOTAL
 from txlake.operators.sessions import merge_spans, sessionize
 from txlake.operators.validation import clean_rows
@@ -49,7 +49,7 @@ def watch_bursts(
         payments = warehouse.table(PAYMENT_TIMES)
         arrivals = clean_rows(batch, policy).filter(F.col("user_id").isNotNull())
         days = payments.insert_absent(arrivals).partitions
-        sessions = sessionize(payments.read().filter(F.col("day").isin(days)), ["day", "user_id"], gap)
+        sessions = sessionize(payments.read().filter(is_among("day", days)), ["day", "user_id"], gap)
         may_continue = (_shifted_day("started_at", -gap) < F.col("day")) | (_shifted_day("ended_at", gap) > F.col("day"))
         warehouse.table(BURST_PARTS).replace(checkpoint(sessions.filter((F.col("tx_count") >= size) | may_continue)), days)
 

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from txlake.functions.dates import is_among
 from txlake.operators.joins import fits_broadcast
 from txlake.operators.ordering import first_per_key
 from txlake.sources.files import StoragePath
@@ -116,7 +117,7 @@ class Table:
             raise ValueError(f"{self.spec.name} is append-only")
         offer = inspect(self.spec, rows, key, unique=True)
         if offer.row_count:
-            touched = self.read().filter(F.col(self.spec.partition.name).isin(offer.partitions))
+            touched = self.read().filter(is_among(self.spec.partition.name, offer.partitions))
             self._write(rows, kept=touched.join(rows.select(*key), key, "left_anti"), overwrite=True)
         log.info("%s: upserted %d rows", self.spec.name, offer.row_count)
         return offer.row_count
@@ -163,7 +164,7 @@ class Table:
         """
         parts = self._stored_parts()
         if self._fixes_partition(key):
-            parts = [part.filter(F.col(self.spec.partition.name).isin(offer.partitions)) for part in parts]
+            parts = [part.filter(is_among(self.spec.partition.name, offer.partitions)) for part in parts]
         parts = [part.select(*key) for part in parts]
         if fits_broadcast(self.spark, offer.key_bytes):
             parts = [part.join(F.broadcast(rows.select(*key)), key, "left_semi") for part in parts]
