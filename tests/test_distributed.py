@@ -1,7 +1,5 @@
 """The skew-proof building blocks against plain Python, and the shape of the plans that matter at scale."""
 
-import contextlib
-import io
 import itertools
 import random
 import re
@@ -11,34 +9,40 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import DAY, day, settings, transactions, values
+from tests.rows import DAY, day, plan_of, settings, transactions, values
 from txlake import queries
 from txlake.functions.dates import is_among
 from txlake.operators.graphs import connected_components
-from txlake.operators.joins import BROADCAST_BYTES, Lookup
+from txlake.operators.joins import BROADCAST_BYTES, KeySet, Lookup
 from txlake.operators.ordering import first_per_key, middle_values, running_totals
 from txlake.session import in_parallel
 from txlake.sources import scratch
 from txlake.warehouse import specs
 
 
-def plan_of(frame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        frame.explain()
-    return text.getvalue()
-
-
 @pytest.mark.usefixtures("nothing_fits_in_memory")
-@pytest.mark.parametrize("size", ["count", None])
-def test_a_large_lookup_spreads_a_hot_null_key_and_keeps_every_row(spark, size):
+@pytest.mark.parametrize(("left_out", "counts"), [("7", [None, 1000]), ("NULL", [4, None])])
+def test_a_large_lookup_spreads_a_hot_key_whether_or_not_it_has_it(spark, left_out, counts):
     rows = spark.range(3000).selectExpr("id AS tx_id", "CASE WHEN id % 3 > 0 THEN id % 500 END AS key")
-    lookup = Lookup(rows.groupBy("key").count().filter("key IS DISTINCT FROM 7"), ["key"], size)
+    lookup = Lookup(rows.groupBy("key").count().filter(f"key IS DISTINCT FROM {left_out}"), ["key"])
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         attached = lookup.attach(rows, "left")
         task_sizes = values(attached.groupBy(F.spark_partition_id()).count(), "count")
     assert sum(task_sizes) == 3000
     assert max(task_sizes) < 700
-    assert values(attached.filter("key IS NULL OR key = 7").select("key", "count").distinct()) == [(7, None), (None, 1000)]
+    found = dict(values(attached, "key", "count"))
+    assert [found[7], found[None]] == counts
+
+
+@pytest.mark.parametrize(("limit", "most_passed"), [(1_000_000, 2000), (20_000, 2100), (0, 20_000)])
+def test_a_key_set_loses_no_row_as_keys_as_a_filter_or_unaided(spark, limit, most_passed):
+    table = spark.range(20_000).selectExpr("concat('id', id) AS tx_id", "id AS other")
+    with settings(spark, {BROADCAST_BYTES: str(limit)}):
+        keys = KeySet(spark.range(4000).selectExpr("concat('id', id div 2 * 10) AS tx_id"))
+        screened, selected = (values(find(table), "other") for find in (keys.screen, keys.select))
+    assert selected == list(range(0, 20_000, 10))
+    assert set(selected) <= set(screened)
+    assert len(screened) <= most_passed
 
 
 def test_a_lookup_is_broadcast_only_under_its_measured_size(spark):
@@ -93,7 +97,7 @@ def test_outlier_searches_never_shuffle_the_transactions(spark, small_snapshot,
     assert not re.search(r"Exchange (hash|range|Single)|Window|Python", plan)
 
 
-@pytest.mark.parametrize("name", ["top_spenders", "merchant_leaderboard", "audit_sample"])
+@pytest.mark.parametrize("name", ["top_spenders", "merchant_leaderboard"])
 def test_rankings_are_cut_before_their_shuffle(spark, small_snapshot, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(queries.catalogue()[name](spark, small_snapshot)))
 

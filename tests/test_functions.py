@@ -45,8 +45,19 @@ def test_a_mean_is_rounded_only_once(spark):
 
 
 def test_only_exact_real_dates_are_parsed(spark):
-    rows = feed(spark, [{"tx_date": text} for text in (*BAD_DATES, "2023-02-29", "2024-02-29")])
-    assert values(rows.select(parse_iso_date("tx_date").alias("day")).dropna(), "day") == [date(2024, 2, 29)]
+    texts = {"2024-02-29", "0001-10-01"}
+    for _ in range(2):
+        edits = ("", " ", "\t", "\0", "T", "-", "+", "0", "3", "é")
+        texts |= {text[:place] + edit + text[place + 1 :] for text in texts for place in range(11) for edit in edits}
+
+    def is_real(text):
+        try:
+            return date.fromisoformat(text).isoformat() == text
+        except ValueError:
+            return False
+
+    rows = feed(spark, [{"tx_date": text} for text in (*BAD_DATES, *texts)]).withColumn("day", parse_iso_date("tx_date"))
+    assert values(rows.dropna(), "tx_date", "day") == [(text, date.fromisoformat(text)) for text in sorted(filter(is_real, texts))]
 
 
 @pytest.mark.usefixtures("far_from_utc")

@@ -1,6 +1,8 @@
 """Estimates against exact answers."""
 
 import bisect
+import hashlib
+import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 from pathlib import Path
@@ -9,7 +11,8 @@ import pytest
 
 from tests.awkward import write_awkward_snapshot
 from tests.comparison import run_sql
-from tests.rows import values
+from tests.rows import plan_of, transactions, values
+from txlake.operators.sketches import audit_sample
 from txlake.plans.maintenance import refresh_id_filter
 from txlake.queries import estimates
 from txlake.sources.snapshot import table_path
@@ -87,3 +90,11 @@ def test_the_stored_id_filter_is_compact(warehouse, snapshot):
     refresh_id_filter(warehouse)
     size = sum(path.stat().st_size for path in Path(warehouse.table(specs.ID_FILTER).path).glob("*.parquet"))
     assert size <= 4 * stored.read().count() + 1024
+
+
+def test_the_audit_sample_is_complete_even_if_all_digests_are_high(spark):
+    digests = {f"id{number}": hashlib.sha256(f"id{number}".encode()).hexdigest() for number in range(400)}
+    high = sorted((tx_id for tx_id in digests if digests[tx_id] > "c"), key=digests.get)
+    sample = audit_sample(transactions(spark, [{"tx_id": tx_id} for tx_id in high]), size=2)
+    assert values(sample, "tx_id", "weight") == [(tx_id, len(high) / 2) for tx_id in sorted(high[:2])]
+    assert re.search(r"WindowGroupLimit .*Partial", plan_of(sample))

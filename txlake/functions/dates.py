@@ -10,16 +10,17 @@ from txlake.functions.columns import ColumnOrName, as_column
 
 SECONDS_PER_DAY = 86_400
 
-_ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
-
-def parse_iso_date(text: ColumnOrName) -> Column:
+def parse_iso_date(column: str) -> Column:
     """The date if the text is exactly a real ``yyyy-MM-dd`` date, else null.
 
-    A bare cast would also accept padded text, ``2024-1-5`` and timestamps.
+    A bare cast would also accept padded text, ``2024-1-5``, timestamps and the year 0.
     """
-    text = as_column(text)
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+    shaped = (
+        f"octet_length({column}) = 10 AND substr({column}, 5, 1) = '-' AND substr({column}, 8, 1) = '-'"
+        f" AND substr({column}, 10) BETWEEN '0' AND '9' AND {column} >= '0001'"
+    )
+    return F.expr(f"if({shaped}, try_cast({column} AS DATE), NULL)")
 
 
 def at_time(day: ColumnOrName, time_of_day: time) -> Column:

@@ -11,10 +11,26 @@ TOTAL = DecimalType(22, 2)
 SHARE = DecimalType(6, 4)
 RATE = DecimalType(18, 4)
 
+# The numbers from which rounding to cents gives 0.01, and from which it overflows an amount.
+ROUNDS_TO_A_CENT = 0.005
+_ROUNDS_TO_OVERFLOW = 9_999_999_999.995
 
-def to_amount(value: ColumnOrName) -> Column:
-    """Round to cents. NaN, infinities and values too large for an amount become null."""
-    return as_column(value).try_cast(AMOUNT)
+
+def fits_amount(column: str) -> Column:
+    """Whether a delivered number is small enough for an amount once rounded. False for null and NaN."""
+    # Spark orders NaN above every number, so NaN fails this comparison too.
+    return F.col(column).isNotNull() & (F.abs(column) < _ROUNDS_TO_OVERFLOW)
+
+
+def to_amount(column: str) -> Column:
+    """Round a delivered double to cents as it is written, so that 2.675 gives 2.68. Null if it does not fit.
+
+    A cast does the same by printing each number, at ten times the cost. It is enough to compare
+    with the double nearest to the half cent, which is the one that prints as that half cent.
+    """
+    whole_cents = f"floor(abs({column}) * 100)"
+    cents = f"{whole_cents} + int(abs({column}) >= ({whole_cents} + 0.5D) / 100)"
+    return F.when(fits_amount(column), F.expr(f"if({column} < 0, -1, 1) * ({cents}) * 0.01").cast(AMOUNT))
 
 
 def mean_amount(total: ColumnOrName, count: ColumnOrName) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from txlake.config import HOME_CURRENCY
 from txlake.functions.columns import named
-from txlake.operators.joins import Lookup
+from txlake.operators.joins import Lookup, attach_all, broadcast_if_small
 from txlake.session import in_parallel
 from txlake.sources.scratch import checkpoint, materialize
 
@@ -28,7 +28,7 @@ def score_with_labels(
     The model is a logistic regression on the amount's size and roundness, the currency, and the
     merchant's size and record of fraud. The later transactions' labels are only passed through.
     """
-    rows = _with_basic_features(transactions)
+    rows, labels = _with_basic_features(transactions), broadcast_if_small(labels)
     history = rows.filter(F.col("tx_date") < cutoff)
     recent = rows.filter(F.col("tx_date") >= cutoff)
     examples = materialize(history.join(labels, "tx_id").withColumn("label", F.col("is_fraud").cast("int")))
@@ -53,12 +53,10 @@ def score_without_labels(transactions: DataFrame) -> DataFrame:
         transactions.sparkSession,
         transactions.count,
         lambda: _category_sizes(rows),
-        lambda: Lookup(rows.groupBy("user_id").agg(*user_sums), ["user_id"], size="user_rows"),
+        lambda: Lookup(rows.groupBy("user_id").agg(*user_sums), ["user_id"]),
         lambda: _row_counts(rows, ["merchant"], "merchant_rows"),
         lambda: _row_counts(rows, ["currency", "is_round"], "kind_rows"),
     )
-    for lookup in lookups:
-        rows = lookup.attach(rows)
     habit = f"(user_sum - log_amount + {SMOOTHING_ROWS} * log_mean) / (user_rows - 1 + {SMOOTHING_ROWS})"
     score = (
         _tail_surprise("log_mean")
@@ -66,7 +64,7 @@ def score_without_labels(transactions: DataFrame) -> DataFrame:
         + F.expr(f"ln({row_count} / kind_rows)")
         + F.expr(f"ln({row_count} / merchant_rows) / ln({row_count} + 2)")
     )
-    return rows.select("tx_id", score.alias("anomaly_score"))
+    return attach_all(rows, *lookups).select("tx_id", score.alias("anomaly_score"))
 
 
 def _fit_and_score(
@@ -77,7 +75,7 @@ def _fit_and_score(
         *named(merchant_rows=F.count_if(F.isnull("label")), verdicts=F.count("label"), frauds=F.sum("label"))
     )
     categories, merchants = in_parallel(
-        history.sparkSession, lambda: _category_sizes(history, size=None), lambda: Lookup(records, ["merchant"])
+        history.sparkSession, lambda: _category_sizes(history), lambda: Lookup(records, ["merchant"])
     )
     # An example's own verdict is taken out of its merchant's record, or the record would give it away.
     others_frauds = f"coalesce(frauds, 0) - coalesce(label, 0) + {SMOOTHING_ROWS * base_rate}D"
@@ -92,7 +90,7 @@ def _fit_and_score(
     }
 
     def with_features(rows: DataFrame) -> DataFrame:
-        return merchants.attach(categories.attach(rows, "left"), "left").withColumns(features)
+        return attach_all(rows, categories, merchants).withColumns(features)
 
     training = checkpoint(with_features(examples).select("label", *features))
     vectors = VectorAssembler(inputCols=list(features), outputCol="features")
@@ -111,20 +109,20 @@ def _with_basic_features(transactions: DataFrame) -> DataFrame:
         "merchant",
         "category",
         "currency",
-        "ln(greatest(amount, 0.01)) AS log_amount",
-        "amount % 10 = 0 AS is_round",
+        "ln(greatest(double(amount), 0.01D)) AS log_amount",
+        "double(amount) % 10 = 0 AS is_round",
     )
 
 
-def _category_sizes(rows: DataFrame, size: str | None = "category_rows") -> Lookup:
+def _category_sizes(rows: DataFrame) -> Lookup:
     """The mean and deviation of each category's log amounts."""
     deviation = F.greatest(F.stddev("log_amount"), F.lit(MIN_LOG_DEVIATION))
-    measures = named(category_rows=F.count("*"), log_mean=F.avg("log_amount"), log_deviation=deviation)
-    return Lookup(rows.groupBy("category").agg(*measures), ["category"], size)
+    measures = named(log_mean=F.avg("log_amount"), log_deviation=deviation)
+    return Lookup(rows.groupBy("category").agg(*measures), ["category"])
 
 
 def _row_counts(rows: DataFrame, keys: list[str], name: str) -> Lookup:
-    return Lookup(rows.groupBy(*keys).agg(F.count("*").alias(name)), keys, size=name)
+    return Lookup(rows.groupBy(*keys).agg(F.count("*").alias(name)), keys)
 
 
 def _tail_surprise(centre: str) -> Column:

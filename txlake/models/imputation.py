@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txlake.config import CATEGORIES
 from txlake.functions.text import is_visible
-from txlake.operators.joins import Lookup
+from txlake.operators.joins import Lookup, attach_all
 from txlake.operators.names import name_key
 from txlake.session import in_parallel
 from txlake.sources.scratch import checkpoint
@@ -31,20 +31,18 @@ def predict_categories(transactions: DataFrame, is_known: Column, categories: Se
     counts += [F.count("known_category").alias("known"), F.count_if(F.isnull("known_category")).alias("asked")]
 
     habits = rows.groupBy("user_id").agg(*counts).filter("asked > 0")
-    habits = habits.selectExpr(
-        "user_id", "asked AS payer_asked", *(f"{PAYER_VOTES}D * n{slot} / (known + 1) AS payer{slot}" for slot in slots)
-    )
+    habits = habits.selectExpr("user_id", *(f"{PAYER_VOTES}D * n{slot} / (known + 1) AS payer{slot}" for slot in slots))
     spellings = rows.filter(is_visible("merchant")).groupBy("merchant").agg(*counts)
     payers, merchants = in_parallel(
         transactions.sparkSession,
-        lambda: Lookup(habits, ["user_id"], size="payer_asked"),
+        lambda: Lookup(habits, ["user_id"]),
         lambda: _merchant_votes(checkpoint(spellings.withColumn("name", name_key("merchant"))), slots),
     )
 
     votes = ", ".join(f"coalesce(merchant{slot}, 0) + payer{slot} + {BLIND_VOTES}D" for slot in slots)
     winner = F.element_at(F.lit(list(categories)), F.expr("int(array_position(votes, array_max(votes)))"))
     return (
-        merchants.attach(payers.attach(rows.filter(F.isnull("known_category"))), "left")
+        attach_all(rows.filter(F.isnull("known_category")), payers, merchants)
         .withColumn("votes", F.expr(f"array({votes})"))
         .select(
             "tx_id",
@@ -72,5 +70,5 @@ def _merchant_votes(spellings: DataFrame, slots: range) -> Lookup:
         F.expr(f"sum(if(is_word, {WORD_VOTES}D * pow(tally{slot} / (seen + 1), 2), tally{slot})) AS merchant{slot}")
         for slot in slots
     ]
-    judged = Lookup(tallies, ["is_word", "clue"], size="spellings").attach(clues.filter("asked > 0"), spread_by="merchant")
-    return Lookup(judged.groupBy("merchant", "asked").agg(*votes), ["merchant"], size="asked")
+    judged = Lookup(tallies, ["is_word", "clue"]).attach(clues.filter("asked > 0"), spread_by="merchant")
+    return Lookup(judged.groupBy("merchant").agg(*votes), ["merchant"])

@@ -30,9 +30,9 @@ def fit_amount_mixture(transactions: DataFrame, iterations: int = 20) -> DataFra
         .count()
         .selectExpr("category", "ln(amount) AS x", "count AS n")
     )
-    model = Lookup(_initial_model(histogram), ["category"], size="amounts")
+    model = Lookup(_initial_model(histogram), ["category"])
     for _ in range(iterations):
-        model = Lookup(_refit(model.attach(histogram, spread_by="x")), ["category"], size="amounts")
+        model = Lookup(_refit(model.attach(histogram, spread_by="x")), ["category"])
     return model.table.drop("amounts")
 
 
@@ -41,7 +41,7 @@ def _initial_model(histogram: DataFrame) -> DataFrame:
         F.expr("sum(n) AS tx_count"), F.expr("count(*) AS amounts"), F.expr("sum(n * x) / sum(n) AS mean")
     )
     return (
-        Lookup(totals.filter(f"tx_count >= {MIN_ROWS} AND amounts > 1"), ["category"], size="amounts")
+        Lookup(totals.filter(f"tx_count >= {MIN_ROWS} AND amounts > 1"), ["category"])
         .attach(histogram, spread_by="x")
         .groupBy(*totals.columns)
         .agg(F.expr("sqrt(sum(n * pow(x - mean, 2)) / (tx_count - 1)) AS std"))

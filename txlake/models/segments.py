@@ -27,7 +27,7 @@ def segment_users(
     rows = transactions.filter(F.col("category").isin(*categories))
     users = checkpoint(rows.groupBy("user_id").agg(F.count("*").alias("tx_count"), *fractions))
     # Occasional users have few possible profiles, so the fit runs on distinct profiles with weights.
-    profiles, profile_count = checkpoint_and_measure(users.groupBy(*shares).count(), F.count("*"))
+    profiles, (profile_count,) = checkpoint_and_measure(users.groupBy(*shares).count(), F.count("*"))
     if profile_count > segments:
         vectors = VectorAssembler(inputCols=shares, outputCol="features")
         kmeans = KMeans(k=segments, seed=seed, tol=1e-3, weightCol="count", predictionCol="segment")

@@ -11,7 +11,7 @@ from txlake.config import DEFAULT_POLICY, LOAD_SLA, Policy
 from txlake.functions.columns import named, or_zero
 from txlake.functions.dates import at_time
 from txlake.functions.money import AMOUNT, TOTAL
-from txlake.operators.joins import broadcast_if_small
+from txlake.operators.joins import KeySet, Lookup
 from txlake.operators.ordering import running_totals
 from txlake.operators.summaries import daily_summary
 from txlake.operators.validation import passes, storable_rows, storage_rules
@@ -34,14 +34,16 @@ def repeated_keys(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> Data
     return reduce(DataFrame.unionByName, found)
 
 
-def stored_among(transactions: DataFrame, rows: DataFrame) -> DataFrame:
-    """The stored transactions whose id occurs in ``rows``, found without a shuffle if those ids are few."""
-    return transactions.join(broadcast_if_small(rows.select("tx_id").distinct()), "tx_id", "left_semi")
+def ids_of(rows: DataFrame) -> KeySet:
+    """The rows' transaction ids, ready to be found among the stored transactions."""
+    return KeySet(rows.select("tx_id"))
 
 
-def orphans(rows: DataFrame, transactions: DataFrame) -> DataFrame:
-    """The rows whose ``tx_id`` names no stored transaction."""
-    return rows.join(stored_among(transactions, rows).select("tx_id"), "tx_id", "left_anti").select(*rows.columns)
+def orphaned_anomalies(anomalies: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The log entries whose ``tx_id`` names no stored transaction."""
+    stored_ids = ids_of(anomalies).screen(transactions.select("tx_id"))
+    missing_ids = anomalies.select("tx_id").distinct().join(stored_ids, "tx_id", "left_anti")
+    return Lookup(missing_ids, ["tx_id"]).attach(anomalies, spread_by="id")
 
 
 def reconcile_summary(summary: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -72,7 +74,7 @@ def reconcile_feed(feed: DataFrame, transactions: DataFrame, policy: Policy = DE
             first_amount=F.min_by("amount", "arrival_seq"),
         )
     )
-    known = stored_among(transactions, feed).select("tx_id", F.lit(True).alias("is_stored"))
+    known = ids_of(feed).screen(transactions).select("tx_id", F.lit(True).alias("is_stored"))
     fates = (
         deliveries.withColumn("is_first", F.col("first_seq") == F.min("first_seq").over(Window.partitionBy("tx_id")))
         .join(known, "tx_id", "left")
@@ -98,7 +100,7 @@ def reconcile_feed(feed: DataFrame, transactions: DataFrame, policy: Policy = DE
 def conflicting_redeliveries(feed: DataFrame, transactions: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The ids that exist in several versions, of which a first-write-wins load keeps only one."""
     sent = storable_rows(feed, policy).select("tx_id", *CONTENT_FIELDS, F.lit(False).alias("is_stored"))
-    stored = stored_among(transactions, feed).select("tx_id", *CONTENT_FIELDS, F.lit(True).alias("is_stored"))
+    stored = ids_of(feed).screen(transactions).select("tx_id", *CONTENT_FIELDS, F.lit(True).alias("is_stored"))
     versions = (
         sent.unionByName(stored)
         .groupBy("tx_id", *CONTENT_FIELDS)

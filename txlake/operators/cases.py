@@ -9,8 +9,8 @@ from txlake.functions.columns import named, or_zero
 from txlake.functions.dates import by_day
 from txlake.functions.money import TOTAL
 from txlake.functions.text import is_filled
-from txlake.operators.audits import stored_among
-from txlake.operators.joins import Lookup, broadcast_if_small
+from txlake.operators.audits import ids_of
+from txlake.operators.joins import KeySet, Lookup, attach_all, broadcast_if_small
 from txlake.operators.ordering import first_per_key
 from txlake.sources.scratch import checkpoint
 
@@ -31,7 +31,7 @@ def largest_recent(anomalies: DataFrame, as_of: datetime, days: int = 7, limit:
 def first_detections(anomalies: DataFrame, transactions: DataFrame) -> DataFrame:
     """Each transaction's first log entry, with its date if it is still stored, and its number of repeats."""
     firsts = first_per_key(anomalies.drop("tx_date"), ["tx_id"], ["detected_at", "id"], count_as="entries")
-    dates = stored_among(transactions, anomalies).select("tx_id", "tx_date")
+    dates = ids_of(anomalies).screen(transactions).select("tx_id", "tx_date")
     return firsts.join(dates, "tx_id", "left").selectExpr(
         "tx_id", "id", "user_id", "amount", "reason", "detected_at", "tx_date", "entries - 1 AS dropped_count"
     )
@@ -46,7 +46,8 @@ def with_flags(transactions: DataFrame, anomalies: DataFrame) -> DataFrame:
 def case_context(anomalies: DataFrame, transactions: DataFrame, lookback_days: int = 7) -> DataFrame:
     """For each logged transaction: the payer's recent spend, earlier flags and last visit to the merchant."""
     visit = ["user_id", "merchant", "tx_date"]
-    cases = checkpoint(stored_among(transactions, anomalies).select("tx_id", "amount", *visit))
+    logged = ids_of(anomalies).select(transactions)
+    cases = checkpoint(logged.select("tx_id", "user_id", "merchant", "amount", "tx_date"))
     # The cases come in as extra rows without an amount, which counts them without a second join on the id.
     markers = cases.select(*visit, F.lit(1).alias("flags"))
     activity = transactions.select(*visit, "amount").unionByName(markers, allowMissingColumns=True)
@@ -70,26 +71,12 @@ def case_context(anomalies: DataFrame, transactions: DataFrame, lookback_days: i
         .filter("day_flags > 0")
     )
     merchant_history = (
-        activity.filter(is_filled("merchant"))
+        KeySet(cases.select("user_id", "merchant"))
+        .screen(activity.filter(is_filled("merchant")))
         .groupBy(*visit)
         .agg(F.sum("flags").alias("flags"))
         .withColumn("last_merchant_date", F.lag("tx_date").over(by_day("user_id", "merchant")))
         .filter("flags > 0")
     )
-    with_payer = Lookup(payer_history, ["user_id", "tx_date"], size="day_flags").attach(cases)
-    return (
-        Lookup(merchant_history, visit, size="flags")
-        .attach(with_payer, "left")
-        .select(
-            "tx_id",
-            "user_id",
-            "merchant",
-            "amount",
-            "tx_date",
-            "prior_count",
-            "prior_spent",
-            "prior_max",
-            "earlier_flags",
-            "last_merchant_date",
-        )
-    )
+    context = attach_all(cases, Lookup(payer_history, ["user_id", "tx_date"]), Lookup(merchant_history, visit))
+    return context.drop("day_flags", "flags")

@@ -1,12 +1,12 @@
 """The network of who pays whom."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txlake.functions.columns import named
 from txlake.functions.money import TOTAL
 from txlake.functions.text import is_visible
-from txlake.operators.audits import stored_among
+from txlake.operators.audits import ids_of
 from txlake.operators.cases import with_flags
 from txlake.operators.joins import Lookup
 from txlake.sources.scratch import checkpoint, materialize
@@ -25,12 +25,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         step = len(steps)
         lowest = f"least(xxhash64({step}, node), min(xxhash64({step}, neighbour)))"
         label = f"if(xxhash64({step}, node) = {lowest}, node, min_by(neighbour, xxhash64({step}, neighbour)))"
-        labels = Lookup(edges.groupBy("node").agg(*named(label=F.expr(label), degree=F.count("*"))), ["node"], "degree")
-        steps.append(labels.table.select("node", "label"))
+        labels = Lookup(edges.groupBy("node").agg(F.expr(label).alias("label")), ["node"])
+        steps.append(labels.table)
         # Relabel one end, turn the edge over, and relabel the other.
         edges = edges.filter("node < neighbour")
         for _ in range(2):
-            edges = labels.attach(edges, spread_by="neighbour").selectExpr("neighbour AS node", "label AS neighbour").distinct()
+            labelled = labels.attach(edges, spread_by="neighbour")
+            edges = labelled.selectExpr("neighbour AS node", "label AS neighbour").distinct()
         edges = _both_directions(edges)
 
     components = links.limit(0).selectExpr("node", "node AS component")
@@ -42,11 +43,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def anomaly_rings(anomalies: DataFrame, transactions: DataFrame) -> DataFrame:
     """Group flagged users into rings, linked by flagged payments at one merchant on one day."""
-    flagged = checkpoint(stored_among(transactions, anomalies).select("tx_id", "user_id", "merchant", "tx_date", "amount"))
     meeting = ["merchant", "tx_date"]
+    flagged = checkpoint(ids_of(anomalies).select(transactions).select("tx_id", "user_id", "amount", *meeting))
     # Linking everyone at a meeting to its lowest id connects them as all pairs would.
     meetings = flagged.filter(is_visible("merchant")).groupBy(*meeting)
-    hosts = Lookup(meetings.agg(*named(neighbour=F.min("user_id"), payments=F.count("*"))), meeting, "payments")
+    hosts = Lookup(meetings.agg(F.min("user_id").alias("neighbour")), meeting)
     components = connected_components(hosts.attach(flagged).selectExpr("user_id AS node", "neighbour"))
     members = checkpoint(
         flagged.groupBy("user_id")
@@ -58,7 +59,7 @@ def anomaly_rings(anomalies: DataFrame, transactions: DataFrame) -> DataFrame:
         *named(ring_id=F.min("user_id"), ring_size=F.count("*"), ring_amount=F.sum("flagged_amount").cast(TOTAL))
     )
     return (
-        Lookup(rings, ["component"], size="ring_size")
+        Lookup(rings, ["component"])
         .attach(members, spread_by="user_id")
         .select("user_id", "ring_id", "ring_size", "flagged_count", "ring_amount")
     )
@@ -72,24 +73,30 @@ def merchant_risk(
     A user starts at their share of flagged payments and is pulled back to it by ``restart_weight``
     in every iteration. The transactions are read once, into one weighted edge per user and merchant.
     """
+    rows = transactions.filter(is_visible("merchant"))
+    # Names can be long, so the iterations run on numbers. The lookup's checkpoint fixes them.
+    numbered = rows.select("merchant").distinct().withColumn("merchant_no", F.monotonically_increasing_id())
+    names = Lookup(numbered, ["merchant"])
     edges = materialize(
-        with_flags(transactions.filter(is_visible("merchant")), anomalies)
-        .groupBy("user_id", "merchant")
+        names.attach(with_flags(rows, anomalies), origin=rows)
+        .groupBy("user_id", "merchant_no")
         .agg(*named(payments=F.count("*"), flags=F.count_if("is_flagged")))
     )
     base, passed_on = F.expr("sum(flags) / sum(payments)"), F.expr("sum(payments * risk) / sum(payments)")
+    blended = restart_weight * base + (1 - restart_weight) * passed_on
 
-    def risk_by(key: str, rows: DataFrame, risk) -> Lookup:
-        sizes = named(tx_count=F.sum("payments"), degree=F.count("*"))
-        return Lookup(rows.groupBy(key).agg(risk.alias("risk"), *sizes), [key], size="degree")
+    def spread(source: DataFrame, key: str, risk: Column, other_end: str) -> DataFrame:
+        """The edges, with the risk that the ``key`` end of them takes from ``source``."""
+        return Lookup(source.groupBy(key).agg(risk.alias("risk")), [key]).attach(edges, spread_by=other_end)
 
-    users = risk_by("user_id", edges, base)
-    merchants = risk_by("merchant", users.attach(edges, spread_by="merchant"), passed_on)
+    from_users = spread(edges, "user_id", base, "merchant_no")
     for _ in range(iterations - 1):
-        blended = restart_weight * base + (1 - restart_weight) * passed_on
-        users = risk_by("user_id", merchants.attach(edges, spread_by="user_id"), blended)
-        merchants = risk_by("merchant", users.attach(edges, spread_by="merchant"), passed_on)
-    return merchants.table.selectExpr("merchant", "tx_count", "degree AS user_count", "least(risk, 1D) AS risk")
+        from_merchants = spread(from_users, "merchant_no", passed_on, "user_id")
+        from_users = spread(from_merchants, "user_id", blended, "merchant_no")
+    scores = from_users.groupBy("merchant_no").agg(
+        *named(tx_count=F.sum("payments"), user_count=F.count("*"), risk=F.least(passed_on, F.lit(1.0)))
+    )
+    return names.table.join(scores, "merchant_no").drop("merchant_no")
 
 
 def _both_directions(links: DataFrame) -> DataFrame:

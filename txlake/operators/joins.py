@@ -1,18 +1,29 @@
 """Joins that broadcast only what has been measured, and split hot keys otherwise."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from txlake.functions.columns import or_zero
+from txlake.operators import bloom
 from txlake.sources.scratch import checkpoint_and_measure, materialize
 
 # Session settings and their defaults: the largest broadcast, and the rows of one key that a task may get.
-BROADCAST_BYTES, DEFAULT_BROADCAST_BYTES = "spark.txlake.broadcastBytes", 64 * 2**20
-ROWS_PER_SHARD, DEFAULT_ROWS_PER_SHARD = "spark.txlake.rowsPerShard", 250_000
+BROADCAST_BYTES, DEFAULT_BROADCAST_BYTES = "spark.txlake.broadcastBytes", 32 * 2**20
+ROWS_PER_SHARD, DEFAULT_ROWS_PER_SHARD = "spark.txlake.rowsPerShard", 100_000
 
 _ROW_OVERHEAD_BYTES = 32
+_PROBES_PER_SHARD = 100
+
+
+class Size(NamedTuple):
+    """The number of some rows, and the memory that they would take in a join's hash table."""
+
+    rows: int
+    bytes: int
 
 
 def row_bytes(schema: StructType) -> Column:
@@ -26,18 +37,18 @@ def row_bytes(schema: StructType) -> Column:
     return F.expr(" + ".join(sizes))
 
 
-def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
-    """Whether data of this measured size may be sent to every executor."""
-    return size_bytes <= int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
-
-
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Compute the frame and mark it for broadcast if it turns out small.
+    """Compute the frame and mark it for broadcast if it turns out small. For joins without hot keys.
 
     Adaptive execution would find that out too, but only after shuffling the large side.
     """
-    saved, is_small = _save_and_weigh(frame)
-    return F.broadcast(saved) if is_small else saved
+    saved, (size_bytes,) = checkpoint_and_measure(frame, F.sum(row_bytes(frame.schema)))
+    return F.broadcast(saved) if _fits_broadcast(frame.sparkSession, size_bytes) else saved
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on columns of the same name, with null as a key like any other."""
+    return _join(left, right, keys, how, "<=>")
 
 
 class Lookup:
@@ -45,46 +56,98 @@ class Lookup:
 
     A small table is broadcast, so the rows stay where they are. A large one is joined through a
     shuffle in which each hot key is salted over as many tasks as it needs. Null keys match.
-
-    Args:
-        table: One row per key.
-        keys: Its key columns.
-        size: Its column that says how many rows have each key. Without one they are counted.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], size: str | None = None):
-        self.table, self._is_small = _save_and_weigh(table)
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        null_keys = F.expr(f"count_if({' OR '.join(f'`{key}` IS NULL' for key in keys)})")
+        self.table, (size_bytes, null_count) = checkpoint_and_measure(table, F.sum(row_bytes(table.schema)), null_keys)
         self.keys = list(keys)
-        self._size = size
-
-    def attach(self, rows: DataFrame, how: str = "inner", spread_by: str = "tx_id") -> DataFrame:
-        """Join the table's columns to ``rows``. ``spread_by`` is a column that varies within a key."""
+        self._is_small = _fits_broadcast(table.sparkSession, size_bytes)
+        # Plain equality joins faster, and means the same when the table has no null key.
+        self._equals = "<=>" if null_count else "="
+
+    def attach(
+        self, rows: DataFrame, how: str = "inner", spread_by: str = "tx_id", origin: DataFrame | None = None
+    ) -> DataFrame:
+        """Join the table's columns to ``rows``.
+
+        Args:
+            rows: The many rows.
+            how: ``inner`` or ``left``.
+            spread_by: A column of the rows that varies within a key.
+            origin: The same rows before earlier joins, where hot keys are cheaper to find.
+        """
         if self._is_small:
-            return null_safe_join(rows, F.broadcast(self.table), self.keys, how)
-        hot_keys = self._hot_keys(rows)
+            return _join(rows, F.broadcast(self.table), self.keys, how, self._equals)
+        hot_keys = self._hot_keys(rows if origin is None else origin)
         shards = F.coalesce("_shards", F.lit(1))
-        salted = null_safe_join(rows, hot_keys, self.keys, "left")
-        salted = salted.withColumn("_shard", F.pmod(F.xxhash64(spread_by), shards)).drop("_shards")
-        repeated = null_safe_join(self.table, hot_keys, self.keys, "left")
-        repeated = repeated.withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1))).drop("_shards")
-        return null_safe_join(salted, repeated.hint("merge"), [*self.keys, "_shard"], how).drop("_shard")
+
+        def sharded(side: DataFrame, shard: Column) -> DataFrame:
+            return null_safe_join(side, hot_keys, self.keys, "left").withColumn("_shard", shard).drop("_shards")
+
+        salted = sharded(rows, F.pmod(F.xxhash64(spread_by), shards))
+        repeated = sharded(self.table, F.explode(F.sequence(F.lit(0), shards - 1)))
+        return _join(salted, repeated.hint("merge"), [*self.keys, "_shard"], how, self._equals).drop("_shard")
 
     def _hot_keys(self, rows: DataFrame) -> DataFrame:
-        """The keys with more rows than one task should get, and the shards that each needs."""
+        """The keys with more rows than one task should get, and the shards that each needs.
+
+        An estimate is enough: it decides where rows are joined, never whether they are.
+        """
         limit = int(rows.sparkSession.conf.get(ROWS_PER_SHARD, str(DEFAULT_ROWS_PER_SHARD)))
-        sizes = self.table if self._size else rows.groupBy(*self.keys).count()
-        shards = sizes.select(*self.keys, F.ceil(F.col(self._size or "count") / limit).alias("_shards"))
-        # A checkpoint alone would inherit the table's size estimate, which loops would then square at every step.
-        return broadcast_if_small(materialize(shards.filter("_shards > 1")))
+        probes = min(limit, _PROBES_PER_SHARD)
+        seen = rows.select(*self.keys).sample(probes / limit, seed=0).groupBy(*self.keys).count()
+        hot = seen.filter(F.col("count") > probes).select(*self.keys, F.ceil(F.col("count") / probes).alias("_shards"))
+        # A checkpoint alone would inherit the rows' size estimate, which loops would compound at every step.
+        return broadcast_if_small(materialize(hot))
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on columns of the same name, with null as a key like any other."""
-    aliases = {key: f"_right_{key}" for key in keys}
-    same_key = " AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items())
-    return left.join(right.withColumnsRenamed(aliases), F.expr(same_key), how).drop(*aliases.values())
+def attach_all(rows: DataFrame, *lookups: Lookup) -> DataFrame:
+    """Left-join several lookups to transactions."""
+    joined = rows
+    for lookup in lookups:
+        joined = lookup.attach(joined, "left", origin=rows)
+    return joined
+
 
+class KeySet:
+    """The keys of some rows, for finding them in a far larger table without shuffling that table.
 
-def _save_and_weigh(frame: DataFrame) -> tuple[DataFrame, bool]:
-    saved, size_bytes = checkpoint_and_measure(frame, F.sum(row_bytes(frame.schema)))
-    return saved, fits_broadcast(frame.sparkSession, size_bytes)
+    The keys are broadcast if they are few, else a Bloom filter of them, which serves some twenty
+    times as many. Beyond that the large table is joined in the ordinary way.
+
+    Args:
+        keys: The key columns alone, repeats allowed. They are read more than once.
+        size: Their size, if it is already known.
+    """
+
+    def __init__(self, keys: DataFrame, size: Size | None = None):
+        self._keys = keys
+        size = size or Size(*keys.agg(F.count("*"), or_zero(F.sum(row_bytes(keys.schema)))).first())
+        self._is_small = _fits_broadcast(keys.sparkSession, size.bytes)
+        self._blocks = bloom.blocks_for(size.rows)
+
+    def screen(self, table: DataFrame) -> DataFrame:
+        """All the table's rows that have one of the keys, and possibly others. For use ahead of a join."""
+        columns = self._keys.columns
+        if self._is_small:
+            return table.join(F.broadcast(self._keys), columns, "left_semi")
+        if _fits_broadcast(table.sparkSession, self._blocks * bloom.BLOCK_BYTES):
+            bloom_filter = F.broadcast(bloom.build(self._keys, columns, self._blocks))
+            return bloom.probe(table, columns, bloom_filter, self._blocks).filter("maybe_present").drop("maybe_present")
+        return table
+
+    def select(self, table: DataFrame) -> DataFrame:
+        """Exactly the table's rows that have one of the keys."""
+        screened = self.screen(table)
+        return screened if self._is_small else screened.join(self._keys.distinct(), self._keys.columns, "left_semi")
+
+
+def _fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
+    return size_bytes <= int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, equals: str) -> DataFrame:
+    aliases = {key: f"_right_{key}" for key in keys}
+    same_key = " AND ".join(f"`{key}` {equals} `{alias}`" for key, alias in aliases.items())
+    return left.join(right.withColumnsRenamed(aliases), F.expr(same_key), how).drop(*aliases.values())

@@ -92,13 +92,13 @@ def duplicate_charges(transactions: DataFrame) -> DataFrame:
     keys = [*SAME_PAYMENT, "tx_date"]
     rows = transactions.filter(is_filled("merchant")).select("tx_id", "ingested_at", *keys)
     rows = rows.withColumn("fingerprint", F.xxhash64(*keys))
-    repeated = Lookup(rows.groupBy("fingerprint").count().filter("count > 1"), ["fingerprint"], size="count")
+    repeated = Lookup(rows.groupBy("fingerprint").count().filter("count > 1"), ["fingerprint"])
     suspects = checkpoint(repeated.attach(rows).drop("fingerprint", "count"))
     groups = suspects.groupBy(*keys).agg(
         F.expr("min(struct(ingested_at, tx_id)).tx_id AS original_tx_id"), F.count("*").alias("charge_count")
     )
     return (
-        Lookup(groups, keys, size="charge_count")
+        Lookup(groups, keys)
         .attach(suspects)
         .filter("tx_id <> original_tx_id")
         .select("tx_id", "original_tx_id", "user_id", "merchant", "amount", "tx_date", "charge_count")

@@ -70,7 +70,7 @@ def resolve_merchants(transactions: DataFrame) -> DataFrame:
         )
     )
     return (
-        Lookup(entities, ["entity"], size="spelling_count")
+        Lookup(entities, ["entity"])
         .attach(assigned, spread_by="merchant")
         .selectExpr(
             "merchant",
@@ -101,7 +101,7 @@ def _corrections(names: DataFrame) -> Lookup:
     best = F.expr("max(struct(payments, length(name) AS letters, name)) AS best")
     contested = variants.groupBy("variant").agg(best, F.count("*").alias("names")).filter("names > 1")
     corrections = (
-        Lookup(contested, ["variant"], size="names")
+        Lookup(contested, ["variant"])
         .attach(variants, spread_by="name")
         .filter(f"best.name <> name AND (best.payments >= {DOMINANCE} * payments OR payments <= {RARE_NAME_PAYMENTS})")
         .filter(_one_typo_apart("name", "best.name"))

@@ -1,15 +1,21 @@
 """Firsts, ranks, running totals and exact quantiles that never sort a whole group in one task."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txlake.functions.columns import ColumnOrName, as_column, or_zero
+from txlake.operators.joins import broadcast_if_small
 
 # A block of this many currency units holds at most 50,000 distinct amounts.
 MONEY_BLOCK = 500
 
+# With this many blocks to each unit of the square root, the whole range of amounts has a million blocks.
+_BLOCKS_PER_ROOT = 10
+
 
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), count_as: str | None = None
@@ -43,42 +49,31 @@ def running_totals(
     is cut into blocks of width ``block``. Each block is summed on its own, and only one row per
     block goes through the window that spans the key, to find the block's starting point.
     """
-    blocked = rows.withColumn("_order", as_column(order)).withColumn("_block", F.floor(F.col("_order") / block))
-    whole_key = Window.partitionBy(*keys).orderBy("_block")
-    earlier_blocks = whole_key.rowsBetween(Window.unboundedPreceding, -1)
-    all_blocks = whole_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        blocked.groupBy(*keys, "_block")
-        .agg(*(F.sum(name).alias(name) for name in measures))
-        .select(
-            *keys,
-            "_block",
-            *(or_zero(F.sum(name).over(earlier_blocks)).alias(f"running_{name}") for name in measures),
-            *(F.sum(name).over(all_blocks).alias(f"overall_{name}") for name in measures),
-        )
-    )
-    within_block = Window.partitionBy(*keys, "_block").orderBy("_order").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        blocked.withColumns({f"_within_{name}": F.sum(name).over(within_block) for name in measures})
-        .join(offsets, [*keys, "_block"])
-        .withColumns({f"running_{name}": F.expr(f"running_{name} + _within_{name}") for name in measures})
-        .drop("_order", "_block", *(f"_within_{name}" for name in measures))
-    )
+    blocked = rows.withColumn("_order", as_column(order)).withColumn("_block", _block_of(F.col("_order") / block))
+    return _accumulate(blocked, _block_offsets(blocked, keys, measures), keys, measures)
 
 
 def values_at(histogram: DataFrame, keys: Sequence[str], value: str, places: Mapping[str, Column]) -> DataFrame:
-    """Exact order statistics of each key, from a histogram with the columns ``value`` and ``count``.
+    """Exact order statistics of each key, from a stored histogram with the columns ``value`` and ``count``.
 
     ``places`` says where, from 1 and in terms of ``overall_count``, each wanted value stands in
     ascending order. The result has ``overall_count`` and, for each name, the value and
     ``<name>_count``, the number of values at or below it.
+
+    A first pass counts narrow blocks of values, and only the blocks that hold a wanted place are
+    sorted. Blocks widen with the square root of the value, which bounds both their size and their number.
     """
+    root = F.signum(value) * F.sqrt(F.abs(value))
+    blocked = histogram.withColumns({"_order": F.col(value), "_block": _block_of(root * _BLOCKS_PER_ROOT)})
+    before, through = F.col("_before_count"), F.expr("_before_count + _block_count")
+    is_wanted = reduce(or_, ((before < place) & (place <= through) for place in places.values()))
+    wanted_blocks = broadcast_if_small(_block_offsets(blocked, keys, ["count"]).filter(is_wanted))
     picks = []
     for name, place in places.items():
         reached = F.col("running_count") >= place
         picks.append(F.min(F.when(reached, F.col(value))).alias(name))
         picks.append(F.min(F.when(reached, F.col("running_count"))).alias(f"{name}_count"))
-    ranked = running_totals(histogram, keys, value, ["count"])
+    ranked = _accumulate(blocked, wanted_blocks, keys, ["count"])
     return ranked.groupBy(*keys).agg(F.max("overall_count").alias("overall_count"), *picks)
 
 
@@ -86,3 +81,31 @@ def middle_values(histogram: DataFrame, keys: Sequence[str], value: str) -> Data
     """Each key's ``lower`` and ``upper`` middle value, and their mean, the exact ``median``."""
     places = {"lower": F.expr("(overall_count + 1) div 2"), "upper": F.expr("overall_count div 2 + 1")}
     return values_at(histogram, keys, value, places).withColumn("median", F.expr("(lower + upper) * 0.5"))
+
+
+def _block_of(position: Column) -> Column:
+    """Never null, or the join would add a filter to one side and stop the two from sharing a shuffle."""
+    return or_zero(F.floor(position))
+
+
+def _block_offsets(blocked: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """For each block, the sums of the measures in it, before it, and over its whole key."""
+    whole_key = Window.partitionBy(*keys).orderBy("_block")
+    earlier_blocks = whole_key.rowsBetween(Window.unboundedPreceding, -1)
+    all_blocks = whole_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = blocked.groupBy(*keys, "_block").agg(*(F.sum(name).alias(f"_block_{name}") for name in measures))
+    return sums.select(
+        "*",
+        *(or_zero(F.sum(f"_block_{name}").over(earlier_blocks)).alias(f"_before_{name}") for name in measures),
+        *(F.sum(f"_block_{name}").over(all_blocks).alias(f"overall_{name}") for name in measures),
+    )
+
+
+def _accumulate(blocked: DataFrame, offsets: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Sum within each block that has an offset, starting from that offset."""
+    so_far = Window.partitionBy(*keys, "_block").orderBy("_order").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        blocked.join(offsets, [*keys, "_block"])
+        .withColumns({f"running_{name}": F.col(f"_before_{name}") + F.sum(name).over(so_far) for name in measures})
+        .drop("_order", "_block", *(f"_{part}_{name}" for name in measures for part in ("block", "before")))
+    )

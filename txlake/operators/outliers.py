@@ -14,7 +14,7 @@ from txlake.functions.columns import ColumnOrName, as_column, named, or_zero
 from txlake.functions.dates import at_time, utc_date
 from txlake.functions.moments import AMOUNTS, Moments
 from txlake.functions.money import TOTAL, mean_amount, ratio
-from txlake.operators.joins import Lookup
+from txlake.operators.joins import Lookup, broadcast_if_small
 from txlake.operators.summaries import categorised
 
 DAY_AND_CATEGORY = ("tx_date", "category")
@@ -33,7 +33,7 @@ def group_statistics(transactions: DataFrame, keys: Sequence[str] = DAY_AND_CATE
 def baselines(transactions: DataFrame, keys: Sequence[str], threshold: float = Z_THRESHOLD) -> Lookup:
     """Each group's statistics and ``amount_limit``, the largest amount that is not an outlier."""
     statistics = group_statistics(transactions, keys).withColumn("amount_limit", AMOUNTS.limit(threshold))
-    return Lookup(statistics, keys, size="tx_count")
+    return Lookup(statistics, keys)
 
 
 def daily_baselines(transactions: DataFrame, threshold: float = Z_THRESHOLD) -> Lookup:
@@ -132,7 +132,7 @@ def flag_changes(transactions: DataFrame, threshold: float = Z_THRESHOLD) -> Dat
         .withColumns({"amount_limit": AMOUNTS.limit(threshold), "early_limit": early.limit(threshold)})
     )
     flagged_before = on_time & is_outlier("early_limit")
-    changed = Lookup(both, DAY_AND_CATEGORY, size="tx_count").attach(rows).filter(flagged_before != is_outlier())
+    changed = Lookup(both, DAY_AND_CATEGORY).attach(rows).filter(flagged_before != is_outlier())
     return changed.select(
         "tx_id",
         *DAY_AND_CATEGORY,
@@ -153,10 +153,10 @@ def threshold_sweep(
 ) -> DataFrame:
     """Back-test several thresholds in one pass, against ``labels`` with one ``is_fraud`` per ``tx_id``."""
     limits = {f"limit_{index}": AMOUNTS.limit(threshold) for index, threshold in enumerate(thresholds)}
-    groups = group_statistics(categorised(transactions)).select(*DAY_AND_CATEGORY, "tx_count", *named(**limits))
-    limited = Lookup(groups, DAY_AND_CATEGORY, size="tx_count").attach(transactions, "left")
+    groups = group_statistics(categorised(transactions)).select(*DAY_AND_CATEGORY, *named(**limits))
+    limited = Lookup(groups, DAY_AND_CATEGORY).attach(transactions, "left")
     flags = named(**{f"over_{index}": is_outlier(limit) for index, limit in enumerate(limits)})
-    labelled = limited.select("tx_id", "tx_date", *flags).join(labels, "tx_id", "left")
+    labelled = limited.select("tx_id", "tx_date", *flags).join(broadcast_if_small(labels), "tx_id", "left")
 
     daily_counts, outcomes = [F.count_if("is_fraud").alias("frauds")], []
     for index, threshold in enumerate(thresholds):

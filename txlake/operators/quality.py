@@ -15,6 +15,7 @@ from txlake.functions.text import is_filled
 from txlake.operators.ordering import values_at
 from txlake.operators.validation import business_rules, clean_rows, fails_gate, mark_clean, passes
 from txlake.sources.schemas import SENT_FIELDS
+from txlake.sources.scratch import checkpoint
 
 DRIFT_BINS = 10
 
@@ -178,7 +179,7 @@ def amount_drift(feed: DataFrame, history: DataFrame, policy: Policy = DEFAULT_P
     edges = {f"edge{k}": F.expr(f"({k} * overall_count + {DRIFT_BINS - 1}) div {DRIFT_BINS}") for k in range(1, DRIFT_BINS)}
     histogram = history.filter(F.col("category").isin(*policy.categories)).groupBy("category", "amount").count()
     # One row per category of the policy, so the broadcast is bounded.
-    deciles = F.broadcast(values_at(histogram, ["category"], "amount", edges))
+    deciles = F.broadcast(values_at(checkpoint(histogram), ["category"], "amount", edges))
     cumulative = (
         clean_rows(feed, policy)
         .join(deciles, "category", "left")

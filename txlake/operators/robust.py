@@ -14,7 +14,7 @@ from txlake.operators.joins import Lookup
 from txlake.operators.ordering import middle_values, running_totals
 from txlake.operators.outliers import DAY_AND_CATEGORY
 from txlake.operators.summaries import categorised
-from txlake.sources.scratch import checkpoint
+from txlake.sources.scratch import checkpoint, materialize
 
 # The modified z-score of Iglewicz and Hoaglin: its scale factor and their recommended limit.
 MAD_SCALE = 0.6745
@@ -38,12 +38,12 @@ _CLIP_STRETCH = """
 def robust_outliers(transactions: DataFrame, threshold: float = ROBUST_THRESHOLD) -> DataFrame:
     """Flag large amounts by the exact median and median absolute deviation of their day and category."""
     keys = DAY_AND_CATEGORY
-    histogram = checkpoint(categorised(transactions).groupBy(*keys, "amount").count())
+    histogram = materialize(categorised(transactions).groupBy(*keys, "amount").count())
     medians = Lookup(middle_values(histogram, keys, "amount").select(*keys, F.col("median").alias("centre")), keys)
     distances = medians.attach(histogram, spread_by="amount").withColumn("distance", F.expr("abs(amount - centre)"))
     scales = middle_values(distances, [*keys, "centre"], "distance").filter("median > 0")
     return (
-        Lookup(scales.select(*keys, "centre", "overall_count", F.col("median").alias("scale")), keys, "overall_count")
+        Lookup(scales.select(*keys, "centre", F.col("median").alias("scale")), keys)
         .attach(transactions)
         .filter(f"{MAD_SCALE}BD * (amount - centre) > {threshold}BD * scale")
         .selectExpr(

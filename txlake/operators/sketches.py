@@ -3,15 +3,17 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txlake.functions.columns import named
+from txlake.functions.columns import named, or_zero
 from txlake.functions.dates import by_day, week_start
 from txlake.functions.money import AMOUNT
 from txlake.functions.text import is_filled
-from txlake.operators.joins import null_safe_join
+from txlake.operators import bloom
+from txlake.operators.joins import Lookup
 from txlake.operators.summaries import categorised
+from txlake.sources.scratch import checkpoint_and_measure
 
 # 2^14 registers take about 16 KB and have a standard error of 0.8%.
 USER_SKETCH_BITS = 14
@@ -23,10 +25,8 @@ QUANTILE_ACCURACY = 5_000
 TRACKED_MERCHANTS = 3_000
 _MERGE_LANES = 256
 
-# The id filter has blocks of eight 64-bit words. With 32 ids to a block it takes a little over
-# two bytes per id and wrongly passes about one id in a thousand.
-_FILTER_WORDS = [f"word{index}" for index in range(8)]
-IDS_PER_BLOCK = 32
+# A stratum's candidates for the audit sample are expected to be this many times the rows drawn from it.
+_CANDIDATE_MARGIN = 5
 
 
 def user_sketches(transactions: DataFrame) -> DataFrame:
@@ -81,42 +81,37 @@ def heavy_merchants(transactions: DataFrame, min_share: float = 0.01) -> DataFra
 
 
 def id_filter(transactions: DataFrame) -> DataFrame:
-    """A split-block Bloom filter of the stored ids, as a table with one row per block.
-
-    Being a table, it is built, stored and probed in parallel, and need not fit on any one machine.
-    """
-    block_count = transactions.count() // IDS_PER_BLOCK + 1
-    words = [F.bit_or(_filter_bit(index)).alias(word) for index, word in enumerate(_FILTER_WORDS)]
-    blocks = transactions.groupBy(_filter_block(block_count)).agg(*words)
-    return blocks.select("block", F.lit(block_count).cast("long").alias("blocks"), F.array(*_FILTER_WORDS).alias("words"))
+    """A Bloom filter of the stored ids. Each row also says how many ``blocks`` it was built with."""
+    blocks = bloom.blocks_for(transactions.count())
+    return bloom.build(transactions, ["tx_id"], blocks).withColumn("blocks", F.lit(blocks))
 
 
 def screen_ids(feed: DataFrame, stored_filter: DataFrame) -> DataFrame:
     """Each delivered id with ``maybe_stored``, which is never false for an id that is in the filter."""
     any_block = stored_filter.select("blocks").first()
     ids = feed.filter(is_filled("tx_id")).groupBy("tx_id").agg(F.count("*").alias("feed_count"))
-    probes = ids.select("*", _filter_block(any_block.blocks if any_block else 1)).join(stored_filter, "block", "left")
-    bits_set = [F.col("words")[index].bitwiseAND(_filter_bit(index)) != 0 for index in range(len(_FILTER_WORDS))]
-    return probes.select("tx_id", "feed_count", F.coalesce(F.least(*bits_set), F.lit(False)).alias("maybe_stored"))
+    screened = bloom.probe(ids, ["tx_id"], stored_filter, any_block.blocks if any_block else 1)
+    return screened.withColumnRenamed("maybe_present", "maybe_stored")
 
 
 def audit_sample(transactions: DataFrame, size: int = 25) -> DataFrame:
-    """From each date and category, the ``size`` rows whose id has the lowest SHA-256 digest, with weights."""
-    strata = ["tx_date", "category"]
-    by_digest = Window.partitionBy(*strata).orderBy(F.sha2("tx_id", 256))
-    # Spark keeps only each task's first rows of a stratum for the shuffle.
-    sample = transactions.withColumn("draw", F.row_number().over(by_digest)).filter(F.col("draw") <= size)
-    counts = transactions.groupBy(*strata).agg(F.count("*").alias("stratum_count"))
-    weight = F.col("stratum_count") / F.least("stratum_count", F.lit(size))
-    return null_safe_join(sample, counts, strata).select(
-        "tx_id", *strata, "user_id", "amount", "stratum_count", weight.alias("weight")
-    )
-
+    """From each date and category, the ``size`` rows whose id has the lowest SHA-256 digest, with weights.
 
-def _filter_block(block_count: int) -> Column:
-    return F.pmod(F.xxhash64("tx_id"), F.lit(block_count)).alias("block")
-
-
-def _filter_bit(word: int) -> Column:
-    """The id's bit in one word of its block, chosen by six bits of a second hash."""
-    return F.expr(f"shiftleft(1L, int(shiftright(xxhash64(tx_id, 1), {6 * word}) & 63))")
+    Digests are spread evenly, so a stratum's size says how low those drawn will be, and only such
+    rows are sorted. Should that ever leave a stratum short, the draw is repeated on all rows.
+    """
+    keys = ["tx_date", "category"]
+    strata = Lookup(transactions.groupBy(*keys).agg(F.count("*").alias("stratum_count")), keys)
+    rows = strata.attach(transactions).withColumn("digest", F.sha2("tx_id", 256))
+    drawn_count = F.least("stratum_count", F.lit(size))
+
+    def draw(candidates: DataFrame) -> DataFrame:
+        # Spark keeps only each task's first rows of a stratum for the shuffle.
+        placed = candidates.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy("digest")))
+        weight = (F.col("stratum_count") / drawn_count).alias("weight")
+        return placed.filter(F.col("place") <= size).select("tx_id", *keys, "user_id", "amount", "stratum_count", weight)
+
+    expected_place = F.expr("stratum_count * double(bigint(conv(left(digest, 12), 16, 10))) / pow(16, 12)")
+    likely = rows.filter(expected_place < _CANDIDATE_MARGIN * size)
+    sample, (found,) = checkpoint_and_measure(draw(likely), F.count("*"))
+    return sample if found == strata.table.agg(or_zero(F.sum(drawn_count))).first()[0] else draw(rows)

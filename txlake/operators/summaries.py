@@ -133,18 +133,19 @@ def category_trend(transactions: DataFrame) -> DataFrame:
 
 def period_rollup(transactions: DataFrame) -> DataFrame:
     """Weekly, monthly and all-time figures per category, with subtotals and exact user counts."""
-    week, month, category, user = F.col("week"), F.col("month"), F.col("category"), F.col("user_id")
-    # Reducing to one row per user and period first keeps the six-fold expansion off the transactions.
     visits = transactions.groupBy(
-        user, category, *named(week=week_start("tx_date"), month=month_start("tx_date"))
+        "user_id", "category", *named(week=week_start("tx_date"), month=month_start("tx_date"))
     ).agg(*amount_totals())
-    levels = [[user, *period, *detail] for period in ([week], [month], []) for detail in ([category], [])]
-    per_user = visits.groupingSets(levels, user, week, month, category).agg(
-        (F.grouping(category) == 1).alias("is_subtotal"), *merged_totals()
-    )
-    grain = F.when(week.isNotNull(), "week").when(month.isNotNull(), "month").otherwise("all")
-    return (
-        per_user.groupBy(*named(grain=grain, period_start=F.coalesce(week, month)), "is_subtotal", "category")
-        .agg(*merged_totals(), F.count("*").alias("user_count"))
-        .select("grain", "period_start", "is_subtotal", "category", *summary_measures(), "user_count")
+    level = ["grain", "period_start", "is_subtotal", "category"]
+    # A user has a few visits a week however many payments. With those together, the six-fold
+    # expansion to grains and subtotals, and counting each user once in it, need no further shuffle.
+    per_user = (
+        visits.repartition("user_id")
+        .selectExpr("*", "stack(3, 'week', week, 'month', month, 'all', NULL) AS (grain, period_start)")
+        .withColumn("is_subtotal", F.explode(F.lit([False, True])))
+        .withColumn("category", F.expr("if(is_subtotal, NULL, category)"))
+        .groupBy("user_id", *level)
+        .agg(*merged_totals())
     )
+    totals = per_user.groupBy(*level).agg(*merged_totals(), F.count("*").alias("user_count"))
+    return totals.select(*level, *summary_measures(), "user_count")

@@ -18,6 +18,7 @@ from txlake.functions.text import is_filled
 from txlake.operators.joins import Lookup
 from txlake.operators.ordering import middle_values, running_totals, top_ranks
 from txlake.operators.summaries import categorised
+from txlake.session import in_parallel
 from txlake.sources.scratch import materialize
 
 # The smallest baseline that a payment is judged against.
@@ -36,34 +37,30 @@ def top_spenders(transactions: DataFrame, keys: Sequence[str] = (), ranks: int =
 
 def spend_profiles(transactions: DataFrame) -> DataFrame:
     """One row per user: spend, rank among all users, activity, median ticket and favourite category."""
-    activity = materialize(
-        user_spend(transactions, ["tx_date"])
-        .groupBy("user_id")
-        .agg(
-            *named(
-                tx_count=F.sum("tx_count"),
-                total_spent=F.sum("total_spent").cast(TOTAL),
-                first_date=F.min("tx_date"),
-                last_date=F.max("tx_date"),
-                active_days=F.count("*"),
-            )
+    daily = user_spend(transactions, ["tx_date"])
+    activity = daily.groupBy("user_id").agg(
+        *named(
+            tx_count=F.sum("tx_count"),
+            total_spent=F.sum("total_spent").cast(TOTAL),
+            first_date=F.min("tx_date"),
+            last_date=F.max("tx_date"),
+            active_days=F.count("*"),
         )
     )
-    # A dense rank is a running count of the distinct totals.
-    totals = activity.groupBy("total_spent").agg(*named(users=F.count("*"), totals=F.lit(1)))
-    counted = running_totals(totals, [], -F.col("total_spent"), ["totals"])
-    ranks = Lookup(counted.selectExpr("total_spent", "users", "running_totals AS spend_rank"), ["total_spent"], "users")
-
-    merchants = transactions.filter(is_filled("merchant")).groupBy("user_id").agg(F.count_distinct("merchant").alias("shops"))
-    medians = middle_values(transactions.groupBy("user_id", "amount").count(), ["user_id"], "amount")
+    ranked, medians = in_parallel(
+        transactions.sparkSession,
+        lambda: _with_spend_rank(materialize(activity)),
+        lambda: middle_values(materialize(transactions.groupBy("user_id", "amount").count()), ["user_id"], "amount"),
+    )
+    with_merchant = transactions.filter(is_filled("merchant"))
+    merchants = with_merchant.groupBy("user_id").agg(F.count_distinct("merchant").alias("shops"))
     favourites = (
         user_spend(categorised(transactions), ["category"])
         .groupBy("user_id")
         .agg(F.expr("min(struct(-total_spent, category)).category AS top_category"))
     )
     return (
-        ranks.attach(activity, spread_by="user_id")
-        .join(medians, "user_id")
+        ranked.join(medians, "user_id")
         .join(merchants, "user_id", "left")
         .join(favourites, "user_id", "left")
         .selectExpr(
@@ -155,10 +152,10 @@ def personal_outliers(transactions: DataFrame, lookback_days: int = 28, threshol
         .agg(*AMOUNTS.of("amount"), F.max("amount").alias("max_amount"))
         .withColumns({past: F.sum(own).over(before) for past, own in zip(baseline.names, AMOUNTS.names, strict=True)})
         .filter((F.col(baseline.count) >= MIN_BASELINE_SIZE) & baseline.exceeds("max_amount", threshold))
-        .select(*keys, "tx_count", *baseline.names)
+        .select(*keys, *baseline.names)
     )
     return (
-        Lookup(suspect_days, keys, size="tx_count")
+        Lookup(suspect_days, keys)
         .attach(transactions)
         .filter(baseline.exceeds("amount", threshold))
         .select(
@@ -169,3 +166,11 @@ def personal_outliers(transactions: DataFrame, lookback_days: int = 28, threshol
             *named(baseline_avg=baseline.mean(), baseline_std=baseline.deviation(), z_score=baseline.z_score("amount")),
         )
     )
+
+
+def _with_spend_rank(users: DataFrame) -> DataFrame:
+    """Add the dense rank among all users, which is a running count of their distinct totals."""
+    totals = users.select("total_spent").distinct().withColumn("totals", F.lit(1))
+    counted = running_totals(totals, [], -F.col("total_spent"), ["totals"])
+    ranks = Lookup(counted.selectExpr("total_spent", "running_totals AS spend_rank"), ["total_spent"])
+    return ranks.attach(users, spread_by="user_id")

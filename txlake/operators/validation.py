@@ -12,14 +12,9 @@ from pyspark.sql import functions as F
 from txlake.config import DEFAULT_POLICY, Policy
 from txlake.functions.columns import ColumnOrName, as_column
 from txlake.functions.dates import at_time, parse_iso_date
-from txlake.functions.money import to_amount
+from txlake.functions.money import ROUNDS_TO_A_CENT, fits_amount, to_amount
 from txlake.functions.text import ascii_lower, is_filled
 
-# The delivered amounts from which rounding to cents gives 0.01, and from which it overflows the
-# amount column. Comparing with these spares the rules a conversion to decimal for every row.
-_ROUNDS_TO_A_CENT = 0.005
-_OVERFLOWS = 9_999_999_999.995
-
 
 class Rule(NamedTuple):
     """A check on a delivered row. ``broken`` is never null, or bad rows would slip through."""
@@ -31,15 +26,13 @@ class Rule(NamedTuple):
 
 def business_rules(policy: Policy = DEFAULT_POLICY) -> list[Rule]:
     """The rules that make a row clean, in the order in which their messages are listed."""
-    amount, category = F.col("amount"), F.col("category")
-    # Spark orders NaN above every number, so NaN fails this comparison too.
-    has_amount = amount.isNotNull() & (F.abs(amount) < _OVERFLOWS)
+    has_amount, category = fits_amount("amount"), F.col("category")
     return [
         Rule("missing_amount", ~has_amount, F.lit("missing amount")),
         Rule(
             "non_positive_amount",
-            has_amount & (amount < _ROUNDS_TO_A_CENT),
-            F.format_string("non-positive amount (%s)", to_amount(amount).cast("string")),
+            has_amount & (F.col("amount") < ROUNDS_TO_A_CENT),
+            F.format_string("non-positive amount (%s)", to_amount("amount").cast("string")),
         ),
         Rule("missing_tx_id", ~is_filled("tx_id"), F.lit("missing tx_id")),
         Rule(

@@ -11,7 +11,7 @@ from txlake.config import DEFAULT_POLICY, Policy
 from txlake.functions.columns import named
 from txlake.functions.dates import at_time, is_among
 from txlake.operators import cases, outliers, sketches, summaries, validation
-from txlake.operators.audits import orphans
+from txlake.operators.audits import ids_of
 from txlake.operators.ordering import first_per_key
 from txlake.sources.scratch import checkpoint, materialize
 from txlake.warehouse import Warehouse, specs
@@ -77,7 +77,7 @@ def recover_miscategorised(warehouse: Warehouse, delivered: DataFrame, policy: P
     transactions = warehouse.table(specs.TRANSACTIONS)
     candidates = checkpoint(first_per_key(validation.repairable_rows(delivered, policy), ["tx_id"], ["arrival_seq"]))
     taken = transactions.read().select("tx_id").union(validation.storable_rows(delivered, policy).select("tx_id"))
-    recovered = checkpoint(orphans(candidates, taken))
+    recovered = checkpoint(candidates.join(ids_of(candidates).screen(taken), "tx_id", "left_anti"))
     transactions.insert_absent(recovered)
     return recovered
 

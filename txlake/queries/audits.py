@@ -35,7 +35,8 @@ CHECK_UNIQUE_KEYS_SQL = """
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged anomalies whose transaction is not stored."""
-    return audits.orphans(read_table(spark, data_dir, "anomalies").drop("reason"), read_transactions(spark, data_dir))
+    anomalies = read_table(spark, data_dir, "anomalies").drop("reason")
+    return audits.orphaned_anomalies(anomalies, read_transactions(spark, data_dir))
 
 
 CHECK_FOREIGN_KEY_SQL = "SELECT id, tx_id, user_id, amount, detected_at FROM anomalies ANTI JOIN raw_transactions USING (tx_id)"

@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,11 +35,18 @@ class StoragePath:
 
     def make_temporary_folder(self) -> None:
         """Create a new folder that is removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self._path.toString())
-        self.make_folder()
+        self._make_new_folder()
         self._files.deleteOnExit(self._path)
 
+    @contextmanager
+    def short_lived_folder(self) -> Iterator[None]:
+        """Create a new folder that is removed at the end of the block."""
+        self._make_new_folder()
+        try:
+            yield
+        finally:
+            self._files.delete(self._path, True)
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._files.open(self._path)) as stream:
@@ -48,3 +56,9 @@ class StoragePath:
         """Write a small UTF-8 file."""
         with closing(self._files.create(self._path)) as stream:
             stream.write(text.encode())
+
+    def _make_new_folder(self) -> None:
+        """Refuse a path that exists, so that only a folder made here is ever removed."""
+        if self.exists():
+            raise FileExistsError(self._path.toString())
+        self.make_folder()

@@ -7,9 +7,12 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from txlake.functions.columns import named
 from txlake.sources.files import StoragePath
 
 _lock = threading.Lock()
@@ -41,9 +44,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a large frame once, as Parquet, so that each reader gets pruning and true sizes."""
-    path = new_folder(frame.sparkSession, "rows")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return _write_and_read(frame, new_folder(frame.sparkSession, "rows"))
+
+
+@contextmanager
+def staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """Materialize a frame for the length of a block only, as a stream that never ends must."""
+    path = new_folder(frame.sparkSession, "staged")
+    with StoragePath(frame.sparkSession, path).short_lived_folder():
+        yield _write_and_read(frame, f"{path}/rows")
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -52,8 +61,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def checkpoint_and_measure(frame: DataFrame, measure: Column) -> tuple[DataFrame, int]:
-    """Checkpoint a frame and take a count or sum of it in the same pass."""
+def checkpoint_and_measure(frame: DataFrame, *measures: Column) -> tuple[DataFrame, list[int]]:
+    """Checkpoint a frame and take counts or sums of it in the same pass."""
     observation = Observation()
-    saved = checkpoint(frame.observe(observation, measure.alias("measure")))
-    return saved, observation.get["measure"] or 0
+    names = [f"measure{index}" for index in range(len(measures))]
+    saved = checkpoint(frame.observe(observation, *named(**dict(zip(names, measures, strict=True)))))
+    observed = observation.get
+    return saved, [observed[name] or 0 for name in names]
+
+
+def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -66,18 +66,23 @@ def maintain_summary(feed: DataFrame, warehouse: Warehouse, policy: Policy = DEF
     def totals(rows: DataFrame) -> DataFrame:
         return summaries.categorised(rows).groupBy(*keys).agg(*summaries.amount_totals(), F.max("ingested_at").alias("latest"))
 
-    opening = checkpoint(totals(transactions.read_history()))
-
     def publish(parts: DataFrame) -> None:
         merged = parts.groupBy(*keys).agg(*summaries.merged_totals(), F.max("latest").alias("processed_at"))
         summary.upsert(summaries.as_summary(checkpoint(merged), "processed_at"))
 
+    # History that the table was created on is not in its stream. It is totalled once, before the first start.
+    history, opening_path = totals(transactions.read_history()), warehouse.checkpoint_path("opening_totals")
+    is_first_start = not warehouse.has_checkpoint("maintain_summary")
+    if is_first_start:
+        history.write.mode("overwrite").parquet(opening_path)
+    opening = warehouse.spark.read.schema(history.schema).parquet(opening_path)
+    if is_first_start:
+        publish(opening)
+
     def publish_changes(changed: DataFrame, _batch_id: int) -> None:
         changed = checkpoint(changed)
         publish(changed.unionByName(opening.join(changed, keys, "left_semi")))
 
-    if not warehouse.has_checkpoint("maintain_summary"):
-        publish(opening)
     running = writer(totals(transactions.read_stream()), warehouse, "maintain_summary").outputMode("update")
     return [*load_transactions(feed, warehouse, policy), running.foreachBatch(publish_changes)]
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txlake.functions.columns import named
-from txlake.operators.joins import row_bytes
+from txlake.operators.joins import Size, row_bytes
 from txlake.warehouse.specs import TableSpec
 
 UNIQUE_KEY = "unique_key"
@@ -26,12 +26,16 @@ class ConstraintError(ValueError):
 
 @dataclass(frozen=True)
 class Offer:
-    """What is known about the rows of a write: their number, the size of their keys and their folders."""
+    """What is known about the rows of a write: the size of their keys, and their partitions."""
 
-    row_count: int
-    key_bytes: int
+    keys: Size
     partitions: list[date]
 
+    @property
+    def row_count(self) -> int:
+        """The number of rows, repeats included."""
+        return self.keys.rows
+
 
 def inspect(spec: TableSpec, rows: DataFrame, key: Sequence[str], unique: bool) -> Offer:
     """Measure the rows in one pass, and raise if they break a constraint of the table.
@@ -57,4 +61,4 @@ def inspect(spec: TableSpec, rows: DataFrame, key: Sequence[str], unique: bool)
     broken = {name: found[name] for name in (*violations, UNIQUE_KEY) if found[name]}
     if broken:
         raise ConstraintError(spec.name, broken)
-    return Offer(found["_rows"], found["_key_bytes"], sorted(found["_folders"]))
+    return Offer(Size(found["_rows"], found["_key_bytes"]), sorted(found["_folders"]))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from txlake.functions.dates import is_among
-from txlake.operators.joins import fits_broadcast
+from txlake.operators.joins import KeySet
 from txlake.operators.ordering import first_per_key
 from txlake.sources.files import StoragePath
 from txlake.warehouse.constraints import UNIQUE_KEY, ConstraintError, Offer, inspect
@@ -158,17 +158,12 @@ class Table:
         return self.spec.partition is not None and self.spec.partition.source in key
 
     def _stored_keys(self, rows: DataFrame, key: list[str], offer: Offer) -> list[DataFrame]:
-        """The stored keys that the rows might repeat.
-
-        The keys of a small offer are broadcast, so the table's key column is scanned but not shuffled.
-        """
+        """The stored keys that the rows might repeat."""
         parts = self._stored_parts()
         if self._fixes_partition(key):
             parts = [part.filter(is_among(self.spec.partition.name, offer.partitions)) for part in parts]
-        parts = [part.select(*key) for part in parts]
-        if fits_broadcast(self.spark, offer.key_bytes):
-            parts = [part.join(F.broadcast(rows.select(*key)), key, "left_semi") for part in parts]
-        return parts
+        offered = KeySet(self.spec.project(rows).select(*key), offer.keys)
+        return [offered.screen(part.select(*key)) for part in parts]
 
     def _write(self, rows: DataFrame, kept: DataFrame | None = None, overwrite: bool = False) -> int:
         """Write new rows, along with stored rows to be ``kept``, and count them.
