@@ -43,6 +43,14 @@ def test_the_first_write_wins_and_a_replay_inserts_nothing(spark, stored):
     assert values(stored.read(), "tx_id", "amount") == [("A", 1), ("a", 10), ("b", 30), ("c", 40)]
 
 
+def test_a_retry_does_not_publish_what_a_killed_load_left_behind(spark, stored):
+    rows = transactions(spark, [{"tx_id": "a"}, {"tx_id": "b"}])
+    # This is where Hadoop's committer keeps a finished task's files until the whole job is committed.
+    rows.write.partitionBy("tx_date").parquet(f"{stored.path}/_temporary/0/task_202401150600_0001_m_000000")
+    stored.insert_absent(rows)
+    assert values(stored.read(), "tx_id") == ["a", "b"]
+
+
 def test_rewriting_replaces_everything(spark, stored):
     stored.append(transactions(spark, [{"tx_id": "a"}, {"tx_id": "b", "tx_date": day(1)}]))
     stored.rewrite(transactions(spark, [{"tx_id": "c"}]))

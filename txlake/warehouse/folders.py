@@ -1,6 +1,7 @@
 """Reading and writing a table's Parquet files, plain or bucketed by key."""
 
 import hashlib
+import secrets
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,10 @@ from txlake.functions.text import sql_string
 from txlake.sources.files import StoragePath
 from txlake.warehouse.specs import TableSpec
 
+# Hadoop's committer publishes all finished tasks that it finds under this number, which Spark leaves at 0.
+# Each write takes its own, or a retry would also publish the files that a killed write left behind.
+_COMMIT_ATTEMPT = "mapreduce.job.application.attempt.id"
+
 
 class Folder:
     """Parquet files in one folder per partition."""
@@ -46,7 +51,8 @@ class Folder:
         the partitions that it replaces, and a lost task can simply run again.
         """
         order = [*self.spec.folder_columns, *self.spec.sort_by]
-        writer = (rows.sortWithinPartitions(*order) if order else rows).write.option("partitionOverwriteMode", "dynamic")
+        writer = (rows.sortWithinPartitions(*order) if order else rows).write
+        writer = writer.option("partitionOverwriteMode", "dynamic").option(_COMMIT_ATTEMPT, _new_attempt())
         writer.parquet(self.path, "overwrite" if overwrite else "append", self.spec.folder_columns or None)
 
     def clear(self, partition: date) -> None:
@@ -82,6 +88,7 @@ class BucketedFolder(Folder):
     def save(self, rows: DataFrame, overwrite: bool) -> None:
         """Add files, or replace exactly the partitions that the rows fall in."""
         self._register()
+        self.spark.sql(f"ALTER TABLE {self._name} SET SERDEPROPERTIES ('{_COMMIT_ATTEMPT}' = '{_new_attempt()}')")
         rows.select(*self._file_schema.names).write.insertInto(self._name, overwrite)
 
     def _scan(self) -> DataFrame:
@@ -101,3 +108,7 @@ class BucketedFolder(Folder):
             LOCATION {sql_string(self.path)}
             """
         )
+
+
+def _new_attempt() -> int:
+    return secrets.randbits(31)
