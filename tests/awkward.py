@@ -20,9 +20,12 @@ USERS = (HOT_USER,) * 6 + (-3, 0, 2**62, *range(10, 19))
 MERCHANTS = ("Hub",) * 5 + (None, "", " ", "  ", "hub", "Hub ", "Żółw", "Żółw", "🙂 Café", "x" * 2500, "A|B")
 ODD_CATEGORIES = (None, "", "Food", "food ", "\tFOOD", "fооd", "a rather long category", "🙂", "～", "null")
 CURRENCIES = ("PLN",) * 8 + ("pln", " PLN ", "", "EUR", "ßx")
-BAD_AMOUNTS = (None, math.nan, math.inf, -math.inf, 0.0, -0.0, -5.0, 0.004, -0.004, -0.005, 1e10, 9_999_999_999.995, 1e300)
+BAD_AMOUNTS = (None, math.nan, math.inf, -math.inf, 0.0, -0.0, -5.0, 0.004, -0.004, -0.005, 1e10, 9999999999.995, 1e300)
 EDGE_AMOUNTS = (0.005, 1.005, 2.675, 1e7, 9_999_999_999.994)
-BAD_DATES = (None, "", "2024-02-30", "2024-2-3", " 2024-02-26", "2024-02-26\n", "2024-02-26T00:00", "٢٠٢٤-02-26", "0000-01-01")
+BAD_DATES = (
+    *(None, "", "2024-02-30", "0000-01-01"),
+    *("2024-2-3", " 2024-02-26", "2024-02-26\n", "2024-02-26T00:00", "٢٠٢٤-02-26"),
+)
 
 
 def write_awkward_snapshot(folder: Path) -> str:
@@ -38,7 +41,8 @@ def write_awkward_snapshot(folder: Path) -> str:
                 "tx_id": chance.choice(["archived", "", " ", *(row["tx_id"] for row in stored[:90])]),
                 "amount": chance.choice([5, 50, 500]),
                 "reason": chance.choice([None, "", "manual check"]),
-                "detected_at": instant(RUN_DATE, 6, days=chance.choice([-9, -7, 0, 3]), hours=chance.choice([-7, 0, 0, 17])),
+                "detected_at": instant(RUN_DATE, days=chance.choice([-9, -7, 0, 3]))
+                + timedelta(hours=chance.choice([-7, 0, 0, 17])),
             }
             for _ in range(150)
         ],
@@ -49,7 +53,10 @@ def write_awkward_snapshot(folder: Path) -> str:
         ],
         dq_run_log=[{"run_date": date(2023, 5, 1)}, {"run_date": RUN_DATE, "reject_rate": 0.5, "max_amount": 3}],
         tx_reviews=[
-            {"tx_id": chance.choice([*stored, {"tx_id": "archived"}])["tx_id"], "is_fraud": chance.choice([None, True, False])}
+            {
+                "tx_id": chance.choice([*stored, {"tx_id": "archived"}])["tx_id"],
+                "is_fraud": chance.choice([None, True, False]),
+            }
             for _ in range(400)
         ],
     )
@@ -125,7 +132,8 @@ def _feed(chance: random.Random, stored: list[dict]) -> list[dict]:
             minutes = chance.randrange(-60, 60) - 1440 * chance.choice([0, 0, 0, 1, 2])
             # One batch arrives before those of earlier run dates.
             arrival = 3 * (len(rows) + place) - (10_000 if offset == 7 else 0)
-            batch.append({**row, "run_date": run_date, "arrival_seq": arrival, "received_at": instant(run_date, 0, minutes=minutes)})
+            received_at = instant(run_date, 0, minutes=minutes)
+            batch.append({**row, "run_date": run_date, "arrival_seq": arrival, "received_at": received_at})
         for row, fault in zip(batch, faults, strict=False):
             row.update(fault)
         batch[-3:] = [batch[-4]] * 3
@@ -140,7 +148,8 @@ def _payloads(chance: random.Random) -> list[dict]:
         fault = chance.choice(
             [{}] * 6
             + [{"currency": None}, {"user_id": "guest"}, {"amount": "n/a"}, {"amount": 7}, {"tx_date": "soon"}]
-            + [{"terminal": {"currency": "EUR", "modes": [1]}}, {"Currency": "EUR"}, {"tx_id": None}, {"category": "Food"}]
+            + [{"terminal": {"currency": "EUR", "modes": [1]}}, {"Currency": "EUR"}]
+            + [{"tx_id": None}, {"category": "Food"}]
         )
         return {key: value for key, value in {**fields, **fault}.items() if chance.random() > 0.05}
 
@@ -149,7 +158,8 @@ def _payloads(chance: random.Random) -> list[dict]:
         json.dumps({"transactions": [element() for _ in range(size)], "date": str(RUN_DATE + timedelta(days=size % 3))})
         for size in (0, 1, 2, 40, 5, 30, 9)
     ]
-    bodies += [None, "", " ", "null", "42", '"text"', "gateway timed out", "{}", json.dumps([good]), json.dumps(good)[:-9]]
+    bodies += [None, "", " ", "null", "42", '"text"', "gateway timed out", "{}"]
+    bodies += [json.dumps([good]), json.dumps(good)[:-9]]
     bodies += [json.dumps(good) + tail for tail in (" x", "]", ",{}", "\n")] + [" " + json.dumps(good, indent=1)]
     bodies += [json.dumps({**good, "date": text}) for text in (*BAD_DATES, 20240226, [str(RUN_DATE)])]
     bodies += [json.dumps({**good, "transactions": items}) for items in (None, "", "[]", 3, {"date": "x"}, [{}, {}])]

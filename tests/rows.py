@@ -35,7 +35,7 @@ def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     schema = SCHEMAS[name]
     decimals = {field.name for field in schema if isinstance(field.dataType, DecimalType)}
     complete = [{**_defaults(name, number, row), **row} for number, row in enumerate(rows, start=1)]
-    exact = [{key: money(value) if key in decimals and value is not None else value for key, value in row.items()} for row in complete]
+    exact = [row | {key: money(row[key]) for key in decimals if row.get(key) is not None} for row in complete]
     return pa.Table.from_pylist(exact, to_arrow_schema(schema.toNullable()))
 
 

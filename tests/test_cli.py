@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tests.rows import DAY, amounts, day, instant, values, write_snapshot
+from tests.rows import DAY, amounts, day, instant, transactions, values, write_snapshot
 from txlake.cli import main
 from txlake.sources.snapshot import table_path
 from txlake.warehouse import specs
@@ -34,7 +34,8 @@ def test_a_warehouse_from_setup_to_export(spark, warehouse, snapshot, run, tmp_p
     assert values(warehouse.table(specs.ANOMALIES).read(), "detected_at") == [instant(hour=7, minutes=30)]
 
     assert run("resume", "--feed", feed) == 1
-    assert values(warehouse.table(specs.RUN_LOG).read(), "status", "alert_status") == [("gate_failed", None), ("loaded", "ALERT")]
+    runs = warehouse.table(specs.RUN_LOG).read()
+    assert values(runs, "status", "alert_status") == [("gate_failed", None), ("loaded", "ALERT")]
 
     assert run("replay-quarantine") == run("restate") == run("repair-anomaly-log") == 0
     capsys.readouterr()
@@ -45,6 +46,20 @@ def test_a_warehouse_from_setup_to_export(spark, warehouse, snapshot, run, tmp_p
     assert values(read_summaries(spark, str(tmp_path / "out")), "tx_count") == [10]
 
 
+def test_derived_tables_are_refreshed_from_the_transactions(spark, warehouse, run):
+    rows = [*amounts(*[10] * 8, 100), {"tx_date": day(1)}]
+    warehouse.table(specs.TRANSACTIONS).append(transactions(spark, rows))
+    derived = {
+        "summary": specs.DAILY_SUMMARY,
+        "anomalies": specs.ANOMALIES,
+        "user-sketches": specs.USER_SKETCHES,
+        "id-filter": specs.ID_FILTER,
+    }
+    for name, spec in derived.items():
+        assert run("refresh", name, "--dates", DAY) == 0
+        assert warehouse.table(spec).read().count() == 1
+
+
 def test_json_and_streamed_rows_reach_the_same_table(spark, warehouse, snapshot, run, tmp_path):
     spark.read.parquet(table_path(snapshot, "tx_feed")).write.parquet(str(tmp_path / "inbox"))
     assert run("land-json", "--payloads", table_path(snapshot, "batch_payloads")) == 0

@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import DAY, day, plan_of, settings, transactions, values
+from tests.rows import DAY, amounts, day, plan_of, settings, transactions, values
 from txlake import queries
 from txlake.functions.dates import is_among
 from txlake.operators.graphs import connected_components
@@ -56,13 +56,15 @@ def test_a_lookup_is_broadcast_only_under_its_measured_size(spark):
 def test_the_first_row_of_a_key_does_not_depend_on_partitioning(spark):
     rows = spark.range(200).selectExpr("id % 3 AS key", "id % 2 AS position", "200 - id AS other")
     for partitions in (1, 7):
-        assert values(first_per_key(rows.repartition(partitions), ["key"], ["position"])) == [(0, 0, 2), (1, 0, 4), (2, 0, 6)]
+        firsts = first_per_key(rows.repartition(partitions), ["key"], ["position"])
+        assert values(firsts) == [(0, 0, 2), (1, 0, 4), (2, 0, 6)]
 
 
 def test_running_totals_cross_block_boundaries(spark):
     chance = random.Random(2)
     rows = [(key, order, chance.randrange(9)) for key in (1, 2) for order in sorted(chance.sample(range(-90, 90), 50))]
-    totals = running_totals(spark.createDataFrame(rows, "key int, place int, weight int"), ["key"], "place", ["weight"], 7)
+    weights = spark.createDataFrame(rows, "key int, place int, weight int")
+    totals = running_totals(weights, ["key"], "place", ["weight"], block=7)
     expected = []
     for _, group in itertools.groupby(rows, key=lambda row: row[0]):
         group = list(group)
@@ -74,7 +76,7 @@ def test_running_totals_cross_block_boundaries(spark):
 def test_medians_are_exact(spark):
     chance = random.Random(4)
     by_user = {user: [chance.choice([1, 2, 499, 500, 7000]) for _ in range(user)] for user in range(1, 12)}
-    rows = transactions(spark, [{"user_id": user, "amount": amount} for user, paid in by_user.items() for amount in paid])
+    rows = transactions(spark, [row for user, paid in by_user.items() for row in amounts(*paid, user_id=user)])
     middles = middle_values(rows.groupBy("user_id", "amount").count(), ["user_id"], "amount")
     assert values(middles, "user_id", "lower", "median") == [
         (user, statistics.median_low(paid), statistics.median(paid)) for user, paid in by_user.items()
@@ -90,7 +92,9 @@ def test_components_of_a_long_chain_a_star_and_scraps(spark):
     assert sorted(members.values()) == [[-2, -1], chain, star]
 
 
-@pytest.mark.parametrize("name", ["anomalies_stats_join", "anomalies_window", "anomaly_restatement", "robust_anomalies"])
+@pytest.mark.parametrize(
+    "name", ["anomalies_stats_join", "anomalies_window", "anomaly_restatement", "robust_anomalies"]
+)
 def test_outlier_searches_never_shuffle_the_transactions(spark, small_snapshot, name):
     plan = plan_of(queries.catalogue()[name](spark, small_snapshot))
     assert "BroadcastHashJoin" in plan

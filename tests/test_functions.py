@@ -25,7 +25,8 @@ def evaluate(spark, column):
 def test_rounding_and_the_amount_rules_agree_with_decimal_arithmetic(spark):
     chance = random.Random(3)
     limits = [0.005, 9_999_999_999.995, -9_999_999_999.995]
-    delivered = [*BAD_AMOUNTS, *EDGE_AMOUNTS, *(math.nextafter(limit, side) for limit in limits for side in (0, 1e99, -1e99))]
+    delivered = [*BAD_AMOUNTS, *EDGE_AMOUNTS]
+    delivered += [math.nextafter(limit, side) for limit in limits for side in (math.inf, -math.inf)]
     delivered += [round(chance.uniform(0, 10 ** chance.randrange(11)), 2) + 0.005 for _ in range(500)]
 
     def rounded(amount):
@@ -56,8 +57,9 @@ def test_only_exact_real_dates_are_parsed(spark):
         except ValueError:
             return False
 
-    rows = feed(spark, [{"tx_date": text} for text in (*BAD_DATES, *texts)]).withColumn("day", parse_iso_date("tx_date"))
-    assert values(rows.dropna(), "tx_date", "day") == [(text, date.fromisoformat(text)) for text in sorted(filter(is_real, texts))]
+    rows = feed(spark, [{"tx_date": text} for text in (*BAD_DATES, *texts)])
+    parsed = dict(values(rows.select("tx_date", parse_iso_date("tx_date").alias("day")).dropna()))
+    assert parsed == {text: date.fromisoformat(text) for text in texts if is_real(text)}
 
 
 @pytest.mark.usefixtures("far_from_utc")
@@ -78,7 +80,8 @@ def test_an_amount_exactly_on_the_threshold_is_the_limit(spark):
 def test_the_deviation_suffers_no_cancellation(spark, sample):
     sample = [money(f"{amount:.2f}") for amount in sample]
     group = transactions(spark, amounts(*sample)).agg(*AMOUNTS.of("amount"))
-    assert group.select(AMOUNTS.deviation()).first()[0] == pytest.approx(float(statistics.stdev(sample)), rel=1e-12, abs=0)
+    expected = float(statistics.stdev(sample))
+    assert group.select(AMOUNTS.deviation()).first()[0] == pytest.approx(expected, rel=1e-12, abs=0)
 
 
 @pytest.mark.parametrize("count", [10**12, 10**16])

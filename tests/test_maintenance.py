@@ -21,15 +21,18 @@ def message(*elements) -> str:
 
 
 def test_landing_and_promoting_twice_equals_once(spark, warehouse):
-    bodies = [message(SENT, {**SENT, "tx_id": "b", "currency": None}), message({**SENT, "amount": 9}), "cut off {", "{}"]
+    bodies = [message(SENT, {**SENT, "tx_id": "b", "currency": None}), message({**SENT, "amount": 9})]
+    bodies += ["cut off {", "{}"]
     payloads = frame(spark, "batch_payloads", [{"body": body} for body in bodies])
     for inserted in ((3, 1), (0, 0)):
-        assert (land_payloads(warehouse, payloads.union(payloads)).inserted, promote_bronze(warehouse).inserted) == inserted
+        landed = land_payloads(warehouse, payloads.union(payloads))
+        assert (landed.inserted, promote_bronze(warehouse).inserted) == inserted
         assert values(warehouse.table(specs.DEAD_LETTERS).read(), "body", "status") == [
             ("cut off {", "malformed"),
             ("{}", "incomplete"),
         ]
-        assert values(warehouse.table(specs.BRONZE_QUARANTINE).read(), "tx_id", "issues") == [("b", ["missing currency"])]
+        quarantined = warehouse.table(specs.BRONZE_QUARANTINE).read()
+        assert values(quarantined, "tx_id", "issues") == [("b", ["missing currency"])]
         assert values(warehouse.table(specs.TRANSACTIONS).read(), "tx_id", "amount", "currency") == [("a", 5.5, "PLN")]
         assert values(warehouse.table(specs.DAILY_SUMMARY).read(), "total_amount") == [5.5]
 
@@ -100,7 +103,8 @@ def test_an_export_replaces_only_its_own_dates(spark, tmp_path, folder):
 
     assert export([{}, {"category": None}, {"tx_date": day(1)}]) == [DAY, day(1)]
     assert export([{"category": "shopping"}]) == [DAY]
-    assert values(exports.read_summaries(spark, root), "summary_date", "category") == [(DAY, "shopping"), (day(1), "food")]
+    exported = exports.read_summaries(spark, root)
+    assert values(exported, "summary_date", "category") == [(DAY, "shopping"), (day(1), "food")]
     assert sorted(path.name for path in Path(root).iterdir()) == ["summary_2024-01-15", "summary_2024-01-16"]
     assert spark.read.parquet(exports.summary_folder(root, DAY)).columns == list(exports.SUMMARY_COLUMNS)
     assert not [table for table in spark.catalog.listTables() if table.name.startswith("txlake_export")]

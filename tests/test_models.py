@@ -35,7 +35,8 @@ def test_the_classifier_ranks_held_out_fraud_first(spark, small_snapshot):
 
 
 def test_later_verdicts_do_not_move_a_fraud_score(spark, small_snapshot):
-    stored, labels = read_transactions(spark, small_snapshot), fraud_labels(read_table(spark, small_snapshot, "tx_reviews"))
+    stored = read_transactions(spark, small_snapshot)
+    labels = fraud_labels(read_table(spark, small_snapshot, "tx_reviews"))
     earlier_labels = labels.join(stored.filter(F.col("tx_date") < learned.FRAUD_CUTOFF), "tx_id", "left_semi")
     with_all, with_earlier = (
         dict(values(fraud.score_with_labels(stored, given, learned.FRAUD_CUTOFF), "tx_id", "fraud_score"))
@@ -82,8 +83,9 @@ def test_a_category_comes_from_the_merchant_else_its_words_else_the_payer(spark)
         {"merchant": "North Clinic", "category": "healthcare"},
         {"merchant": None, "user_id": 2, "category": "utilities"},
     ]
-    asked = [{"merchant": "POS*ŻUBR FUEL "}, {"merchant": "South Clinic"}, {"merchant": " "}, {"merchant": "", "user_id": 3}]
-    rows = transactions(spark, known + [{"user_id": 2, "category": "shopping", "tx_date": day(1), **row} for row in asked])
+    asked = [{"merchant": name, "user_id": 2} for name in ("POS*ŻUBR FUEL ", "South Clinic", " ")]
+    asked += [{"merchant": "", "user_id": 3}]
+    rows = transactions(spark, known + [{"category": "shopping", "tx_date": day(1), **row} for row in asked])
     predictions = imputation.predict_categories(rows, F.col("tx_date") == DAY)
     assert values(predictions, "tx_id", "predicted_category") == [
         ("t4", "transport"),
@@ -130,9 +132,10 @@ def test_the_forecast_repeats_a_weekly_pattern_and_ignores_the_future(spark):
     past = [{"tx_date": day(offset)} for offset in range(-21, 0) for _ in range(pattern[offset % 7])]
     result = forecast.forecast_categories(transactions(spark, past + amounts(*[999] * 50)), DAY)
     by_category = defaultdict(list)
-    for _, category, *figures in values(result, "forecast_date", "category", "actual_count", "forecast_count", "forecast_amount"):
+    for _, category, *figures in values(result.drop("actual_amount")):
         by_category[category].append(figures)
-    assert by_category["food"] == [pytest.approx([50 * (place == 0), count, 10 * count]) for place, count in enumerate(pattern)]
+    expected = [[50 * (place == 0), count, 10 * count] for place, count in enumerate(pattern)]
+    assert by_category["food"] == [pytest.approx(figures) for figures in expected]
     assert by_category["transport"] == [[0, 0, 0]] * 7
 
 
@@ -143,7 +146,8 @@ def test_a_forecast_without_history_is_zero(spark):
 
 def fit_on_rows(paid: list[float]) -> list[float]:
     x = np.log(paid)
-    weights, means, deviations = np.array([0.98, 0.02]), x.mean() + np.array([0, 3]) * x.std(ddof=1), np.full(2, x.std(ddof=1))
+    weights, deviations = np.array([0.98, 0.02]), np.full(2, x.std(ddof=1))
+    means = x.mean() + np.array([0, 3]) * deviations
     for _ in range(20):
         densities = weights / deviations * np.exp(-(((x[:, None] - means) / deviations) ** 2) / 2)
         memberships = densities / densities.sum(axis=1, keepdims=True)

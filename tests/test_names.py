@@ -7,8 +7,9 @@ import unicodedata
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import transactions, values
+from tests.rows import transactions, values, write_snapshot
 from txlake.operators.names import resolve_merchants
+from txlake.queries.customers import resolved_merchant_leaderboard
 from txlake.sources.snapshot import read_transactions
 
 
@@ -67,3 +68,14 @@ def test_merchant_totals_add_up(spark, small_snapshot):
     assert set(result.canonical_merchant) == set(merchants.merchant)
     assert (merchants.merchant_tx_count.sum(), merchants.merchant_total.sum()) == (named_rows, named_total)
     assert merchants.spelling_count.sum() == len(result) > len(merchants)
+
+
+def test_a_merchant_whose_spellings_are_counted_together_takes_the_lead(spark, tmp_path):
+    spellings = ["Harbour Fuel"] * 3 + ["HARBOUR FUEL", "Harbor Fuel"] + ["Corner Shop"] * 4 + [" ", None]
+    rows = [{"merchant": name, "user_id": number} for number, name in enumerate(spellings)]
+    board = resolved_merchant_leaderboard(spark, write_snapshot(tmp_path, raw_transactions=rows))
+    assert values(board, "rank", "merchant", "total_amount", "user_count") == [
+        (1, "Harbour Fuel", 50, 5),
+        (2, "Corner Shop", 40, 4),
+        (3, " ", 10, 1),
+    ]

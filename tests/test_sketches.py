@@ -32,7 +32,8 @@ def test_active_users_are_within_five_percent(spark, snapshot):
     payers = {
         (on, category): users
         for on, category, users in exact(
-            "SELECT tx_date, category, list(user_id) FROM raw_transactions WHERE category IS NOT NULL GROUP BY ALL", snapshot
+            "SELECT tx_date, category, list(user_id) FROM raw_transactions WHERE category IS NOT NULL GROUP BY ALL",
+            snapshot,
         )
     }
     rows = values(estimates.approx_active_users(spark, snapshot))
@@ -67,14 +68,15 @@ def test_heavy_merchants_are_all_found_and_light_ones_are_not(spark, snapshot):
         assert weeks[week][merchant] >= 0.005 * week_count
         assert abs(estimate - weeks[week][merchant]) <= 0.002 * week_count
     totals = {week: counts.total() for week, counts in weeks.items()}
-    heavy = {(week, name) for week, counts in weeks.items() for name, count in counts.items() if count >= 0.01 * totals[week]}
+    heavy = {(week, name) for week in weeks for name, count in weeks[week].items() if count >= 0.01 * totals[week]}
     assert heavy <= {row[:2] for row in rows}
     assert len({row[:2] for row in rows}) == len(rows)
 
 
 def test_the_id_screen_misses_nothing_and_passes_few_strangers(spark, snapshot):
     statement = (
-        "SELECT tx_id, count(*), tx_id IN (SELECT tx_id FROM raw_transactions) FROM tx_feed WHERE tx_id <> '' GROUP BY tx_id"
+        "SELECT tx_id, count(*), tx_id IN (SELECT tx_id FROM raw_transactions)"
+        " FROM tx_feed WHERE tx_id <> '' GROUP BY tx_id"
     )
     truth, screened = sorted(exact(statement, snapshot)), values(estimates.approx_known_id_screen(spark, snapshot))
     assert [row[:2] for row in screened] == [row[:2] for row in truth]

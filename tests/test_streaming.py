@@ -14,11 +14,11 @@ from txlake.warehouse import Warehouse, specs
 JOBS = {
     loading.land_messages: (specs.BRONZE, specs.DEAD_LETTERS, specs.PAYLOAD_RECEIPTS),
     loading.maintain_summary: (specs.TRANSACTIONS, specs.QUARANTINE, specs.DAILY_SUMMARY),
-    loading.maintain_leaderboard: (loading.LEADERBOARD,),
-    monitors.watch_quality: (monitors.QUALITY_WINDOWS,),
-    monitors.score_against_history: (monitors.SCORED_OUTLIERS,),
-    monitors.score_against_batch: (monitors.RUNNING_OUTLIERS,),
-    bursts.watch_bursts: (bursts.BURST_PARTS,),
+    loading.maintain_leaderboard: (specs.LEADERBOARD,),
+    monitors.watch_quality: (specs.QUALITY_WINDOWS,),
+    monitors.score_against_history: (specs.SCORED_OUTLIERS,),
+    monitors.score_against_batch: (specs.RUNNING_OUTLIERS,),
+    bursts.watch_bursts: (specs.BURST_PARTS,),
 }
 
 
@@ -86,21 +86,22 @@ def test_cuts_copies_and_repeated_micro_batches_change_nothing(spark, tmp_path,
 
 def test_a_late_payment_joins_two_sessions_across_midnight(spark, tmp_path):
     def payments(*minutes):
-        return feed(spark, [{"arrival_seq": minute, "received_at": instant(hour=0, minutes=minute)} for minute in minutes])
+        return feed(spark, [{"arrival_seq": at, "received_at": instant(hour=0, minutes=at)} for at in minutes])
 
     inbox = Inbox(spark, tmp_path, bursts.watch_bursts)
     inbox.deliver(payments(-12, -7, 3, 8, 14))
     assert bursts.read_bursts(inbox.warehouse).isEmpty()
     inbox.deliver(payments(-2))
-    assert values(bursts.read_bursts(inbox.warehouse)) == [(1, instant(hour=0, minutes=-12), instant(hour=0, minutes=8), 5, 50)]
+    started_at, ended_at = instant(hour=0, minutes=-12), instant(hour=0, minutes=8)
+    assert values(bursts.read_bursts(inbox.warehouse)) == [(1, started_at, ended_at, 5, 50)]
 
 
 def test_a_user_enters_the_leaderboard_when_two_leaders_draw_level(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, lambda rows, warehouse: loading.maintain_leaderboard(rows, warehouse, ranks=2))
     inbox.deliver(feed(spark, [{"user_id": user, "amount": spent} for user, spent in ((1, 30.0), (2, 20.0), (3, 5.0))]))
-    assert values(inbox.warehouse.table(loading.LEADERBOARD).read(), "user_id", "rank") == [(1, 1), (2, 2)]
+    assert values(inbox.warehouse.table(specs.LEADERBOARD).read(), "user_id", "rank") == [(1, 1), (2, 2)]
     inbox.deliver(feed(spark, [{"arrival_seq": 9, "tx_id": "more", "user_id": 2}]))
-    assert values(inbox.warehouse.table(loading.LEADERBOARD).read(), "user_id", "rank") == [(1, 1), (2, 1), (3, 2)]
+    assert values(inbox.warehouse.table(specs.LEADERBOARD).read(), "user_id", "rank") == [(1, 1), (2, 1), (3, 2)]
 
 
 def test_a_followed_stream_publishes_as_rows_arrive(spark, tmp_path):
@@ -111,7 +112,7 @@ def test_a_followed_stream_publishes_as_rows_arrive(spark, tmp_path):
         for delivered, amount, over_limit in ((1, 5.0, False), (2, 0.0, True)):
             feed(spark, amounts(amount)).write.mode("append").parquet(inbox.path)
             query.processAllAvailable()
-            published = inbox.warehouse.table(monitors.QUALITY_WINDOWS).read()
+            published = inbox.warehouse.table(specs.QUALITY_WINDOWS).read()
             assert values(published, "input_count", "over_limit") == [(delivered, over_limit)] * 4
     finally:
         query.stop()

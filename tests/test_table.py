@@ -82,7 +82,8 @@ def test_an_upsert_replaces_its_keys_and_keeps_all_others(spark, warehouse):
         return frame(spark, "daily_summary", stamped)
 
     table = warehouse.table(specs.DAILY_SUMMARY)
-    table.upsert(summary((DAY, "food", 10), (DAY, "transport", 20), (day(1), "food", 30), (day(40), "food", 40), hour=1))
+    stored_rows = [(DAY, "food", 10), (DAY, "transport", 20), (day(1), "food", 30), (day(40), "food", 40)]
+    table.upsert(summary(*stored_rows, hour=1))
     untouched_files = set(Path(table.path, "summary_month=2024-02-01").iterdir())
     for _ in range(2):
         assert table.upsert(summary((DAY, "food", 11), (DAY, "shopping", 5), hour=2)) == 2
@@ -121,7 +122,8 @@ def test_importing_twice_loses_and_doubles_nothing(spark, warehouse, tmp_path):
         daily_summary=[{}],
         dq_run_log=[{}],
     )
-    assert import_snapshot(warehouse, snapshot) == {"raw_transactions": 2, "anomalies": 2, "daily_summary": 1, "dq_run_log": 1}
+    imported = import_snapshot(warehouse, snapshot)
+    assert imported == {"raw_transactions": 2, "anomalies": 2, "daily_summary": 1, "dq_run_log": 1}
     assert set(import_snapshot(warehouse, snapshot).values()) == {0}
 
     warehouse.register_views()

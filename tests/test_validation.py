@@ -2,11 +2,11 @@
 
 import math
 
-import pytest
-
 from tests.rows import DAY, day, feed, money, values
 from txlake.config import Policy
 from txlake.operators import quality, validation
+from txlake.plans.gate import GatedBatches
+from txlake.sources.feed import read_deliveries
 
 ISSUES = [
     ({}, []),
@@ -47,6 +47,23 @@ def test_the_default_currency_is_only_for_a_missing_column(spark):
     assert values(validation.storable_rows(rows.drop("currency"), Policy(currency="EUR")), "currency") == ["EUR"]
 
 
+def test_files_without_a_currency_column_are_in_the_home_currency(spark, tmp_path):
+    rows = feed(spark, [{"currency": None}])
+    for name, written, expected in (("with", rows, None), ("without", rows.drop("currency"), "PLN")):
+        written.write.parquet(str(tmp_path / name))
+        assert values(read_deliveries(spark, str(tmp_path / name)), "currency") == [expected]
+
+
+def test_only_clean_rows_of_batches_that_pass_the_gate_are_handed_on(spark):
+    held = [{"run_date": day(1)}, {"run_date": day(1), "tx_id": ""}]
+    unloadable = [{"run_date": day(2), "user_id": None}]
+    batches = GatedBatches(feed(spark, [{}, *held, *unloadable]))
+    outcomes = dict(values(batches.outcomes(), "arrival_seq", "outcome"))
+    assert outcomes == {1: "passed", 2: "held", 3: "rejected", 4: "passed"}
+    assert values(batches.passed_rows(), "arrival_seq") == [1, 4]
+    assert values(batches.loadable_rows(), "arrival_seq") == [1]
+
+
 def test_the_accepted_categories_are_a_setting(spark):
     rows = feed(spark, [{"category": "food"}, {"category": "travel"}])
     assert values(validation.clean_rows(rows, Policy(categories=("travel",))), "category") == ["travel"]
@@ -57,7 +74,8 @@ def test_the_gate_passes_exactly_ten_percent_and_an_empty_batch(spark):
         return [{"run_date": day(offset)}] * clean + [{"run_date": day(offset), "amount": 0.0}] * bad
 
     metrics = quality.batch_metrics(feed(spark, batch(1, 9, 1) + batch(2, 8, 2) + batch(3, 0, 3)), expected_date=DAY)
-    assert values(metrics, "run_date", "total_count", "gate_reject_rate", "reject_rate", "gate_failed", "max_amount") == [
+    columns = ("run_date", "total_count", "gate_reject_rate", "reject_rate", "gate_failed", "max_amount")
+    assert values(metrics, *columns) == [
         (DAY, 0, 0, 0, False, 0),
         (day(1), 9, money("0.1"), money("0.1111"), False, 10),
         (day(2), 8, money("0.2"), money("0.25"), True, 10),

@@ -19,6 +19,7 @@ from txlake.plans.provisioning import import_snapshot
 from txlake.queries import catalogue
 from txlake.session import build_session
 from txlake.sources import schemas
+from txlake.sources.feed import read_deliveries
 from txlake.sources.jdbc import JdbcTable, extract_day, uuid_split_points
 from txlake.streaming import bursts, loading, monitors, runner
 from txlake.warehouse import Warehouse, exports, specs
@@ -52,7 +53,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def build_parser() -> ArgumentParser:
     """The parser of all commands."""
     parser = ArgumentParser(prog="txlake", description="Jobs of the payment transaction warehouse.")
-    parser.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="a Spark setting")
+    parser.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting, as KEY=VALUE")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, handler: Command, *options: Callable[[ArgumentParser], None]) -> ArgumentParser:
@@ -81,6 +82,9 @@ def build_parser() -> ArgumentParser:
     land.add_argument("--payloads", required=True, help="Parquet files of JSON messages")
 
     command("export", _export, _warehouse_option, _output_root_option)
+    refresh = command("refresh", _refresh, _warehouse_option, _policy_options)
+    refresh.add_argument("table", choices=("summary", "anomalies", "user-sketches", "id-filter"))
+    refresh.add_argument("--dates", nargs="+", type=date.fromisoformat, help="business dates; default: all")
     restate = command("restate", _restate, _warehouse_option, _policy_options)
     restate.add_argument("--since", type=date.fromisoformat, help="the first run date whose late rows count")
     command("replay-quarantine", _replay_quarantine, _warehouse_option, _policy_options)
@@ -150,6 +154,20 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     print(f"exported {len(days)} dates")
 
 
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Bring a table that is derived from the stored transactions up to date."""
+    warehouse = Warehouse(spark, args.warehouse)
+    match args.table:
+        case "summary":
+            maintenance.refresh_summary(warehouse, datetime.now(UTC), args.dates)
+        case "anomalies":
+            maintenance.log_outliers(warehouse, args.dates, _policy(args))
+        case "user-sketches":
+            maintenance.refresh_user_sketches(warehouse, args.dates)
+        case "id-filter":
+            maintenance.refresh_id_filter(warehouse)
+
+
 def _restate(spark: SparkSession, args: Namespace) -> None:
     """Restate the summaries that late transactions have changed."""
     restated = maintenance.restate_late_days(Warehouse(spark, args.warehouse), args.since, _policy(args))
@@ -248,7 +266,7 @@ def _policy(args: Namespace) -> Policy:
 
 
 def _feed(spark: SparkSession, args: Namespace) -> DataFrame:
-    return spark.read.schema(schemas.FEED).parquet(args.feed)
+    return read_deliveries(spark, args.feed, args.currency)
 
 
 def _daily_job(spark: SparkSession, args: Namespace) -> DailyJob:

@@ -1,12 +1,12 @@
 """Dates and instants. Nothing here depends on the session's time zone."""
 
 from collections.abc import Iterable
-from datetime import UTC, date, datetime, time
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from txlake.functions.columns import ColumnOrName, as_column
+from txlake.functions.columns import ColumnOrName
 
 SECONDS_PER_DAY = 86_400
 
@@ -29,6 +29,11 @@ def at_time(day: ColumnOrName, time_of_day: time) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("long") * SECONDS_PER_DAY + int(on_first_day.timestamp()))
 
 
+def shifted(instant: ColumnOrName, duration: timedelta) -> Column:
+    """The instant that much later. Adding an interval would follow the session's daylight saving."""
+    return F.timestamp_micros(F.unix_micros(instant) + duration // timedelta.resolution)
+
+
 def utc_date(instant: ColumnOrName) -> Column:
     """The UTC date of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))

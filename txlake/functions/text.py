@@ -45,7 +45,8 @@ def pad_right(text: ColumnOrName, width: int) -> Column:
 def fold_letters(text: ColumnOrName) -> Column:
     """Drop case and accents, whether accents are composed with their letter or follow it."""
     accented, plain = _accent_table()
-    return F.regexp_replace(F.translate(F.lower(F.upper(text)), accented, plain), r"\p{InCombiningDiacriticalMarks}", "")
+    folded = F.translate(F.lower(F.upper(text)), accented, plain)
+    return F.regexp_replace(folded, r"\p{InCombiningDiacriticalMarks}", "")
 
 
 def sql_string(text: str) -> str:

@@ -1,19 +1,22 @@
 """Clustering users by the categories that they pay in."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txlake.config import CATEGORIES
+from txlake.session import in_parallel
 from txlake.sources.scratch import checkpoint, checkpoint_and_measure
 
+# K-means finds a local optimum, so it is started from several seeds and the tightest fit is kept.
+SEEDS = (1, 2, 3)
 
-def segment_users(
-    transactions: DataFrame, segments: int = 5, categories: Sequence[str] = CATEGORIES, seed: int = 1
-) -> DataFrame:
+
+def segment_users(transactions: DataFrame, segments: int = 5, categories: Sequence[str] = CATEGORIES) -> DataFrame:
     """Give each user a k-means ``segment`` and the ``distance`` to that segment's mean profile.
 
     A profile is the fraction of the user's payments in each category. Equal profiles share a
@@ -30,20 +33,26 @@ def segment_users(
     profiles, (profile_count,) = checkpoint_and_measure(users.groupBy(*shares).count(), F.count("*"))
     if profile_count > segments:
         vectors = VectorAssembler(inputCols=shares, outputCol="features")
-        kmeans = KMeans(k=segments, seed=seed, tol=1e-3, weightCol="count", predictionCol="segment")
-        users = kmeans.fit(vectors.transform(profiles)).transform(vectors.transform(users))
+        users = _best_fit(vectors.transform(profiles), segments).transform(vectors.transform(users))
     else:
         users = users.withColumn("segment", F.lit(0))
 
     measured, used = _with_distances(users, shares)
+    profile = F.array(*shares)
     # K-means can leave a segment empty. The worst-fitting profile then founds it.
     for unused in sorted(set(range(segments)) - used)[: min(segments, profile_count) - len(used)]:
-        misfit = measured.agg(F.max_by(F.array(*shares), F.struct("distance", *shares))).first()[0]
-        users = users.withColumn("segment", F.when(F.array(*shares) == F.lit(misfit), unused).otherwise(F.col("segment")))
+        misfit = measured.agg(F.max_by(profile, F.struct("distance", *shares))).first()[0]
+        users = users.withColumn("segment", F.when(profile == F.lit(misfit), unused).otherwise(F.col("segment")))
         measured, _ = _with_distances(users, shares)
     return measured.select("user_id", "tx_count", "segment", "distance")
 
 
+def _best_fit(profiles: DataFrame, segments: int) -> KMeansModel:
+    starts = [KMeans(k=segments, seed=seed, tol=5e-3, weightCol="count", predictionCol="segment") for seed in SEEDS]
+    fits = in_parallel(profiles.sparkSession, *(partial(start.fit, profiles) for start in starts))
+    return min(fits, key=lambda model: model.summary.trainingCost)
+
+
 def _with_distances(users: DataFrame, shares: list[str]) -> tuple[DataFrame, set[int]]:
     """Add each user's distance from the mean of their segment, and say which segments have users."""
     centres = checkpoint(users.groupBy("segment").agg(*(F.avg(share).alias(f"mean_{share}") for share in shares)))

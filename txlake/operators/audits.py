@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from txlake.config import DEFAULT_POLICY, LOAD_SLA, Policy
 from txlake.functions.columns import named, or_zero
-from txlake.functions.dates import at_time
+from txlake.functions.dates import at_time, shifted
 from txlake.functions.money import AMOUNT, TOTAL
+from txlake.functions.text import is_filled
 from txlake.operators.joins import KeySet, Lookup
 from txlake.operators.ordering import running_totals
 from txlake.operators.summaries import daily_summary
 from txlake.operators.validation import passes, storable_rows, storage_rules
+from txlake.sources.scratch import checkpoint
 
 CONTENT_FIELDS = ("user_id", "amount", "currency", "merchant", "category", "tx_date")
 
@@ -89,7 +91,9 @@ def reconcile_feed(feed: DataFrame, transactions: DataFrame, policy: Policy = DE
         )
         .filter("row_count > 0")
     )
-    unusable = feed.filter(~passes(storage_rules(policy))).selectExpr("run_date", "'unusable' AS fate", "1L AS row_count")
+    unusable = feed.filter(~passes(storage_rules(policy))).selectExpr(
+        "run_date", "'unusable' AS fate", "1L AS row_count"
+    )
     return (
         fates.unionByName(unusable, allowMissingColumns=True)
         .groupBy("run_date", "fate")
@@ -97,6 +101,38 @@ def reconcile_feed(feed: DataFrame, transactions: DataFrame, policy: Policy = DE
     )
 
 
+def reject_follow_up(feed: DataFrame, transactions: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """What became of each id that was delivered in a form that cannot be stored.
+
+    Its ``outcome`` is ``already_stored`` if the table has it, ``redundant`` if a storable form came
+    before the first bad one, ``corrected`` if one came after, and otherwise ``open``: a payment
+    that is still missing from the books.
+    """
+    first_delivery = named(seq=F.min("arrival_seq"), run_date=F.min_by("run_date", "arrival_seq"))
+    unusable = feed.filter(is_filled("tx_id") & ~passes(storage_rules(policy)))
+    rejected = checkpoint(unusable.groupBy("tx_id").agg(F.count("*").alias("reject_count"), *first_delivery))
+    rejected_ids = ids_of(rejected)
+    usable = rejected_ids.screen(storable_rows(feed, policy)).groupBy("tx_id").agg(*first_delivery)
+    stored = rejected_ids.screen(transactions).select("tx_id", F.lit(True).alias("is_stored"))
+    outcome = F.expr(
+        "CASE WHEN is_stored THEN 'already_stored' WHEN good.seq < bad.seq THEN 'redundant'"
+        " WHEN good.seq > bad.seq THEN 'corrected' ELSE 'open' END"
+    )
+    return (
+        rejected.alias("bad")
+        .join(usable.alias("good"), "tx_id", "left")
+        .join(stored, "tx_id", "left")
+        .withColumn("outcome", outcome)
+        .selectExpr(
+            "tx_id",
+            "bad.run_date AS rejected_on",
+            "reject_count",
+            "outcome",
+            "if(outcome = 'corrected', datediff(good.run_date, bad.run_date), NULL) AS days_to_correct",
+        )
+    )
+
+
 def conflicting_redeliveries(feed: DataFrame, transactions: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The ids that exist in several versions, of which a first-write-wins load keeps only one."""
     sent = storable_rows(feed, policy).select("tx_id", *CONTENT_FIELDS, F.lit(False).alias("is_stored"))
@@ -130,7 +166,7 @@ def load_timeliness(transactions: DataFrame, policy: Policy = DEFAULT_POLICY, sl
     loads = transactions.groupBy("tx_date", "ingested_at").agg(*named(count=F.count("*"), total=F.sum("amount")))
     # A loader may stamp every row separately, so a day's loads are accumulated in blocks of a second.
     arrived = running_totals(loads, ["tx_date"], F.unix_micros("ingested_at"), ["count", "total"], block=_MICROSECONDS)
-    on_time = F.unix_micros("ingested_at") <= F.unix_micros(at_time("tx_date", policy.run_time)) + sla // timedelta.resolution
+    on_time = F.col("ingested_at") <= shifted(at_time("tx_date", policy.run_time), sla)
     nearly_complete = F.expr("100 * running_count >= 99 * overall_count")
     return arrived.groupBy("tx_date").agg(
         *named(

@@ -101,5 +101,6 @@ def merchant_risk(
 
 def _both_directions(links: DataFrame) -> DataFrame:
     """Each link between two different nodes, once in each direction."""
-    turned = links.filter("node <> neighbour").selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
+    both_ways = "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)"
+    turned = links.filter("node <> neighbour").selectExpr(both_ways)
     return materialize(turned.distinct())

@@ -55,7 +55,8 @@ def volume_spikes(
         )
         .filter((F.col("tx_count") >= min_count) & (F.col("tx_date") >= first_judged_date))
         .filter(baseline.exceeds("tx_count", threshold) | above_flat_baseline)
-        .select("merchant", "tx_date", "tx_count", *named(baseline_avg=baseline.mean(), z_score=baseline.z_score("tx_count")))
+        .withColumns({"baseline_avg": baseline.mean(), "z_score": baseline.z_score("tx_count")})
+        .drop(*baseline.names)
     )
 
 
@@ -69,7 +70,7 @@ def recurring_payments(transactions: DataFrame, min_dates: int = 3, min_period_d
         .filter(F.size("dates") >= min_dates)
     )
     return (
-        series.withColumn("gaps", F.expr("transform(slice(dates, 2, size(dates)), (day, i) -> datediff(day, dates[i]))"))
+        series.selectExpr("*", "transform(slice(dates, 2, size(dates)), (day, i) -> datediff(day, dates[i])) AS gaps")
         .withColumn("period_days", F.array_min("gaps"))
         .filter((F.col("period_days") >= min_period_days) & F.expr("forall(gaps, gap -> gap % period_days = 0)"))
         .selectExpr(

@@ -35,6 +35,9 @@ _VARIANTS = f"""
 """
 _NAME_HASH = "aggregate(transform(words, (word, place) -> xxhash64(place, word)), 0L, (hash, next) -> hash ^ next)"
 
+# The canonical spelling is a correct one, the most frequent, the shortest, and not in capitals.
+_CANONICAL_FIRST = "is_typo, -tx_count, length(merchant), merchant = upper(merchant)"
+
 
 def name_key(merchant: ColumnOrName) -> Column:
     """A name without case, accents, punctuation, processor tag or notes; itself if that leaves nothing."""
@@ -63,7 +66,7 @@ def resolve_merchants(transactions: DataFrame) -> DataFrame:
     )
     entities = assigned.groupBy("entity").agg(
         *named(
-            canonical_merchant=F.expr("min(struct(is_typo, -tx_count, length(merchant), merchant)).merchant"),
+            canonical_merchant=F.expr(f"min(struct({_CANONICAL_FIRST}, merchant)).merchant"),
             spelling_count=F.count("*"),
             merchant_tx_count=F.sum("tx_count"),
             merchant_total=F.sum("total_amount").cast(TOTAL),
@@ -86,6 +89,13 @@ def resolve_merchants(transactions: DataFrame) -> DataFrame:
     )
 
 
+def with_canonical_merchants(transactions: DataFrame) -> DataFrame:
+    """The transactions with each merchant in its canonical spelling, ready for any merchant report."""
+    respellings = resolve_merchants(transactions).filter("merchant <> canonical_merchant")
+    renamed = Lookup(respellings.select("merchant", "canonical_merchant"), ["merchant"]).attach(transactions, "left")
+    return renamed.withColumn("merchant", F.coalesce("canonical_merchant", "merchant")).drop("canonical_merchant")
+
+
 def _corrections(names: DataFrame) -> Lookup:
     """For each misspelt name, the ``correction`` that it belongs to.
 

@@ -96,7 +96,9 @@ def row_outcomes(feed: DataFrame, held_dates: list[date], policy: Policy = DEFAU
 def rule_failures(feed: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each rejected row once for every rule that it fails, with ``rule_name`` and ``message``."""
     rules = business_rules(policy)
-    failures = [F.when(rule.broken, F.struct(*named(rule_name=F.lit(rule.name), message=rule.message))) for rule in rules]
+    failures = [
+        F.when(rule.broken, F.struct(*named(rule_name=F.lit(rule.name), message=rule.message))) for rule in rules
+    ]
     return feed.filter(~passes(rules)).select("*", F.inline(F.array_compact(F.array(*failures))))
 
 
@@ -176,7 +178,7 @@ def amount_drift(feed: DataFrame, history: DataFrame, policy: Policy = DEFAULT_P
 
     The bins are the history's exact deciles. Each gets one extra count, so an empty bin is no problem.
     """
-    edges = {f"edge{k}": F.expr(f"({k} * overall_count + {DRIFT_BINS - 1}) div {DRIFT_BINS}") for k in range(1, DRIFT_BINS)}
+    edges = {f"edge{k}": F.ceil(k * F.col("overall_count") / DRIFT_BINS) for k in range(1, DRIFT_BINS)}
     histogram = history.filter(F.col("category").isin(*policy.categories)).groupBy("category", "amount").count()
     # One row per category of the policy, so the broadcast is bounded.
     deciles = F.broadcast(values_at(checkpoint(histogram), ["category"], "amount", edges))

@@ -29,7 +29,9 @@ _CLIP_STRETCH = """
     aggregate(stretch, struct(ceiling, round_count, settled), (state, step) -> CASE
         WHEN state.settled OR step.amount > state.ceiling THEN state
         WHEN step.amount > step.amount_limit THEN struct(
-            CAST(step.amount_limit AS DECIMAL(12, 2)) AS ceiling, state.round_count + 1 AS round_count, false AS settled)
+            CAST(step.amount_limit AS DECIMAL(12, 2)) AS ceiling,
+            state.round_count + 1 AS round_count,
+            false AS settled)
         ELSE struct(step.amount AS ceiling, state.round_count AS round_count, true AS settled)
     END)
 """

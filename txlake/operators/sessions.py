@@ -21,7 +21,9 @@ def sessionize(payments: DataFrame, keys: Sequence[str], gap: timedelta) -> Data
     """
     slot = F.floor(F.unix_micros("received_at") / (gap // timedelta.resolution))
     spans = payments.select(
-        *keys, *named(slot=slot, started_at="received_at", ended_at="received_at", tx_count=F.lit(1), total_amount="amount")
+        *keys,
+        slot.alias("slot"),
+        *named(started_at="received_at", ended_at="received_at", tx_count=F.lit(1), total_amount="amount"),
     )
     return merge_spans(spans.groupBy(*keys, "slot").agg(*_covering_span()), keys, gap)
 

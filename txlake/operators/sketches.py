@@ -64,16 +64,17 @@ def heavy_merchants(transactions: DataFrame, min_share: float = 0.01) -> DataFra
     that no single task has to merge those of a whole week.
     """
     cutoff = 0.75 * min_share
+    most_above_cutoff = math.ceil(2 / min_share)
     sketches = (
         transactions.filter(is_filled("merchant"))
         .select("merchant", *named(week_start=week_start("tx_date"), lane=F.spark_partition_id() % _MERGE_LANES))
         .groupBy("week_start", "lane")
-        .agg(F.count("*").alias("payments"), F.expr(f"approx_top_k_accumulate(merchant, {TRACKED_MERCHANTS}) AS sketch"))
+        .agg(*named(payments=F.count("*"), sketch=F.expr(f"approx_top_k_accumulate(merchant, {TRACKED_MERCHANTS})")))
     )
     merged = f"approx_top_k_combine(sketch, {TRACKED_MERCHANTS})"
     return (
         sketches.groupBy("week_start")
-        .agg(F.sum("payments").alias("week_count"), F.expr(f"approx_top_k_estimate({merged}, {math.ceil(2 / min_share)}) AS top"))
+        .agg(*named(week_count=F.sum("payments"), top=F.expr(f"approx_top_k_estimate({merged}, {most_above_cutoff})")))
         .select("week_start", "week_count", F.inline("top").alias("merchant", "est_count"))
         .filter(F.col("est_count") >= cutoff * F.col("week_count"))
         .select("week_start", "merchant", "week_count", "est_count")
@@ -109,7 +110,8 @@ def audit_sample(transactions: DataFrame, size: int = 25) -> DataFrame:
         # Spark keeps only each task's first rows of a stratum for the shuffle.
         placed = candidates.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy("digest")))
         weight = (F.col("stratum_count") / drawn_count).alias("weight")
-        return placed.filter(F.col("place") <= size).select("tx_id", *keys, "user_id", "amount", "stratum_count", weight)
+        drawn = placed.filter(F.col("place") <= size)
+        return drawn.select("tx_id", *keys, "user_id", "amount", "stratum_count", weight)
 
     expected_place = F.expr("stratum_count * double(bigint(conv(left(digest, 12), 16, 10))) / pow(16, 12)")
     likely = rows.filter(expected_place < _CANDIDATE_MARGIN * size)

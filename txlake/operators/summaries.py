@@ -95,7 +95,8 @@ def revenue_share_history(summary: DataFrame) -> DataFrame:
 def ticket_ranks(totals: DataFrame) -> DataFrame:
     """Rank each day's categories by their average ticket in cents."""
     by_ticket = Window.partitionBy("tx_date").orderBy(F.desc("avg_tx_value"))
-    tickets = totals.select("tx_date", "category", "tx_count", mean_amount("total_amount", "tx_count").alias("avg_tx_value"))
+    ticket = mean_amount("total_amount", "tx_count").alias("avg_tx_value")
+    tickets = totals.select("tx_date", "category", "tx_count", ticket)
     return tickets.withColumn("ticket_rank", F.dense_rank().over(by_ticket))
 
 

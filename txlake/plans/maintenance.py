@@ -36,7 +36,9 @@ def refresh_id_filter(warehouse: Warehouse) -> int:
     return warehouse.table(specs.ID_FILTER).rewrite(materialize(sketches.id_filter(_stored_on(warehouse, None))))
 
 
-def log_outliers(warehouse: Warehouse, dates: Sequence[date] | None = None, policy: Policy = DEFAULT_POLICY) -> LoadCounts:
+def log_outliers(
+    warehouse: Warehouse, dates: Sequence[date] | None = None, policy: Policy = DEFAULT_POLICY
+) -> LoadCounts:
     """Apply the daily rule to some or all stored dates, and log the outliers that are not logged yet."""
     flagged = outliers.daily_outliers(_stored_on(warehouse, dates), policy.z_threshold)
     records = materialize(outliers.anomaly_records(flagged, policy))

@@ -45,14 +45,16 @@ def anomalies_stats_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ANOMALIES_STATS_JOIN_SQL = f"""
-    SELECT tx_id, user_id, amount, category, tx_date, category_avg, round(z, 2) AS z_score FROM {sql.SCORED_DAYS} WHERE is_outlier
+    SELECT tx_id, user_id, amount, category, tx_date, category_avg, round(z, 2) AS z_score
+    FROM {sql.SCORED_DAYS} WHERE is_outlier
 """
 
 
 def anomalies_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outliers of each category over the whole history, uncategorised rows included."""
     transactions = read_transactions(spark, data_dir)
-    return outliers.outlier_listing(outliers.find_outliers(transactions, outliers.baselines(transactions, ["category"])))
+    baseline = outliers.baselines(transactions, ["category"])
+    return outliers.outlier_listing(outliers.find_outliers(transactions, baseline))
 
 
 ANOMALIES_WINDOW_SQL = f"""
@@ -99,7 +101,8 @@ OUTLIER_REVENUE_IMPACT_SQL = f"""
            count(*) FILTER (is_outlier) AS flagged_count,
            coalesce(sum(amount) FILTER (is_outlier), 0)::DECIMAL(22, 2) AS flagged_amount,
            {sql.quotient("flagged_amount", "total_amount", 6, 4)} AS flagged_share,
-           {sql.quotient("sum(amount) FILTER (NOT is_outlier)", "count(*) FILTER (NOT is_outlier)", 12, 2)} AS regular_avg
+           {sql.quotient("sum(amount) FILTER (NOT is_outlier)", "count(*) FILTER (NOT is_outlier)", 12, 2)}
+               AS regular_avg
     FROM {sql.SCORED_DAYS} GROUP BY tx_date, category
 """
 
@@ -111,7 +114,8 @@ def anomaly_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ANOMALY_RESTATEMENT_SQL = f"""
     SELECT tx_id, tx_date, category, amount, z_before, z AS z_after,
-           CASE WHEN NOT is_outlier THEN 'cleared' WHEN on_time THEN 'newly_flagged' ELSE 'late_flagged' END AS flag_change
+           CASE WHEN NOT is_outlier THEN 'cleared' WHEN on_time THEN 'newly_flagged'
+                ELSE 'late_flagged' END AS flag_change
     FROM (SELECT *, timezone('UTC', ingested_at)::DATE <= tx_date AS on_time,
                  {sql.z_score("(PARTITION BY tx_date, category)", "if(on_time, amount, NULL)")} AS z_before
           FROM {sql.SCORED_DAYS})
@@ -126,9 +130,12 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 THRESHOLD_SWEEP_SQL = f"""
-    WITH labels AS (SELECT tx_id, bool_or(is_fraud) AS is_fraud FROM tx_reviews SEMI JOIN raw_transactions USING (tx_id) GROUP BY tx_id),
+    WITH labels AS (
+        SELECT tx_id, bool_or(is_fraud) AS is_fraud
+        FROM tx_reviews SEMI JOIN raw_transactions USING (tx_id) GROUP BY tx_id),
     days AS (
-        SELECT z_threshold, count(tx_id) AS flagged, count(is_fraud) AS reviewed, count(*) FILTER (is_fraud) AS confirmed
+        SELECT z_threshold, count(tx_id) AS flagged, count(is_fraud) AS reviewed,
+               count(*) FILTER (is_fraud) AS confirmed
         FROM (SELECT unnest([1.5, 2.0, 2.5, 3.0, 4.0, 5.0]) AS z_threshold)
         LEFT JOIN (FROM {sql.SCORED_DAYS} LEFT JOIN labels USING (tx_id)) ON {sql.above("z", "z_threshold")}
         GROUP BY z_threshold, tx_date)
@@ -147,7 +154,8 @@ def robust_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ROBUST_ANOMALIES_SQL = f"""
     WITH centred AS (
-        SELECT *, median(amount::DECIMAL(18, 4)) OVER (PARTITION BY tx_date, category) AS centre FROM {sql.CATEGORISED}),
+        SELECT *, median(amount::DECIMAL(18, 4)) OVER (PARTITION BY tx_date, category) AS centre
+        FROM {sql.CATEGORISED}),
     scaled AS (SELECT *, median(abs(amount - centre)) OVER (PARTITION BY tx_date, category) AS spread FROM centred)
     SELECT tx_id, tx_date, category, amount, centre::DOUBLE AS median_amount, spread::DOUBLE AS mad,
            0.6745 * (amount - centre)::DOUBLE / spread AS robust_z
@@ -179,7 +187,8 @@ def recent_anomalies(spark: SparkSession, data_dir: str, as_of: datetime = RUN_I
 
 
 RECENT_ANOMALIES_SQL = f"""
-    SELECT row_number() OVER (ORDER BY amount DESC, tx_id, id)::INTEGER AS row_no, tx_id, user_id, amount, reason, detected_at
+    SELECT row_number() OVER (ORDER BY amount DESC, tx_id, id)::INTEGER AS row_no,
+           tx_id, user_id, amount, reason, detected_at
     FROM anomalies WHERE detected_at >= TIMESTAMPTZ '{RUN_INSTANT}' - INTERVAL 168 HOURS QUALIFY row_no <= 20
 """
 
@@ -190,7 +199,8 @@ def anomaly_log_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ANOMALY_LOG_DEDUP_SQL = """
-    SELECT tx_id, id, user_id, amount, reason, detected_at, tx_date, count(*) OVER (PARTITION BY tx_id) - 1 AS dropped_count
+    SELECT tx_id, id, user_id, amount, reason, detected_at, tx_date,
+           count(*) OVER (PARTITION BY tx_id) - 1 AS dropped_count
     FROM anomalies LEFT JOIN (SELECT tx_id, tx_date FROM raw_transactions) USING (tx_id)
     QUALIFY row_number() OVER (PARTITION BY tx_id ORDER BY detected_at, id) = 1
 """
@@ -206,7 +216,8 @@ ANOMALY_CASE_CONTEXT_SQL = """
     SELECT c.tx_id, c.user_id, c.merchant, c.amount, c.tx_date,
            count(*) FILTER (p.tx_date >= c.tx_date - 7) AS prior_count,
            coalesce(sum(p.amount) FILTER (p.tx_date >= c.tx_date - 7), 0)::DECIMAL(22, 2) AS prior_spent,
-           max(p.amount) FILTER (p.tx_date >= c.tx_date - 7) AS prior_max, count(*) FILTER (p.is_logged) AS earlier_flags,
+           max(p.amount) FILTER (p.tx_date >= c.tx_date - 7) AS prior_max,
+           count(*) FILTER (p.is_logged) AS earlier_flags,
            max(p.tx_date) FILTER (p.merchant = c.merchant AND c.merchant <> '') AS last_merchant_date
     FROM marked AS c LEFT JOIN marked AS p ON p.user_id = c.user_id AND p.tx_date < c.tx_date
     WHERE c.is_logged GROUP BY 1, 2, 3, 4, 5
@@ -227,7 +238,8 @@ ANOMALY_RINGS_SQL = """
         SELECT user_id AS origin, user_id FROM flagged
         UNION
         SELECT origin, other FROM reach JOIN links ON one = user_id WHERE other > origin)
-    SELECT user_id, ring_id, count(*) OVER ring AS ring_size, flagged_count, (sum(spent) OVER ring)::DECIMAL(22, 2) AS ring_amount
+    SELECT user_id, ring_id, count(*) OVER ring AS ring_size, flagged_count,
+           (sum(spent) OVER ring)::DECIMAL(22, 2) AS ring_amount
     FROM (SELECT user_id, min(origin) AS ring_id FROM reach GROUP BY user_id)
     JOIN (SELECT user_id, count(*) AS flagged_count, sum(amount) AS spent FROM flagged GROUP BY user_id) USING (user_id)
     WINDOW ring AS (PARTITION BY ring_id)
@@ -245,7 +257,8 @@ _RISK_STEPS = ",".join(
         SELECT merchant, count(*) AS tx_count, count(DISTINCT user_id) AS user_count, avg(risk) AS risk
         FROM used JOIN users{step - 1} USING (user_id) GROUP BY merchant),
     users{step} AS (
-        SELECT user_id, 0.15 * avg(flag) + 0.85 * avg(risk) AS risk FROM used JOIN merchants{step} USING (merchant) GROUP BY user_id)"""
+        SELECT user_id, 0.15 * avg(flag) + 0.85 * avg(risk) AS risk
+        FROM used JOIN merchants{step} USING (merchant) GROUP BY user_id)"""
     for step in range(1, 11)
 )
 

@@ -39,7 +39,9 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.orphaned_anomalies(anomalies, read_transactions(spark, data_dir))
 
 
-CHECK_FOREIGN_KEY_SQL = "SELECT id, tx_id, user_id, amount, detected_at FROM anomalies ANTI JOIN raw_transactions USING (tx_id)"
+CHECK_FOREIGN_KEY_SQL = """
+    SELECT id, tx_id, user_id, amount, detected_at FROM anomalies ANTI JOIN raw_transactions USING (tx_id)
+"""
 
 
 def summary_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +50,8 @@ def summary_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SUMMARY_RECONCILIATION_SQL = f"""
-    SELECT summary_date, category, total_amount::DECIMAL(22, 2) AS stored_total, tx_count AS stored_count, actual_total, actual_count,
+    SELECT summary_date, category, total_amount::DECIMAL(22, 2) AS stored_total, tx_count AS stored_count,
+           actual_total, actual_count,
            (coalesce(actual_total, 0) - coalesce(total_amount, 0))::DECIMAL(22, 2) AS total_gap,
            CASE WHEN tx_count IS NULL THEN 'missing_summary' WHEN actual_count IS NULL THEN 'no_transactions'
                 WHEN total_gap = 0 AND tx_count = actual_count THEN 'match' ELSE 'differs' END AS status
@@ -74,6 +77,24 @@ FEED_RECONCILIATION_SQL = f"""
 """
 
 
+def reject_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each rejected id: whether its sender has corrected it, and how fast, or it is still missing."""
+    return audits.reject_follow_up(read_feed(spark, data_dir), read_transactions(spark, data_dir))
+
+
+REJECT_FOLLOW_UP_SQL = f"""
+    SELECT tx_id, first(run_date ORDER BY arrival_seq) FILTER (NOT is_storable) AS rejected_on,
+           count(*) FILTER (NOT is_storable) AS reject_count,
+           CASE WHEN tx_id IN (SELECT tx_id FROM raw_transactions) THEN 'already_stored'
+                WHEN first(is_storable ORDER BY arrival_seq) THEN 'redundant'
+                WHEN bool_or(is_storable) THEN 'corrected' ELSE 'open' END AS outcome,
+           CASE WHEN outcome = 'corrected'
+                THEN (first(run_date ORDER BY arrival_seq) FILTER (is_storable) - rejected_on)::INTEGER
+           END AS days_to_correct
+    FROM {sql.FEED} WHERE tx_id <> '' GROUP BY tx_id HAVING reject_count > 0
+"""
+
+
 def conflicting_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that were sent with differing contents, which the load would drop silently."""
     return audits.conflicting_redeliveries(read_feed(spark, data_dir), read_transactions(spark, data_dir))
@@ -98,9 +119,11 @@ def load_sla_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOAD_SLA_REPORT_SQL = f"""
-    SELECT tx_date, count(*) AS tx_count, count(DISTINCT ingested_at) AS load_count, count(*) FILTER (on_time) AS on_time_count,
+    SELECT tx_date, count(*) AS tx_count, count(DISTINCT ingested_at) AS load_count,
+           count(*) FILTER (on_time) AS on_time_count,
            coalesce(sum(amount) FILTER (NOT on_time), 0)::DECIMAL(22, 2) AS late_amount,
            min(ingested_at) AS first_load_at, max(ingested_at) AS last_load_at,
-           list(ingested_at ORDER BY ingested_at)[(99 * count(*) + 99) // 100] AS complete_99_at, on_time_count > 0 AS sla_met
+           list(ingested_at ORDER BY ingested_at)[(99 * count(*) + 99) // 100] AS complete_99_at,
+           on_time_count > 0 AS sla_met
     FROM (SELECT *, ingested_at <= {sql.run_instant("tx_date", 8)} AS on_time FROM raw_transactions) GROUP BY tx_date
 """

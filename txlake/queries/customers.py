@@ -12,7 +12,9 @@ def user_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.user_spend(read_transactions(spark, data_dir))
 
 
-USER_SPEND_SQL = f"SELECT user_id, {sql.TOTAL} AS total_spent, count(*) AS tx_count FROM raw_transactions GROUP BY user_id"
+USER_SPEND_SQL = f"""
+    SELECT user_id, {sql.TOTAL} AS total_spent, count(*) AS tx_count FROM raw_transactions GROUP BY user_id
+"""
 
 
 def top_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +38,8 @@ USER_SPEND_PROFILE_SQL = f"""
     WITH favourites AS (
         SELECT user_id, category AS top_category FROM {sql.CATEGORISED} GROUP BY user_id, category
         QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY sum(amount) DESC, category) = 1)
-    SELECT user_id, count(*) AS tx_count, {sql.TOTAL} AS total_spent, dense_rank() OVER (ORDER BY sum(amount) DESC) AS spend_rank,
+    SELECT user_id, count(*) AS tx_count, {sql.TOTAL} AS total_spent,
+           dense_rank() OVER (ORDER BY sum(amount) DESC) AS spend_rank,
            min(tx_date) AS first_date, max(tx_date) AS last_date, count(DISTINCT tx_date) AS active_days,
            count(DISTINCT nullif(merchant, '')) AS merchant_count,
            list(amount ORDER BY amount)[(count(*) + 1) // 2] AS median_amount, top_category
@@ -51,7 +54,8 @@ def user_rolling_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 USER_ROLLING_SPEND_SQL = f"""
     SELECT user_id, day AS tx_date, (sum(amount) FILTER (age = 0))::DECIMAL(22, 2) AS day_spent,
-           (sum(amount) FILTER (age < 7))::DECIMAL(22, 2) AS spent_7d, (sum(amount) FILTER (age < 30))::DECIMAL(22, 2) AS spent_30d,
+           (sum(amount) FILTER (age < 7))::DECIMAL(22, 2) AS spent_7d,
+           (sum(amount) FILTER (age < 30))::DECIMAL(22, 2) AS spent_30d,
            count(*) FILTER (age < 30) AS tx_count_30d, {sql.TOTAL} AS spent_to_date,
            (min(age) FILTER (age > 0))::INTEGER AS days_since_previous
     FROM (SELECT user_id, day, amount, day - tx_date AS age
@@ -69,7 +73,8 @@ USER_BASELINE_ANOMALIES_SQL = f"""
     SELECT tx_id, user_id, tx_date, amount, count(*) OVER past AS baseline_count, avg(amount) OVER past AS baseline_avg,
            stddev_samp(amount) OVER past AS baseline_std, {sql.z_score("past")} AS z_score
     FROM raw_transactions
-    WINDOW past AS (PARTITION BY user_id ORDER BY tx_date RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING)
+    WINDOW past AS (
+        PARTITION BY user_id ORDER BY tx_date RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING)
     QUALIFY baseline_count >= 9 AND min(amount) OVER past < max(amount) OVER past AND {sql.above("z_score")}
 """
 
@@ -83,10 +88,12 @@ SPEND_CONCENTRATION_SQL = f"""
     WITH bands AS (
         SELECT percent_band, count(*) AS user_count, sum(spent)::DECIMAL(22, 2) AS total_spent, min(spent) AS min_spent
         FROM (SELECT total_spent AS spent,
-                     (100 * (row_number() OVER (ORDER BY total_spent DESC) - 1) // count(*) OVER () + 1)::INTEGER AS percent_band
+                     (100 * (row_number() OVER (ORDER BY total_spent DESC) - 1) // count(*) OVER () + 1)::INTEGER
+                         AS percent_band
               FROM ({USER_SPEND_SQL}))
         GROUP BY percent_band)
-    SELECT *, {sql.quotient("sum(total_spent) OVER (ORDER BY percent_band)", "sum(total_spent) OVER ()", 6, 4)} AS cumulative_share
+    SELECT *, {sql.quotient("sum(total_spent) OVER (ORDER BY percent_band)", "sum(total_spent) OVER ()", 6, 4)}
+               AS cumulative_share
     FROM bands
 """
 
@@ -98,9 +105,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COHORT_RETENTION_SQL = f"""
     WITH members AS (
-        SELECT user_id, date_trunc('week', min(tx_date))::DATE AS cohort_week, count(*) OVER (PARTITION BY cohort_week) AS cohort_size
+        SELECT user_id, date_trunc('week', min(tx_date))::DATE AS cohort_week,
+               count(*) OVER (PARTITION BY cohort_week) AS cohort_size
         FROM raw_transactions GROUP BY user_id)
-    SELECT cohort_week, ((tx_date - cohort_week) // 7)::INTEGER AS week_no, cohort_size, count(DISTINCT user_id) AS active_users,
+    SELECT cohort_week, ((tx_date - cohort_week) // 7)::INTEGER AS week_no, cohort_size,
+           count(DISTINCT user_id) AS active_users,
            {sql.TOTAL} AS total_spent, {sql.quotient("active_users", "cohort_size", 6, 4)} AS retention_rate
     FROM raw_transactions JOIN members USING (user_id) GROUP BY 1, 2, 3
 """
@@ -127,7 +136,8 @@ def merchant_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MERCHANT_VOLUME_SPIKES_SQL = f"""
-    WITH days AS (SELECT merchant, tx_date, count(*) AS tx_count FROM raw_transactions WHERE merchant <> '' GROUP BY ALL)
+    WITH days AS (
+        SELECT merchant, tx_date, count(*) AS tx_count FROM raw_transactions WHERE merchant <> '' GROUP BY ALL)
     SELECT d.merchant, d.tx_date, d.tx_count, avg(coalesce(p.tx_count, 0)) AS baseline_avg,
            (d.tx_count - baseline_avg) / nullif(stddev_samp(coalesce(p.tx_count, 0)), 0) AS z_score
     FROM (SELECT *, tx_date - unnest(range(1, 15))::INTEGER AS earlier FROM days) AS d
@@ -148,7 +158,8 @@ RECURRING_PAYMENTS_SQL = """
         FROM (SELECT DISTINCT user_id, merchant, amount, currency, tx_date FROM raw_transactions WHERE merchant <> ''))
     SELECT user_id, merchant, amount, currency, period_days, count(*) AS date_count, min(tx_date) AS first_date,
            max(tx_date) AS last_date, max(tx_date) + period_days AS next_due
-    FROM (SELECT *, (min(gap) OVER (PARTITION BY user_id, merchant, amount, currency))::INTEGER AS period_days FROM gaps)
+    FROM (SELECT *, (min(gap) OVER (PARTITION BY user_id, merchant, amount, currency))::INTEGER AS period_days
+          FROM gaps)
     GROUP BY 1, 2, 3, 4, 5 HAVING count(*) >= 3 AND period_days >= 7 AND bool_and(gap % period_days = 0)
 """
 
@@ -170,3 +181,8 @@ DUPLICATE_CHARGES_SQL = """
 def merchant_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every spelling of a merchant to one canonical name, so that merchant reports add up."""
     return names.resolve_merchants(read_transactions(spark, data_dir))
+
+
+def resolved_merchant_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top merchants of each month and category, with all spellings of a merchant counted together."""
+    return merchants.leaderboard(names.with_canonical_merchants(read_transactions(spark, data_dir)))

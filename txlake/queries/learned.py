@@ -32,7 +32,8 @@ def multivariate_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame
 def category_imputation(spark: SparkSession, data_dir: str, holdout_from: date = HOLDOUT_WEEK) -> DataFrame:
     """Predict a category for the transactions that lack a valid one and, as a check, for the newest ones."""
     is_valid = F.col("category").isin(*CATEGORIES).eqNullSafe(True)
-    predictions = imputation.predict_categories(read_transactions(spark, data_dir), is_valid & (F.col("tx_date") < holdout_from))
+    is_known = is_valid & (F.col("tx_date") < holdout_from)
+    predictions = imputation.predict_categories(read_transactions(spark, data_dir), is_known)
     return predictions.select("tx_id", "category", is_valid.alias("is_holdout"), "predicted_category", "confidence")
 
 

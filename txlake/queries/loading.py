@@ -54,7 +54,8 @@ def json_to_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     land_payloads(warehouse, read_table(spark, data_dir, "batch_payloads"))
     promote_bronze(warehouse)
     share = summaries.share_of_total("summary_date").alias("share")
-    return warehouse.table(specs.DAILY_SUMMARY).read().select("summary_date", "category", "total_amount", "tx_count", share)
+    summary = warehouse.table(specs.DAILY_SUMMARY).read()
+    return summary.select("summary_date", "category", "total_amount", "tx_count", share)
 
 
 JSON_TO_REVENUE_SHARE_SQL = f"""
@@ -62,7 +63,8 @@ JSON_TO_REVENUE_SHARE_SQL = f"""
         SELECT * FROM {sql.checked(sql.BRONZE)} WHERE is_storable
         QUALIFY row_number() OVER (PARTITION BY tx_id ORDER BY payload_id, item_no) = 1)
     SELECT *, {sql.day_share("summary_date")} AS share
-    FROM (SELECT tx_date AS summary_date, category, {sql.TOTAL} AS total_amount, count(*) AS tx_count FROM stored GROUP BY ALL)
+    FROM (SELECT tx_date AS summary_date, category, {sql.TOTAL} AS total_amount, count(*) AS tx_count
+          FROM stored GROUP BY ALL)
 """
 
 
@@ -88,7 +90,8 @@ def load_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 LOAD_IF_ABSENT_SQL = f"""
     SELECT * FROM raw_transactions
     UNION ALL
-    SELECT tx_id, user_id, amount, currency, merchant, category, tx_date, {sql.run_instant("run_date")} FROM {sql.NEW_ROWS}
+    SELECT tx_id, user_id, amount, currency, merchant, category, tx_date, {sql.run_instant("run_date")}
+    FROM {sql.NEW_ROWS}
 """
 
 

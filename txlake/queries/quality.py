@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txlake.operators import quality, validation
-from txlake.plans.daily import GATE_FAILED, DailyJob
+from txlake.plans.gate import GatedBatches
 from txlake.plans.provisioning import sandbox
 from txlake.queries import sql
+from txlake.session import in_parallel
 from txlake.sources.schemas import SENT_COLUMNS
-from txlake.sources.scratch import checkpoint
+from txlake.sources.scratch import checkpoint, new_folder
 from txlake.sources.snapshot import read_feed, read_table, read_transactions
 from txlake.warehouse import specs
 
@@ -17,7 +18,8 @@ _METRICS = [name for name in specs.DQ_RUN_LOG.schema.names if name not in ("id",
 
 def validate_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each rule that each incoming row fails, with the rule's message."""
-    return quality.rule_failures(read_feed(spark, data_dir)).select("arrival_seq", "run_date", "tx_id", "rule_name", "message")
+    failures = quality.rule_failures(read_feed(spark, data_dir))
+    return failures.select("arrival_seq", "run_date", "tx_id", "rule_name", "message")
 
 
 VALIDATE_RULES_SQL = f"""
@@ -42,7 +44,8 @@ def split_clean_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SPLIT_CLEAN_REJECTED_SQL = f"""
-    SELECT *, if(arrival_seq IN (SELECT arrival_seq FROM {sql.FEED} WHERE is_clean), 'clean', 'rejected') AS side FROM tx_feed
+    SELECT *, if(arrival_seq IN (SELECT arrival_seq FROM {sql.FEED} WHERE is_clean), 'clean', 'rejected') AS side
+    FROM tx_feed
 """
 
 
@@ -54,18 +57,21 @@ def reject_rate_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REJECT_RATE_GATE_SQL = f"""
     SELECT run_date, count(*) AS input_count, count(*) FILTER (NOT is_clean) AS reject_count,
-           {sql.quotient("reject_count", "input_count", 6, 4)} AS gate_reject_rate, 10 * reject_count > input_count AS gate_failed
+           {sql.quotient("reject_count", "input_count", 6, 4)} AS gate_reject_rate,
+           10 * reject_count > input_count AS gate_failed
     FROM {sql.FEED} GROUP BY run_date
 """
 
 
-def validate_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate, gate and quarantine every batch, and return each row's issues and outcome."""
-    feed = read_feed(spark, data_dir)
-    job = DailyJob(sandbox(spark, data_dir))
-    verdicts = job.judge(feed)
-    job.quarantine(feed, verdicts)
-    return quality.row_outcomes(feed, verdicts.dates(GATE_FAILED)).select("arrival_seq", "run_date", "tx_id", "issues", "outcome")
+def validate_silver(spark: SparkSession, data_dir: str, passed_path: str | None = None) -> DataFrame:
+    """Gate every batch, quarantine the rejects, hand on the passed rows, and return each row's outcome."""
+    batches = GatedBatches(read_feed(spark, data_dir))
+    in_parallel(
+        spark,
+        lambda: batches.quarantine(sandbox(spark, data_dir)),
+        lambda: batches.passed_rows().write.parquet(passed_path or new_folder(spark, "passed")),
+    )
+    return batches.outcomes().select("arrival_seq", "run_date", "tx_id", "issues", "outcome")
 
 
 VALIDATE_SILVER_SQL = f"""
@@ -81,12 +87,14 @@ def quarantine_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the rejected rows as they were delivered, and return the quarantine with its reasons."""
     quarantine = sandbox(spark, data_dir).table(specs.QUARANTINE)
     quarantine.replace(validation.rejected_rows(read_feed(spark, data_dir), validation.business_rules()))
-    return quarantine.read().select("run_date", "arrival_seq", *SENT_COLUMNS, F.array_join("issues", "; ").alias("issues"))
+    issues = F.array_join("issues", "; ").alias("issues")
+    return quarantine.read().select("run_date", "arrival_seq", *SENT_COLUMNS, issues)
 
 
 QUARANTINE_WRITE_SQL = f"""
     SELECT run_date, arrival_seq, tx_id, user_id, amount, currency, merchant, category, tx_date, issues
-    FROM tx_feed JOIN (SELECT DISTINCT arrival_seq, {sql.ISSUES} AS issues FROM {sql.FEED} WHERE NOT is_clean) USING (arrival_seq)
+    FROM tx_feed
+    JOIN (SELECT DISTINCT arrival_seq, {sql.ISSUES} AS issues FROM {sql.FEED} WHERE NOT is_clean) USING (arrival_seq)
 """
 
 
@@ -125,11 +133,13 @@ def dq_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged quality figures of every run, newest first."""
     # The log has one row per date, so the calendar bounds this window.
     row_no = F.row_number().over(Window.orderBy(F.desc("run_date"))).alias("row_no")
-    return read_table(spark, data_dir, "dq_run_log").select("run_date", "total_count", "reject_count", "reject_rate", row_no)
+    runs = read_table(spark, data_dir, "dq_run_log")
+    return runs.select("run_date", "total_count", "reject_count", "reject_rate", row_no)
 
 
 DQ_TREND_SQL = """
-    SELECT run_date, total_count, reject_count, reject_rate, row_number() OVER (ORDER BY run_date DESC)::INTEGER AS row_no
+    SELECT run_date, total_count, reject_count, reject_rate,
+           row_number() OVER (ORDER BY run_date DESC)::INTEGER AS row_no
     FROM dq_run_log
 """
 
@@ -148,7 +158,8 @@ CHECK_CONSTRAINTS_SQL = f"""
         SELECT run_date, is_clean,
                unnest(['tx_id_not_null', 'user_id_not_null', 'currency_not_null', 'tx_date_not_null', 'amount_not_null',
                        'amount_positive']) AS constraint_name,
-               unnest([tx_id IS NULL, user_id IS NULL, currency IS NULL, tx_date IS NULL, amount IS NULL, amount <= 0]) AS broken
+               unnest([tx_id IS NULL, user_id IS NULL, currency IS NULL, tx_date IS NULL, amount IS NULL,
+                       amount <= 0]) AS broken
         FROM {sql.FEED})
     GROUP BY run_date, constraint_name
 """
@@ -177,8 +188,10 @@ FEED_COLUMN_PROFILE_SQL = " UNION ALL ".join(
     f"""
     SELECT run_date, '{name}' AS column_name, count(*) AS row_count, count(*) - count({name}) AS null_count,
            count(DISTINCT {name}) AS distinct_count,
-           CASE WHEN column_name NOT IN ('user_id', 'amount') THEN count(*) FILTER ({name}::VARCHAR = '') END AS empty_count,
-           CASE WHEN column_name NOT IN ('user_id', 'amount') THEN max(length({name}::VARCHAR))::INTEGER END AS max_length
+           CASE WHEN column_name NOT IN ('user_id', 'amount')
+                THEN count(*) FILTER ({name}::VARCHAR = '') END AS empty_count,
+           CASE WHEN column_name NOT IN ('user_id', 'amount')
+                THEN max(length({name}::VARCHAR))::INTEGER END AS max_length
     FROM tx_feed GROUP BY run_date"""
     for name in SENT_COLUMNS
 )
@@ -192,7 +205,8 @@ def amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 AMOUNT_DRIFT_SQL = f"""
     WITH edges AS (
         SELECT category, list(amounts[ceil(k * len(amounts) / 10)::BIGINT]) AS edges
-        FROM (SELECT category, list(amount ORDER BY amount) AS amounts FROM raw_transactions GROUP BY category), range(1, 10) AS r(k)
+        FROM (SELECT category, list(amount ORDER BY amount) AS amounts FROM raw_transactions GROUP BY category),
+             range(1, 10) AS r(k)
         GROUP BY category),
     binned AS (
         SELECT run_date, category, len(list_filter(edges, lambda edge: edge < amount)) AS bin

@@ -69,7 +69,8 @@ def daily_report(spark: SparkSession, data_dir: str, output_root: str | None = N
 
 
 DAILY_REPORT_SQL = f"""
-    SELECT tx_date, category, row_number() OVER (PARTITION BY tx_date ORDER BY total_amount DESC, category)::INTEGER AS row_no,
+    SELECT tx_date, category,
+           row_number() OVER (PARTITION BY tx_date ORDER BY total_amount DESC, category)::INTEGER AS row_no,
            total_amount, tx_count, revenue_share, avg_tx_value,
            printf('  %s%s | %10s PLN | tx: %4d | share: %5s', category, repeat(' ', 15 - length(category)),
                   total_amount::VARCHAR, tx_count, round(revenue_share * 100, 1) || '%') AS line
@@ -115,7 +116,8 @@ SUMMARY_EXPORT_SQL = f"SELECT tx_date AS summary_date, category, {sql.RANGES} FR
 def late_arrival_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed, then restate and return the summaries of past days that late rows have changed."""
     warehouse = sandbox(spark, data_dir, specs.TRANSACTIONS, specs.DAILY_SUMMARY)
-    warehouse.table(specs.TRANSACTIONS).insert_absent(validation.storable_rows(read_feed(spark, data_dir)), ["arrival_seq"])
+    storable = validation.storable_rows(read_feed(spark, data_dir))
+    warehouse.table(specs.TRANSACTIONS).insert_absent(storable, ["arrival_seq"])
     return restate_late_days(warehouse)
 
 
@@ -134,7 +136,8 @@ def daily_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DAILY_REVENUE_SHARE_SQL = f"""
-    SELECT summary_date, category, total_amount::DECIMAL(22, 2) AS total_amount, {sql.day_share("summary_date", 18)} AS share,
+    SELECT summary_date, category, total_amount::DECIMAL(22, 2) AS total_amount,
+           {sql.day_share("summary_date", 18)} AS share,
            row_number() OVER (ORDER BY summary_date DESC, total_amount DESC, category)::INTEGER AS row_no
     FROM daily_summary
 """
@@ -147,7 +150,8 @@ def category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CATEGORY_TREND_SQL = f"""
     WITH calendar AS (
-        SELECT unnest(generate_series(min(tx_date), max(tx_date), INTERVAL 1 DAY))::DATE AS tx_date FROM raw_transactions),
+        SELECT unnest(generate_series(min(tx_date), max(tx_date), INTERVAL 1 DAY))::DATE AS tx_date
+        FROM raw_transactions),
     days AS (
         SELECT tx_date, category, coalesce({sql.TOTAL}, 0) AS total_amount
         FROM (FROM calendar, (SELECT DISTINCT category FROM {sql.CATEGORISED}))
@@ -156,9 +160,11 @@ CATEGORY_TREND_SQL = f"""
         SELECT *, row_number() OVER days AS day_no, lag(total_amount, 7) OVER days AS week_ago,
                sum(total_amount) OVER (days ROWS 6 PRECEDING) AS week_total
         FROM days WINDOW days AS (PARTITION BY category ORDER BY tx_date))
-    SELECT tx_date, category, total_amount, CASE WHEN day_no >= 7 THEN {sql.quotient("week_total", "7", 22, 2)} END AS avg_7d,
+    SELECT tx_date, category, total_amount,
+           CASE WHEN day_no >= 7 THEN {sql.quotient("week_total", "7", 22, 2)} END AS avg_7d,
            {sql.quotient("total_amount - week_ago", "week_ago", 18, 4)} AS week_change,
-           (sum(total_amount) OVER (PARTITION BY category, date_trunc('month', tx_date) ORDER BY tx_date))::DECIMAL(22, 2)
+           (sum(total_amount) OVER (PARTITION BY category, date_trunc('month', tx_date)
+                              ORDER BY tx_date))::DECIMAL(22, 2)
                AS month_to_date
     FROM lagged
 """

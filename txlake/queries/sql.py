@@ -37,7 +37,8 @@ def scored(rows: str, keys: str = "tx_date, category") -> str:
 
 def real_date(text: str) -> str:
     """The date if the text is exactly a real yyyy-MM-dd date."""
-    return f"CASE WHEN regexp_full_match({text}, '\\d{{4}}-\\d\\d-\\d\\d') AND {text} >= '0001' THEN try_cast({text} AS DATE) END"
+    is_shaped = f"regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND {text} >= '0001'"
+    return f"CASE WHEN {is_shaped} THEN try_cast({text} AS DATE) END"
 
 
 def checked(rows: str) -> str:
@@ -45,7 +46,8 @@ def checked(rows: str) -> str:
     return f"""(
         SELECT *, coalesce(tx_id <> '' AND amount > 0 AND category IN {CATEGORIES}, false) AS is_clean,
                is_clean AND user_id IS NOT NULL AND currency IS NOT NULL AND tx_date IS NOT NULL AS is_storable
-        FROM (SELECT * REPLACE (try_cast(amount::VARCHAR AS DECIMAL(12, 2)) AS amount, {real_date("tx_date")} AS tx_date)
+        FROM (SELECT * REPLACE (try_cast(amount::VARCHAR AS DECIMAL(12, 2)) AS amount,
+                                {real_date("tx_date")} AS tx_date)
               FROM {rows}))"""
 
 
@@ -68,12 +70,16 @@ MEAN = quotient("sum(amount)", "count(*)", 12, 2)
 
 MEASURES = f"{TOTAL} AS total_amount, count(*) AS tx_count, {MEAN} AS avg_amount, max(amount) AS max_amount"
 
-RANGES = f"{TOTAL} AS total_amount, count(*) AS tx_count, avg(amount) AS avg_amount, max(amount) AS max_amount, min(amount) AS min_amount"
+RANGES = (
+    f"{TOTAL} AS total_amount, count(*) AS tx_count, avg(amount) AS avg_amount,"
+    " max(amount) AS max_amount, min(amount) AS min_amount"
+)
 
 ISSUES = f"""concat_ws('; ',
     CASE WHEN amount IS NULL THEN 'missing amount' WHEN amount <= 0 THEN 'non-positive amount (' || amount || ')' END,
     CASE WHEN coalesce(tx_id, '') = '' THEN 'missing tx_id' END,
-    CASE WHEN coalesce(category, '') NOT IN {CATEGORIES} THEN 'unknown category (' || coalesce(category, 'null') || ')' END)"""
+    CASE WHEN coalesce(category, '') NOT IN {CATEGORIES}
+         THEN 'unknown category (' || coalesce(category, 'null') || ')' END)"""
 
 PAYLOADS = f"""(
     SELECT payload_id,

@@ -36,7 +36,9 @@ def stream_load_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     return inserted.select("tx_id", "arrival_seq", "user_id", "amount", "currency", "merchant", "category", "tx_date")
 
 
-STREAM_LOAD_IF_ABSENT_SQL = f"SELECT tx_id, arrival_seq, user_id, amount, currency, merchant, category, tx_date FROM {sql.NEW_ROWS}"
+STREAM_LOAD_IF_ABSENT_SQL = f"""
+    SELECT tx_id, arrival_seq, user_id, amount, currency, merchant, category, tx_date FROM {sql.NEW_ROWS}
+"""
 
 
 def stream_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,25 +55,29 @@ STREAM_SUMMARY_UPSERT_SQL = f"""
 
 def stream_top_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live leaderboard of the top spenders over all that the feed has delivered, and return it."""
-    return _replay_feed(spark, data_dir, loading.maintain_leaderboard).table(loading.LEADERBOARD).read()
+    return _replay_feed(spark, data_dir, loading.maintain_leaderboard).table(specs.LEADERBOARD).read()
 
 
 STREAM_TOP_SPENDERS_SQL = f"""
-    SELECT user_id, {sql.TOTAL} AS total_spent, count(*) AS tx_count, dense_rank() OVER (ORDER BY sum(amount) DESC)::INTEGER AS rank
+    SELECT user_id, {sql.TOTAL} AS total_spent, count(*) AS tx_count,
+           dense_rank() OVER (ORDER BY sum(amount) DESC)::INTEGER AS rank
     FROM {sql.FIRST_DELIVERIES} GROUP BY user_id QUALIFY rank <= 10
 """
 
 
 def stream_dq_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the live feed's reject rate over sliding hours, and return all published windows."""
-    return _replay_feed(spark, data_dir, monitors.watch_quality).table(monitors.QUALITY_WINDOWS).read().drop("window_month")
+    warehouse = _replay_feed(spark, data_dir, monitors.watch_quality)
+    return warehouse.table(specs.QUALITY_WINDOWS).read().drop("window_month")
 
 
 STREAM_DQ_MONITOR_SQL = f"""
     SELECT window_start, count(*) AS input_count, count(*) FILTER (NOT is_clean) AS reject_count,
-           {sql.quotient("reject_count", "input_count", 6, 4)} AS gate_reject_rate, 10 * reject_count > input_count AS over_limit,
+           {sql.quotient("reject_count", "input_count", 6, 4)} AS gate_reject_rate,
+           10 * reject_count > input_count AS over_limit,
            count(*) FILTER (is_clean AND coalesce(merchant, '') = '') AS null_merchants
-    FROM (SELECT *, to_timestamp(900 * (epoch_us(received_at) // 900000000 - unnest(range(4)))) AS window_start FROM {sql.FEED})
+    FROM (SELECT *, to_timestamp(900 * (epoch_us(received_at) // 900000000 - unnest(range(4)))) AS window_start
+          FROM {sql.FEED})
     GROUP BY window_start
 """
 
@@ -79,11 +85,12 @@ STREAM_DQ_MONITOR_SQL = f"""
 def stream_anomaly_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each arriving transaction against its category's stored history, and return the logged outliers."""
     warehouse = _replay_feed(spark, data_dir, monitors.score_against_history, specs.TRANSACTIONS)
-    return warehouse.table(monitors.SCORED_OUTLIERS).read()
+    return warehouse.table(specs.SCORED_OUTLIERS).read()
 
 
 STREAM_ANOMALY_SCORING_SQL = f"""
-    SELECT arrival_seq, run_date, tx_id, user_id, category, amount, category_avg, (amount - category_avg) / deviation AS z_score
+    SELECT arrival_seq, run_date, tx_id, user_id, category, amount, category_avg,
+           (amount - category_avg) / deviation AS z_score
     FROM {_CLEAN_ARRIVALS}
     JOIN (SELECT category, avg(amount) AS category_avg, nullif(stddev_samp(amount), 0) AS deviation
           FROM raw_transactions GROUP BY category) USING (category)
@@ -93,7 +100,7 @@ STREAM_ANOMALY_SCORING_SQL = f"""
 
 def stream_running_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the daily z-score rule live, to the day's batch so far, and return the flags raised."""
-    return _replay_feed(spark, data_dir, monitors.score_against_batch).table(monitors.RUNNING_OUTLIERS).read()
+    return _replay_feed(spark, data_dir, monitors.score_against_batch).table(specs.RUNNING_OUTLIERS).read()
 
 
 STREAM_RUNNING_ZSCORE_SQL = f"""
@@ -111,9 +118,13 @@ def stream_user_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_USER_BURSTS_SQL = f"""
     WITH marked AS (
-        SELECT *, epoch_us(received_at) - epoch_us(lag(received_at) OVER (PARTITION BY user_id ORDER BY received_at)) AS pause
+        SELECT *,
+               epoch_us(received_at) - epoch_us(lag(received_at) OVER (PARTITION BY user_id ORDER BY received_at))
+                   AS pause
         FROM {_CLEAN_ARRIVALS} WHERE user_id IS NOT NULL)
-    SELECT user_id, min(received_at) AS started_at, max(received_at) AS ended_at, count(*) AS tx_count, {sql.TOTAL} AS total_amount
-    FROM (SELECT *, count(*) FILTER (pause > 300000000) OVER (PARTITION BY user_id ORDER BY received_at) AS session FROM marked)
+    SELECT user_id, min(received_at) AS started_at, max(received_at) AS ended_at, count(*) AS tx_count,
+           {sql.TOTAL} AS total_amount
+    FROM (SELECT *, count(*) FILTER (pause > 300000000) OVER (PARTITION BY user_id ORDER BY received_at) AS session
+          FROM marked)
     GROUP BY user_id, session HAVING count(*) >= 5
 """

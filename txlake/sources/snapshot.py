@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txlake.sources import schemas
+from txlake.sources.feed import read_deliveries
 
 SCHEMAS = {
     "tx_feed": schemas.FEED,
@@ -27,7 +28,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incoming rows, not yet validated."""
-    return read_table(spark, data_dir, "tx_feed")
+    return read_deliveries(spark, table_path(data_dir, "tx_feed"))
 
 
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,34 +2,20 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txlake.config import DEFAULT_POLICY, Policy
-from txlake.functions.dates import is_among, utc_date
-from txlake.functions.money import AMOUNT, TOTAL
+from txlake.functions.dates import is_among, shifted, utc_date
 from txlake.operators.sessions import merge_spans, sessionize
 from txlake.operators.validation import clean_rows
-from txlake.sources.schemas import INSTANT, LONG, required
 from txlake.sources.scratch import checkpoint
 from txlake.streaming.runner import Writers, writer
-from txlake.warehouse import Warehouse
-from txlake.warehouse.specs import Partition, TableSpec
+from txlake.warehouse import Warehouse, specs
 
 BURST_GAP = timedelta(minutes=5)
 BURST_SIZE = 5
 
-PAYMENT_TIMES = TableSpec(
-    "payment_times",
-    required(arrival_seq=LONG, received_at=INSTANT, user_id=LONG, amount=AMOUNT),
-    key=("received_at", "arrival_seq"),
-    partition=Partition("day", "received_at", utc_date),
-)
-
-_SPAN = required(user_id=LONG, started_at=INSTANT, ended_at=INSTANT, tx_count=LONG, total_amount=TOTAL)
-
-BURST_PARTS = TableSpec("burst_parts", _SPAN, partition=Partition("day", "started_at", utc_date))
-
 
 def watch_bursts(
     feed: DataFrame,
@@ -46,20 +32,17 @@ def watch_bursts(
     """
 
     def update(batch: DataFrame, _batch_id: int) -> None:
-        payments = warehouse.table(PAYMENT_TIMES)
+        payments = warehouse.table(specs.PAYMENT_TIMES)
         arrivals = clean_rows(batch, policy).filter(F.col("user_id").isNotNull())
         days = payments.insert_absent(arrivals).partitions
         sessions = sessionize(payments.read().filter(is_among("day", days)), ["day", "user_id"], gap)
-        may_continue = (_shifted_day("started_at", -gap) < F.col("day")) | (_shifted_day("ended_at", gap) > F.col("day"))
-        warehouse.table(BURST_PARTS).replace(checkpoint(sessions.filter((F.col("tx_count") >= size) | may_continue)), days)
+        may_continue = utc_date(shifted("started_at", -gap)) != utc_date(shifted("ended_at", gap))
+        parts = checkpoint(sessions.filter((F.col("tx_count") >= size) | may_continue))
+        warehouse.table(specs.BURST_PARTS).replace(parts, days)
 
     return [writer(feed, warehouse, "watch_bursts").foreachBatch(update)]
 
 
 def read_bursts(warehouse: Warehouse, gap: timedelta = BURST_GAP, size: int = BURST_SIZE) -> DataFrame:
     """The sessions of at least ``size`` payments so far, joined across midnight, open ones included."""
-    return merge_spans(warehouse.table(BURST_PARTS).read(), ["user_id"], gap).filter(F.col("tx_count") >= size)
-
-
-def _shifted_day(instant: str, shift: timedelta) -> Column:
-    return utc_date(F.timestamp_micros(F.unix_micros(instant) + shift // timedelta.resolution))
+    return merge_spans(warehouse.table(specs.BURST_PARTS).read(), ["user_id"], gap).filter(F.col("tx_count") >= size)

@@ -2,28 +2,16 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 from txlake.config import DEFAULT_POLICY, TOP_RANKS, Policy
-from txlake.functions.money import AMOUNT, TOTAL
 from txlake.operators import summaries, validation
 from txlake.operators.ordering import top_ranks
 from txlake.operators.users import user_spend
 from txlake.plans.landing import land_payloads
 from txlake.session import in_parallel
-from txlake.sources.schemas import LONG, TEXT, required
 from txlake.sources.scratch import checkpoint
 from txlake.streaming.runner import Writers, writer
 from txlake.warehouse import Warehouse, specs
-from txlake.warehouse.specs import TableSpec
-
-COUNTED_PAYMENTS = TableSpec("counted_payments", required(tx_id=TEXT, user_id=LONG, amount=AMOUNT), key=("tx_id",))
-
-LEADERBOARD = TableSpec(
-    "spender_leaderboard",
-    required(user_id=LONG, total_spent=TOTAL, tx_count=LONG, rank=IntegerType()),
-    sort_by=("rank", "user_id"),
-)
 
 
 def land_messages(payloads: DataFrame, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> Writers:
@@ -64,7 +52,8 @@ def maintain_summary(feed: DataFrame, warehouse: Warehouse, policy: Policy = DEF
     keys = ["tx_date", "category"]
 
     def totals(rows: DataFrame) -> DataFrame:
-        return summaries.categorised(rows).groupBy(*keys).agg(*summaries.amount_totals(), F.max("ingested_at").alias("latest"))
+        latest = F.max("ingested_at").alias("latest")
+        return summaries.categorised(rows).groupBy(*keys).agg(*summaries.amount_totals(), latest)
 
     def publish(parts: DataFrame) -> None:
         merged = parts.groupBy(*keys).agg(*summaries.merged_totals(), F.max("latest").alias("processed_at"))
@@ -95,13 +84,13 @@ def maintain_leaderboard(
     All users' totals are ranked each time, not just the old leaders and the changed users: when
     two leaders draw level, a rank comes free for someone whose total has not moved.
     """
-    payments = warehouse.table(COUNTED_PAYMENTS)
+    payments = warehouse.table(specs.COUNTED_PAYMENTS)
 
     def count(batch: DataFrame, _batch_id: int) -> None:
         payments.insert_absent(validation.storable_rows(batch, policy), ["arrival_seq"])
 
     def refresh(totals: DataFrame, _batch_id: int) -> None:
-        warehouse.table(LEADERBOARD).rewrite(checkpoint(top_ranks(totals, [], "total_spent", ranks)))
+        warehouse.table(specs.LEADERBOARD).rewrite(checkpoint(top_ranks(totals, [], "total_spent", ranks)))
 
     running = writer(user_spend(payments.read_stream()), warehouse, "maintain_leaderboard").outputMode("complete")
     return [writer(feed, warehouse, "count_payments").foreachBatch(count), running.foreachBatch(refresh)]

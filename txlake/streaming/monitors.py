@@ -2,48 +2,21 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DecimalType
+from pyspark.sql.types import DecimalType
 
 from txlake.config import DEFAULT_POLICY, Policy
 from txlake.functions.columns import named, or_zero
-from txlake.functions.dates import month_start, utc_date
 from txlake.functions.moments import AMOUNTS, Moments
-from txlake.functions.money import AMOUNT, SHARE, TOTAL, ratio
+from txlake.functions.money import TOTAL, ratio
 from txlake.operators import outliers, quality, validation
 from txlake.operators.ordering import running_totals
 from txlake.session import in_parallel
-from txlake.sources.schemas import DATE, DOUBLE, INSTANT, LONG, TEXT, optional, required
+from txlake.sources.schemas import DATE, LONG, TEXT, required
 from txlake.sources.scratch import checkpoint
 from txlake.streaming.runner import Writers, writer
 from txlake.warehouse import Warehouse, specs
 from txlake.warehouse.folders import Folder
-from txlake.warehouse.specs import Partition, TableSpec
-
-QUALITY_WINDOWS = TableSpec(
-    "quality_windows",
-    required(window_start=INSTANT, input_count=LONG, reject_count=LONG, gate_reject_rate=SHARE)
-    + required(over_limit=BooleanType(), null_merchants=LONG),
-    key=("window_start",),
-    partition=Partition("window_month", "window_start", lambda start: month_start(utc_date(start))),
-    sort_by=("window_start",),
-)
-
-SCORED_OUTLIERS = TableSpec(
-    "scored_outliers",
-    required(arrival_seq=LONG, run_date=DATE, tx_id=TEXT)
-    + optional(user_id=LONG)
-    + required(category=TEXT, amount=AMOUNT, category_avg=DOUBLE, z_score=DOUBLE),
-    key=("run_date", "arrival_seq"),
-    partition=Partition.by("run_date"),
-)
-
-RUNNING_OUTLIERS = TableSpec(
-    "running_outliers",
-    required(arrival_seq=LONG, run_date=DATE, category=TEXT, tx_id=TEXT, amount=AMOUNT)
-    + required(seen_count=LONG, running_avg=DOUBLE, z_score=DOUBLE),
-    key=("run_date", "arrival_seq"),
-    partition=Partition.by("run_date"),
-)
+from txlake.warehouse.specs import TableSpec
 
 _RUNNING_SUMS = TableSpec(
     "running_sums",
@@ -55,7 +28,11 @@ _ARRIVAL_BLOCK = 500_000
 
 
 def watch_quality(
-    feed: DataFrame, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY, span: str = "1 hour", step: str = "15 minutes"
+    feed: DataFrame,
+    warehouse: Warehouse,
+    policy: Policy = DEFAULT_POLICY,
+    span: str = "1 hour",
+    step: str = "15 minutes",
 ) -> Writers:
     """Publish the reject rate of sliding windows of gateway time, to warn before the daily gate fails."""
     windows = (
@@ -72,7 +49,7 @@ def watch_quality(
     )
 
     def publish(changed: DataFrame, _batch_id: int) -> None:
-        warehouse.table(QUALITY_WINDOWS).upsert(checkpoint(changed))
+        warehouse.table(specs.QUALITY_WINDOWS).upsert(checkpoint(changed))
 
     return [writer(windows, warehouse, "watch_quality").outputMode("update").foreachBatch(publish)]
 
@@ -87,12 +64,13 @@ def score_against_history(feed: DataFrame, warehouse: Warehouse, policy: Policy
         .join(baseline, "category")
         .filter(outliers.is_outlier())
         .withColumns({"category_avg": F.col("cat_avg"), "z_score": AMOUNTS.z_score("amount")})
+        .select(*specs.SCORED_OUTLIERS.schema.names)
     )
 
     def log(batch: DataFrame, _batch_id: int) -> None:
-        warehouse.table(SCORED_OUTLIERS).insert_absent(checkpoint(batch))
+        warehouse.table(specs.SCORED_OUTLIERS).insert_absent(checkpoint(batch))
 
-    return [writer(flagged.select(*SCORED_OUTLIERS.schema.names), warehouse, "score_against_history").foreachBatch(log)]
+    return [writer(flagged, warehouse, "score_against_history").foreachBatch(log)]
 
 
 def score_against_batch(feed: DataFrame, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> Writers:
@@ -134,7 +112,7 @@ def score_against_batch(feed: DataFrame, warehouse: Warehouse, policy: Policy =
         )
         in_parallel(
             warehouse.spark,
-            lambda: warehouse.table(RUNNING_OUTLIERS).insert_absent(checkpoint(flagged)),
+            lambda: warehouse.table(specs.RUNNING_OUTLIERS).insert_absent(checkpoint(flagged)),
             lambda: carried_sums(batch_id).save(_RUNNING_SUMS.project(ends), overwrite=True),
         )
 

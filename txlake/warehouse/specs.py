@@ -5,12 +5,12 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, IntegerType, StructField, StructType
 
 from txlake.functions.dates import month_start, utc_date
-from txlake.functions.money import AMOUNT, RATE, SHARE
+from txlake.functions.money import AMOUNT, RATE, SHARE, TOTAL
 from txlake.sources import schemas
-from txlake.sources.schemas import DATE, INSTANT, LONG, SENT_FIELDS, TEXT, optional, required
+from txlake.sources.schemas import DATE, DOUBLE, INSTANT, LONG, SENT_FIELDS, TEXT, optional, required
 
 
 @dataclass(frozen=True)
@@ -180,5 +180,59 @@ USER_SKETCHES = TableSpec(
 
 ID_FILTER = TableSpec("id_filter", required(block=LONG, blocks=LONG, words=ArrayType(LONG)), sort_by=("block",))
 
+# What the streaming jobs keep and publish.
+
+COUNTED_PAYMENTS = TableSpec("counted_payments", required(tx_id=TEXT, user_id=LONG, amount=AMOUNT), key=("tx_id",))
+
+LEADERBOARD = TableSpec(
+    "spender_leaderboard",
+    required(user_id=LONG, total_spent=TOTAL, tx_count=LONG, rank=IntegerType()),
+    sort_by=("rank", "user_id"),
+)
+
+QUALITY_WINDOWS = TableSpec(
+    "quality_windows",
+    required(window_start=INSTANT, input_count=LONG, reject_count=LONG, gate_reject_rate=SHARE)
+    + required(over_limit=BooleanType(), null_merchants=LONG),
+    key=("window_start",),
+    partition=Partition("window_month", "window_start", lambda start: month_start(utc_date(start))),
+    sort_by=("window_start",),
+)
+
+SCORED_OUTLIERS = TableSpec(
+    "scored_outliers",
+    required(arrival_seq=LONG, run_date=DATE, tx_id=TEXT)
+    + optional(user_id=LONG)
+    + required(category=TEXT, amount=AMOUNT, category_avg=DOUBLE, z_score=DOUBLE),
+    key=("run_date", "arrival_seq"),
+    partition=Partition.by("run_date"),
+)
+
+RUNNING_OUTLIERS = TableSpec(
+    "running_outliers",
+    required(arrival_seq=LONG, run_date=DATE, category=TEXT, tx_id=TEXT, amount=AMOUNT)
+    + required(seen_count=LONG, running_avg=DOUBLE, z_score=DOUBLE),
+    key=("run_date", "arrival_seq"),
+    partition=Partition.by("run_date"),
+)
+
+PAYMENT_TIMES = TableSpec(
+    "payment_times",
+    required(arrival_seq=LONG, received_at=INSTANT, user_id=LONG, amount=AMOUNT),
+    key=("received_at", "arrival_seq"),
+    partition=Partition("day", "received_at", utc_date),
+)
+
+BURST_PARTS = TableSpec(
+    "burst_parts",
+    required(user_id=LONG, started_at=INSTANT, ended_at=INSTANT, tx_count=LONG, total_amount=TOTAL),
+    partition=Partition("day", "started_at", utc_date),
+)
+
 LAYER_TABLES = (TRANSACTIONS, ANOMALIES, DAILY_SUMMARY, DQ_RUN_LOG)
-ALL_TABLES = (*LAYER_TABLES, BRONZE, PAYLOAD_RECEIPTS, DEAD_LETTERS, QUARANTINE, BRONZE_QUARANTINE, RUN_LOG)
+
+ALL_TABLES = (
+    *LAYER_TABLES,
+    *(BRONZE, PAYLOAD_RECEIPTS, DEAD_LETTERS, QUARANTINE, BRONZE_QUARANTINE, RUN_LOG, USER_SKETCHES, ID_FILTER),
+    *(COUNTED_PAYMENTS, LEADERBOARD, QUALITY_WINDOWS, SCORED_OUTLIERS, RUNNING_OUTLIERS, PAYMENT_TIMES, BURST_PARTS),
+)
