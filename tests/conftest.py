@@ -5,8 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.rows import settings
-from txlake.operators.joins import BROADCAST_BYTES, ROWS_PER_SHARD
+from tests.rows import FAR_FROM_UTC, NOTHING_FITS_IN_MEMORY, settings
 from txlake.session import build_session
 from txlake.warehouse import Warehouse
 
@@ -17,8 +16,6 @@ def spark() -> SparkSession:
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # The tests run thousands of tiny jobs, for which quick compilation beats thorough compilation.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
     }
@@ -42,12 +39,11 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def nothing_fits_in_memory(spark):
-    """Take the paths meant for large data: no lookup is broadcast, and any busy key is salted."""
-    with settings(spark, {BROADCAST_BYTES: "0", ROWS_PER_SHARD: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, NOTHING_FITS_IN_MEMORY):
         yield
 
 
 @pytest.fixture
 def far_from_utc(spark):
-    with settings(spark, {"spark.sql.session.timeZone": "Pacific/Marquesas"}):
+    with settings(spark, FAR_FROM_UTC):
         yield

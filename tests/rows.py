@@ -13,10 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType
 
+from txlake.operators.joins import BROADCAST_BYTES, ROWS_PER_SHARD
 from txlake.sources.snapshot import SCHEMAS, table_path
 
 DAY = date(2024, 1, 15)
 
+# Settings that force the paths meant for large data: nothing is broadcast, and any busy key is salted.
+NOTHING_FITS_IN_MEMORY = {BROADCAST_BYTES: "0", ROWS_PER_SHARD: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+FAR_FROM_UTC = {"spark.sql.session.timeZone": "Pacific/Marquesas"}
+
 
 def day(offset: int) -> date:
     return DAY + timedelta(days=offset)

@@ -85,13 +85,14 @@ def reject_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
 REJECT_FOLLOW_UP_SQL = f"""
     SELECT tx_id, first(run_date ORDER BY arrival_seq) FILTER (NOT is_storable) AS rejected_on,
            count(*) FILTER (NOT is_storable) AS reject_count,
-           CASE WHEN tx_id IN (SELECT tx_id FROM raw_transactions) THEN 'already_stored'
+           CASE WHEN bool_or(is_stored) THEN 'already_stored'
                 WHEN first(is_storable ORDER BY arrival_seq) THEN 'redundant'
                 WHEN bool_or(is_storable) THEN 'corrected' ELSE 'open' END AS outcome,
            CASE WHEN outcome = 'corrected'
                 THEN (first(run_date ORDER BY arrival_seq) FILTER (is_storable) - rejected_on)::INTEGER
            END AS days_to_correct
-    FROM {sql.FEED} WHERE tx_id <> '' GROUP BY tx_id HAVING reject_count > 0
+    FROM {sql.FEED} LEFT JOIN (SELECT tx_id, true AS is_stored FROM raw_transactions) USING (tx_id)
+    WHERE tx_id <> '' GROUP BY tx_id HAVING reject_count > 0
 """
 
 
