@@ -18,6 +18,7 @@ from txlake.operators.ordering import first_per_key, middle_values, running_tota
 from txlake.session import in_parallel
 from txlake.sources import scratch
 from txlake.warehouse import specs
+from txlake.warehouse.folders import BucketedFolder
 
 
 @pytest.mark.usefixtures("nothing_fits_in_memory")
@@ -118,13 +119,24 @@ def test_reading_some_dates_prunes_the_others(spark, warehouse):
 
 
 @pytest.mark.usefixtures("nothing_fits_in_memory")
-def test_a_load_does_not_shuffle_a_bucketed_table(spark, warehouse):
-    warehouse.create(id_buckets=4)
+@pytest.mark.parametrize("buckets", [4, 16])
+def test_a_load_does_not_shuffle_a_bucketed_table(spark, warehouse, monkeypatch, buckets):
+    warehouse.create(id_buckets=buckets)
     table = warehouse.table(specs.TRANSACTIONS)
     table.append(transactions(spark, [{}, {}, {}]))
-    plan = plan_of(table.absent(transactions(spark, [{}] * 5)))
-    assert "Bucketed: true" in plan
-    assert plan.count("Exchange") == 1
+    plans, save = [], BucketedFolder.save
+
+    def explain_and_save(folder, rows, overwrite):
+        plans.append(plan_of(rows))
+        save(folder, rows, overwrite)
+
+    monkeypatch.setattr(BucketedFolder, "save", explain_and_save)
+    table.insert_absent(transactions(spark, [{}] * 5))
+
+    batch_side, table_side = plans[0].split("LocalTableScan")
+    assert "Bucketed: true" in table_side
+    assert "Exchange" not in table_side
+    assert batch_side.count("Exchange") <= 2
 
 
 def test_scratch_results_go_under_the_checkpoint_folder(spark):

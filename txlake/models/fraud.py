@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from txlake.config import HOME_CURRENCY
 from txlake.functions.columns import named
-from txlake.operators.joins import Lookup, attach_all, broadcast_if_small
+from txlake.operators.joins import Lookup, attach_all, broadcast_if_small, ids_of
 from txlake.session import in_parallel
 from txlake.sources.scratch import checkpoint, materialize
 
@@ -31,7 +31,8 @@ def score_with_labels(
     rows, labels = _with_basic_features(transactions), broadcast_if_small(labels)
     history = rows.filter(F.col("tx_date") < cutoff)
     recent = rows.filter(F.col("tx_date") >= cutoff)
-    examples = materialize(history.join(labels, "tx_id").withColumn("label", F.col("is_fraud").cast("int")))
+    labelled = ids_of(labels).screen(history).join(labels, "tx_id")
+    examples = materialize(labelled.withColumn("label", F.col("is_fraud").cast("int")))
     base_rate = examples.agg(F.avg("label")).first()[0] or 0.0
     if base_rate in (0, 1):
         scored = recent.withColumn("fraud_score", F.lit(base_rate))

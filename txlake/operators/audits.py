@@ -12,7 +12,7 @@ from txlake.functions.columns import named, or_zero
 from txlake.functions.dates import at_time, shifted
 from txlake.functions.money import AMOUNT, TOTAL
 from txlake.functions.text import is_filled
-from txlake.operators.joins import KeySet, Lookup
+from txlake.operators.joins import Lookup, ids_of
 from txlake.operators.ordering import running_totals
 from txlake.operators.summaries import daily_summary
 from txlake.operators.validation import passes, storable_rows, storage_rules
@@ -36,11 +36,6 @@ def repeated_keys(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> Data
     return reduce(DataFrame.unionByName, found)
 
 
-def ids_of(rows: DataFrame) -> KeySet:
-    """The rows' transaction ids, ready to be found among the stored transactions."""
-    return KeySet(rows.select("tx_id"))
-
-
 def orphaned_anomalies(anomalies: DataFrame, transactions: DataFrame) -> DataFrame:
     """The log entries whose ``tx_id`` names no stored transaction."""
     stored_ids = ids_of(anomalies).screen(transactions.select("tx_id"))

@@ -9,8 +9,7 @@ from txlake.functions.columns import named, or_zero
 from txlake.functions.dates import by_day
 from txlake.functions.money import TOTAL
 from txlake.functions.text import is_filled
-from txlake.operators.audits import ids_of
-from txlake.operators.joins import KeySet, Lookup, attach_all, broadcast_if_small
+from txlake.operators.joins import KeySet, Lookup, attach_all, broadcast_if_small, ids_of
 from txlake.operators.ordering import first_per_key
 from txlake.sources.scratch import checkpoint
 

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from txlake.functions.columns import named
 from txlake.functions.money import TOTAL
 from txlake.functions.text import is_visible
-from txlake.operators.audits import ids_of
 from txlake.operators.cases import with_flags
-from txlake.operators.joins import Lookup
+from txlake.operators.joins import Lookup, ids_of
 from txlake.sources.scratch import checkpoint, materialize
 
 

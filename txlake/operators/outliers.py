@@ -14,8 +14,9 @@ from txlake.functions.columns import ColumnOrName, as_column, named, or_zero
 from txlake.functions.dates import at_time, utc_date
 from txlake.functions.moments import AMOUNTS, Moments
 from txlake.functions.money import TOTAL, mean_amount, ratio
-from txlake.operators.joins import Lookup, broadcast_if_small
+from txlake.operators.joins import Lookup, ids_of
 from txlake.operators.summaries import categorised
+from txlake.sources.scratch import checkpoint
 
 DAY_AND_CATEGORY = ("tx_date", "category")
 SWEPT_THRESHOLDS = (1.5, 2.0, 2.5, 3.0, 4.0, 5.0)
@@ -152,33 +153,35 @@ def threshold_sweep(
     alert_threshold: int = ALERT_THRESHOLD,
 ) -> DataFrame:
     """Back-test several thresholds in one pass, against ``labels`` with one ``is_fraud`` per ``tx_id``."""
-    limits = {f"limit_{index}": AMOUNTS.limit(threshold) for index, threshold in enumerate(thresholds)}
-    groups = group_statistics(categorised(transactions)).select(*DAY_AND_CATEGORY, *named(**limits))
-    limited = Lookup(groups, DAY_AND_CATEGORY).attach(transactions, "left")
-    flags = named(**{f"over_{index}": is_outlier(limit) for index, limit in enumerate(limits)})
-    labelled = limited.select("tx_id", "tx_date", *flags).join(broadcast_if_small(labels), "tx_id", "left")
-
-    daily_counts, outcomes = [F.count_if("is_fraud").alias("frauds")], []
-    for index, threshold in enumerate(thresholds):
-        daily_counts += [
-            F.expr(f"count_if(over_{index}) AS flagged_{index}"),
-            F.expr(f"count_if(over_{index} AND is_fraud IS NOT NULL) AS reviewed_{index}"),
-            F.expr(f"count_if(over_{index} AND is_fraud) AS confirmed_{index}"),
-        ]
-        outcome = named(
-            z_threshold=F.expr(f"{threshold}BD"),
-            flagged_count=or_zero(F.sum(f"flagged_{index}")),
-            alert_days=F.count_if(F.col(f"flagged_{index}") > alert_threshold),
-            reviewed_count=or_zero(F.sum(f"reviewed_{index}")),
-            confirmed_count=or_zero(F.sum(f"confirmed_{index}")),
-        )
-        outcomes.append(F.struct(*outcome))
+    limits = [F.struct(*named(z_threshold=F.expr(f"{z}BD"), amount_limit=AMOUNTS.limit(z))) for z in thresholds]
+    groups = group_statistics(categorised(transactions)).select(*DAY_AND_CATEGORY, F.array(*limits).alias("limits"))
+    baseline = Lookup(groups, DAY_AND_CATEGORY)
+    lowest = thresholds.index(min(thresholds))
+
+    def flags(rows: DataFrame) -> DataFrame:
+        """Each row once for every threshold that flags it."""
+        suspects = baseline.attach(rows).filter(is_outlier(f"limits[{lowest}].amount_limit"))
+        return suspects.select("*", F.inline("limits")).filter(is_outlier())
+
+    labels = checkpoint(labels)
+    scored_columns = transactions.select("tx_id", "amount", *DAY_AND_CATEGORY)
+    reviewed = checkpoint(ids_of(labels).screen(scored_columns).join(labels, "tx_id"))
+    fraud_count = reviewed.select(F.count_if("is_fraud")).scalar()
+    raised = (
+        flags(transactions)
+        .groupBy("z_threshold", "tx_date")
+        .count()
+        .groupBy("z_threshold")
+        .agg(*named(flagged_count=F.sum("count"), alert_days=F.count_if(F.col("count") > alert_threshold)))
+    )
+    verdicts = named(reviewed_count=F.count("*"), confirmed_count=F.count_if("is_fraud"))
+    every_threshold = F.explode(F.array(*(F.expr(f"{z}BD") for z in thresholds))).alias("z_threshold")
     return (
-        labelled.groupBy("tx_date")
-        .agg(*daily_counts)
-        .agg(F.sum("frauds").alias("frauds"), F.array(*outcomes).alias("outcomes"))
-        .select("frauds", F.inline("outcomes"))
+        transactions.sparkSession.range(1)
+        .select(every_threshold)
+        .join(raised, "z_threshold", "left")
+        .join(flags(reviewed).groupBy("z_threshold").agg(*verdicts), "z_threshold", "left")
+        .fillna(0)
         .withColumn("hit_rate", ratio("confirmed_count", "reviewed_count"))
-        .withColumn("catch_rate", ratio("confirmed_count", "frauds"))
-        .drop("frauds")
+        .withColumn("catch_rate", ratio("confirmed_count", fraud_count))
     )

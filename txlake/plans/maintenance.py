@@ -11,7 +11,7 @@ from txlake.config import DEFAULT_POLICY, Policy
 from txlake.functions.columns import named
 from txlake.functions.dates import at_time, is_among
 from txlake.operators import cases, outliers, sketches, summaries, validation
-from txlake.operators.audits import ids_of
+from txlake.operators.joins import ids_of
 from txlake.operators.ordering import first_per_key
 from txlake.sources.scratch import checkpoint, materialize
 from txlake.warehouse import Warehouse, specs

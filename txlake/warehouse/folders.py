@@ -40,6 +40,10 @@ class Folder:
         StoragePath(self.spark, self.path).make_folder()
         return self.spark.readStream.schema(self._file_schema).parquet(self.path)
 
+    def align(self, rows: DataFrame) -> DataFrame:
+        """Prepare rows for a join with the table on its key."""
+        return rows
+
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Spread rows over writing tasks. Spark splits large partitions and merges small ones."""
         return rows.hint("rebalance", *self.spec.folder_columns)
@@ -81,9 +85,13 @@ class BucketedFolder(Folder):
         self.buckets = buckets
         self._name = f"txlake_{spec.name}_{hashlib.sha256(f'{path}:{buckets}'.encode()).hexdigest()[:16]}"
 
+    def align(self, rows: DataFrame) -> DataFrame:
+        """Partition rows like the buckets. If they had more partitions, Spark would shuffle the table to match."""
+        return rows.repartition(self.buckets, *self.spec.key)
+
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Give each bucket one task."""
-        return rows.repartition(self.buckets, *self.spec.key)
+        return self.align(rows)
 
     def save(self, rows: DataFrame, overwrite: bool) -> None:
         """Add files, or replace exactly the partitions that the rows fall in."""

@@ -76,9 +76,7 @@ class Table:
 
     def absent(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not stored."""
-        for stored in self._stored_parts():
-            rows = rows.join(stored.select(*self.spec.key), list(self.spec.key), "left_anti")
-        return rows
+        return self._without(rows, self._stored_parts(), list(self.spec.key))
 
     def append(self, rows: DataFrame) -> int:
         """Add all the rows, or none if one of them repeats a key. Returns the number added."""
@@ -103,10 +101,8 @@ class Table:
         inserted = 0
         if offer.row_count:
             needed = [name for name in rows.columns if name in self.spec.schema.names or name in order]
-            new = first_per_key(rows.select(*needed), key, order)
-            for stored_keys in self._stored_keys(rows, key, offer):
-                new = new.join(stored_keys, key, "left_anti")
-            inserted = self._write(new)
+            firsts = first_per_key(rows.select(*needed), key, order)
+            inserted = self._write(self._without(firsts, self._stored_keys(rows, key, offer), key))
         log.info("%s: inserted %d of %d offered rows", self.spec.name, inserted, offer.row_count)
         return LoadCounts(offer.row_count, inserted, offer.partitions)
 
@@ -163,7 +159,19 @@ class Table:
         if self._fixes_partition(key):
             parts = [part.filter(is_among(self.spec.partition.name, offer.partitions)) for part in parts]
         offered = KeySet(self.spec.project(rows).select(*key), offer.keys)
-        return [offered.screen(part.select(*key)) for part in parts]
+        found = [offered.screen(part.select(*key)) for part in parts]
+        # Only the table's own key is known not to repeat.
+        return found if tuple(key) == self.spec.key else [keys.distinct() for keys in found]
+
+    def _without(self, rows: DataFrame, stored_parts: list[DataFrame], key: list[str]) -> DataFrame:
+        """The rows whose key is in none of the parts."""
+        if stored_parts:
+            rows = self._folder.align(rows)
+        for stored in stored_parts:
+            # Spark would move an anti join ahead of the alignment, and so undo it.
+            marked = stored.select(*key, F.lit(True).alias("_stored"))
+            rows = rows.join(marked, key, "left").filter("_stored IS NULL").drop("_stored")
+        return rows
 
     def _write(self, rows: DataFrame, kept: DataFrame | None = None, overwrite: bool = False) -> int:
         """Write new rows, along with stored rows to be ``kept``, and count them.
