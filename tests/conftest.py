@@ -5,8 +5,8 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.rows import FAR_FROM_UTC, NOTHING_FITS_IN_MEMORY, settings
-from txlake.session import build_session
+from tests.rows import FAR_FROM_UTC, NOTHING_FITS_IN_MEMORY
+from txlake.session import build_session, settings
 from txlake.warehouse import Warehouse
 
 

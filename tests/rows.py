@@ -1,8 +1,8 @@
 """Building small inputs and reading results. Every value in the tests is made up."""
 
 import io
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -83,22 +83,6 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
-@contextmanager
-def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for a while."""
-    before = {key: spark.conf.get(key, None) for key in changes}
-    for key, value in changes.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def _defaults(name: str, number: int, row: Mapping) -> dict:
     payment = {"user_id": 1, "amount": 10, "currency": "PLN", "merchant": "Corner Shop", "category": "food"}
     run_date = row.get("run_date", DAY)

@@ -5,18 +5,20 @@ import random
 import re
 import statistics
 from collections import defaultdict
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import DAY, amounts, day, plan_of, settings, transactions, values
+from tests.rows import DAY, amounts, day, plan_of, transactions, values
 from txlake import queries
 from txlake.functions.dates import is_among
 from txlake.operators.graphs import connected_components
 from txlake.operators.joins import BROADCAST_BYTES, KeySet, Lookup
 from txlake.operators.ordering import first_per_key, middle_values, running_totals
-from txlake.session import in_parallel
+from txlake.session import in_parallel, settings
 from txlake.sources import scratch
+from txlake.sources.files import StoragePath
 from txlake.warehouse import specs
 from txlake.warehouse.folders import BucketedFolder
 
@@ -146,6 +148,24 @@ def test_scratch_results_go_under_the_checkpoint_folder(spark):
     assert scratch.new_folder(spark, "trial").startswith(shared + "/")
 
 
+def test_a_cluster_without_a_checkpoint_folder_is_refused():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(cluster)
+
+
+def test_staged_rows_are_removed_but_an_existing_folder_never_is(spark, tmp_path):
+    with scratch.staged(spark.range(3)) as rows:
+        staged_file = StoragePath(spark, rows.inputFiles()[0])
+        assert rows.count() == 3 and staged_file.exists()
+    assert not staged_file.exists()
+
+    with pytest.raises(FileExistsError), StoragePath(spark, str(tmp_path)).short_lived_folder():
+        pass
+    assert tmp_path.exists()
+
+
 def test_parallel_steps_all_end_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests.rows import DAY, amounts, day, feed, frame, instant, transactions, values
+from txlake.session import in_parallel
 from txlake.sources import schemas
 from txlake.streaming import bursts, loading, monitors, runner
 from txlake.warehouse import Warehouse, specs
@@ -31,9 +32,9 @@ class Inbox:
 
     def deliver(self, rows) -> None:
         rows.coalesce(1).write.mode("append").parquet(self.path)
-        runner.drain(self.writers())
+        runner.drain(self.flows(), self.warehouse)
 
-    def writers(self):
+    def flows(self):
         return self.job(runner.watch_folder(self.warehouse.spark, self.path, self.schema), self.warehouse)
 
     def forget_last_commits(self) -> None:
@@ -73,8 +74,7 @@ def test_cuts_copies_and_repeated_micro_batches_change_nothing(spark, tmp_path,
         inbox.warehouse.table(specs.TRANSACTIONS).append(transactions(spark, [{"tx_id": "id1"}, {"amount": 12}]))
 
     first, overlapping = rows.filter(position <= 45), rows.filter(position >= 25)
-    whole.deliver(first.union(overlapping))
-    pieces.deliver(first)
+    in_parallel(spark, lambda: whole.deliver(first.union(overlapping)), lambda: pieces.deliver(first))
     pieces.forget_last_commits()
     pieces.deliver(overlapping)
 
@@ -107,7 +107,7 @@ def test_a_user_enters_the_leaderboard_when_two_leaders_draw_level(spark, tmp_pa
 def test_a_followed_stream_publishes_as_rows_arrive(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, monitors.watch_quality)
     Path(inbox.path).mkdir()
-    (query,) = runner.follow(inbox.writers(), "100 milliseconds")
+    (query,) = runner.follow(inbox.flows(), inbox.warehouse, "100 milliseconds")
     try:
         for delivered, amount, over_limit in ((1, 5.0, False), (2, 0.0, True)):
             feed(spark, amounts(amount)).write.mode("append").parquet(inbox.path)

@@ -189,12 +189,13 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the files that have arrived, or continuously."""
     job, schema = STREAMS[args.job]
     arrivals = runner.watch_folder(spark, args.inbox, schema, args.max_files)
-    writers = job(arrivals, Warehouse(spark, args.warehouse), _policy(args))
+    warehouse = Warehouse(spark, args.warehouse)
+    flows = job(arrivals, warehouse, _policy(args))
     if args.every:
-        runner.follow(writers, args.every)
+        runner.follow(flows, warehouse, args.every)
         spark.streams.awaitAnyTermination()
     else:
-        runner.drain(writers)
+        runner.drain(flows, warehouse)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txlake.config import CATEGORIES
@@ -27,7 +27,7 @@ def forecast_categories(
     category, day = Window.partitionBy("category"), Window.partitionBy("tx_date")
     weekday, own_weekday = Window.partitionBy("weekday"), Window.partitionBy("weekday", "category")
 
-    def past(name: str):
+    def past(name: str) -> Column:
         return F.when(is_past, F.col(name))
 
     common = F.coalesce(F.try_divide(F.sum(past("count")).over(weekday), F.sum(past("level")).over(weekday)), F.lit(1))

@@ -61,7 +61,6 @@ def _merchant_votes(spellings: DataFrame, slots: range) -> Lookup:
     # For a word, each spelling weighs the same, so that one large chain does not speak for all who share it.
     weight = "if(is_word, try_divide(1, known), 1)"
     tallies = clues.groupBy("is_word", "clue").agg(
-        F.count("*").alias("spellings"),
         F.expr(f"sum(known * {weight}) AS seen"),
         *(F.expr(f"sum(n{slot} * {weight}) AS tally{slot}") for slot in slots),
     )
@@ -70,5 +69,5 @@ def _merchant_votes(spellings: DataFrame, slots: range) -> Lookup:
         F.expr(f"sum(if(is_word, {WORD_VOTES}D * pow(tally{slot} / (seen + 1), 2), tally{slot})) AS merchant{slot}")
         for slot in slots
     ]
-    judged = Lookup(tallies, ["is_word", "clue"]).attach(clues.filter("asked > 0"), spread_by="merchant")
-    return Lookup(judged.groupBy("merchant").agg(*votes), ["merchant"])
+    tallied = Lookup(tallies, ["is_word", "clue"]).attach(clues.filter("asked > 0"), spread_by="merchant")
+    return Lookup(tallied.groupBy("merchant").agg(*votes), ["merchant"])

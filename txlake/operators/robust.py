@@ -20,13 +20,13 @@ from txlake.sources.scratch import checkpoint, materialize
 MAD_SCALE = 0.6745
 ROBUST_THRESHOLD = 3.5
 
-# One pass of clipping looks this many currency units below the current ceiling: 200,000 amounts at most.
-CLIPPING_STRETCH = 2000
+# One pass of clipping walks through this many distinct amounts of each category.
+CLIPPING_STRETCH = 100_000
 
 # Walks down a stretch of amounts. The first one under the ceiling is the largest that remains.
 # If it is above the limit of what remains, that limit is the new ceiling; otherwise clipping is over.
 _CLIP_STRETCH = """
-    aggregate(stretch, struct(ceiling, round_count, settled), (state, step) -> CASE
+    aggregate(coalesce(steps, array()), struct(ceiling, round_count, settled), (state, step) -> CASE
         WHEN state.settled OR step.amount > state.ceiling THEN state
         WHEN step.amount > step.amount_limit THEN struct(
             CAST(step.amount_limit AS DECIMAL(12, 2)) AS ceiling,
@@ -59,7 +59,9 @@ def robust_outliers(transactions: DataFrame, threshold: float = ROBUST_THRESHOLD
     )
 
 
-def clipped_baselines(transactions: DataFrame, threshold: float = Z_THRESHOLD) -> DataFrame:
+def clipped_baselines(
+    transactions: DataFrame, threshold: float = Z_THRESHOLD, stretch_size: int = CLIPPING_STRETCH
+) -> DataFrame:
     """Each category's statistics after removing outliers again and again until there are none.
 
     What remains is always all amounts up to some ceiling. So the outcome of a removal is worked
@@ -72,14 +74,16 @@ def clipped_baselines(transactions: DataFrame, threshold: float = Z_THRESHOLD) -
         .groupBy("category", "amount")
         .count()
         .selectExpr("*", "CAST(count * amount AS DECIMAL(22, 2)) AS total", "count * (amount * amount) AS squares")
+        .withColumn("amounts", F.lit(1))
     )
-    prefixes = running_totals(histogram, ["category"], "amount", ["count", "total", "squares"])
-    steps = checkpoint(prefixes.withColumn("amount_limit", kept.limit(threshold)))
+    prefixes = running_totals(histogram, ["category"], "amount", ["count", "total", "squares", "amounts"])
+    stretch_no = F.expr(f"(overall_amounts - running_amounts) div {stretch_size}")
+    steps = checkpoint(prefixes.withColumns({"amount_limit": kept.limit(threshold), "stretch_no": stretch_no}))
 
     start = named(ceiling=F.max("amount"), round_count=F.lit(0), settled=F.lit(False))
     progress = Lookup(steps.groupBy("category").agg(*start), ["category"])
-    while not progress.table.filter("NOT settled").isEmpty():
-        progress = Lookup(_clip_next_stretch(progress.attach(steps, spread_by="amount")), ["category"])
+    while (stretch := _next_stretch(progress, steps)) is not None:
+        progress = Lookup(_clip(progress.table, steps.filter(F.col("stretch_no") == stretch)), ["category"])
 
     return (
         progress.attach(steps, spread_by="amount")
@@ -98,21 +102,17 @@ def clipped_baselines(transactions: DataFrame, threshold: float = Z_THRESHOLD) -
     )
 
 
-def _clip_next_stretch(steps: DataFrame) -> DataFrame:
-    """Move each category's ceiling down through the amounts just below it."""
-    is_near = F.expr(f"amount > ceiling - {CLIPPING_STRETCH}")
+def _next_stretch(progress: Lookup, steps: DataFrame) -> int | None:
+    """The first stretch from the top in which an unsettled category has amounts left."""
+    remaining = progress.attach(steps, spread_by="amount").filter("NOT settled AND amount <= ceiling")
+    return remaining.agg(F.min("stretch_no")).first()[0]
+
+
+def _clip(progress: DataFrame, stretch: DataFrame) -> DataFrame:
+    """Move each category's ceiling down through its amounts in one stretch."""
+    largest_first = F.sort_array(F.collect_list(F.struct("amount", "amount_limit")), asc=False)
     return (
-        steps.filter("amount = ceiling OR (amount < ceiling AND NOT settled)")
-        .groupBy("category", "ceiling", "round_count", "settled")
-        .agg(
-            F.sort_array(F.collect_list(F.when(is_near, F.struct("amount", "amount_limit"))), False).alias("stretch"),
-            F.max(F.when(~is_near, F.col("amount"))).alias("next_below"),
-        )
-        .select("category", "next_below", F.expr(_CLIP_STRETCH).alias("state"))
-        .selectExpr(
-            "category",
-            "if(state.settled, state.ceiling, least(state.ceiling, next_below)) AS ceiling",
-            "state.round_count",
-            "state.settled",
-        )
+        progress.join(stretch.groupBy("category").agg(largest_first.alias("steps")), "category", "left")
+        .select("category", F.expr(_CLIP_STRETCH).alias("state"))
+        .select("category", "state.*")
     )

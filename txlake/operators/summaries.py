@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from txlake.functions.columns import named, or_zero
 from txlake.functions.dates import by_day, month_start, week_start
@@ -59,7 +60,7 @@ def category_ranges(transactions: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def share_of_total(*keys: str, result=SHARE) -> Column:
+def share_of_total(*keys: str, result: DecimalType = SHARE) -> Column:
     """Each summary row's share of the ``total_amount`` of its keys."""
     return ratio("total_amount", F.sum("total_amount").over(Window.partitionBy(*keys)), result)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from txlake.config import TOP_RANKS, Z_THRESHOLD
 from txlake.functions.columns import named, or_zero
 from txlake.operators import outliers, summaries, users
-from txlake.operators.joins import broadcast_if_small, null_safe_join
+from txlake.operators.joins import Lookup, null_safe_join
 from txlake.session import in_parallel
 from txlake.warehouse.exports import summary_folder
 
@@ -30,9 +30,9 @@ class DayAggregates:
 
     def overview(self) -> DataFrame:
         """The summary, largest total first, with each category's outliers and payments by top spenders."""
-        leaders = broadcast_if_small(self.top_spenders.select("user_id"))
+        leaders = Lookup(self.top_spenders.select("user_id"), ["user_id"])
         marks = (
-            self.rows.join(leaders, "user_id", "left_semi")
+            leaders.attach(self.rows)
             .selectExpr("category", "false AS is_outlier")
             .union(self.outliers.selectExpr("category", "true"))
         )

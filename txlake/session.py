@@ -1,7 +1,8 @@
 """The Spark session of the command line, and a way to run independent steps side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -22,9 +23,25 @@ SETTINGS = {
 }
 
 
-def build_session(app_name: str = "txlake", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the library's settings, overridden by ``settings``."""
-    return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+def build_session(app_name: str = "txlake", overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session with the library's settings and the caller's ``overrides``."""
+    return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -23,12 +23,15 @@ def shared_folder(spark: SparkSession) -> str:
     """The application's checkpoint folder. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
     with _lock:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get("spark.checkpoint.dir", None)
-            if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+        configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+        if configured:
+            if not current or not current.startswith(StoragePath(spark, configured).qualified()):
+                context.setCheckpointDir(configured)
+        elif not current:
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="txlake-"))
-    return context.getCheckpointDir()
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="txlake-"))
+        return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

@@ -1,6 +1,6 @@
 """The warehouse's jobs as Structured Streaming queries.
 
-Each job takes a streaming DataFrame and returns its writers, unstarted and upstream first, for
+Each job takes a streaming DataFrame and returns its flows, unstarted and upstream first, for
 ``runner.drain`` or ``runner.follow``. None has a watermark, because no row may be dropped for
 being late. Every sink can be given the same micro-batch twice, so a restart loses and doubles nothing.
 """

@@ -10,7 +10,7 @@ from txlake.functions.dates import is_among, shifted, utc_date
 from txlake.operators.sessions import merge_spans, sessionize
 from txlake.operators.validation import clean_rows
 from txlake.sources.scratch import checkpoint
-from txlake.streaming.runner import Writers, writer
+from txlake.streaming.runner import Flow
 from txlake.warehouse import Warehouse, specs
 
 BURST_GAP = timedelta(minutes=5)
@@ -23,7 +23,7 @@ def watch_bursts(
     policy: Policy = DEFAULT_POLICY,
     gap: timedelta = BURST_GAP,
     size: int = BURST_SIZE,
-) -> Writers:
+) -> list[Flow]:
     """Keep each day's sessions that are, or may be part of, a burst. ``read_bursts`` lists the bursts.
 
     Without a watermark, ``session_window`` would hold every session in memory for good and emit
@@ -40,7 +40,7 @@ def watch_bursts(
         parts = checkpoint(sessions.filter((F.col("tx_count") >= size) | may_continue))
         warehouse.table(specs.BURST_PARTS).replace(parts, days)
 
-    return [writer(feed, warehouse, "watch_bursts").foreachBatch(update)]
+    return [Flow("watch_bursts", feed, update)]
 
 
 def read_bursts(warehouse: Warehouse, gap: timedelta = BURST_GAP, size: int = BURST_SIZE) -> DataFrame:

@@ -10,20 +10,20 @@ from txlake.operators.users import user_spend
 from txlake.plans.landing import land_payloads
 from txlake.session import in_parallel
 from txlake.sources.scratch import checkpoint
-from txlake.streaming.runner import Writers, writer
+from txlake.streaming.runner import Flow
 from txlake.warehouse import Warehouse, specs
 
 
-def land_messages(payloads: DataFrame, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> Writers:
+def land_messages(payloads: DataFrame, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> list[Flow]:
     """Land JSON messages in Bronze, with a receipt for each and a dead letter for each broken one."""
 
     def land(batch: DataFrame, _batch_id: int) -> None:
         land_payloads(warehouse, batch, policy)
 
-    return [writer(payloads, warehouse, "land_messages").foreachBatch(land)]
+    return [Flow("land_messages", payloads, land)]
 
 
-def load_transactions(feed: DataFrame, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> Writers:
+def load_transactions(feed: DataFrame, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> list[Flow]:
     """Store each id's first storable row and quarantine the rows that are not storable.
 
     The table itself says which ids are taken, so a resend is recognised after any length of
@@ -39,10 +39,10 @@ def load_transactions(feed: DataFrame, warehouse: Warehouse, policy: Policy = DE
             lambda: warehouse.table(specs.QUARANTINE).insert_absent(rejected, key=["run_date", "arrival_seq"]),
         )
 
-    return [writer(feed, warehouse, "load_transactions").foreachBatch(load)]
+    return [Flow("load_transactions", feed, load)]
 
 
-def maintain_summary(feed: DataFrame, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> Writers:
+def maintain_summary(feed: DataFrame, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> list[Flow]:
     """Load the feed and keep the daily summary current, however late a transaction comes.
 
     A second query follows the transaction table and keeps one running total per date and
@@ -72,13 +72,16 @@ def maintain_summary(feed: DataFrame, warehouse: Warehouse, policy: Policy = DEF
         changed = checkpoint(changed)
         publish(changed.unionByName(opening.join(changed, keys, "left_semi")))
 
-    running = writer(totals(transactions.read_stream()), warehouse, "maintain_summary").outputMode("update")
-    return [*load_transactions(feed, warehouse, policy), running.foreachBatch(publish_changes)]
+    running = totals(transactions.read_stream())
+    return [
+        *load_transactions(feed, warehouse, policy),
+        Flow("maintain_summary", running, publish_changes, "update", has_small_state=True),
+    ]
 
 
 def maintain_leaderboard(
     feed: DataFrame, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY, ranks: int = TOP_RANKS
-) -> Writers:
+) -> list[Flow]:
     """Keep a table of the top spenders over all that the feed has delivered, each id counted once.
 
     All users' totals are ranked each time, not just the old leaders and the changed users: when
@@ -92,5 +95,7 @@ def maintain_leaderboard(
     def refresh(totals: DataFrame, _batch_id: int) -> None:
         warehouse.table(specs.LEADERBOARD).rewrite(checkpoint(top_ranks(totals, [], "total_spent", ranks)))
 
-    running = writer(user_spend(payments.read_stream()), warehouse, "maintain_leaderboard").outputMode("complete")
-    return [writer(feed, warehouse, "count_payments").foreachBatch(count), running.foreachBatch(refresh)]
+    return [
+        Flow("count_payments", feed, count),
+        Flow("maintain_leaderboard", user_spend(payments.read_stream()), refresh, "complete"),
+    ]

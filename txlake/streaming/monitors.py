@@ -13,7 +13,7 @@ from txlake.operators.ordering import running_totals
 from txlake.session import in_parallel
 from txlake.sources.schemas import DATE, LONG, TEXT, required
 from txlake.sources.scratch import checkpoint
-from txlake.streaming.runner import Writers, writer
+from txlake.streaming.runner import Flow
 from txlake.warehouse import Warehouse, specs
 from txlake.warehouse.folders import Folder
 from txlake.warehouse.specs import TableSpec
@@ -33,7 +33,7 @@ def watch_quality(
     policy: Policy = DEFAULT_POLICY,
     span: str = "1 hour",
     step: str = "15 minutes",
-) -> Writers:
+) -> list[Flow]:
     """Publish the reject rate of sliding windows of gateway time, to warn before the daily gate fails."""
     windows = (
         validation.mark_clean(feed, policy)
@@ -51,10 +51,10 @@ def watch_quality(
     def publish(changed: DataFrame, _batch_id: int) -> None:
         warehouse.table(specs.QUALITY_WINDOWS).upsert(checkpoint(changed))
 
-    return [writer(windows, warehouse, "watch_quality").outputMode("update").foreachBatch(publish)]
+    return [Flow("watch_quality", windows, publish, "update", has_small_state=True)]
 
 
-def score_against_history(feed: DataFrame, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> Writers:
+def score_against_history(feed: DataFrame, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> list[Flow]:
     """Log each arriving amount that is an outlier against its category's stored history as of the start."""
     history = warehouse.table(specs.TRANSACTIONS).read().filter(F.col("category").isin(*policy.categories))
     # One row per category of the policy, so the broadcast is bounded.
@@ -70,10 +70,10 @@ def score_against_history(feed: DataFrame, warehouse: Warehouse, policy: Policy
     def log(batch: DataFrame, _batch_id: int) -> None:
         warehouse.table(specs.SCORED_OUTLIERS).insert_absent(checkpoint(batch))
 
-    return [writer(flagged, warehouse, "score_against_history").foreachBatch(log)]
+    return [Flow("score_against_history", flagged, log)]
 
 
-def score_against_batch(feed: DataFrame, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> Writers:
+def score_against_batch(feed: DataFrame, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> list[Flow]:
     """Log each arriving amount that is an outlier among its run date's and category's rows so far.
 
     The feed must come in ``arrival_seq`` order. A stateful function per key would send a whole
@@ -116,4 +116,4 @@ def score_against_batch(feed: DataFrame, warehouse: Warehouse, policy: Policy =
             lambda: carried_sums(batch_id).save(_RUNNING_SUMS.project(ends), overwrite=True),
         )
 
-    return [writer(feed, warehouse, "score_against_batch").foreachBatch(score)]
+    return [Flow("score_against_batch", feed, score)]

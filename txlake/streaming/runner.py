@@ -1,18 +1,52 @@
 """Feeding and running streaming jobs."""
 
+import threading
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from txlake.session import settings
 from txlake.sources.files import StoragePath
 from txlake.sources.scratch import new_folder
 from txlake.warehouse import Warehouse
 
-Writers = Sequence[DataStreamWriter]
-StreamingJob = Callable[[DataFrame, Warehouse], Writers]
+# Spark keeps one state store per shuffle partition and commits each in every micro-batch.
+_SMALL_STATE_SETTINGS = {"spark.sql.shuffle.partitions": "8"}
+
+_starting = threading.Lock()
+
+
+@dataclass(frozen=True)
+class Flow:
+    """One streaming query of a job.
+
+    Attributes:
+        name: The name under which it keeps its progress in the warehouse.
+        stream: What it computes.
+        sink: What is done with each micro-batch and its number.
+        output_mode: Which rows of an aggregate the sink gets.
+        has_small_state: Whether its state grows with the calendar rather than with the data.
+    """
+
+    name: str
+    stream: DataFrame
+    sink: Callable[[DataFrame, int], None]
+    output_mode: str = "append"
+    has_small_state: bool = False
+
+    def start(self, warehouse: Warehouse, **trigger: bool | str) -> StreamingQuery:
+        """Start the query, or resume it from its checkpoint."""
+        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.sink).trigger(**trigger)
+        # A query takes a copy of the session's settings as it starts.
+        with _starting, settings(self.stream.sparkSession, _SMALL_STATE_SETTINGS if self.has_small_state else {}):
+            return writer.start(checkpointLocation=warehouse.checkpoint_path(self.name))
+
+
+StreamingJob = Callable[[DataFrame, Warehouse], Sequence[Flow]]
 
 
 def watch_folder(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
@@ -21,20 +55,15 @@ def watch_folder(spark: SparkSession, path: str, schema: StructType, max_files:
     return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(path)
 
 
-def writer(stream: DataFrame, warehouse: Warehouse, name: str) -> DataStreamWriter:
-    """A writer that keeps its progress in the warehouse under ``name``."""
-    return stream.writeStream.option("checkpointLocation", warehouse.checkpoint_path(name))
-
-
-def drain(writers: Writers) -> None:
+def drain(flows: Sequence[Flow], warehouse: Warehouse) -> None:
     """Process everything that has arrived, then stop."""
-    for each in writers:
-        each.trigger(availableNow=True).start().awaitTermination()
+    for flow in flows:
+        flow.start(warehouse, availableNow=True).awaitTermination()
 
 
-def follow(writers: Writers, interval: str = "1 minute") -> list[StreamingQuery]:
+def follow(flows: Sequence[Flow], warehouse: Warehouse, interval: str = "1 minute") -> list[StreamingQuery]:
     """Keep processing what arrives until the returned queries are stopped."""
-    return [each.trigger(processingTime=interval).start() for each in writers]
+    return [flow.start(warehouse, processingTime=interval) for flow in flows]
 
 
 def replay(archive: DataFrame, order: str, job: StreamingJob, warehouse: Warehouse, deliveries: int = 3) -> None:
@@ -46,7 +75,7 @@ def replay(archive: DataFrame, order: str, job: StreamingJob, warehouse: Warehou
     spark = warehouse.spark
     inbox = new_folder(spark, "inbox")
     StoragePath(spark, inbox).make_folder()
-    writers = job(watch_folder(spark, inbox, archive.schema), warehouse)
+    flows = job(watch_folder(spark, inbox, archive.schema), warehouse)
     lowest, highest = archive.agg(F.min(order), F.max(order)).first()
     if lowest is None:
         return
@@ -54,4 +83,4 @@ def replay(archive: DataFrame, order: str, job: StreamingJob, warehouse: Warehou
     for start in range(lowest, highest + 1, width):
         delivery = archive.filter(F.col(order).between(start, min(start + width - 1, highest)))
         delivery.write.mode("append").parquet(inbox)
-        drain(writers)
+        drain(flows, warehouse)
