@@ -32,6 +32,7 @@ def test_a_warehouse_from_setup_to_export(spark, warehouse, snapshot, run, tmp_p
     assert run("init", "--snapshot", snapshot, "--id-buckets", 2) == 0
     assert run("run", "--feed", feed, "--date", DAY, "--run-time", "07:30", "--alert-threshold", 0) == 0
     assert values(warehouse.table(specs.ANOMALIES).read(), "detected_at") == [instant(hour=7, minutes=30)]
+    assert "Anomalies: 1 [ALERT]" in capsys.readouterr().out
 
     assert run("resume", "--feed", feed) == 1
     runs = warehouse.table(specs.RUN_LOG).read()

@@ -114,8 +114,12 @@ def _init(spark: SparkSession, args: Namespace) -> None:
 
 
 def _run(spark: SparkSession, args: Namespace) -> int:
-    """Run the daily job for one date."""
-    return _conclude(_daily_job(spark, args).run(_feed(spark, args), args.date))
+    """Run the daily job for one date and print its report."""
+    job = _daily_job(spark, args)
+    result = job.run(_feed(spark, args), args.date)
+    if result.succeeded:
+        print(exports.read_report(spark, job.warehouse.reports_path, args.date))
+    return _conclude(result)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> int:

@@ -27,10 +27,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         labels = Lookup(edges.groupBy("node").agg(F.expr(label).alias("label")), ["node"])
         steps.append(labels.table)
         # Relabel one end, turn the edge over, and relabel the other.
-        edges = edges.filter("node < neighbour")
+        edges = edges.filter("node < neighbour").withColumn("edge", F.xxhash64("node", "neighbour"))
         for _ in range(2):
-            labelled = labels.attach(edges, spread_by="neighbour")
-            edges = labelled.selectExpr("neighbour AS node", "label AS neighbour").distinct()
+            edges = labels.attach(edges, spread_by="edge").selectExpr("neighbour AS node", "label AS neighbour", "edge")
         edges = _both_directions(edges)
 
     components = links.limit(0).selectExpr("node", "node AS component")

@@ -9,12 +9,22 @@ from pyspark.sql.types import StructType
 
 from txlake.functions.text import sql_string
 from txlake.sources.files import StoragePath
+from txlake.warehouse.constraints import Offer
 from txlake.warehouse.specs import TableSpec
 
 # Hadoop's committer publishes all finished tasks that it finds under this number, which Spark leaves at 0.
 # Each write takes its own, or a retry would also publish the files that a killed write left behind.
 _COMMIT_ATTEMPT = "mapreduce.job.application.attempt.id"
 
+# A write of up to this many rows spends its time on creating files, and gets at most this many tasks.
+_SMALL_WRITE_ROWS = 250_000
+_SMALL_WRITE_TASKS = 64
+
+
+def by_folder(rows: DataFrame, column: str) -> DataFrame:
+    """Spread a small write's folders over the cores. Adaptive execution would leave one task to create them all."""
+    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, _SMALL_WRITE_TASKS), column)
+
 
 class Folder:
     """Parquet files in one folder per partition."""
@@ -44,8 +54,10 @@ class Folder:
         """Prepare rows for a join with the table on its key."""
         return rows
 
-    def distribute(self, rows: DataFrame) -> DataFrame:
-        """Spread rows over writing tasks. Spark splits large partitions and merges small ones."""
+    def distribute(self, rows: DataFrame, offer: Offer) -> DataFrame:
+        """Spread rows over writing tasks, so that a busy date gets many and no date gets needless files."""
+        if len(offer.partitions) > 1 and offer.row_count <= _SMALL_WRITE_ROWS:
+            return by_folder(rows, self.spec.partition.name)
         return rows.hint("rebalance", *self.spec.folder_columns)
 
     def save(self, rows: DataFrame, overwrite: bool) -> None:
@@ -89,7 +101,7 @@ class BucketedFolder(Folder):
         """Partition rows like the buckets. If they had more partitions, Spark would shuffle the table to match."""
         return rows.repartition(self.buckets, *self.spec.key)
 
-    def distribute(self, rows: DataFrame) -> DataFrame:
+    def distribute(self, rows: DataFrame, offer: Offer) -> DataFrame:
         """Give each bucket one task."""
         return self.align(rows)
 

@@ -88,7 +88,7 @@ class Table:
             clashes = sum(rows.join(keys, key, "left_semi").count() for keys in self._stored_keys(rows, key, offer))
             if clashes:
                 raise ConstraintError(self.spec.name, {UNIQUE_KEY: clashes})
-        return self._write(rows)
+        return self._write(rows, offer)
 
     def insert_absent(self, rows: DataFrame, order: Sequence[str] = (), key: Sequence[str] = ()) -> LoadCounts:
         """Insert, for each key that is not stored, its first row by ``order``.
@@ -102,7 +102,7 @@ class Table:
         if offer.row_count:
             needed = [name for name in rows.columns if name in self.spec.schema.names or name in order]
             firsts = first_per_key(rows.select(*needed), key, order)
-            inserted = self._write(self._without(firsts, self._stored_keys(rows, key, offer), key))
+            inserted = self._write(self._without(firsts, self._stored_keys(rows, key, offer), key), offer)
         log.info("%s: inserted %d of %d offered rows", self.spec.name, inserted, offer.row_count)
         return LoadCounts(offer.row_count, inserted, offer.partitions)
 
@@ -114,7 +114,7 @@ class Table:
         offer = inspect(self.spec, rows, key, unique=True)
         if offer.row_count:
             touched = self.read().filter(is_among(self.spec.partition.name, offer.partitions))
-            self._write(rows, kept=touched.join(rows.select(*key), key, "left_anti"), overwrite=True)
+            self._write(rows, offer, kept=touched.join(rows.select(*key), key, "left_anti"), overwrite=True)
         log.info("%s: upserted %d rows", self.spec.name, offer.row_count)
         return offer.row_count
 
@@ -122,7 +122,7 @@ class Table:
         """Make the rows the whole content of their partitions, and empty the other ``partitions``."""
         offer = inspect(self.spec, rows, self.spec.key, unique=True)
         emptied = set(partitions).intersection(self._folder.partitions()).difference(offer.partitions)
-        self._write(rows, overwrite=True)
+        self._write(rows, offer, overwrite=True)
         for partition in emptied:
             self._folder.clear(partition)
         return offer.row_count
@@ -173,7 +173,7 @@ class Table:
             rows = rows.join(marked, key, "left").filter("_stored IS NULL").drop("_stored")
         return rows
 
-    def _write(self, rows: DataFrame, kept: DataFrame | None = None, overwrite: bool = False) -> int:
+    def _write(self, rows: DataFrame, offer: Offer, kept: DataFrame | None = None, overwrite: bool = False) -> int:
         """Write new rows, along with stored rows to be ``kept``, and count them.
 
         Numbering and counting come after the last shuffle. There each task is committed once,
@@ -181,7 +181,7 @@ class Table:
         """
         serial = self.spec.serial
         content = self.spec.project(rows)
-        content = self._folder.distribute(content if kept is None else content.unionByName(kept))
+        content = self._folder.distribute(content if kept is None else content.unionByName(kept), offer)
         if serial and serial not in rows.columns:
             last = self.read().agg(F.max(serial)).first()[0] or 0
             content = content.withColumn(serial, F.coalesce(serial, F.monotonically_increasing_id() + last + 1))
