@@ -28,8 +28,8 @@ BAD_DATES = (
 )
 
 
-def write_awkward_snapshot(folder: Path) -> str:
-    chance = random.Random(11)
+def write_awkward_snapshot(folder: Path, seed: int = 11) -> str:
+    chance = random.Random(seed)
     stored = _transactions(chance)
     return write_snapshot(
         folder,

@@ -16,6 +16,7 @@ def spark() -> SparkSession:
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.stage.maxConsecutiveAttempts": "50",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
     }
