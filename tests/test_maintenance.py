@@ -1,4 +1,4 @@
-"""What the landing, repair and export jobs leave behind."""
+"""What the landing, repair and export jobs leave behind. The messages, broken ones too, are made up."""
 
 import json
 from pathlib import Path

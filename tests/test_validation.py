@@ -84,7 +84,7 @@ def test_the_gate_passes_exactly_ten_percent_and_an_empty_batch(spark):
 
 
 def test_only_case_and_padding_are_repaired(spark):
-    # The last two hold a Cyrillic letter and a no-break space.
+    # Made-up misspellings. The last two hold a Cyrillic letter and a no-break space.
     spellings = ["food", " FOOD\t", "Shopping", "healthcar", "fоod", "food "]
     repaired = validation.repairable_rows(feed(spark, [{"category": text} for text in spellings]))
     assert values(repaired, "original_category", "category") == [(" FOOD\t", "food"), ("Shopping", "shopping")]

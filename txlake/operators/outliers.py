@@ -21,6 +21,9 @@ from txlake.sources.scratch import checkpoint
 DAY_AND_CATEGORY = ("tx_date", "category")
 SWEPT_THRESHOLDS = (1.5, 2.0, 2.5, 3.0, 4.0, 5.0)
 
+# The reason that the anomaly log gives: category, z-score, amount and mean, the last two with their currency.
+REASON_FORMAT = "[%s] z-score=%s | %s %s vs category avg %s %s"
+
 
 def group_statistics(transactions: DataFrame, keys: Sequence[str] = DAY_AND_CATEGORY) -> DataFrame:
     """Totals, the unrounded mean ``cat_avg`` and the sample deviation ``cat_std`` of each group."""
@@ -66,7 +69,7 @@ def outlier_listing(outliers: DataFrame, *extra_columns: str) -> DataFrame:
 def anomaly_records(outliers: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Outliers as rows of the anomaly log, detected at the run time of their date."""
     reason = F.format_string(
-        "[%s] z-score=%s | %s %s vs category avg %s %s",
+        REASON_FORMAT,
         "category",
         F.col("z_score").cast(TOTAL).cast("string"),
         F.col("amount").cast("string"),
