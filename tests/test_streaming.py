@@ -104,6 +104,13 @@ def test_a_user_enters_the_leaderboard_when_two_leaders_draw_level(spark, tmp_pa
     assert values(inbox.warehouse.table(specs.LEADERBOARD).read(), "user_id", "rank") == [(1, 1), (2, 1), (3, 2)]
 
 
+def test_rows_that_arrive_out_of_order_are_reported_by_the_running_score(spark, tmp_path, caplog):
+    inbox = Inbox(spark, tmp_path, monitors.score_against_batch)
+    inbox.deliver(feed(spark, [{"arrival_seq": 5}]))
+    inbox.deliver(feed(spark, [{"arrival_seq": number} for number in (4, 5, 6)]))
+    assert "2 rows are numbered before" in caplog.text
+
+
 def test_a_followed_stream_publishes_as_rows_arrive(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, monitors.watch_quality)
     Path(inbox.path).mkdir()

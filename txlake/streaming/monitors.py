@@ -1,5 +1,7 @@
 """Streams that watch the feed for bad data and unusual amounts."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -12,12 +14,14 @@ from txlake.operators import outliers, quality, validation
 from txlake.operators.ordering import running_totals
 from txlake.session import in_parallel
 from txlake.sources.schemas import DATE, LONG, TEXT, required
-from txlake.sources.scratch import checkpoint
+from txlake.sources.scratch import checkpoint, checkpoint_and_measure
 from txlake.streaming.runner import Flow
 from txlake.warehouse import Warehouse, specs
 from txlake.warehouse.folders import Folder
 from txlake.warehouse.specs import TableSpec
 
+log = logging.getLogger(__name__)
+
 _RUNNING_SUMS = TableSpec(
     "running_sums",
     required(run_date=DATE, category=TEXT, last_seq=LONG, count=LONG, total=TOTAL, squares=DecimalType(38, 4)),
@@ -67,10 +71,10 @@ def score_against_history(feed: DataFrame, warehouse: Warehouse, policy: Policy
         .select(*specs.SCORED_OUTLIERS.schema.names)
     )
 
-    def log(batch: DataFrame, _batch_id: int) -> None:
+    def record(batch: DataFrame, _batch_id: int) -> None:
         warehouse.table(specs.SCORED_OUTLIERS).insert_absent(checkpoint(batch))
 
-    return [Flow("score_against_history", flagged, log)]
+    return [Flow("score_against_history", flagged, record)]
 
 
 def score_against_batch(feed: DataFrame, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> list[Flow]:
@@ -93,8 +97,11 @@ def score_against_batch(feed: DataFrame, warehouse: Warehouse, policy: Policy =
         # One row per run date and category of the policy, so the broadcast is bounded.
         starts = F.broadcast(carried.withColumnsRenamed({name: f"carried_{name}" for name in sums}))
         arrivals = validation.clean_rows(batch, policy).select("arrival_seq", *keys, "tx_id", "amount").distinct()
-        unseen = checkpoint(arrivals.join(starts, keys, "left").filter("(arrival_seq <= last_seq) IS NOT TRUE"))
-        unseen = unseen.withColumns(sums)
+        is_behind = F.expr("(arrival_seq <= last_seq) IS TRUE")
+        placed, (behind,) = checkpoint_and_measure(arrivals.join(starts, keys, "left"), F.count_if(is_behind))
+        if behind:
+            log.warning("%d rows are numbered before rows already scored, and are taken for copies", behind)
+        unseen = placed.filter(~is_behind).withColumns(sums)
         flagged = (
             running_totals(unseen, keys, "arrival_seq", list(sums), block=_ARRIVAL_BLOCK)
             .withColumns({f"running_{name}": F.col(f"running_{name}") + or_zero(f"carried_{name}") for name in sums})
