@@ -49,13 +49,22 @@ class StoragePath:
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
-        with closing(self._files.open(self._path)) as stream:
-            return bytes(stream.readAllBytes()).decode()
+        return self.read_bytes().decode()
 
     def write_text(self, text: str) -> None:
         """Write a small UTF-8 file."""
+        self.write_bytes(text.encode())
+
+    def read_bytes(self, offset: int = 0, length: int | None = None) -> bytes:
+        """A small file, or a small stretch of a large one."""
+        with closing(self._files.open(self._path)) as stream:
+            stream.seek(offset)
+            return bytes(stream.readAllBytes() if length is None else stream.readNBytes(length))
+
+    def write_bytes(self, content: bytes) -> None:
+        """Write a small file."""
         with closing(self._files.create(self._path)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def _make_new_folder(self) -> None:
         """Refuse a path that exists, so that only a folder made here is ever removed."""

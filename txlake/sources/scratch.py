@@ -7,7 +7,7 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -66,9 +66,20 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 def checkpoint_and_measure(frame: DataFrame, *measures: Column) -> tuple[DataFrame, list[int]]:
     """Checkpoint a frame and take counts or sums of it in the same pass."""
+    return _save_and_measure(checkpoint, frame, measures)
+
+
+def materialize_and_measure(frame: DataFrame, *measures: Column) -> tuple[DataFrame, list[int]]:
+    """Materialize a frame and take counts or sums of it in the same pass."""
+    return _save_and_measure(materialize, frame, measures)
+
+
+def _save_and_measure(
+    save: Callable[[DataFrame], DataFrame], frame: DataFrame, measures: tuple[Column, ...]
+) -> tuple[DataFrame, list[int]]:
     observation = Observation()
     names = [f"measure{index}" for index in range(len(measures))]
-    saved = checkpoint(frame.observe(observation, *named(**dict(zip(names, measures, strict=True)))))
+    saved = save(frame.observe(observation, *named(**dict(zip(names, measures, strict=True)))))
     observed = observation.get
     return saved, [observed[name] or 0 for name in names]
 
