@@ -8,7 +8,7 @@ from txlake.functions.money import TOTAL
 from txlake.functions.text import is_visible
 from txlake.operators.cases import with_flags
 from txlake.operators.joins import Lookup, ids_of
-from txlake.sources.scratch import checkpoint, materialize
+from txlake.sources.scratch import checkpoint, materialize, materialize_and_measure
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,20 +19,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     The graph shrinks by a constant factor each time, so even a long chain takes few steps.
     """
     steps: list[DataFrame] = []
-    edges = _both_directions(links)
-    while not edges.isEmpty():
+    edges, count = _distinct_edges(links)
+    while count:
         step = len(steps)
         lowest = f"least(xxhash64({step}, node), min(xxhash64({step}, neighbour)))"
         label = f"if(xxhash64({step}, node) = {lowest}, node, min_by(neighbour, xxhash64({step}, neighbour)))"
-        labels = Lookup(edges.groupBy("node").agg(F.expr(label).alias("label")), ["node"])
+        both_ways = edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
+        labels = Lookup(both_ways.groupBy("node").agg(F.expr(label).alias("label")), ["node"])
         steps.append(labels.table)
         # Relabel one end, turn the edge over, and relabel the other.
-        edges = edges.filter("node < neighbour").withColumn("edge", F.xxhash64("node", "neighbour"))
+        edges = edges.withColumn("edge", F.xxhash64("node", "neighbour"))
         for _ in range(2):
             edges = labels.attach(edges, spread_by="edge").selectExpr("neighbour AS node", "label AS neighbour", "edge")
-        edges = _both_directions(edges)
+        edges, count = _distinct_edges(edges)
 
-    components = links.limit(0).selectExpr("node", "node AS component")
+    if not steps:
+        return edges.selectExpr("node", "node AS component")
+    components = steps.pop().withColumnRenamed("label", "component")
     for labels in reversed(steps):
         merged = Lookup(components.withColumnRenamed("node", "label"), ["label"]).attach(labels, "left", "node")
         components = merged.select("node", F.coalesce("component", "label").alias("component"))
@@ -97,8 +100,9 @@ def merchant_risk(
     return names.table.join(scores, "merchant_no").drop("merchant_no")
 
 
-def _both_directions(links: DataFrame) -> DataFrame:
-    """Each link between two different nodes, once in each direction."""
-    both_ways = "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)"
-    turned = links.filter("node <> neighbour").selectExpr(both_ways)
-    return materialize(turned.distinct())
+def _distinct_edges(links: DataFrame) -> tuple[DataFrame, int]:
+    """Each link between two different nodes once, and the number of them."""
+    ends = ("least(node, neighbour) AS node", "greatest(node, neighbour) AS neighbour")
+    distinct = links.filter("node <> neighbour").selectExpr(*ends).distinct()
+    edges, (count,) = materialize_and_measure(distinct, F.count("*"))
+    return edges, count
