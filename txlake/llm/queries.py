@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from txlake.llm import language_model, merge_dropout, packing, quality_ranker, quality_rules
 from txlake.llm.near_duplicates import find_near_duplicates
 from txlake.llm.shingles import Similarity
+from txlake.llm.site_templates import extract_main_text
 from txlake.llm.tables import read_table
 from txlake.llm.token_store import TokenStore
 from txlake.llm.tokenization import tokenizer_file
@@ -62,10 +63,15 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# DuckDB has no CRC-32, so this takes the id's digits through it bit by bit.
+_ID_CRC32_SQL = f"""xor({0xFFFFFFFF}, list_reduce(
+    flatten(list_transform(string_split(doc_id::VARCHAR, ''), lambda digit: list_resize([ascii(digit)::BIGINT], 8, 0))),
+    lambda crc, byte: xor(xor(crc, byte) >> 1, (xor(crc, byte) & 1) * {0xEDB88320}), {0xFFFFFFFF}))"""
+
 UNIGRAM_SCORES_SQL = f"""
-WITH tokens AS (
-    SELECT doc_id, crc32(doc_id::VARCHAR) % 10 = 0 AS held_out, unnest(list_append({_FOLDED_WORDS_SQL}, ' ')) AS token
-    FROM documents
+WITH folds AS MATERIALIZED (SELECT doc_id, text, {_ID_CRC32_SQL} % 10 = 0 AS held_out FROM documents),
+tokens AS (
+    SELECT doc_id, held_out, unnest(list_append({_FOLDED_WORDS_SQL}, ' ')) AS token FROM folds
 ),
 counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token),
 totals AS (SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts)
@@ -111,6 +117,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(read_table(spark, data_dir, "documents"), Similarity(words=3, percent=85))
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each web page's article, without its site's template and other furniture."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
 def dropout_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's piece ``ids`` with a tenth of the merges skipped, and whether decoding them ``is_lossless``."""
     model, fingerprint = tokenizer_file(PIECE_MODEL), F.xxhash64(F.coalesce("text", F.lit("")))
