@@ -19,23 +19,22 @@ from txlake.plans.provisioning import import_snapshot
 from txlake.queries import catalogue
 from txlake.session import build_session
 from txlake.sources import schemas
-from txlake.sources.feed import read_deliveries
+from txlake.sources.feed import feed_schema, read_deliveries
 from txlake.sources.jdbc import JdbcTable, extract_day, uuid_split_points
 from txlake.streaming import bursts, loading, monitors, runner
 from txlake.warehouse import Warehouse, exports, specs
 
 PASSWORD_VARIABLE = "TXLAKE_JDBC_PASSWORD"
 
-# Each streaming job with the schema of the files that it reads.
 STREAMS = {
-    "land-json": (loading.land_messages, schemas.PAYLOADS),
-    "load": (loading.load_transactions, schemas.FEED),
-    "summary": (loading.maintain_summary, schemas.FEED),
-    "leaderboard": (loading.maintain_leaderboard, schemas.FEED),
-    "quality": (monitors.watch_quality, schemas.FEED),
-    "history-outliers": (monitors.score_against_history, schemas.FEED),
-    "batch-outliers": (monitors.score_against_batch, schemas.FEED),
-    "bursts": (bursts.watch_bursts, schemas.FEED),
+    "land-json": loading.land_messages,
+    "load": loading.load_transactions,
+    "summary": loading.maintain_summary,
+    "leaderboard": loading.maintain_leaderboard,
+    "quality": monitors.watch_quality,
+    "history-outliers": monitors.score_against_history,
+    "batch-outliers": monitors.score_against_batch,
+    "bursts": bursts.watch_bursts,
 }
 
 Command = Callable[[SparkSession, Namespace], int | None]
@@ -191,7 +190,8 @@ def _repair_anomaly_log(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the files that have arrived, or continuously."""
-    job, schema = STREAMS[args.job]
+    job = STREAMS[args.job]
+    schema = schemas.PAYLOADS if job is loading.land_messages else feed_schema(args.currency)
     arrivals = runner.watch_folder(spark, args.inbox, schema, args.max_files)
     warehouse = Warehouse(spark, args.warehouse)
     flows = job(arrivals, warehouse, _policy(args))

@@ -1,14 +1,22 @@
 """The feed of incoming rows, as Parquet files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from txlake.config import HOME_CURRENCY
+from txlake.functions.text import sql_string
 from txlake.sources import schemas
 
 
+def feed_schema(currency: str = HOME_CURRENCY) -> StructType:
+    """The declared schema, for batches and streams, under which a file without a currency column is in ``currency``.
+
+    Spark's reader applies an existence default file by file, and leaves the nulls of a column that is there alone.
+    """
+    defaulted = StructField("currency", schemas.TEXT, metadata={"EXISTS_DEFAULT": sql_string(currency)})
+    return StructType([defaulted if column.name == defaulted.name else column for column in schemas.FEED])
+
+
 def read_deliveries(spark: SparkSession, path: str, currency: str = HOME_CURRENCY) -> DataFrame:
-    """Read the feed under its declared schema. Files without a currency column are in ``currency``."""
-    rows = spark.read.schema(schemas.FEED).parquet(path)
-    # The declared schema alone would show a missing column as nulls, which mean something else.
-    return rows if "currency" in spark.read.parquet(path).columns else rows.withColumn("currency", F.lit(currency))
+    """Read the feed. Files without a currency column are in ``currency``."""
+    return spark.read.schema(feed_schema(currency)).parquet(path)
