@@ -8,6 +8,7 @@ Keys are 64-bit hashes. Those of single tokens are odd, and their exact counts a
 """
 
 from collections.abc import Iterable, Iterator, Mapping
+from operator import itemgetter
 
 import numpy as np
 
@@ -76,27 +77,30 @@ def unpack_counts(packed: bytes, length: int) -> np.ndarray:
     return counts
 
 
+def lay_out(rows: Iterable[Mapping], shards: int) -> list[bytes]:
+    """The pieces of one buffer that holds the given stored shards, out of ``shards`` in all."""
+    rows = sorted(rows, key=itemgetter("shard"))
+    # The last line, of a shard that cannot exist, ends every search.
+    directory = [*((row["shard"], len(row["words"]) // 8, row["top_level"]) for row in rows), (shards, 0, 0)]
+    return [
+        np.int64(len(directory)).tobytes(),
+        np.array(directory, np.int64).T.tobytes(),
+        *(row["words"] for row in rows),
+        *(row["token_keys"] for row in rows),
+        *(unpack_counts(row["token_counts"], row["distinct_tokens"]).tobytes() for row in rows),
+    ]
+
+
 class CountStore:
-    """Some or all shards in memory. A key of any other shard is unknown.
-
-    Args:
-        rows: The stored shards with their number as ``shard``, in ascending order.
-        shards: The number of shards of the whole filter.
-    """
-
-    def __init__(self, rows: Iterable[Mapping], shards: int):
-        words, token_keys, token_counts, layout = bytearray(8), bytearray(), [np.empty(0, np.uint8)], []
-        for row in rows:
-            layout.append((row["shard"], len(words) // 8, len(row["words"]) // 8, row["top_level"]))
-            words += row["words"]
-            token_keys += row["token_keys"]
-            counts = unpack_counts(row["token_counts"], row["distinct_tokens"])
-            token_counts.append(counts.astype(np.min_scalar_type(counts.max(initial=0))))
-        self._shards = shards
-        self._numbers, self._starts, self._sizes, self._top_levels = np.array([*layout, (shards, 0, 1, 0)]).T
-        self._words = np.frombuffer(words, np.uint64)
-        self._token_keys = np.frombuffer(token_keys, np.uint64)
-        self._token_counts = np.concatenate(token_counts)
+    """A view of the shards in a buffer from ``lay_out``. A key of any other shard is unknown."""
+
+    def __init__(self, buffer: bytes | memoryview):
+        numbers = np.frombuffer(buffer, np.int64)
+        directory, content = np.split(numbers[1:], [3 * numbers[0]])
+        self._numbers, self._sizes, self._top_levels = directory.reshape(3, -1)
+        self._shards, self._starts = self._numbers[-1], np.cumsum(self._sizes) - self._sizes
+        self._words, tokens = np.split(content.view(np.uint64), [self._sizes.sum()])
+        self._token_keys, self._token_counts = np.split(tokens, 2)
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """For each key, the number of levels in a row that the filter claims to hold."""
@@ -110,6 +114,8 @@ class CountStore:
                 present &= self._words[self._starts[slot] + places] & masks == masks
             climbing = climbing[present]
             levels[climbing] = level
+            if not len(climbing):
+                break
         return levels
 
     def exact_counts(self, token_keys: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ probe the same bits and give the same scores.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -26,7 +26,8 @@ from txlake.functions.columns import or_zero
 from txlake.llm import count_store
 from txlake.llm.arrays import Lists, chain_hash, run_starts
 from txlake.llm.batches import Columns, each_row, map_batches, slices, text_or_empty
-from txlake.llm.count_store import CountStore, by_shard, is_token, pack_counts, unpack_counts
+from txlake.llm.count_store import CountStore, by_shard, is_token, lay_out, pack_counts, unpack_counts
+from txlake.llm.shared_bytes import SharedBytes
 from txlake.llm.words import folded_word_hashes
 from txlake.sources.scratch import checkpoint, checkpoint_and_measure
 
@@ -108,14 +109,14 @@ def score_texts(
     corpus = model.corpus
     if model.size_bytes > max_broadcast_bytes:
         return _score_at_the_shards(texts, model, smoothing)
-    shards = sorted(model.table.toLocalIterator(prefetchPartitions=True), key=itemgetter("shard"), reverse=True)
-    store = docs.sparkSession.sparkContext.broadcast(CountStore(_drained(shards), corpus.shards))
+    stored = model.table.toLocalIterator(prefetchPartitions=True)
+    shared = SharedBytes(docs.sparkSession, lay_out(stored, corpus.shards))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        store = CountStore(shared.view())
         for batch in slices(batches):
             ngrams = _NGrams(batch["text"], corpus.order)
-            levels, exact = _probe(store.value, ngrams.keys)
-            yield {"doc_id": batch["doc_id"], **ngrams.scores(levels, exact, corpus, smoothing)}
+            yield {"doc_id": batch["doc_id"], **ngrams.scores(*_probe(store, ngrams.keys), corpus, smoothing)}
 
     return map_batches(texts, run, _SCORES)
 
@@ -231,12 +232,12 @@ def _score_at_the_shards(texts: DataFrame, model: LanguageModel, smoothing: Smoo
             yield {"shard": list(parts), "slice": [row["slice"]] * len(parts), "keys": list(parts.values())}
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        store = CountStore([], corpus.shards)
+        store = CountStore(b"".join(lay_out([], corpus.shards)))
         for batch in batches:
             levels, counts = [], []
             for row in each_row([batch]):
                 if row["slice"] is None:
-                    store = CountStore([row], corpus.shards)
+                    store = CountStore(b"".join(lay_out([row], corpus.shards)))
                 else:
                     found, exact = _probe(store, np.frombuffer(row["keys"], np.uint64))
                     levels.append(found.tobytes())
@@ -264,9 +265,3 @@ def _score_at_the_shards(texts: DataFrame, model: LanguageModel, smoothing: Smoo
 def _gathered(rows: DataFrame, key: str, *order: str) -> DataFrame:
     """Each key's rows in one run, which a task can stream through without holding it."""
     return rows.repartition(key).sortWithinPartitions(key, *order)
-
-
-def _drained(items: list) -> Iterable:
-    """The items from last to first, each released as soon as it has been used."""
-    while items:
-        yield items.pop()
