@@ -58,6 +58,14 @@ def test_different_merchants_with_similar_names_stay_apart(spark):
     assert resolve(spark, {**payments, None: 2, "": 2, " ": 2}) == {name: name for name in payments}
 
 
+@pytest.mark.parametrize("times", [1, 3])
+def test_tags_and_typos_are_judged_by_ratios_alone(spark, times):
+    merged = {"Ldil": "Lidl", "POS*Lidl": "Lidl", "Harbor Fuel": "Harbour Fuel"}
+    apart = {"UBER *TRIP": 1, "BOLT *TRIP": 9, "Lidl": 50, "Harbour Fuel": 3, "Marlow Bakery": 2, "Barlow Bakery": 2}
+    payments = {name: times * count for name, count in (dict.fromkeys(merged, 1) | apart).items()}
+    assert resolve(spark, payments) == merged | {name: name for name in apart}
+
+
 def test_merchant_totals_add_up(spark, small_snapshot):
     stored = read_transactions(spark, small_snapshot)
     result = resolve_merchants(stored).toPandas()

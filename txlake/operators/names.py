@@ -14,23 +14,24 @@ _PROCESSOR_TAG = r"\A\s*\p{Alnum}{2,8} ?\*"
 _TERMINAL_NOTES = r"(?s)\s\p{L}+/[0-9].*"
 _SEPARATORS = r"[^\p{L}\p{M}\p{N}]+"
 
-# In shorter words, one letter more or less usually makes a different name.
+# In shorter words, one letter more, less or changed usually makes a different name.
 MIN_TYPO_WORD_LENGTH = 5
 
-# A name is taken for a misspelling if a similar one is this many times as frequent, or if it has
-# at most this many payments and a similar one outranks it.
+# A name is taken for a misspelling if a similar one is this many times as frequent.
 DOMINANCE = 3
-RARE_NAME_PAYMENTS = 2
 
-# The hashes of a name as it is, and with any one letter left out of a long word. Names one typo
-# apart share such a hash. Words with digits, such as branch numbers, must match exactly.
-# A name's hash is the XOR of its words' hashes, so a variant costs one word rather than the whole name.
+# The hashes of a name as it is, with any one letter left out of a long word, and with two neighbouring letters
+# after the first put in order in a short one. Names one typo apart share such a hash. Words with digits, such as
+# branch numbers, must match exactly. A name's hash is the XOR of its words' hashes, so a variant costs one word.
+_ORDERED_PAIR = "least(substr(word, letter + 1, 2), reverse(substr(word, letter + 1, 2)))"
 _VARIANTS = f"""
     array_distinct(array_append(flatten(transform(words, (word, place) -> if(
-        length(word) < {MIN_TYPO_WORD_LENGTH} OR word RLIKE '[0-9]',
+        word RLIKE '[0-9]',
         array(),
-        transform(sequence(1, length(word)), letter ->
-            name_hash ^ xxhash64(place, word) ^ xxhash64(place, overlay(word, '', letter, 1)))
+        transform(sequence(1, length(word)), letter -> name_hash ^ xxhash64(place, word) ^ if(
+            length(word) < {MIN_TYPO_WORD_LENGTH},
+            xxhash64(place, letter, overlay(word, {_ORDERED_PAIR}, letter + 1)),
+            xxhash64(place, overlay(word, '', letter, 1))))
     ))), name_hash))
 """
 _NAME_HASH = "aggregate(transform(words, (word, place) -> xxhash64(place, word)), 0L, (hash, next) -> hash ^ next)"
@@ -40,8 +41,8 @@ _CANONICAL_FIRST = "is_typo, -tx_count, length(merchant), merchant = upper(merch
 
 
 def name_key(merchant: ColumnOrName) -> Column:
-    """A name without case, accents, punctuation, processor tag or notes; itself if that leaves nothing."""
-    bare = F.regexp_replace(fold_letters(merchant), f"{_PROCESSOR_TAG}|{_TERMINAL_NOTES}", "")
+    """A name without case, accents, punctuation or notes; itself if that leaves nothing."""
+    bare = F.regexp_replace(fold_letters(merchant), _TERMINAL_NOTES, "")
     return F.coalesce(F.nullif(F.trim(F.regexp_replace(bare, _SEPARATORS, " ")), F.lit("")), merchant)
 
 
@@ -51,18 +52,26 @@ def resolve_merchants(transactions: DataFrame) -> DataFrame:
     The work is done on distinct spellings. Those with the same key are one name, a misspelt name
     joins the most frequent name one typo away, and the most frequent spelling of that name is
     the canonical one. ``match_kind`` is canonical, normalised or typo.
+
+    What looks like a processor's tag is dropped only if the rest is, or is a misspelling of, a
+    name that also occurs without one. Only ratios of payments count, never their number.
     """
+    folded = fold_letters("merchant")
     spellings = checkpoint(
         transactions.filter(is_visible("merchant"))
         .groupBy("merchant")
         .agg(*named(tx_count=F.count("*"), total_amount=F.sum("amount")))
-        .withColumn("name", name_key("merchant"))
+        .withColumn("is_tagged", folded.rlike(_PROCESSOR_TAG))
+        .withColumn("name", name_key(F.regexp_replace(folded, _PROCESSOR_TAG, "")))
     )
-    names = checkpoint(spellings.groupBy("name").agg(F.sum("tx_count").alias("payments")))
+    uses = named(payments=F.sum("tx_count"), stands_alone=F.bool_or(~F.col("is_tagged")))
+    names = checkpoint(spellings.groupBy("name").agg(*uses))
+    verdicts = names.join(_corrections(names), "name", "left").filter("correction IS NOT NULL OR NOT stands_alone")
+    entity = F.coalesce("correction", F.when(~F.col("stands_alone"), name_key("merchant")), "name")
     assigned = (
-        _corrections(names)
+        Lookup(verdicts, ["name"])
         .attach(spellings, "left", spread_by="merchant")
-        .withColumns({"is_typo": F.col("correction").isNotNull(), "entity": F.coalesce("correction", "name")})
+        .withColumns({"is_typo": F.col("correction").isNotNull(), "entity": entity})
     )
     entities = assigned.groupBy("entity").agg(
         *named(
@@ -96,7 +105,7 @@ def with_canonical_merchants(transactions: DataFrame) -> DataFrame:
     return renamed.withColumn("merchant", F.coalesce("canonical_merchant", "merchant")).drop("canonical_merchant")
 
 
-def _corrections(names: DataFrame) -> Lookup:
+def _corrections(names: DataFrame) -> DataFrame:
     """For each misspelt name, the ``correction`` that it belongs to.
 
     Each variant elects the one best name that has it, so names are never compared in pairs. A
@@ -105,20 +114,19 @@ def _corrections(names: DataFrame) -> Lookup:
     variants = checkpoint(
         names.withColumn("words", F.split("name", " "))
         .withColumn("name_hash", F.expr(_NAME_HASH))
-        .select("name", "payments", F.explode(F.expr(_VARIANTS)).alias("variant"))
+        .select(*names.columns, F.explode(F.expr(_VARIANTS)).alias("variant"))
     )
     # Between equally frequent names the longer wins, as dropped letters are the most common typo.
-    best = F.expr("max(struct(payments, length(name) AS letters, name)) AS best")
+    best = F.expr("max(struct(payments, length(name) AS letters, name)) FILTER (WHERE stands_alone) AS best")
     contested = variants.groupBy("variant").agg(best, F.count("*").alias("names")).filter("names > 1")
-    corrections = (
+    return (
         Lookup(contested, ["variant"])
         .attach(variants, spread_by="name")
-        .filter(f"best.name <> name AND (best.payments >= {DOMINANCE} * payments OR payments <= {RARE_NAME_PAYMENTS})")
+        .filter(f"best.name <> name AND best.payments >= {DOMINANCE} * payments")
         .filter(_one_typo_apart("name", "best.name"))
         .groupBy("name")
         .agg(F.expr("max(best).name AS correction"))
     )
-    return Lookup(corrections, ["name"])
 
 
 def _one_typo_apart(left: str, right: str) -> Column:
