@@ -7,8 +7,8 @@ from txlake.functions.columns import named
 from txlake.functions.money import TOTAL
 from txlake.functions.text import is_visible
 from txlake.operators.cases import with_flags
-from txlake.operators.joins import Lookup, ids_of
-from txlake.sources.scratch import checkpoint, materialize, materialize_and_measure
+from txlake.operators.joins import Lookup, ids_of, rows_per_shard
+from txlake.sources.scratch import bucketed, checkpoint, materialize, materialize_and_measure
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -73,6 +73,7 @@ def merchant_risk(
 
     A user starts at their share of flagged payments and is pulled back to it by ``restart_weight``
     in every iteration. The transactions are read once, into one weighted edge per user and merchant.
+    The edges are salted and stored bucketed by either end, so the iterations move only risks.
     """
     rows = transactions.filter(is_visible("merchant"))
     # Names can be long, so the iterations run on numbers. The lookup's checkpoint fixes them.
@@ -86,20 +87,41 @@ def merchant_risk(
     base, passed_on = F.expr("sum(flags) / sum(payments)"), F.expr("sum(payments * risk) / sum(payments)")
     blended = restart_weight * base + (1 - restart_weight) * passed_on
 
-    def spread(source: DataFrame, key: str, risk: Column, other_end: str) -> DataFrame:
-        """The edges, with the risk that the ``key`` end of them takes from ``source``."""
-        return Lookup(source.groupBy(key).agg(risk.alias("risk")), [key]).attach(edges, spread_by=other_end)
+    def risks(rows: DataFrame, end: str, risk: Column) -> DataFrame:
+        return rows.groupBy(end, f"{end}_shards").agg(risk.alias("risk"))
 
-    from_users = spread(edges, "user_id", base, "merchant_no")
-    for _ in range(iterations - 1):
-        from_merchants = spread(from_users, "merchant_no", passed_on, "user_id")
-        from_users = spread(from_merchants, "user_id", blended, "merchant_no")
-    scores = from_users.groupBy("merchant_no").agg(
-        *named(tx_count=F.sum("payments"), user_count=F.count("*"), risk=F.least(passed_on, F.lit(1.0)))
-    )
+    salted = _with_shards(edges, "user_id", "merchant_no")
+    with (
+        bucketed(salted, ["user_id", "user_id_shard"]) as by_user,
+        bucketed(salted, ["merchant_no", "merchant_no_shard"]) as by_merchant,
+    ):
+        from_users = _spread(risks(by_user, "user_id", base), by_user, "user_id")
+        for _ in range(iterations - 1):
+            from_merchants = _spread(risks(from_users, "merchant_no", passed_on), by_merchant, "merchant_no")
+            from_users = _spread(checkpoint(risks(from_merchants, "user_id", blended)), by_user, "user_id")
+        measures = named(tx_count=F.sum("payments"), user_count=F.count("*"), risk=F.least(passed_on, F.lit(1.0)))
+        scores = checkpoint(from_users.groupBy("merchant_no").agg(*measures))
     return names.table.join(scores, "merchant_no").drop("merchant_no")
 
 
+def _with_shards(edges: DataFrame, *ends: str) -> DataFrame:
+    """For both ends, add the number of ``_shards`` that its node needs and the ``_shard`` that the edge is in."""
+    salted = edges
+    for end, other_end in zip(ends, reversed(ends), strict=True):
+        needed = edges.groupBy(end).agg(F.ceil(F.count("*") / rows_per_shard(edges.sparkSession)).alias("shards"))
+        salted = Lookup(needed.filter("shards > 1"), [end]).attach(salted, "left", other_end, origin=edges)
+        shards = F.coalesce("shards", F.lit(1))
+        placed = {f"{end}_shards": shards, f"{end}_shard": F.pmod(F.xxhash64(other_end), shards)}
+        salted = salted.withColumns(placed).drop("shards")
+    return salted
+
+
+def _spread(risks: DataFrame, edges: DataFrame, end: str) -> DataFrame:
+    """The edges with the ``risk`` of one end, which goes to each shard of its node."""
+    copies = risks.selectExpr(end, "risk", f"explode(sequence(0L, {end}_shards - 1)) AS {end}_shard")
+    return edges.join(copies.hint("shuffle_hash"), [end, f"{end}_shard"])
+
+
 def _distinct_edges(links: DataFrame) -> tuple[DataFrame, int]:
     """Each link between two different nodes once, and the number of them."""
     ends = ("least(node, neighbour) AS node", "greatest(node, neighbour) AS neighbour")

@@ -94,7 +94,7 @@ class Lookup:
 
         An estimate is enough: it decides where rows are joined, never whether they are.
         """
-        limit = int(rows.sparkSession.conf.get(ROWS_PER_SHARD, str(DEFAULT_ROWS_PER_SHARD)))
+        limit = rows_per_shard(rows.sparkSession)
         probes = min(limit, _PROBES_PER_SHARD)
         seen = rows.select(*self.keys).sample(probes / limit, seed=0).groupBy(*self.keys).count()
         hot = seen.filter(F.col("count") > probes).select(*self.keys, F.ceil(F.col("count") / probes).alias("_shards"))
@@ -148,6 +148,11 @@ def ids_of(rows: DataFrame) -> KeySet:
     return KeySet(rows.select("tx_id"))
 
 
+def rows_per_shard(spark: SparkSession) -> int:
+    """The most rows of one key that a task should get."""
+    return int(spark.conf.get(ROWS_PER_SHARD, str(DEFAULT_ROWS_PER_SHARD)))
+
+
 def _fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
     return size_bytes <= int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
 

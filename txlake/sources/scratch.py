@@ -7,7 +7,7 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -58,6 +58,19 @@ def staged(frame: DataFrame) -> Iterator[DataFrame]:
         yield _write_and_read(frame, f"{path}/rows")
 
 
+@contextmanager
+def bucketed(frame: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
+    """Materialize a frame for the length of a block, such that no join on ``keys`` has to shuffle it."""
+    spark, name = frame.sparkSession, f"txlake_bucketed_{uuid.uuid4().hex}"
+    path, buckets = new_folder(spark, "bucketed"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with StoragePath(spark, path).short_lived_folder():
+        frame.repartition(buckets, *keys).write.bucketBy(buckets, *keys).saveAsTable(name, "parquet", path=f"{path}/rows")
+        try:
+            yield spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE {name}")
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute an aggregate once and cut its lineage, at less fixed cost than a written table."""
     shared_folder(frame.sparkSession)
