@@ -25,12 +25,12 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def small_snapshot() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _snapshot("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_snapshot() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _snapshot("sf0.1")
 
 
 @pytest.fixture
@@ -48,3 +48,9 @@ def nothing_fits_in_memory(spark):
 def far_from_utc(spark):
     with settings(spark, FAR_FROM_UTC):
         yield
+
+
+def _snapshot(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)

@@ -1,41 +1,47 @@
 """Streaming jobs end in the same tables however the stream is cut, and when a micro-batch is repeated."""
 
 import json
+import os
 import random
+import time
+from functools import partial
 from pathlib import Path
 
 import pytest
 
+from tests.metrics import task_totals
 from tests.rows import DAY, amounts, day, feed, frame, instant, transactions, values
 from txlake.session import in_parallel
-from txlake.sources import schemas
-from txlake.streaming import bursts, loading, monitors, runner
+from txlake.sources.feed import feed_schema
+from txlake.sources.files import watch_folder
+from txlake.streaming import bursts, leaderboard, loading, monitors, runner
 from txlake.warehouse import Warehouse, specs
 
 JOBS = {
     loading.land_messages: (specs.BRONZE, specs.DEAD_LETTERS, specs.PAYLOAD_RECEIPTS),
     loading.maintain_summary: (specs.TRANSACTIONS, specs.QUARANTINE, specs.DAILY_SUMMARY),
-    loading.maintain_leaderboard: (specs.LEADERBOARD,),
+    leaderboard.maintain_leaderboard: (specs.LEADERBOARD,),
     monitors.watch_quality: (specs.QUALITY_WINDOWS,),
     monitors.score_against_history: (specs.SCORED_OUTLIERS,),
     monitors.score_against_batch: (specs.RUNNING_OUTLIERS,),
-    bursts.watch_bursts: (specs.BURST_PARTS,),
+    bursts.watch_bursts: (),
 }
 
 
 class Inbox:
     """Delivers rows to a job, which is defined anew for every delivery, as after a restart."""
 
-    def __init__(self, spark, folder: Path, job, schema=schemas.FEED):
+    def __init__(self, spark, folder: Path, job, schema=None, max_files=None):
         self.warehouse = Warehouse(spark, str(folder / "warehouse"))
-        self.path, self.job, self.schema = str(folder / "inbox"), job, schema
+        self.path, self.job, self.schema, self.max_files = str(folder / "inbox"), job, schema or feed_schema(), max_files
 
-    def deliver(self, rows) -> None:
-        rows.coalesce(1).write.mode("append").parquet(self.path)
+    def deliver(self, *files) -> None:
+        for rows in files:
+            rows.coalesce(1).write.mode("append").parquet(self.path)
         runner.drain(self.flows(), self.warehouse)
 
     def flows(self):
-        return self.job(runner.watch_folder(self.warehouse.spark, self.path, self.schema), self.warehouse)
+        return self.job(watch_folder(self.warehouse.spark, self.path, self.schema, self.max_files), self.warehouse)
 
     def forget_last_commits(self) -> None:
         """Leave the checkpoints as a crash between the writes and their acknowledgement would."""
@@ -78,10 +84,52 @@ def test_cuts_copies_and_repeated_micro_batches_change_nothing(spark, tmp_path,
     pieces.forget_last_commits()
     pieces.deliver(overlapping)
 
-    for spec in JOBS[job]:
-        expected = values(whole.warehouse.table(spec).read())
-        assert expected
-        assert values(pieces.warehouse.table(spec).read()) == expected
+    def published(inbox: Inbox) -> list:
+        tables = [inbox.warehouse.table(spec).read() for spec in JOBS[job]] or [bursts.read_bursts(inbox.warehouse)]
+        return [values(table) for table in tables]
+
+    expected = published(whole)
+    assert all(expected)
+    assert published(pieces) == expected
+
+
+def test_a_stream_loads_old_files_and_gives_the_default_currency_only_to_files_without_one(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, loading.load_transactions)
+    inbox.deliver(feed(spark, [{"currency": "EUR"}, {"currency": None}]))
+    known = set(Path(inbox.path).iterdir())
+    feed(spark, [{"arrival_seq": 3, "tx_id": "delayed"}]).drop("currency").write.mode("append").parquet(inbox.path)
+    for path in set(Path(inbox.path).iterdir()) - known:
+        os.utime(path, (time.time() - 31 * 86_400,) * 2)
+    inbox.deliver()
+    stored = inbox.warehouse.table(specs.TRANSACTIONS).read()
+    assert values(stored, "tx_id", "currency") == [("delayed", "PLN"), ("f1", "EUR")]
+    assert values(inbox.warehouse.table(specs.QUARANTINE).read(), "issues") == [["missing currency"]]
+
+
+def test_a_micro_batch_reads_no_history_yet_knows_what_other_jobs_did(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, loading.maintain_summary, max_files=1)
+    table = inbox.warehouse.table(specs.TRANSACTIONS)
+    table.append(transactions(spark, [{"tx_date": day(-1)}] * 5000))
+    inbox.deliver(feed(spark, [{"arrival_seq": 2, "tx_id": "a", "amount": 7.0}, {"arrival_seq": 1, "tx_id": "a"}]))
+    table.append(transactions(spark, [{"tx_id": "by another job", "amount": 100}]))
+    assert table.compact(day(1), 2**20) == [DAY]
+
+    resent = [{"arrival_seq": 3 + n, "tx_id": tx_id} for n, tx_id in enumerate(["t9", "a", "by another job", "b"])]
+    with task_totals(spark) as totals:
+        inbox.deliver(feed(spark, resent), feed(spark, [{"arrival_seq": 9, "tx_id": "b", "amount": 5.0}]))
+    assert 0 < totals["inputRecords"] < 500
+    summary = inbox.warehouse.table(specs.DAILY_SUMMARY).read()
+    assert values(summary, "summary_date", "tx_count", "total_amount") == [(day(-1), 5000, 50_000), (DAY, 3, 120)]
+    assert table.read().count() == 5003
+
+
+def test_a_payment_of_one_user_shuffles_no_other_users_payments(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, bursts.watch_bursts)
+    inbox.deliver(feed(spark, [{"user_id": number // 4} for number in range(4000)]))
+    with task_totals(spark) as totals:
+        inbox.deliver(feed(spark, [{"arrival_seq": 5000, "user_id": 7}]))
+    assert 0 < totals["shuffleWriteRecords"] < 50
+    assert values(bursts.read_bursts(inbox.warehouse), "user_id", "tx_count") == [(7, 5)]
 
 
 def test_a_late_payment_joins_two_sessions_across_midnight(spark, tmp_path):
@@ -96,19 +144,22 @@ def test_a_late_payment_joins_two_sessions_across_midnight(spark, tmp_path):
     assert values(bursts.read_bursts(inbox.warehouse)) == [(1, started_at, ended_at, 5, 50)]
 
 
-def test_a_user_enters_the_leaderboard_when_two_leaders_draw_level(spark, tmp_path):
-    inbox = Inbox(spark, tmp_path, lambda rows, warehouse: loading.maintain_leaderboard(rows, warehouse, ranks=2))
+@pytest.mark.parametrize("spare_ranks", [0, 1])
+def test_a_user_enters_the_leaderboard_when_two_leaders_draw_level(spark, tmp_path, spare_ranks):
+    inbox = Inbox(spark, tmp_path, partial(leaderboard.maintain_leaderboard, ranks=2, spare_ranks=spare_ranks))
     inbox.deliver(feed(spark, [{"user_id": user, "amount": spent} for user, spent in ((1, 30.0), (2, 20.0), (3, 5.0))]))
     assert values(inbox.warehouse.table(specs.LEADERBOARD).read(), "user_id", "rank") == [(1, 1), (2, 2)]
     inbox.deliver(feed(spark, [{"arrival_seq": 9, "tx_id": "more", "user_id": 2}]))
     assert values(inbox.warehouse.table(specs.LEADERBOARD).read(), "user_id", "rank") == [(1, 1), (2, 1), (3, 2)]
 
 
-def test_rows_that_arrive_out_of_order_are_reported_by_the_running_score(spark, tmp_path, caplog):
+def test_the_running_score_counts_rows_that_arrive_out_of_order_but_not_copies(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, monitors.score_against_batch)
-    inbox.deliver(feed(spark, [{"arrival_seq": 5}]))
-    inbox.deliver(feed(spark, [{"arrival_seq": number} for number in (4, 5, 6)]))
-    assert "2 rows are numbered before" in caplog.text
+    inbox.deliver(feed(spark, [{"arrival_seq": number} for number in range(10, 17)]))
+    inbox.deliver(feed(spark, [{"arrival_seq": 1}, {"arrival_seq": 2, "amount": 100.0}, {"arrival_seq": 12}]))
+    inbox.deliver(feed(spark, [{"arrival_seq": 3, "amount": 1000.0}]))
+    flags = inbox.warehouse.table(specs.RUNNING_OUTLIERS).read()
+    assert values(flags, "arrival_seq", "seen_count", "running_avg") == [(2, 9, 20.0), (3, 10, 118.0)]
 
 
 def test_a_followed_stream_publishes_as_rows_arrive(spark, tmp_path):

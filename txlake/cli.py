@@ -11,17 +11,18 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from txlake.config import DEFAULT_POLICY, Policy
-from txlake.operators import summaries
-from txlake.plans import landing, maintenance
+from txlake.operators import statements, summaries
+from txlake.plans import landing, maintenance, retention
 from txlake.plans.aggregation import aggregate_day
-from txlake.plans.daily import DailyJob, RunResult
+from txlake.plans.daily import DailyJob, RunResult, run_messages
 from txlake.plans.provisioning import import_snapshot
 from txlake.queries import catalogue
 from txlake.session import build_session
 from txlake.sources import schemas
 from txlake.sources.feed import feed_schema, read_deliveries
+from txlake.sources.files import watch_folder
 from txlake.sources.jdbc import JdbcTable, extract_day, uuid_split_points
-from txlake.streaming import bursts, loading, monitors, runner
+from txlake.streaming import bursts, leaderboard, loading, monitors, runner
 from txlake.warehouse import Warehouse, exports, specs
 
 PASSWORD_VARIABLE = "TXLAKE_JDBC_PASSWORD"
@@ -30,7 +31,7 @@ STREAMS = {
     "land-json": loading.land_messages,
     "load": loading.load_transactions,
     "summary": loading.maintain_summary,
-    "leaderboard": loading.maintain_leaderboard,
+    "leaderboard": leaderboard.maintain_leaderboard,
     "quality": monitors.watch_quality,
     "history-outliers": monitors.score_against_history,
     "batch-outliers": monitors.score_against_batch,
@@ -77,8 +78,9 @@ def build_parser() -> ArgumentParser:
     aggregate.add_argument("--user", help=f"the database user, whose password is read from ${PASSWORD_VARIABLE}")
     aggregate.add_argument("--connections", type=int, default=8, help="parallel connections to the database")
 
-    land = command("land-json", _land_json, _warehouse_option, _policy_options)
-    land.add_argument("--payloads", required=True, help="Parquet files of JSON messages")
+    messages = (_warehouse_option, _payloads_option, _policy_options)
+    command("land-json", _land_json, *messages)
+    command("run-json", _run_json, *messages, _range_options)
 
     command("export", _export, _warehouse_option, _output_root_option)
     refresh = command("refresh", _refresh, _warehouse_option, _policy_options)
@@ -89,6 +91,19 @@ def build_parser() -> ArgumentParser:
     command("replay-quarantine", _replay_quarantine, _warehouse_option, _policy_options)
     command("repair-anomaly-log", _repair_anomaly_log, _warehouse_option)
 
+    compact = command("compact", _compact, _warehouse_option)
+    compact.add_argument("--first-open-date", required=True, type=date.fromisoformat, help="earlier dates are closed")
+    compact.add_argument("--file-bytes", type=int, default=retention.FILE_BYTES, help="default: 128 MiB")
+    archive = command("archive", _archive, _warehouse_option)
+    archive.add_argument("--archive", required=True, help="the location of the archive's tables")
+    archive.add_argument("--before", required=True, type=date.fromisoformat, help="the first date that stays")
+
+    statement = command("statement", _statement, _warehouse_option, _output_option)
+    for end in ("first", "last"):
+        statement.add_argument(f"--{end}", required=True, type=date.fromisoformat, help=f"the {end} business date")
+    statement.add_argument("--user", type=int, help="one user's id; default: everyone")
+    statement.add_argument("--category", help="one category; default: all")
+
     stream = command("stream", _stream, _warehouse_option, _policy_options)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="the folder in which Parquet files arrive")
@@ -145,11 +160,17 @@ def _aggregate(spark: SparkSession, args: Namespace) -> None:
 def _land_json(spark: SparkSession, args: Namespace) -> None:
     """Land JSON messages in Bronze and take their rows on to Silver and Gold."""
     warehouse, policy = Warehouse(spark, args.warehouse), _policy(args)
-    landed = landing.land_payloads(warehouse, spark.read.schema(schemas.PAYLOADS).parquet(args.payloads), policy)
+    landed = landing.land_payloads(warehouse, _payloads(spark, args), policy)
     if landed.partitions:
         landing.promote_bronze(warehouse, min(landed.partitions), policy)
 
 
+def _run_json(spark: SparkSession, args: Namespace) -> int:
+    """Land JSON messages and run the daily job, gate included, on a range of their dates."""
+    warehouse = Warehouse(spark, args.warehouse)
+    return _conclude(run_messages(warehouse, _payloads(spark, args), args.first, args.last, _policy(args)))
+
+
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Export the summary of every stored date to a folder of its own."""
     transactions = Warehouse(spark, args.warehouse).table(specs.TRANSACTIONS).read()
@@ -188,11 +209,30 @@ def _repair_anomaly_log(spark: SparkSession, args: Namespace) -> None:
     print(f"kept {maintenance.deduplicate_anomaly_log(Warehouse(spark, args.warehouse)).count()} entries")
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of the transactions' closed dates."""
+    dates = retention.compact_transactions(Warehouse(spark, args.warehouse), args.first_open_date, args.file_bytes)
+    print(f"compacted {len(dates)} dates")
+
+
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Move old transactions and their anomalies to an archive."""
+    live, archive = Warehouse(spark, args.warehouse), Warehouse(spark, args.archive)
+    print(f"archived {retention.archive_transactions(live, archive, args.before)} transactions")
+
+
+def _statement(spark: SparkSession, args: Namespace) -> None:
+    """List payments with running totals, for everyone or for one user or category."""
+    stored = Warehouse(spark, args.warehouse).table(specs.TRANSACTIONS).read()
+    payments = statements.payments_between(stored, args.first, args.last, args.user, args.category)
+    _deliver(statements.statement_lines(payments), args.output)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the files that have arrived, or continuously."""
     job = STREAMS[args.job]
     schema = schemas.PAYLOADS if job is loading.land_messages else feed_schema(args.currency)
-    arrivals = runner.watch_folder(spark, args.inbox, schema, args.max_files)
+    arrivals = watch_folder(spark, args.inbox, schema, args.max_files)
     warehouse = Warehouse(spark, args.warehouse)
     flows = job(arrivals, warehouse, _policy(args))
     if args.every:
@@ -221,6 +261,10 @@ def _feed_option(parser: ArgumentParser) -> None:
     parser.add_argument("--feed", required=True, help="Parquet files of incoming rows")
 
 
+def _payloads_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--payloads", required=True, help="Parquet files of JSON messages")
+
+
 def _date_option(parser: ArgumentParser) -> None:
     parser.add_argument("--date", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today, UTC")
 
@@ -274,6 +318,10 @@ def _feed(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_deliveries(spark, args.feed, args.currency)
 
 
+def _payloads(spark: SparkSession, args: Namespace) -> DataFrame:
+    return spark.read.schema(schemas.PAYLOADS).parquet(args.payloads)
+
+
 def _daily_job(spark: SparkSession, args: Namespace) -> DailyJob:
     return DailyJob(Warehouse(spark, args.warehouse), _policy(args))
 

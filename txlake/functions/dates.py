@@ -1,6 +1,6 @@
 """Dates and instants. Nothing here depends on the session's time zone."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column, Window, WindowSpec
@@ -48,6 +48,12 @@ def is_among(column: str, days: Iterable[date]) -> Column:
     return F.expr(f"{column} IN ({literals})" if literals else "false")
 
 
+def number_for(column: str, numbers: Mapping[date, int]) -> Column:
+    """The number that belongs to a date column's value; null for any other date."""
+    pairs = ", ".join(f"DATE '{day.isoformat()}', {number}" for day, number in numbers.items())
+    return F.expr(f"try_element_at(CAST(map({pairs}) AS MAP<DATE, BIGINT>), {column})")
+
+
 def week_start(day: ColumnOrName) -> Column:
     """The Monday on or before the date."""
     return F.trunc(day, "week")

@@ -13,22 +13,29 @@ from txlake.functions.columns import named
 from txlake.functions.money import TOTAL
 
 
-def sessionize(payments: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
-    """Each key's sessions: a pause in ``received_at`` of strictly more than ``gap`` starts a new one.
+def as_spans(payments: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each payment as a span of its own, at its ``received_at``."""
+    own = named(started_at="received_at", ended_at="received_at", tx_count=F.lit(1), total_amount="amount")
+    return payments.select(*keys, *own)
 
-    Payments within one slot as long as the gap always share a session. They are merged first, so
-    even the busiest user has only one row per slot left to be sorted.
+
+def slot_totals(spans: DataFrame, keys: Sequence[str], gap: timedelta, *extra: Column) -> DataFrame:
+    """Merge the spans that lie within one slot as long as the gap, and so always share a session.
+
+    Even the busiest user then has only one row per slot left to be sorted. ``extra`` are more aggregates.
     """
-    slot = F.floor(F.unix_micros("received_at") / (gap // timedelta.resolution))
-    spans = payments.select(
-        *keys,
-        slot.alias("slot"),
-        *named(started_at="received_at", ended_at="received_at", tx_count=F.lit(1), total_amount="amount"),
-    )
-    return merge_spans(spans.groupBy(*keys, "slot").agg(*_covering_span()), keys, gap)
+    slot = F.floor(F.unix_micros("started_at") / (gap // timedelta.resolution))
+    return spans.groupBy(*keys, slot.alias("slot")).agg(*_covering_span(), *extra).drop("slot")
+
+
+def outermost(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of spans that record sessions as they grew, those that no later one covers."""
+    in_order = Window.partitionBy(*keys).orderBy("started_at", F.desc("tx_count"))
+    covered_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return spans.withColumn("until", covered_until).filter("until IS NULL OR until < ended_at").drop("until")
 
 
-def merge_spans(spans: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
+def merge_spans(spans: DataFrame, keys: Sequence[str], gap: timedelta, *extra: Column) -> DataFrame:
     """Join each key's spans, which must not overlap, wherever they are at most ``gap`` apart."""
     in_order = Window.partitionBy(*keys).orderBy("started_at")
     pause = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_order))
@@ -36,7 +43,7 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFr
         spans.withColumn("opens_session", pause > gap // timedelta.resolution)
         .withColumn("session", F.count_if("opens_session").over(in_order))
         .groupBy(*keys, "session")
-        .agg(*_covering_span())
+        .agg(*_covering_span(), *extra)
         .drop("session")
     )
 

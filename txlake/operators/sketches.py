@@ -82,16 +82,14 @@ def heavy_merchants(transactions: DataFrame, min_share: float = 0.01) -> DataFra
 
 
 def id_filter(transactions: DataFrame) -> DataFrame:
-    """A Bloom filter of the stored ids. Each row also says how many ``blocks`` it was built with."""
-    blocks = bloom.blocks_for(transactions.count())
-    return bloom.build(transactions, ["tx_id"], blocks).withColumn("blocks", F.lit(blocks))
+    """A Bloom filter of the stored ids, at the size that their number calls for."""
+    return bloom.build_stored(transactions, ["tx_id"], bloom.blocks_for(transactions.count()))
 
 
 def screen_ids(feed: DataFrame, stored_filter: DataFrame) -> DataFrame:
     """Each delivered id with ``maybe_stored``, which is never false for an id that is in the filter."""
-    any_block = stored_filter.select("blocks").first()
     ids = feed.filter(is_filled("tx_id")).groupBy("tx_id").agg(F.count("*").alias("feed_count"))
-    screened = bloom.probe(ids, ["tx_id"], stored_filter, any_block.blocks if any_block else 1)
+    screened = bloom.probe(ids, ["tx_id"], bloom.merge_stored(stored_filter), bloom.stored_size(stored_filter) or 1)
     return screened.withColumnRenamed("maybe_present", "maybe_stored")
 
 

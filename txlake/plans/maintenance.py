@@ -32,8 +32,13 @@ def refresh_user_sketches(warehouse: Warehouse, dates: Sequence[date] | None = N
 
 
 def refresh_id_filter(warehouse: Warehouse) -> int:
-    """Rebuild the filter of stored ids at the size that their number calls for. Returns its number of blocks."""
-    return warehouse.table(specs.ID_FILTER).rewrite(materialize(sketches.id_filter(_stored_on(warehouse, None))))
+    """Build the filter of all taken ids anew, and return its number of rows.
+
+    From then on every load adds its ids. As the filter fills, it passes more ids that are not
+    stored, until it is built again at a larger size.
+    """
+    ids = warehouse.table(specs.TRANSACTIONS).taken_keys()
+    return warehouse.table(specs.ID_FILTER).rewrite(materialize(sketches.id_filter(ids)))
 
 
 def log_outliers(

@@ -23,15 +23,15 @@ def import_snapshot(warehouse: Warehouse, data_dir: str, id_buckets: int | None
     return {spec.name: count for spec, count in zip(specs.LAYER_TABLES, counts, strict=True)}
 
 
-def sandbox(spark: SparkSession, data_dir: str, *tables: TableSpec) -> Warehouse:
+def sandbox(spark: SparkSession, data_dir: str, *tables: TableSpec, shared: bool = True) -> Warehouse:
     """A throwaway warehouse with copies of some of a snapshot's tables, for trying out a job.
 
-    The large tables are only ever appended to, so their copies share the snapshot's files.
+    Most jobs only append to the large tables, so their copies are by default ``shared`` with the snapshot's files.
     """
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
     copies = []
     for spec in tables:
-        if spec.name in _APPEND_ONLY:
+        if shared and spec.name in _APPEND_ONLY:
             warehouse.table(spec).create(history=StoragePath(spark, table_path(data_dir, spec.name)).qualified())
         else:
             copies.append(partial(_copy_table, warehouse, spec, data_dir))

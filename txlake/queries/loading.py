@@ -9,11 +9,14 @@ from txlake.operators import summaries, validation
 from txlake.plans.landing import land_payloads, promote_bronze
 from txlake.plans.maintenance import recover_miscategorised
 from txlake.plans.provisioning import import_snapshot, sandbox
+from txlake.plans.retention import archive_transactions
 from txlake.queries import sql
 from txlake.queries.daily import BUSINESS_DATE
 from txlake.sources import schemas
 from txlake.sources.snapshot import read_feed, read_table, read_transactions
-from txlake.warehouse import specs
+from txlake.warehouse import Warehouse, specs
+
+ARCHIVE_CUTOFF = date(2024, 2, 1)
 
 _CONTROL_TOTALS = """
     SELECT table_name, table_date, count(*) AS row_count, CAST(sum(amount) AS DECIMAL(22, 2)) AS amount_sum
@@ -117,6 +120,29 @@ QUARANTINE_REPLAY_SQL = f"""
 """
 
 
+def transaction_archive(spark: SparkSession, data_dir: str, before: date = ARCHIVE_CUTOFF) -> DataFrame:
+    """Archive old transactions with their anomalies, load the feed, and return the transactions of both stores."""
+    live, archive = sandbox(spark, data_dir, specs.TRANSACTIONS, specs.ANOMALIES, shared=False), sandbox(spark, data_dir)
+    archive_transactions(live, archive, before)
+    live.table(specs.TRANSACTIONS).insert_absent(validation.storable_rows(read_feed(spark, data_dir)), ["arrival_seq"])
+
+    def contents(name: str, store: Warehouse) -> DataFrame:
+        logged = store.table(specs.ANOMALIES).read().groupBy("tx_id").count()
+        rows = store.table(specs.TRANSACTIONS).read().join(logged, "tx_id", "left")
+        fields = ("user_id", "amount", "currency", "merchant", "category", "tx_date")
+        return rows.selectExpr("tx_id", f"'{name}' AS store", *fields, "coalesce(count, 0) AS logged_count")
+
+    return contents("live", live).union(contents("archive", archive))
+
+
+TRANSACTION_ARCHIVE_SQL = f"""
+    SELECT tx_id, coalesce(store, 'live') AS store, user_id, amount, currency, merchant, category, tx_date,
+           (SELECT count(*) FROM anomalies WHERE anomalies.tx_id = stored.tx_id) AS logged_count
+    FROM (SELECT *, if(tx_date < '{ARCHIVE_CUTOFF}', 'archive', 'live') AS store FROM raw_transactions
+          UNION ALL BY NAME FROM {sql.NEW_ROWS}) AS stored
+"""
+
+
 def run_date_scan(spark: SparkSession, data_dir: str, day: date = BUSINESS_DATE) -> DataFrame:
     """The stored transactions of one business date. The filter reaches the files."""
     return read_transactions(spark, data_dir).filter(F.col("tx_date") == day)

@@ -63,7 +63,8 @@ REVENUE_SHARE_SQL = f"""
 
 def daily_report(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Write every date's KPI lines as text, and return them with their figures."""
-    lines = checkpoint(reports.kpi_lines(summaries.daily_totals(read_transactions(spark, data_dir))).drop("max_amount"))
+    totals = summaries.daily_totals(read_transactions(spark, data_dir))
+    lines = checkpoint(reports.kpi_lines(totals).drop("max_amount", "ticket_line"))
     exports.write_reports(lines, output_root or new_folder(spark, "reports"))
     return lines
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txlake.plans.provisioning import sandbox
 from txlake.queries import sql
 from txlake.sources.snapshot import read_feed, read_table
-from txlake.streaming import bursts, loading, monitors
+from txlake.streaming import bursts, leaderboard, loading, monitors
 from txlake.streaming.runner import StreamingJob, replay
 from txlake.warehouse import Warehouse, specs
 from txlake.warehouse.specs import TableSpec
@@ -23,7 +23,7 @@ def stream_ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the JSON messages continuously, and return the receipt of each."""
     warehouse = sandbox(spark, data_dir)
     replay(read_table(spark, data_dir, "batch_payloads"), "payload_id", loading.land_messages, warehouse)
-    return warehouse.table(specs.PAYLOAD_RECEIPTS).read()
+    return warehouse.table(specs.PAYLOAD_RECEIPTS).read().drop("received_at", "received_month")
 
 
 STREAM_INGEST_BRONZE_SQL = f"SELECT payload_id, status, run_date, len(elements) AS landed_count FROM {sql.PAYLOADS}"
@@ -55,7 +55,7 @@ STREAM_SUMMARY_UPSERT_SQL = f"""
 
 def stream_top_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live leaderboard of the top spenders over all that the feed has delivered, and return it."""
-    return _replay_feed(spark, data_dir, loading.maintain_leaderboard).table(specs.LEADERBOARD).read()
+    return _replay_feed(spark, data_dir, leaderboard.maintain_leaderboard).table(specs.LEADERBOARD).read()
 
 
 STREAM_TOP_SPENDERS_SQL = f"""

@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_MAX_PARALLEL_STEPS = 16
+
 
 def build_session(app_name: str = "txlake", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's settings and the caller's ``overrides``."""
@@ -49,6 +51,6 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     Every step has ended by the time this returns their results or raises the first failure.
     """
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_MAX_PARALLEL_STEPS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

@@ -3,7 +3,20 @@
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+# By default a stream ignores files modified over a week before the newest, as a delayed one may be.
+_ANY_FILE_AGE = "3650000d"
+
+
+def watch_folder(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+    """The Parquet files that appear in a folder, however old; oldest first and at most ``max_files`` per micro-batch."""
+    if StoragePath(spark, path).is_file():
+        # A stream takes a single file only as a pattern.
+        path = f"{path[:-1]}[{path[-1]}]"
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_FILE_AGE)
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(path)
 
 
 class StoragePath:
@@ -21,6 +34,10 @@ class StoragePath:
         """Whether there is a file or folder at the path."""
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether there is a file, and not a folder, at the path."""
+        return self._files.isFile(self._path)
+
     def has_data(self) -> bool:
         """Whether this is a folder with entries that Spark's readers would not skip as hidden."""
         return bool(self._files.globStatus(self._path.suffix("/[^_.]*")))
@@ -47,6 +64,13 @@ class StoragePath:
         finally:
             self._files.delete(self._path, True)
 
+    @contextmanager
+    def folder_kept_on_failure(self) -> Iterator[None]:
+        """Create a new folder that is removed only if the block succeeds."""
+        self._make_new_folder()
+        yield
+        self._files.delete(self._path, True)
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         return self.read_bytes().decode()

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from txlake.config import DEFAULT_POLICY, Policy
 from txlake.functions.dates import is_among, shifted, utc_date
-from txlake.operators.sessions import merge_spans, sessionize
+from txlake.operators.joins import KeySet
+from txlake.operators.sessions import as_spans, merge_spans, outermost, slot_totals
 from txlake.operators.validation import clean_rows
-from txlake.sources.scratch import checkpoint
+from txlake.sources.scratch import staged
+from txlake.streaming.memory import begin_attempt
 from txlake.streaming.runner import Flow
 from txlake.warehouse import Warehouse, specs
 
@@ -27,22 +29,30 @@ def watch_bursts(
     """Keep each day's sessions that are, or may be part of, a burst. ``read_bursts`` lists the bursts.
 
     Without a watermark, ``session_window`` would hold every session in memory for good and emit
-    them all each time. Here only the days on which something arrived are worked out again, so a
-    row that is weeks late can still join two sessions.
+    them all each time. Here each micro-batch stores its totals per user and slot, and only its own
+    users' days are worked out again from those, so a row that is weeks late can still join two
+    sessions. The sessions that it changed are appended, and cover their earlier versions.
     """
+    name, keys = "watch_bursts", ["day", "user_id"]
+    payments = clean_rows(feed, policy).filter(F.col("user_id").isNotNull())
+    arrivals = as_spans(payments, ["arrival_seq", "user_id"]).dropDuplicates(["arrival_seq"])
+    slots, parts = warehouse.table(specs.PAYMENT_SLOTS), warehouse.table(specs.BURST_PARTS)
 
-    def update(batch: DataFrame, _batch_id: int) -> None:
-        payments = warehouse.table(specs.PAYMENT_TIMES)
-        arrivals = clean_rows(batch, policy).filter(F.col("user_id").isNotNull())
-        days = payments.insert_absent(arrivals).partitions
-        sessions = sessionize(payments.read().filter(is_among("day", days)), ["day", "user_id"], gap)
-        may_continue = utc_date(shifted("started_at", -gap)) != utc_date(shifted("ended_at", gap))
-        parts = checkpoint(sessions.filter((F.col("tx_count") >= size) | may_continue))
-        warehouse.table(specs.BURST_PARTS).replace(parts, days)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        is_repeat, latest = begin_attempt(warehouse, name, batch_id), F.max("batch_id").alias("batch_id")
+        with staged(slot_totals(batch, ["user_id"], gap).withColumn("batch_id", F.lit(batch_id))) as added:
+            days = slots.insert_new(added, maybe_stored=is_repeat).partitions
+            theirs = KeySet(added.select("user_id")).select(slots.read().filter(is_among("day", days)))
+            sessions = merge_spans(slot_totals(theirs, keys, gap, latest), keys, gap, latest)
+            may_continue = utc_date(shifted("started_at", -gap)) != utc_date(shifted("ended_at", gap))
+            matters = (F.col("batch_id") == batch_id) & ((F.col("tx_count") >= size) | may_continue)
+            with staged(sessions.filter(matters)) as changed:
+                parts.insert_new(changed, maybe_stored=is_repeat)
 
-    return [Flow("watch_bursts", feed, update)]
+    return [Flow(name, arrivals, update)]
 
 
 def read_bursts(warehouse: Warehouse, gap: timedelta = BURST_GAP, size: int = BURST_SIZE) -> DataFrame:
     """The sessions of at least ``size`` payments so far, joined across midnight, open ones included."""
-    return merge_spans(warehouse.table(specs.BURST_PARTS).read(), ["user_id"], gap).filter(F.col("tx_count") >= size)
+    parts = outermost(warehouse.table(specs.BURST_PARTS).read(), ["user_id"])
+    return merge_spans(parts, ["user_id"], gap).filter(F.col("tx_count") >= size)

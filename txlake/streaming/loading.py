@@ -1,101 +1,110 @@
-"""Streams that store what arrives, and the totals that follow from it."""
+"""Streams that store what arrives, and the summary that follows from it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txlake.config import DEFAULT_POLICY, TOP_RANKS, Policy
+from txlake.config import DEFAULT_POLICY, Policy
+from txlake.functions.columns import named
+from txlake.functions.money import AMOUNT, TOTAL
 from txlake.operators import summaries, validation
-from txlake.operators.ordering import top_ranks
-from txlake.operators.users import user_spend
 from txlake.plans.landing import land_payloads
 from txlake.session import in_parallel
-from txlake.sources.scratch import checkpoint
+from txlake.sources import schemas
+from txlake.sources.schemas import DATE, INSTANT, LONG, TEXT, required
+from txlake.sources.scratch import checkpoint, staged
+from txlake.streaming.memory import begin_attempt, first_sightings, offered_rows, totals_after
 from txlake.streaming.runner import Flow
 from txlake.warehouse import Warehouse, specs
+from txlake.warehouse.specs import TableSpec
+
+_RUNNING_TOTALS = TableSpec(
+    "running_totals",
+    required(tx_date=DATE, category=TEXT, total_amount=TOTAL, tx_count=LONG, max_amount=AMOUNT, processed_at=INSTANT),
+)
 
 
 def land_messages(payloads: DataFrame, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> list[Flow]:
     """Land JSON messages in Bronze, with a receipt for each and a dead letter for each broken one."""
+    name, offers = "land_messages", payloads.select("payload_id", F.struct(*schemas.PAYLOADS.names).alias("offered"))
+    sightings = first_sightings(offers, warehouse.table(specs.PAYLOAD_RECEIPTS).follow_keys(), ["payload_id"])
 
-    def land(batch: DataFrame, _batch_id: int) -> None:
-        land_payloads(warehouse, batch, policy)
+    def land(batch: DataFrame, batch_id: int) -> None:
+        land_payloads(warehouse, batch, policy, are_new=not begin_attempt(warehouse, name, batch_id))
 
-    return [Flow("land_messages", payloads, land)]
+    return [Flow(name, offered_rows(sightings), land, "update")]
 
 
 def load_transactions(feed: DataFrame, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> list[Flow]:
     """Store each id's first storable row and quarantine the rows that are not storable.
 
-    The table itself says which ids are taken, so a resend is recognised after any length of
-    time, whichever job stored the original, and the stream holds no state.
+    A resend is recognised after any length of time, whichever job stored the original.
     """
+    name = "load_transactions"
 
-    def load(batch: DataFrame, _batch_id: int) -> None:
-        storable = validation.storable_rows(batch, policy)
-        rejected = validation.rejected_rows(batch, validation.storage_rules(policy))
-        in_parallel(
-            warehouse.spark,
-            lambda: warehouse.table(specs.TRANSACTIONS).insert_absent(storable, ["arrival_seq"]),
-            lambda: warehouse.table(specs.QUARANTINE).insert_absent(rejected, key=["run_date", "arrival_seq"]),
-        )
+    def load(batch: DataFrame, batch_id: int) -> None:
+        with staged(batch) as sightings:
+            _store(offered_rows(sightings), warehouse, policy, begin_attempt(warehouse, name, batch_id))
 
-    return [Flow("load_transactions", feed, load)]
+    return [Flow(name, _sight_deliveries(feed, warehouse, policy), load, "update")]
 
 
 def maintain_summary(feed: DataFrame, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> list[Flow]:
     """Load the feed and keep the daily summary current, however late a transaction comes.
 
-    A second query follows the transaction table and keeps one running total per date and
-    category. It upserts whole figures rather than increments, so repeating a micro-batch is harmless.
-    """
-    transactions, summary = warehouse.table(specs.TRANSACTIONS), warehouse.table(specs.DAILY_SUMMARY)
-    keys = ["tx_date", "category"]
-
-    def totals(rows: DataFrame) -> DataFrame:
-        latest = F.max("ingested_at").alias("latest")
-        return summaries.categorised(rows).groupBy(*keys).agg(*summaries.amount_totals(), latest)
-
-    def publish(parts: DataFrame) -> None:
-        merged = parts.groupBy(*keys).agg(*summaries.merged_totals(), F.max("latest").alias("processed_at"))
-        summary.upsert(summaries.as_summary(checkpoint(merged), "processed_at"))
-
-    # History that the table was created on is not in its stream. It is totalled once, before the first start.
-    history, opening_path = totals(transactions.read_history()), warehouse.checkpoint_path("opening_totals")
-    is_first_start = not warehouse.has_checkpoint("maintain_summary")
-    if is_first_start:
-        history.write.mode("overwrite").parquet(opening_path)
-    opening = warehouse.spark.read.schema(history.schema).parquet(opening_path)
-    if is_first_start:
-        publish(opening)
-
-    def publish_changes(changed: DataFrame, _batch_id: int) -> None:
-        changed = checkpoint(changed)
-        publish(changed.unionByName(opening.join(changed, keys, "left_semi")))
-
-    running = totals(transactions.read_stream())
-    return [
-        *load_transactions(feed, warehouse, policy),
-        Flow("maintain_summary", running, publish_changes, "update", has_small_state=True),
-    ]
-
-
-def maintain_leaderboard(
-    feed: DataFrame, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY, ranks: int = TOP_RANKS
-) -> list[Flow]:
-    """Keep a table of the top spenders over all that the feed has delivered, each id counted once.
-
-    All users' totals are ranked each time, not just the old leaders and the changed users: when
-    two leaders draw level, a rank comes free for someone whose total has not moved.
+    Each id is added to a running total when it is first seen, in the feed or in the table, so
+    history and other jobs' rows count too. Whole figures are upserted, so a repeat is harmless.
     """
-    payments = warehouse.table(specs.COUNTED_PAYMENTS)
-
-    def count(batch: DataFrame, _batch_id: int) -> None:
-        payments.insert_absent(validation.storable_rows(batch, policy), ["arrival_seq"])
-
-    def refresh(totals: DataFrame, _batch_id: int) -> None:
-        warehouse.table(specs.LEADERBOARD).rewrite(checkpoint(top_ranks(totals, [], "total_spent", ranks)))
+    name, keys = "maintain_summary", ["tx_date", "category"]
+    summed = [*keys, "amount", "ingested_at"]
+
+    def summarise(sightings: DataFrame, batch_id: int) -> None:
+        loaded = validation.storable_rows(offered_rows(sightings), policy).select(*summed)
+        new_rows = loaded.unionByName(sightings.select("stored.*").select(*summed))
+        changes = summaries.categorised(new_rows).groupBy(*keys)
+        changes = changes.agg(*summaries.amount_totals(), *named(processed_at=F.max("ingested_at"), is_new=F.lit(True)))
+        before, after = (totals_after(warehouse, name, _RUNNING_TOTALS, number) for number in (batch_id - 1, batch_id))
+        totals = checkpoint(
+            changes.unionByName(before.read(), allowMissingColumns=True)
+            .groupBy(*keys)
+            .agg(*summaries.merged_totals(), *named(processed_at=F.max("processed_at"), changed=F.bool_or("is_new")))
+        )
+        changed = summaries.as_summary(totals.filter("changed"), "processed_at")
+        in_parallel(
+            warehouse.spark,
+            lambda: warehouse.table(specs.DAILY_SUMMARY).upsert(changed),
+            lambda: after.save(_RUNNING_TOTALS.project(totals), overwrite=True),
+        )
 
-    return [
-        Flow("count_payments", feed, count),
-        Flow("maintain_leaderboard", user_spend(payments.read_stream()), refresh, "complete"),
-    ]
+    def load_and_summarise(batch: DataFrame, batch_id: int) -> None:
+        with staged(batch) as sightings:
+            in_parallel(
+                warehouse.spark,
+                lambda: _store(offered_rows(sightings), warehouse, policy, begin_attempt(warehouse, name, batch_id)),
+                lambda: summarise(sightings, batch_id),
+            )
+
+    return [Flow(name, _sight_deliveries(feed, warehouse, policy, *summed), load_and_summarise, "update")]
+
+
+def _sight_deliveries(feed: DataFrame, warehouse: Warehouse, policy: Policy, *stored_columns: str) -> DataFrame:
+    """A storable row is new if its id is, and any other row if its delivery is. The earliest arrival is offered."""
+    is_storable = validation.passes(validation.storage_rules(policy))
+    offers = validation.with_currency(feed, policy.currency).select(
+        *named(
+            tx_id=F.when(is_storable, F.col("tx_id")),
+            rejected_seq=F.when(~is_storable, F.col("arrival_seq")),
+            offered=F.struct("arrival_seq", "run_date", "received_at", *schemas.SENT_COLUMNS),
+        )
+    )
+    taken = warehouse.table(specs.TRANSACTIONS).follow_keys(*stored_columns)
+    return first_sightings(offers, taken, ["tx_id", "rejected_seq"])
+
+
+def _store(delivered: DataFrame, warehouse: Warehouse, policy: Policy, is_repeat: bool) -> None:
+    storable = validation.storable_rows(delivered, policy)
+    rejected = validation.rejected_rows(delivered, validation.storage_rules(policy))
+    in_parallel(
+        warehouse.spark,
+        lambda: warehouse.table(specs.TRANSACTIONS).insert_new(storable, maybe_stored=is_repeat),
+        lambda: warehouse.table(specs.QUARANTINE).insert_absent(rejected, key=["run_date", "arrival_seq"]),
+    )

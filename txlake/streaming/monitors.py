@@ -1,7 +1,5 @@
 """Streams that watch the feed for bad data and unusual amounts."""
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -14,17 +12,14 @@ from txlake.operators import outliers, quality, validation
 from txlake.operators.ordering import running_totals
 from txlake.session import in_parallel
 from txlake.sources.schemas import DATE, LONG, TEXT, required
-from txlake.sources.scratch import checkpoint, checkpoint_and_measure
+from txlake.sources.scratch import checkpoint
+from txlake.streaming.memory import totals_after
 from txlake.streaming.runner import Flow
 from txlake.warehouse import Warehouse, specs
-from txlake.warehouse.folders import Folder
 from txlake.warehouse.specs import TableSpec
 
-log = logging.getLogger(__name__)
-
 _RUNNING_SUMS = TableSpec(
-    "running_sums",
-    required(run_date=DATE, category=TEXT, last_seq=LONG, count=LONG, total=TOTAL, squares=DecimalType(38, 4)),
+    "running_sums", required(run_date=DATE, category=TEXT, count=LONG, total=TOTAL, squares=DecimalType(38, 4))
 )
 
 # The span of arrival numbers that one task accumulates.
@@ -80,47 +75,38 @@ def score_against_history(feed: DataFrame, warehouse: Warehouse, policy: Policy
 def score_against_batch(feed: DataFrame, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> list[Flow]:
     """Log each arriving amount that is an outlier among its run date's and category's rows so far.
 
-    The feed must come in ``arrival_seq`` order. A stateful function per key would send a whole
-    category through one task, so each micro-batch takes running sums in parallel instead, and
-    only the sums at its end are carried over.
+    Copies are told by their ``arrival_seq``, and every other row is scored: after those of earlier
+    micro-batches, and in ``arrival_seq`` order within its own. If the feed comes in that order, it
+    therefore does not matter how it is cut.
+
+    A stateful function per key would send a whole category through one task, so each micro-batch
+    takes running sums in parallel instead, and only the sums at its end are carried over.
     """
-    keys, running = ["run_date", "category"], Moments.prefixed("running")
+    name, keys, running = "score_against_batch", ["run_date", "category"], Moments.prefixed("running")
     sums = {"count": F.lit(1), "total": F.col("amount"), "squares": F.expr("amount * amount")}
-
-    def carried_sums(batch_id: int) -> Folder:
-        """Two folders take turns, so that a repeated micro-batch finds its starting point untouched."""
-        path = f"{warehouse.checkpoint_path('score_against_batch')}/sums-{batch_id % 2}"
-        return Folder(warehouse.spark, _RUNNING_SUMS, path)
+    arrivals = validation.clean_rows(feed, policy).select("arrival_seq", *keys, "tx_id", "amount")
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        carried = carried_sums(batch_id - 1).read()
+        before, after = (totals_after(warehouse, name, _RUNNING_SUMS, number) for number in (batch_id - 1, batch_id))
+        unseen, carried = checkpoint(batch).withColumns(sums), before.read()
         # One row per run date and category of the policy, so the broadcast is bounded.
-        starts = F.broadcast(carried.withColumnsRenamed({name: f"carried_{name}" for name in sums}))
-        arrivals = validation.clean_rows(batch, policy).select("arrival_seq", *keys, "tx_id", "amount").distinct()
-        is_behind = F.expr("(arrival_seq <= last_seq) IS TRUE")
-        placed, (behind,) = checkpoint_and_measure(arrivals.join(starts, keys, "left"), F.count_if(is_behind))
-        if behind:
-            log.warning("%d rows are numbered before rows already scored, and are taken for copies", behind)
-        unseen = placed.filter(~is_behind).withColumns(sums)
+        starts = F.broadcast(carried.withColumnsRenamed({part: f"carried_{part}" for part in sums}))
         flagged = (
             running_totals(unseen, keys, "arrival_seq", list(sums), block=_ARRIVAL_BLOCK)
-            .withColumns({f"running_{name}": F.col(f"running_{name}") + or_zero(f"carried_{name}") for name in sums})
+            .join(starts, keys, "left")
+            .withColumns({f"running_{part}": F.col(f"running_{part}") + or_zero(f"carried_{part}") for part in sums})
             .filter(running.exceeds("amount", policy.z_threshold))
             .select(
                 *arrivals.columns,
                 *named(seen_count=running.count, running_avg=running.mean(), z_score=running.z_score("amount")),
             )
         )
-        ends = (
-            unseen.select(*keys, F.col("arrival_seq").alias("last_seq"), *sums)
-            .unionByName(carried)
-            .groupBy(*keys)
-            .agg(F.max("last_seq").alias("last_seq"), *(F.sum(name).alias(name) for name in sums))
-        )
+        ends = unseen.select(*keys, *sums).unionByName(carried).groupBy(*keys)
+        ends = ends.agg(*(F.sum(part).alias(part) for part in sums))
         in_parallel(
             warehouse.spark,
             lambda: warehouse.table(specs.RUNNING_OUTLIERS).insert_absent(checkpoint(flagged)),
-            lambda: carried_sums(batch_id).save(_RUNNING_SUMS.project(ends), overwrite=True),
+            lambda: after.save(_RUNNING_SUMS.project(ends), overwrite=True),
         )
 
-    return [Flow("score_against_batch", feed, score)]
+    return [Flow(name, arrivals.dropDuplicates(["arrival_seq"]), score)]

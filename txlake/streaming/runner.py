@@ -4,19 +4,26 @@ import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from txlake.session import settings
-from txlake.sources.files import StoragePath
+from txlake.sources.files import StoragePath, watch_folder
 from txlake.sources.scratch import new_folder
 from txlake.warehouse import Warehouse
 
 # Spark keeps one state store per shuffle partition and commits each in every micro-batch.
 _SMALL_STATE_SETTINGS = {"spark.sql.shuffle.partitions": "8"}
 
+# State that grows with the data lives on the executors' disks, and only its changes are checkpointed.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_LARGE_STATE_SETTINGS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 _starting = threading.Lock()
 
 
@@ -42,19 +49,14 @@ class Flow:
         """Start the query, or resume it from its checkpoint."""
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.sink).trigger(**trigger)
         # A query takes a copy of the session's settings as it starts.
-        with _starting, settings(self.stream.sparkSession, _SMALL_STATE_SETTINGS if self.has_small_state else {}):
+        state_settings = _SMALL_STATE_SETTINGS if self.has_small_state else _LARGE_STATE_SETTINGS
+        with _starting, settings(self.stream.sparkSession, state_settings):
             return writer.start(checkpointLocation=warehouse.checkpoint_path(self.name))
 
 
 StreamingJob = Callable[[DataFrame, Warehouse], Sequence[Flow]]
 
 
-def watch_folder(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
-    """The Parquet files that appear in a folder, oldest first and at most ``max_files`` per micro-batch."""
-    reader = spark.readStream.schema(schema)
-    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(path)
-
-
 def drain(flows: Sequence[Flow], warehouse: Warehouse) -> None:
     """Process everything that has arrived, then stop."""
     for flow in flows:
@@ -78,6 +80,7 @@ def replay(archive: DataFrame, order: str, job: StreamingJob, warehouse: Warehou
     flows = job(watch_folder(spark, inbox, archive.schema), warehouse)
     lowest, highest = archive.agg(F.min(order), F.max(order)).first()
     if lowest is None:
+        drain(flows, warehouse)
         return
     width = (highest - lowest) // deliveries + 1
     for start in range(lowest, highest + 1, width):

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from txlake.functions.columns import named
 from txlake.operators.joins import Size, row_bytes
@@ -26,10 +26,11 @@ class ConstraintError(ValueError):
 
 @dataclass(frozen=True)
 class Offer:
-    """What is known about the rows of a write: the size of their keys, and their partitions."""
+    """What is known about the rows of a write: the size of their keys, their partitions and their id ranges."""
 
     keys: Size
     partitions: list[date]
+    ranges: dict[str, list[int]]
 
     @property
     def row_count(self) -> int:
@@ -55,10 +56,13 @@ def inspect(spec: TableSpec, rows: DataFrame, key: Sequence[str], unique: bool)
     measured = spec.project(rows).select(*key, *named(_folder=folder, **measures))
     if unique and key:
         measured = measured.groupBy(*key).agg(F.max("_folder").alias("_folder"), *sums)
+    numeric = [name for name in key if spec.schema[name].dataType == LongType()]
+    ranges = [F.array(F.min(name), F.max(name)).alias(name) for name in numeric]
     found = measured.agg(
-        F.collect_set("_folder").alias("_folders"), F.expr(f"count_if(_rows > 1) AS {UNIQUE_KEY}"), *sums
+        F.collect_set("_folder").alias("_folders"), F.expr(f"count_if(_rows > 1) AS {UNIQUE_KEY}"), *sums, *ranges
     ).first()
     broken = {name: found[name] for name in (*violations, UNIQUE_KEY) if found[name]}
     if broken:
         raise ConstraintError(spec.name, broken)
-    return Offer(Size(found["_rows"], found["_key_bytes"]), sorted(found["_folders"]))
+    size = Size(found["_rows"], found["_key_bytes"])
+    return Offer(size, sorted(found["_folders"]), {name: found[name] for name in numeric})

@@ -2,28 +2,28 @@
 
 import hashlib
 import secrets
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from txlake.functions.dates import number_for
 from txlake.functions.text import sql_string
-from txlake.sources.files import StoragePath
-from txlake.warehouse.constraints import Offer
+from txlake.sources.files import StoragePath, watch_folder
 from txlake.warehouse.specs import TableSpec
 
 # Hadoop's committer publishes all finished tasks that it finds under this number, which Spark leaves at 0.
 # Each write takes its own, or a retry would also publish the files that a killed write left behind.
 _COMMIT_ATTEMPT = "mapreduce.job.application.attempt.id"
 
-# A write of up to this many rows spends its time on creating files, and gets at most this many tasks.
-_SMALL_WRITE_ROWS = 250_000
-_SMALL_WRITE_TASKS = 64
+_MAX_FOLDER_TASKS = 64
 
 
 def by_folder(rows: DataFrame, column: str) -> DataFrame:
-    """Spread a small write's folders over the cores. Adaptive execution would leave one task to create them all."""
-    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, _SMALL_WRITE_TASKS), column)
+    """Spread folders of a few rows each over the cores. Adaptive execution would leave one task to create them all."""
+    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_FOLDER_TASKS), column)
 
 
 class Folder:
@@ -46,20 +46,36 @@ class Folder:
         return self._scan().select(*self.spec.schema.names) if self.has_data() else self.spec.no_rows(self.spark)
 
     def read_stream(self) -> DataFrame:
-        """The rows of an append-only table as a stream, each exactly once."""
+        """The rows of every file that is or will be there. A row comes again if its partition is rewritten."""
         StoragePath(self.spark, self.path).make_folder()
-        return self.spark.readStream.schema(self._file_schema).parquet(self.path)
+        return watch_folder(self.spark, self.path, self._file_schema)
 
     def align(self, rows: DataFrame) -> DataFrame:
         """Prepare rows for a join with the table on its key."""
         return rows
 
-    def distribute(self, rows: DataFrame, offer: Offer) -> DataFrame:
+    def distribute(self, rows: DataFrame) -> DataFrame:
         """Spread rows over writing tasks, so that a busy date gets many and no date gets needless files."""
-        if len(offer.partitions) > 1 and offer.row_count <= _SMALL_WRITE_ROWS:
-            return by_folder(rows, self.spec.partition.name)
         return rows.hint("rebalance", *self.spec.folder_columns)
 
+    def file_totals(self) -> dict[date, tuple[int, int]]:
+        """The number of data files in each partition and their bytes, without opening any."""
+        if not self.has_data():
+            return {}
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.path)
+        totals = files.groupBy(F.regexp_extract("path", "=([^=/]+)/[^/]+$", 1)).agg(F.count("*"), F.sum("length"))
+        return {date.fromisoformat(partition): (count, size) for partition, count, size in totals.collect()}
+
+    def files_needed(self, size: int, file_bytes: int) -> int:
+        """The files that a partition of this size should have."""
+        return -(-size // file_bytes)
+
+    def into_files(self, rows: DataFrame, counts: Mapping[date, int]) -> DataFrame:
+        """Spread rows over writing tasks so that no partition gets more files than its count."""
+        column = self.spec.partition.name
+        file = F.pmod(F.xxhash64(*self.spec.schema.names), number_for(column, counts))
+        return rows.repartition(sum(counts.values()), column, file)
+
     def save(self, rows: DataFrame, overwrite: bool) -> None:
         """Add files, or replace exactly the partitions that the rows fall in.
 
@@ -101,7 +117,15 @@ class BucketedFolder(Folder):
         """Partition rows like the buckets. If they had more partitions, Spark would shuffle the table to match."""
         return rows.repartition(self.buckets, *self.spec.key)
 
-    def distribute(self, rows: DataFrame, offer: Offer) -> DataFrame:
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        """Give each bucket one task."""
+        return self.align(rows)
+
+    def files_needed(self, size: int, file_bytes: int) -> int:
+        """One for each bucket, whatever their size."""
+        return self.buckets
+
+    def into_files(self, rows: DataFrame, counts: Mapping[date, int]) -> DataFrame:
         """Give each bucket one task."""
         return self.align(rows)
 

@@ -39,6 +39,7 @@ class TableSpec:
         serial: A column that numbers new rows upwards, with gaps, unless they bring it along.
         partition: How rows are spread over folders.
         sort_by: The order inside files, which lets Parquet statistics skip what a read does not need.
+        key_filter: The table with a Bloom filter of the keys, which every write extends once it has been built.
     """
 
     name: str
@@ -48,6 +49,7 @@ class TableSpec:
     serial: str | None = None
     partition: Partition | None = None
     sort_by: tuple[str, ...] = ()
+    key_filter: "TableSpec | None" = None
 
     @property
     def folder_columns(self) -> list[str]:
@@ -97,24 +99,32 @@ BRONZE = TableSpec(
     partition=Partition.by("run_date"),
 )
 
+_RECEIVED_MONTH = Partition("received_month", "received_at", lambda instant: month_start(utc_date(instant)))
+
 PAYLOAD_RECEIPTS = TableSpec(
     "payload_receipts",
-    required(payload_id=LONG, status=TEXT) + optional(run_date=DATE) + required(landed_count=LONG),
+    required(payload_id=LONG, status=TEXT) + optional(run_date=DATE) + required(landed_count=LONG, received_at=INSTANT),
     key=("payload_id",),
+    partition=_RECEIVED_MONTH,
 )
 
-DEAD_LETTERS = TableSpec("dead_letters", schemas.PAYLOADS.fields + required(status=TEXT), key=("payload_id",))
+DEAD_LETTERS = TableSpec(
+    "dead_letters", schemas.PAYLOADS.fields + required(status=TEXT), key=("payload_id",), partition=_RECEIVED_MONTH
+)
 
 # Silver: validated transactions, the rows that failed, and the rows that look suspicious.
 
+ID_FILTER = TableSpec("id_filter", required(block=LONG, blocks=LONG, words=ArrayType(LONG)), sort_by=("block",))
+
 TRANSACTIONS = TableSpec(
     "raw_transactions",
-    # The two extra columns say which batch and delivery a row came from. Imported history has neither.
-    schemas.TRANSACTIONS.fields + optional(run_date=DATE, arrival_seq=LONG),
+    # The extra columns name a row's batch and delivery, and the daily run that stored it, if one did.
+    schemas.TRANSACTIONS.fields + optional(run_date=DATE, arrival_seq=LONG, channel=TEXT, run_no=LONG),
     key=("tx_id",),
     checks={"amount_positive": "amount > 0"},
     partition=Partition.by("tx_date"),
     sort_by=("category", "user_id"),
+    key_filter=ID_FILTER,
 )
 
 QUARANTINE = TableSpec(
@@ -163,8 +173,10 @@ RUN_LOG = TableSpec(
     "run_log",
     required(run_date=DATE, status=TEXT, read_count=LONG, passed_count=LONG, rejected_count=LONG)
     + required(inserted_count=LONG, flagged_count=LONG, upserted_count=LONG)
-    + optional(alert_status=TEXT),
-    key=("run_date",),
+    + optional(alert_status=TEXT)
+    # A row describes the last finished run of its date through one channel. Runs are numbered from 1.
+    + required(channel=TEXT, run_no=LONG),
+    key=("run_date", "channel"),
     partition=Partition("run_month", "run_date", month_start),
     sort_by=("run_date",),
 )
@@ -178,11 +190,16 @@ USER_SKETCHES = TableSpec(
     partition=Partition("tx_month", "tx_date", month_start),
 )
 
-ID_FILTER = TableSpec("id_filter", required(block=LONG, blocks=LONG, words=ArrayType(LONG)), sort_by=("block",))
-
 # What the streaming jobs keep and publish.
 
-COUNTED_PAYMENTS = TableSpec("counted_payments", required(tx_id=TEXT, user_id=LONG, amount=AMOUNT), key=("tx_id",))
+COUNTED_PAYMENTS = TableSpec(
+    "counted_payments",
+    required(tx_id=TEXT, user_id=LONG, amount=AMOUNT, received_at=INSTANT),
+    key=("tx_id",),
+    partition=_RECEIVED_MONTH,
+)
+
+CONTENDERS = TableSpec("leaderboard_contenders", required(user_id=LONG, total_spent=TOTAL, tx_count=LONG, floor=TOTAL))
 
 LEADERBOARD = TableSpec(
     "spender_leaderboard",
@@ -216,23 +233,23 @@ RUNNING_OUTLIERS = TableSpec(
     partition=Partition.by("run_date"),
 )
 
-PAYMENT_TIMES = TableSpec(
-    "payment_times",
-    required(arrival_seq=LONG, received_at=INSTANT, user_id=LONG, amount=AMOUNT),
-    key=("received_at", "arrival_seq"),
-    partition=Partition("day", "received_at", utc_date),
-)
+_SPAN = required(user_id=LONG, started_at=INSTANT, ended_at=INSTANT, tx_count=LONG, total_amount=TOTAL, batch_id=LONG)
 
-BURST_PARTS = TableSpec(
-    "burst_parts",
-    required(user_id=LONG, started_at=INSTANT, ended_at=INSTANT, tx_count=LONG, total_amount=TOTAL),
+PAYMENT_SLOTS = TableSpec(
+    "payment_slots",
+    _SPAN,
+    key=("started_at", "user_id", "batch_id"),
     partition=Partition("day", "started_at", utc_date),
+    sort_by=("user_id",),
 )
 
+BURST_PARTS = TableSpec("burst_parts", _SPAN, key=PAYMENT_SLOTS.key, partition=PAYMENT_SLOTS.partition)
+
 LAYER_TABLES = (TRANSACTIONS, ANOMALIES, DAILY_SUMMARY, DQ_RUN_LOG)
 
 ALL_TABLES = (
     *LAYER_TABLES,
     *(BRONZE, PAYLOAD_RECEIPTS, DEAD_LETTERS, QUARANTINE, BRONZE_QUARANTINE, RUN_LOG, USER_SKETCHES, ID_FILTER),
-    *(COUNTED_PAYMENTS, LEADERBOARD, QUALITY_WINDOWS, SCORED_OUTLIERS, RUNNING_OUTLIERS, PAYMENT_TIMES, BURST_PARTS),
+    *(COUNTED_PAYMENTS, CONTENDERS, LEADERBOARD, QUALITY_WINDOWS, SCORED_OUTLIERS, RUNNING_OUTLIERS),
+    *(PAYMENT_SLOTS, BURST_PARTS),
 )

@@ -2,7 +2,6 @@
 
 from pyspark.sql import SparkSession
 
-from txlake.sources.files import StoragePath
 from txlake.warehouse import specs
 from txlake.warehouse.specs import TableSpec
 from txlake.warehouse.table import Table
@@ -43,7 +42,3 @@ class Warehouse:
     def checkpoint_path(self, stream: str) -> str:
         """Where a stream keeps its progress: with the tables, so that the two stay in step."""
         return f"{self.location}/checkpoints/{stream}"
-
-    def has_checkpoint(self, stream: str) -> bool:
-        """Whether a stream has been started before."""
-        return StoragePath(self.spark, self.checkpoint_path(stream)).exists()

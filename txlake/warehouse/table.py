@@ -3,19 +3,23 @@
 import json
 import logging
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from datetime import date
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from txlake.functions.dates import is_among
+from txlake.operators import bloom
 from txlake.operators.joins import KeySet
 from txlake.operators.ordering import first_per_key
-from txlake.sources.files import StoragePath
+from txlake.sources.files import StoragePath, watch_folder
 from txlake.warehouse.constraints import UNIQUE_KEY, ConstraintError, Offer, inspect
 from txlake.warehouse.folders import BucketedFolder, Folder
 from txlake.warehouse.specs import TableSpec
+from txlake.warehouse.swaps import Swaps
 
 log = logging.getLogger(__name__)
 
@@ -68,15 +72,29 @@ class Table:
 
     def read_written(self) -> DataFrame:
         """The rows that were written to the table, without the history that it was created on."""
-        return self._folder.read()
+        return self._swaps.read()
 
-    def read_stream(self) -> DataFrame:
-        """The written rows of an append-only table as a stream."""
-        return self._folder.read_stream()
+    def taken_keys(self) -> DataFrame:
+        """The keys of all rows, stored or retired."""
+        return self.read().select(*self.spec.key).union(self._retired.read())
+
+    def follow_keys(self, *columns: str) -> DataFrame:
+        """A stream of every key that is or will be taken, at least once, with some columns of its row.
+
+        These are null for a retired row.
+        """
+        streams = [self._folder.read_stream(), self._retired.read_stream()]
+        if self._history:
+            streams.append(watch_folder(self.spark, self._history, self.spec.schema))
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams).select(*self.spec.key, *columns)
+
+    def file_counts(self) -> dict[date, int]:
+        """The number of data files in each partition."""
+        return {partition: count for partition, (count, _) in self._folder.file_totals().items()}
 
     def absent(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key is not stored."""
-        return self._without(rows, self._stored_parts(), list(self.spec.key))
+        """The rows whose key is not taken."""
+        return self._without(rows, self._stored_parts(self.spec.key), list(self.spec.key))
 
     def append(self, rows: DataFrame) -> int:
         """Add all the rows, or none if one of them repeats a key. Returns the number added."""
@@ -106,15 +124,29 @@ class Table:
         log.info("%s: inserted %d of %d offered rows", self.spec.name, inserted, offer.row_count)
         return LoadCounts(offer.row_count, inserted, offer.partitions)
 
+    def insert_new(self, rows: DataFrame, maybe_stored: bool = False) -> LoadCounts:
+        """Insert rows whose keys are known to be distinct and new, without reading the table.
+
+        With ``maybe_stored``, as when a write is tried again, the keys are looked up after all.
+        """
+        if maybe_stored:
+            return self.insert_absent(rows)
+        offer = inspect(self.spec, rows, self.spec.key, unique=False)
+        return LoadCounts(offer.row_count, self._write(rows, offer) if offer.row_count else 0, offer.partitions)
+
     def upsert(self, rows: DataFrame) -> int:
-        """Insert or replace rows by key, rewriting only their partitions. Other rows survive."""
+        """Insert or replace rows by key, rewriting only their partitions. Other rows survive, even a crash."""
         key = list(self.spec.key)
         if self._history or not self._fixes_partition(key):
             raise ValueError(f"{self.spec.name} is append-only")
         offer = inspect(self.spec, rows, key, unique=True)
-        if offer.row_count:
-            touched = self.read().filter(is_among(self.spec.partition.name, offer.partitions))
-            self._write(rows, offer, kept=touched.join(rows.select(*key), key, "left_anti"), overwrite=True)
+        self._swaps.complete()
+        if set(offer.partitions) & set(self._folder.partitions()):
+            kept = self._read_partitions(offer.partitions).join(rows.select(*key), key, "left_anti")
+            content = self._folder.distribute(self.spec.project(rows).unionByName(kept))
+            self._swaps.swap(self._numbered(content, rows), offer.partitions)
+        elif offer.row_count:
+            self._write(rows, offer, overwrite=True)
         log.info("%s: upserted %d rows", self.spec.name, offer.row_count)
         return offer.row_count
 
@@ -134,6 +166,55 @@ class Table:
             self._define(None, self._buckets)
         return written
 
+    def retire(self, rows: DataFrame, whole_partitions: bool = False) -> int:
+        """Remove stored rows but keep their keys taken, and return their number.
+
+        If they are known to be ``whole_partitions``, no join is needed to find what stays.
+        """
+        if self._history:
+            raise ValueError(f"{self.spec.name} shares its history, which cannot be changed")
+        self._swaps.complete()
+        key = list(self.spec.key)
+        offer = inspect(replace(self.spec, checks={}), rows, key, unique=False)
+        if offer.row_count:
+            self._retired.save(self._retired.distribute(rows.select(*key)), overwrite=False)
+            staying = self._read_partitions(offer.partitions).join(rows.select(*key), key, "left_anti")
+            self._swaps.swap(self.spec.no_rows(self.spark) if whole_partitions else staying, offer.partitions)
+        return offer.row_count
+
+    def compact(self, before: date, file_bytes: int) -> list[date]:
+        """Rewrite the partitions before a date that have more files than their size calls for, and name them.
+
+        Raises:
+            OSError: If the rewritten rows are not the old ones. Nothing is lost then.
+        """
+        self._swaps.complete()
+        needed = {
+            partition: self._folder.files_needed(size, file_bytes)
+            for partition, (count, size) in sorted(self._folder.file_totals().items())
+            if partition < before and count > self._folder.files_needed(size, file_bytes)
+        }
+        if needed:
+            rows = self._read_partitions(list(needed))
+            expected = _checksum(rows)
+
+            def verify(rewritten: DataFrame) -> None:
+                if _checksum(rewritten) != expected:
+                    raise OSError(f"compacting {self.spec.name} would change its rows")
+
+            self._swaps.swap(rows, list(needed), partial(self._folder.into_files, counts=needed), verify)
+        return list(needed)
+
+    @property
+    def _swaps(self) -> Swaps:
+        return Swaps(self._folder)
+
+    @property
+    def _retired(self) -> Folder:
+        """The keys of removed rows. A retry may repeat some."""
+        keys = TableSpec(f"retired {self.spec.name}", [self.spec.schema[name] for name in self.spec.key])
+        return Folder(self.spark, keys, f"{self.path}.retired")
+
     @property
     def _folder(self) -> Folder:
         if self._buckets:
@@ -145,17 +226,27 @@ class Table:
         self._definition.write_text(json.dumps(definition))
         self._history, self._buckets = history, buckets
 
-    def _stored_parts(self) -> list[DataFrame]:
-        """The history and the written rows, kept apart because a union would hide the buckets."""
-        history = [self.read_history()] if self._history else []
-        return history + ([self.read_written()] if self._folder.has_data() else [])
+    def _read_partitions(self, partitions: Sequence[date]) -> DataFrame:
+        return self.read().filter(is_among(self.spec.partition.name, partitions))
+
+    def _stored_parts(self, key: Sequence[str]) -> list[DataFrame]:
+        """The history, the written rows and the retired keys, kept apart because a union would hide the buckets."""
+        parts = [self.read_history()] if self._history else []
+        if self._swaps.has_rows():
+            parts.append(self.read_written())
+        if tuple(key) == self.spec.key and self._retired.has_data():
+            parts.append(self.spec.project(self._retired.read()))
+        return parts
 
     def _fixes_partition(self, key: Sequence[str]) -> bool:
         return self.spec.partition is not None and self.spec.partition.source in key
 
     def _stored_keys(self, rows: DataFrame, key: list[str], offer: Offer) -> list[DataFrame]:
         """The stored keys that the rows might repeat."""
-        parts = self._stored_parts()
+        parts = self._stored_parts(key)
+        # Senders number upwards, so the files' statistics rule most of them out.
+        for name, bounds in offer.ranges.items():
+            parts = [part.filter(F.col(name).between(*bounds)) for part in parts]
         if self._fixes_partition(key):
             parts = [part.filter(is_among(self.spec.partition.name, offer.partitions)) for part in parts]
         offered = KeySet(self.spec.project(rows).select(*key), offer.keys)
@@ -173,18 +264,34 @@ class Table:
             rows = rows.join(marked, key, "left").filter("_stored IS NULL").drop("_stored")
         return rows
 
-    def _write(self, rows: DataFrame, offer: Offer, kept: DataFrame | None = None, overwrite: bool = False) -> int:
-        """Write new rows, along with stored rows to be ``kept``, and count them.
+    def _write(self, rows: DataFrame, offer: Offer, overwrite: bool = False) -> int:
+        """Write rows and count them.
 
         Numbering and counting come after the last shuffle. There each task is committed once,
         so neither is upset when lost work is run again.
         """
-        serial = self.spec.serial
-        content = self.spec.project(rows)
-        content = self._folder.distribute(content if kept is None else content.unionByName(kept), offer)
-        if serial and serial not in rows.columns:
-            last = self.read().agg(F.max(serial)).first()[0] or 0
-            content = content.withColumn(serial, F.coalesce(serial, F.monotonically_increasing_id() + last + 1))
-        written = Observation()
+        self._swaps.complete()
+        self._extend_key_filter(rows)
+        content, written = self._numbered(self._folder.distribute(self.spec.project(rows)), rows), Observation()
         self._folder.save(content.observe(written, F.count("*").alias("rows")), overwrite)
         return written.get["rows"]
+
+    def _numbered(self, content: DataFrame, offered: DataFrame) -> DataFrame:
+        serial = self.spec.serial
+        if not serial or serial in offered.columns:
+            return content
+        last = max((part.agg(F.max(serial)).first()[0] or 0 for part in self._stored_parts([serial])), default=0)
+        return content.withColumn(serial, F.coalesce(serial, F.monotonically_increasing_id() + last + 1))
+
+    def _extend_key_filter(self, rows: DataFrame) -> None:
+        """If a filter of the keys has been built, add the new ones, and do so first: it must never deny a stored key."""
+        if spec := self.spec.key_filter:
+            stored = Folder(self.spark, spec, f"{self.path.rpartition('/')[0]}/{spec.name}")
+            if stored.has_data() and (blocks := bloom.stored_size(stored.read())):
+                stored.save(bloom.build_stored(rows, self.spec.key, blocks), overwrite=False)
+
+
+def _checksum(rows: DataFrame) -> tuple:
+    """The number of rows, and a sum of their hashes that tells nulls from empty text and ignores order."""
+    hashed = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    return tuple(rows.agg(F.count("*"), F.sum(hashed.cast("decimal(20)"))).first())
