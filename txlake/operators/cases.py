@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txlake.functions.columns import named, or_zero
-from txlake.functions.dates import by_day
+from txlake.functions.dates import by_day, utc_date
 from txlake.functions.money import TOTAL
 from txlake.functions.text import is_filled
 from txlake.operators.joins import KeySet, Lookup, attach_all, broadcast_if_small, ids_of
@@ -36,6 +36,55 @@ def first_detections(anomalies: DataFrame, transactions: DataFrame) -> DataFrame
     )
 
 
+def review_backlog(anomalies: DataFrame, reviews: DataFrame) -> DataFrame:
+    """For each day on which a case opens or closes: those cases, and the number, money and age of the open ones.
+
+    A case is a logged transaction. It opens with its first detection and closes with its first
+    verdict, though not before it has opened. Cases are first counted by their two dates, so every
+    window spans the calendar and not the log.
+    """
+    opened = first_per_key(anomalies.select("tx_id", "detected_at", "id", "amount"), ["tx_id"], ["detected_at", "id"])
+    decided = reviews.filter("is_fraud IS NOT NULL").groupBy("tx_id")
+    verdicts = decided.agg(*named(decided_at=F.min("reviewed_at"), is_fraud=F.bool_or("is_fraud")))
+    closed_at = F.when(F.isnotnull("decided_at"), F.greatest("decided_at", "detected_at"))
+    cohorts = checkpoint(
+        opened.join(verdicts, "tx_id", "left")
+        .groupBy(*named(opened=utc_date("detected_at"), closed=utc_date(closed_at)))
+        .agg(*named(cases=F.count("*"), confirmed=F.count_if("is_fraud"), amount=F.sum("amount")))
+    )
+    # An opening day is the oldest with an open case from when all earlier cases are closed.
+    earlier = Window.orderBy("opened").rowsBetween(Window.unboundedPreceding, -1)
+    oldest = (
+        cohorts.groupBy("opened")
+        .agg(*named(last_closed=F.max("closed"), stays_open=F.bool_or(F.isnull("closed"))))
+        .withColumns({"cleared": F.max("last_closed").over(earlier), "never": F.bool_or("stays_open").over(earlier)})
+        .filter("never IS NOT TRUE")
+        .selectExpr("greatest(opened, cleared) AS backlog_date", "opened AS oldest")
+    )
+    movements = cohorts.selectExpr(
+        "stack(2, opened, cases, 0L, 0L, amount, closed, 0L, cases, confirmed, -amount)"
+        " AS (backlog_date, opened_count, closed_count, confirmed_count, change)"
+    )
+    counts = ("opened_count", "closed_count", "confirmed_count")
+    days = (
+        movements.dropna(subset="backlog_date")
+        .unionByName(oldest, allowMissingColumns=True)
+        .groupBy("backlog_date")
+        .agg(*(F.sum(name).alias(name) for name in (*counts, "change")), F.max("oldest").alias("oldest"))
+    )
+    so_far = Window.orderBy("backlog_date")
+    open_count = F.sum(F.expr("opened_count - closed_count")).over(so_far)
+    return days.select(
+        "backlog_date",
+        *counts,
+        *named(
+            open_count=open_count,
+            open_amount=F.sum("change").over(so_far).cast(TOTAL),
+            oldest_open_days=F.when(open_count > 0, F.datediff("backlog_date", F.max("oldest").over(so_far))),
+        ),
+    )
+
+
 def with_flags(transactions: DataFrame, anomalies: DataFrame) -> DataFrame:
     """Every transaction with ``is_flagged``: whether it is in the log, however often."""
     logged = broadcast_if_small(anomalies.select("tx_id").distinct().withColumn("is_flagged", F.lit(True)))

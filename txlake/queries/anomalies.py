@@ -40,13 +40,16 @@ ZSCORE_FILTER_SQL = f"""
 
 
 def anomalies_stats_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's outliers as they are shown to people: with their category's average and their z-score."""
-    return outliers.outlier_listing(outliers.daily_outliers(read_transactions(spark, data_dir)), "tx_date")
+    """Each day's outliers with their category's unrounded mean and their z-score at two places."""
+    flagged = outliers.daily_outliers(read_transactions(spark, data_dir))
+    return flagged.selectExpr(
+        "tx_id", "user_id", "amount", "category", "tx_date", "cat_avg", "round(z_score, 2) AS z_score"
+    )
 
 
 ANOMALIES_STATS_JOIN_SQL = f"""
-    SELECT tx_id, user_id, amount, category, tx_date, category_avg, round(z, 2) AS z_score
-    FROM {sql.SCORED_DAYS} WHERE is_outlier
+    SELECT tx_id, user_id, amount, category, tx_date, cat_avg, round(z, 2) AS z_score
+    FROM {sql.SCORED_DAYS} JOIN ({CATEGORY_STATS_SQL}) USING (tx_date, category) WHERE is_outlier
 """
 
 
@@ -224,6 +227,32 @@ ANOMALY_CASE_CONTEXT_SQL = """
 """
 
 
+def anomaly_review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow logged anomalies to the analysts' verdicts: cases opened and closed each day, and those still waiting."""
+    return cases.review_backlog(read_table(spark, data_dir, "anomalies"), read_table(spark, data_dir, "tx_reviews"))
+
+
+ANOMALY_REVIEW_BACKLOG_SQL = """
+    WITH verdicts AS (
+        SELECT tx_id, timezone('UTC', min(reviewed_at))::DATE AS decided, bool_or(is_fraud) AS confirmed
+        FROM tx_reviews WHERE is_fraud IS NOT NULL GROUP BY tx_id),
+    cases AS (
+        SELECT amount, confirmed, timezone('UTC', detected_at)::DATE AS opened,
+               if(decided < opened, opened, decided) AS closed
+        FROM anomalies LEFT JOIN verdicts USING (tx_id)
+        QUALIFY row_number() OVER (PARTITION BY tx_id ORDER BY detected_at, id) = 1),
+    days AS (SELECT opened AS backlog_date FROM cases UNION SELECT closed FROM cases WHERE closed IS NOT NULL)
+    SELECT backlog_date, count(*) FILTER (opened = backlog_date) AS opened_count,
+           count(*) FILTER (closed = backlog_date) AS closed_count,
+           count(*) FILTER (closed = backlog_date AND confirmed) AS confirmed_count,
+           count(*) FILTER (is_open) AS open_count,
+           coalesce(sum(amount) FILTER (is_open), 0)::DECIMAL(22, 2) AS open_amount,
+           (backlog_date - min(opened) FILTER (is_open))::INTEGER AS oldest_open_days
+    FROM (SELECT *, closed IS NULL OR closed > backlog_date AS is_open FROM days JOIN cases ON opened <= backlog_date)
+    GROUP BY backlog_date
+"""
+
+
 def anomaly_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group flagged users into rings, linked by flagged payments at the same merchant on the same day."""
     return graphs.anomaly_rings(read_table(spark, data_dir, "anomalies"), read_transactions(spark, data_dir))

@@ -1,11 +1,15 @@
 """Users and merchants."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from txlake.operators import merchants, names, users
+from txlake.operators import merchants, names, statements, users
 from txlake.queries import sql
 from txlake.sources.snapshot import read_transactions
 
+STATEMENT_FIRST, STATEMENT_LAST = date(2024, 1, 15), date(2024, 2, 14)
+
 
 def user_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's total spend and number of payments."""
@@ -47,6 +51,27 @@ USER_SPEND_PROFILE_SQL = f"""
 """
 
 
+def user_statement(
+    spark: SparkSession,
+    data_dir: str,
+    first: date = STATEMENT_FIRST,
+    last: date = STATEMENT_LAST,
+    user_id: int | None = None,
+    category: str | None = None,
+) -> DataFrame:
+    """Itemised statements with running totals over a range of dates, for everyone or for one user or category."""
+    payments = statements.payments_between(read_transactions(spark, data_dir), first, last, user_id, category)
+    return statements.statement_lines(payments)
+
+
+USER_STATEMENT_SQL = f"""
+    SELECT tx_id, user_id, row_number() OVER so_far AS line_no, tx_date, merchant, category, currency, amount,
+           (sum(amount) OVER so_far)::DECIMAL(22, 2) AS running_total
+    FROM raw_transactions WHERE tx_date BETWEEN '{STATEMENT_FIRST}' AND '{STATEMENT_LAST}'
+    WINDOW so_far AS (PARTITION BY user_id ORDER BY tx_date, ingested_at, tx_id)
+"""
+
+
 def user_rolling_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's daily, trailing and cumulative spend, for limit monitoring."""
     return users.rolling_spend(read_transactions(spark, data_dir))
