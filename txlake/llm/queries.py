@@ -98,10 +98,10 @@ WITH split AS (
         list_filter(string_split(whole, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ),
+placed AS (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM split),
 windows AS (
-    SELECT doc_id, unnest(list_transform(range(1, len(words) - 3), lambda i: {{place: i, five: words[i:i + 4]}}),
-        recursive := true)
-    FROM split
+    SELECT doc_id, place, word || {" || ".join(f"' ' || lead(word, {step}) OVER onwards" for step in range(1, 5))} AS five
+    FROM placed WINDOW onwards AS (PARTITION BY doc_id ORDER BY place) QUALIFY five IS NOT NULL
 ),
 repeated AS (SELECT doc_id, place FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, five) > 1),
 covered AS (SELECT doc_id, count(DISTINCT place + step) AS n FROM repeated, range(5) AS steps(step) GROUP BY doc_id)

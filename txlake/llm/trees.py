@@ -8,7 +8,7 @@ import numpy as np
 
 @dataclass(frozen=True)
 class Boosting:
-    """How the trees are grown."""
+    """How the trees are grown. Each sees a random ``feature_share``, so that no verdict rests on one feature."""
 
     trees: int = 60
     depth: int = 4
@@ -16,6 +16,8 @@ class Boosting:
     bins: int = 64
     l2: float = 1.0
     min_leaf_rows: int = 3
+    feature_share: float = 0.4
+    seed: int = 0
 
 
 @dataclass(frozen=True)
@@ -75,8 +77,11 @@ class _Grower:
         self._cuts = [_cuts(column, boosting.bins) for column in features.T]
         self._bins = np.array([np.searchsorted(*pair) for pair in zip(self._cuts, features.T, strict=True)])
         self._margins = np.full(len(features), bias)
+        self._random, self._is_seen = np.random.default_rng(boosting.seed), np.ones_like(self._directions, bool)
 
     def add_tree(self, labels: np.ndarray) -> int:
+        count = len(self._is_seen)
+        self._is_seen = self._random.permutation(count)[:, None] < self._boosting.feature_share * count
         likelihood = sigmoid(self._margins)
         moments = np.array([labels - likelihood, likelihood * (1 - likelihood), np.ones(len(labels))])
         return self._grow(np.arange(len(labels)), moments, self._boosting.depth, (-np.inf, np.inf))
@@ -107,7 +112,7 @@ class _Grower:
         right = whole - left
         (left_step, left_gain), (right_step, right_gain) = self._best_step(left, bounds), self._best_step(right, bounds)
         allowed = np.minimum(left[2], right[2]) >= self._boosting.min_leaf_rows
-        allowed &= self._directions * (right_step - left_step) >= 0
+        allowed &= self._is_seen & (self._directions * (right_step - left_step) >= 0)
         gains = np.where(allowed, left_gain + right_gain - self._best_step(whole, bounds)[1], 0)
         best = np.unravel_index(gains.argmax(), gains.shape)
         return (*best, (left_step[best] + right_step[best]) / 2) if gains[best] > 1e-6 else None
@@ -120,9 +125,9 @@ class _Grower:
 
 
 def _cuts(column: np.ndarray, bins: int) -> np.ndarray:
-    """Thresholds at the column's quantiles, each halfway to the next larger value."""
-    distinct = np.unique(column)
-    quantiles = np.quantile(column, np.linspace(0, 1, bins - 1, endpoint=False), method="lower")
-    places = np.unique(np.searchsorted(distinct, quantiles))
+    """Thresholds halfway between neighbouring values: at quantiles, and in the widest gaps, where classes part."""
+    distinct, gaps = np.unique(column), bins // 8
+    quantiles = np.quantile(column, np.linspace(0, 1, bins - gaps - 1, endpoint=False), method="lower")
+    places = np.union1d(np.searchsorted(distinct, quantiles), np.argsort(-np.diff(distinct), kind="stable")[:gaps])
     places = places[places < len(distinct) - 1]
     return (distinct[places] + distinct[places + 1]) / 2
