@@ -122,4 +122,4 @@ def collate(assigned: DataFrame, pad_id: int) -> DataFrame:
 
 
 def _of_bucket(values: Sequence[int]) -> Column:
-    return F.array(*(F.lit(int(value)) for value in values)).cast("array<long>")[F.col("bucket")]
+    return F.get(F.array(*(F.lit(int(value)) for value in values)).cast("array<long>"), "bucket")
