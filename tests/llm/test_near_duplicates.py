@@ -7,7 +7,15 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, documents, edited, folded_words, prose, smallest_reachable, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    edited,
+    folded_words,
+    prose,
+    smallest_reachable,
+    with_clashing_columns,
+)
 from tests.rows import values
 from txlake.llm import queries
 from txlake.llm.arrays import Lists
@@ -52,13 +60,16 @@ def hard_corpus() -> list[str | None]:
 
 def test_sketches_merge_and_do_not_depend_on_their_batch():
     elements = np.random.default_rng(0).integers(0, 2**64, 5000, np.uint64)
-    first, second, union, single, empty = sketches(elements[:3000], elements[2000:], elements, elements[:1], elements[:0])
+    sets = (elements[:3000], elements[2000:], elements, elements[:1], elements[:0])
+    first, second, union, single, empty = sketches(*sets)
     assert (merge(first, second) == union).all()
     assert (sketches(elements[:1])[0] == single).all()
     assert (merge(single, empty) == single).all()
 
 
-@pytest.mark.parametrize(("common", "only_first", "only_second"), [(17, 1, 2), (850, 150, 0), (500, 200, 300), (0, 9, 9)])
+@pytest.mark.parametrize(
+    ("common", "only_first", "only_second"), [(17, 1, 2), (850, 150, 0), (500, 200, 300), (0, 9, 9)]
+)
 def test_the_joint_estimate_is_close_and_never_rules_out_the_truth(common, only_first, only_second):
     truth, estimates = common / (common + only_first + only_second), []
     for seed in range(30):

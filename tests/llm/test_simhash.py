@@ -6,7 +6,15 @@ from itertools import combinations
 import pytest
 import xxhash
 
-from tests.llm.corpus import ODD_TEXTS, documents, edited, folded_words, prose, smallest_reachable, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    edited,
+    folded_words,
+    prose,
+    smallest_reachable,
+    with_clashing_columns,
+)
 from tests.rows import plan_of, values
 from txlake.llm.simhash import fingerprint_texts, near_pairs, with_classes
 

@@ -17,6 +17,8 @@ from txlake.llm.html_tree import Page
 from txlake.llm.site_templates import extract_main_text
 from txlake.llm.tables import SCHEMAS
 
+SOUP = '<p> </p> <div> </div> <a> </a> <nav> <article> </article> <li> <br> <h1> x & < "'.split()
+
 
 def text_of(source: str) -> str:
     return Article(Page(source)).text()
@@ -35,11 +37,20 @@ def extracted(spark, pages: list[tuple[str | None, str | None]]) -> list[str]:
         ('<script>x="</p>"</script><style>p{}</style><!-- <p>no --><p title="a>b">1 < 2</p><p>cut <a hr', "1 < 2\ncut"),
         ("<header>Site</header><article><header><h1>Title</h1></header><p>Body<footer>Tags</footer>", "Title\nBody"),
         ("<main><p>Body<form><label>Mail</label><p>Join us</form><aside>More</aside></main><p>Outside", "Body"),
-        ('<div class="has-sidebar"><p>Body</p><div id="userComments"><article>A long, long rant</article></div>', "Body"),
+        (
+            '<div class="has-sidebar"><p>Body</p><div id="userComments"><article>A long, long rant</article></div>',
+            "Body",
+        ),
         ('<p>Body<span class="ad">Buy</span><p hidden>x<p style="display: none">y<div role=dialog>Cookies', "Body"),
         ("<form><div><h1>Title</h1><p>A page that is one big form</div></form>", "Title\nA page that is one big form"),
-        ("<div><a>Home</a> <a>News</a></div><div><p>The story.<p>It <a>goes</a> on.</div><div>Hi</div>", "The story.\nIt goes on."),
-        ("<section><p>A much longer first part.<p>More.</section><section><p>End.</section>", "A much longer first part.\nMore.\nEnd."),
+        (
+            "<div><a>Home</a> <a>News</a></div><div><p>The story.<p>It <a>goes</a> on.</div><div>Hi</div>",
+            "The story.\nIt goes on.",
+        ),
+        (
+            "<section><p>A much longer first part.<p>More.</section><section><p>End.</section>",
+            "A much longer first part.\nMore.\nEnd.",
+        ),
         ("<nav>Only a menu</nav>", ""),
     ],
 )
@@ -48,7 +59,7 @@ def test_markup_alone_gives_the_article(source, expected):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> </a> <nav> <article> </article> <li> <br> <h1> x & < \"".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_trimmed_lines(pieces):
     assert all(line == line.strip() != "" for line in text_of(" ".join(pieces)).splitlines())
 

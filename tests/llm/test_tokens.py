@@ -67,9 +67,10 @@ def test_batches_hold_every_token_once_and_fill_their_budget(spark, tokenizer_pa
     assert [np.concatenate(list(parts)).tolist() for _, parts in plan.groupby("doc_id").ids] == library_ids(texts)
     assert (plan.n_tokens <= plan.padded_length).all() and plan.padded_length.nunique() == 5
 
-    batches = plan.groupby("batch_id").agg(rows=("slot", "size"), bucket=("bucket", "max"), width=("padded_length", "max"))
+    by_batch = plan.groupby("batch_id")
+    batches = by_batch.agg(rows=("slot", "size"), bucket=("bucket", "max"), width=("padded_length", "max"))
     assert list(batches.index) == list(range(len(batches)))
-    assert all(sorted(slots) == list(range(len(slots))) for _, slots in plan.groupby("batch_id").slot)
+    assert all(sorted(slots) == list(range(len(slots))) for _, slots in by_batch.slot)
     assert (batches.rows * batches.width <= 512).all()
     assert (batches.rows == 512 // batches.width)[batches.bucket.duplicated(keep="last")].all()
 

@@ -76,7 +76,8 @@ class PieceModel:
 
     def decode(self, ids: Lists) -> list[str]:
         """The text of each list of ids."""
-        surfaces = self._surfaces.take(np.where(ids.values.astype(np.uint64) < self.no_piece, ids.values, self._unknown))
+        is_known = (ids.values >= 0) & (ids.values < self.no_piece)
+        surfaces = self._surfaces.take(np.where(is_known, ids.values, self._unknown))
         texts = Lists(surfaces.values, ids.sums(surfaces.lengths)).split()
         return [text.tobytes().removeprefix(b" ").decode(errors="replace") for text in texts]
 

@@ -37,7 +37,9 @@ _VERDICT = (
 )
 
 
-def fit_rules(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, boosting: Boosting = Boosting()) -> Forest:
+def fit_rules(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, boosting: Boosting = Boosting()
+) -> Forest:
     """Fit the trees to ``labels`` (``doc_id``, and ``quality`` 0 or 1).
 
     At most ``max_examples`` labels are used, chosen by the hash of their id. Labels with a null or

@@ -48,7 +48,7 @@ def batch_plan(docs: DataFrame) -> DataFrame:
 
 
 def quality_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's pairwise-learned quality ``score`` and ``predicted`` label. ``held_out`` labels are never read."""
+    """Each document's quality ``score`` and ``predicted`` label. ``held_out`` labels are never read."""
     scores = trained_ranking(spark, data_dir).scores
     return scores.select("doc_id", _label_is_held_out().alias("held_out"), "score", "predicted", "strength")
 
@@ -100,8 +100,9 @@ WITH split AS (
 ),
 placed AS (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM split),
 windows AS (
-    SELECT doc_id, place, word || {" || ".join(f"' ' || lead(word, {step}) OVER onwards" for step in range(1, 5))} AS five
-    FROM placed WINDOW onwards AS (PARTITION BY doc_id ORDER BY place) QUALIFY five IS NOT NULL
+    SELECT doc_id, place, list(word) OVER onwards AS five FROM placed
+    WINDOW onwards AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY len(five) = 5
 ),
 repeated AS (SELECT doc_id, place FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, five) > 1),
 covered AS (SELECT doc_id, count(DISTINCT place + step) AS n FROM repeated, range(5) AS steps(step) GROUP BY doc_id)

@@ -150,4 +150,6 @@ def _reply_order(linked: DataFrame, longest: int) -> DataFrame:
         walk = jumped.selectExpr("conversation", "size", "stop", *sums).unionByName(walk.filter(is_at_start))
         distance *= 2
     arrivals = reduce(DataFrame.unionByName, covered, walk).filter("stop.visited = 0")
-    return arrivals.selectExpr("conversation", "stop.message AS number", "entered - 1 AS position", "descent - 1 AS depth")
+    return arrivals.selectExpr(
+        "conversation", "stop.message AS number", "entered - 1 AS position", "descent - 1 AS depth"
+    )
