@@ -5,10 +5,13 @@ supplies only the labelled corpus that the two quality models learn from. All st
 return rows of ``docs`` unchanged, extra columns included, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from txlake.llm import near_duplicates, quality_rules, queries
 from txlake.llm.tables import read_table
+from txlake.session import build_session
 from txlake.sources.scratch import materialize
 
 
@@ -50,3 +53,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a snapshot and write the plan of batches."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--snapshot", required=True, help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the plan, as Parquet")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.snapshot).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
