@@ -11,7 +11,6 @@ from txlake.operators.sketches import screen_ids
 from txlake.plans.maintenance import refresh_id_filter
 from txlake.plans.retention import archive_transactions, compact_transactions
 from txlake.warehouse import Warehouse, specs
-from txlake.warehouse.folders import Folder
 from txlake.warehouse.swaps import Swaps
 
 

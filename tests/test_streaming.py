@@ -33,7 +33,8 @@ class Inbox:
 
     def __init__(self, spark, folder: Path, job, schema=None, max_files=None):
         self.warehouse = Warehouse(spark, str(folder / "warehouse"))
-        self.path, self.job, self.schema, self.max_files = str(folder / "inbox"), job, schema or feed_schema(), max_files
+        self.path, self.job = str(folder / "inbox"), job
+        self.schema, self.max_files = schema or feed_schema(), max_files
 
     def deliver(self, *files) -> None:
         for rows in files:

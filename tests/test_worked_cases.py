@@ -8,7 +8,19 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.metrics import task_totals
-from tests.rows import DAY, amounts, arrow_table, day, frame, instant, money, plan_of, transactions, values, write_snapshot
+from tests.rows import (
+    DAY,
+    amounts,
+    arrow_table,
+    day,
+    frame,
+    instant,
+    money,
+    plan_of,
+    transactions,
+    values,
+    write_snapshot,
+)
 from txlake.operators import graphs, statements
 from txlake.queries import catalogue
 from txlake.session import settings

@@ -122,7 +122,8 @@ QUARANTINE_REPLAY_SQL = f"""
 
 def transaction_archive(spark: SparkSession, data_dir: str, before: date = ARCHIVE_CUTOFF) -> DataFrame:
     """Archive old transactions with their anomalies, load the feed, and return the transactions of both stores."""
-    live, archive = sandbox(spark, data_dir, specs.TRANSACTIONS, specs.ANOMALIES, shared=False), sandbox(spark, data_dir)
+    live = sandbox(spark, data_dir, specs.TRANSACTIONS, specs.ANOMALIES, shared=False)
+    archive = sandbox(spark, data_dir)
     archive_transactions(live, archive, before)
     live.table(specs.TRANSACTIONS).insert_absent(validation.storable_rows(read_feed(spark, data_dir)), ["arrival_seq"])
 

@@ -11,7 +11,7 @@ _ANY_FILE_AGE = "3650000d"
 
 
 def watch_folder(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
-    """The Parquet files that appear in a folder, however old; oldest first and at most ``max_files`` per micro-batch."""
+    """The Parquet files that appear in a folder, however old: oldest first, at most ``max_files`` per micro-batch."""
     if StoragePath(spark, path).is_file():
         # A stream takes a single file only as a pattern.
         path = f"{path[:-1]}[{path[-1]}]"

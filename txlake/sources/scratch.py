@@ -64,7 +64,8 @@ def bucketed(frame: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
     spark, name = frame.sparkSession, f"txlake_bucketed_{uuid.uuid4().hex}"
     path, buckets = new_folder(spark, "bucketed"), int(spark.conf.get("spark.sql.shuffle.partitions"))
     with StoragePath(spark, path).short_lived_folder():
-        frame.repartition(buckets, *keys).write.bucketBy(buckets, *keys).saveAsTable(name, "parquet", path=f"{path}/rows")
+        writer = frame.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+        writer.saveAsTable(name, "parquet", path=f"{path}/rows")
         try:
             yield spark.table(name)
         finally:

@@ -33,6 +33,7 @@ def maintain_leaderboard(
     payments, contenders = warehouse.table(specs.COUNTED_PAYMENTS), warehouse.table(specs.CONTENDERS)
     offered = F.struct("arrival_seq", *(column.name for column in payments.spec.fields))
     offers = validation.storable_rows(feed, policy).select("tx_id", offered.alias("offered"))
+    uncounted = offered_rows(first_sightings(offers, payments.follow_keys(), ["tx_id"]))
     depth = ranks + spare_ranks
 
     def count(batch: DataFrame, batch_id: int) -> None:
@@ -58,6 +59,6 @@ def maintain_leaderboard(
         )
 
     return [
-        Flow("count_payments", offered_rows(first_sightings(offers, payments.follow_keys(), ["tx_id"])), count, "update"),
+        Flow("count_payments", uncounted, count, "update"),
         Flow("maintain_leaderboard", user_spend(payments.follow_keys("user_id", "amount")), refresh, "update"),
     ]

@@ -86,7 +86,8 @@ class Table:
         streams = [self._folder.read_stream(), self._retired.read_stream()]
         if self._history:
             streams.append(watch_folder(self.spark, self._history, self.spec.schema))
-        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams).select(*self.spec.key, *columns)
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams)
+        return rows.select(*self.spec.key, *columns)
 
     def file_counts(self) -> dict[date, int]:
         """The number of data files in each partition."""
@@ -284,7 +285,7 @@ class Table:
         return content.withColumn(serial, F.coalesce(serial, F.monotonically_increasing_id() + last + 1))
 
     def _extend_key_filter(self, rows: DataFrame) -> None:
-        """If a filter of the keys has been built, add the new ones, and do so first: it must never deny a stored key."""
+        """If a filter of the keys has been built, add the new ones first: it must never deny a stored key."""
         if spec := self.spec.key_filter:
             stored = Folder(self.spark, spec, f"{self.path.rpartition('/')[0]}/{spec.name}")
             if stored.has_data() and (blocks := bloom.stored_size(stored.read())):
