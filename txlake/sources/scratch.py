@@ -30,7 +30,9 @@ def shared_folder(spark: SparkSession) -> str:
         elif not current:
             if not re.fullmatch(r"local(\[.*\])?", context.master):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="txlake-"))
+            temporary = f"file:{tempfile.gettempdir()}/txlake-{uuid.uuid4().hex}"
+            StoragePath(spark, temporary).make_temporary_folder()
+            context.setCheckpointDir(temporary)
         return context.getCheckpointDir()
 
 
