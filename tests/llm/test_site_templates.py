@@ -51,6 +51,12 @@ def extracted(spark, pages: list[tuple[str | None, str | None]]) -> list[str]:
             "<section><p>A much longer first part.<p>More.</section><section><p>End.</section>",
             "A much longer first part.\nMore.\nEnd.",
         ),
+        (
+            "<div>Site</div><div><h1>Title</h1><p>A short story.</div><div>" + "<div><p>Kim<p>I disagree!</div>" * 9,
+            "Title\nA short story.",
+        ),
+        ("<table><tr><td>Site<tr><td>Side<td><h1>Title</h1><p>The story.<tr><td>Foot</table>", "Title\nThe story."),
+        ("<main><div><h1>Title</h1></div><div><p>The story.<p>More.</div></main>", "Title\nThe story.\nMore."),
         ("<nav>Only a menu</nav>", ""),
     ],
 )

@@ -7,6 +7,8 @@ from txlake.llm.html_tree import HEADINGS, PROSE, Element, Page
 
 # A child with this share of an element's text is taken for the article, and its siblings for surroundings.
 _DOMINANT_SHARE = 2 / 3
+# The paragraphs beside the title are the article unless another container has this many times their text.
+_TITLE_ADVANTAGE = 3
 
 
 class Article:
@@ -91,26 +93,51 @@ class Article:
         return next((element for element in filled if element.marks.is_main), None)
 
     def _main(self) -> Element:
-        """Unless the page declares it: the smallest container that dominates, without parting it from its prose."""
-        before = self._weights()
-        if declared := self._declared_main(before):
+        """The declared article, else the paragraphs under the title, else the declared or the dominant container."""
+        before, root = self._weights(), self._page.elements[0]
+        declared = self._declared_main(before)
+        if declared and declared.tag == "article":
             return declared
-        main, children = self._page.elements[0], {}
-        for element in self._page.elements:
-            if _weight(element, before):
+        scope, children = declared or root, {}
+        for element in self._page.elements[self._page.elements.index(scope) + 1 :]:
+            if element.start < scope.end and _weight(element, before):
                 children.setdefault(element.parent, []).append(element)
-        while siblings := children.get(main):
-            largest = max(siblings, key=lambda child: _weight(child, before))
-            kind = (largest.tag, largest.marks.classes)
-            has_twin = kind != ("div", "") and sum((child.tag, child.marks.classes) == kind for child in siblings) > 1
-            has_own_text = sum(_weight(child, before) for child in siblings) < _weight(main, before)
-            has_prose = has_own_text or any(child.tag in PROSE for child in siblings)
-            is_container = largest in children or largest.end - largest.start > 1
-            dominates = _weight(largest, before) >= _DOMINANT_SHARE * _weight(main, before)
-            if has_twin or has_prose or not (is_container and dominates):
-                break
-            main = largest
-        return main
+        return _titled(children, before) or declared or _dominant(root, children, before)
+
+
+def _titled(children: dict[Element, list[Element]], before: list[int]) -> Element | None:
+    """Only a container's own paragraphs count, so a long thread of short comments does not outweigh it."""
+
+    def paragraphs(container: Element) -> int:
+        leaves = (child for child in children[container] if child not in children and child.tag != "h1")
+        return sum(_weight(leaf, before) for leaf in leaves)
+
+    titled = (container for container, inside in children.items() if any(child.tag == "h1" for child in inside))
+    best = max(titled, key=paragraphs, default=None)
+    if best is None or _has_twin(best, children.get(best.parent, [])):
+        return None
+    return best if _TITLE_ADVANTAGE * paragraphs(best) > max(map(paragraphs, children)) else None
+
+
+def _dominant(main: Element, children: dict[Element, list[Element]], before: list[int]) -> Element:
+    """The smallest container with most of the text that can be reached without leaving prose behind."""
+    while siblings := children.get(main):
+        largest = max(siblings, key=lambda child: _weight(child, before))
+        has_own_text = sum(_weight(child, before) for child in siblings) < _weight(main, before)
+        has_prose = has_own_text or any(child.tag in PROSE for child in siblings)
+        is_container = largest in children or largest.end - largest.start > 1
+        dominates = _weight(largest, before) >= _DOMINANT_SHARE * _weight(main, before)
+        if has_prose or _has_twin(largest, siblings) or not (is_container and dominates):
+            break
+        main = largest
+    return main
+
+
+def _has_twin(element: Element, siblings: list[Element]) -> bool:
+    """Whether it is one of several like parts, as a section is. Bare layout elements say nothing of the kind."""
+    if element.tag in ("div", "td", "tr") and not element.marks.classes:
+        return False
+    return sum((other.tag, other.marks.classes) == (element.tag, element.marks.classes) for other in siblings) > 1
 
 
 def _weight(element: Element, before: list[int]) -> int:
