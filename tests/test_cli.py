@@ -54,11 +54,12 @@ def test_derived_tables_are_refreshed_from_the_transactions(spark, warehouse, ru
         "summary": specs.DAILY_SUMMARY,
         "anomalies": specs.ANOMALIES,
         "user-sketches": specs.USER_SKETCHES,
-        "id-filter": specs.ID_FILTER,
     }
     for name, spec in derived.items():
         assert run("refresh", name, "--dates", DAY) == 0
         assert warehouse.table(spec).read().count() == 1
+    assert run("refresh", "id-filter") == 0
+    assert warehouse.table(specs.TRANSACTIONS).key_filter.is_built()
 
 
 def test_json_and_streamed_rows_reach_the_same_table(spark, warehouse, snapshot, run, tmp_path):
@@ -68,6 +69,17 @@ def test_json_and_streamed_rows_reach_the_same_table(spark, warehouse, snapshot,
     assert values(warehouse.table(specs.TRANSACTIONS).read(), "tx_id") == ["f1", "json"]
 
 
+def test_a_json_day_is_run_compacted_listed_and_archived(spark, warehouse, snapshot, run, tmp_path, capsys):
+    warehouse.table(specs.TRANSACTIONS).append(transactions(spark, [{}]))
+    assert run("run-json", "--payloads", table_path(snapshot, "batch_payloads"), "--last", DAY) == 0
+    assert run("compact", "--first-open-date", day(1)) == 0
+    assert run("statement", "--first", DAY, "--last", DAY, "--user", 1, "--output", tmp_path / "lines") == 0
+    assert values(spark.read.parquet(str(tmp_path / "lines")), "tx_id", "running_total") == [("json", 3), ("t1", 13)]
+    assert run("archive", "--archive", tmp_path / "archive", "--before", day(1)) == 0
+    assert {"compacted 1 dates", "archived 2 transactions"} <= set(capsys.readouterr().out.splitlines())
+    assert warehouse.table(specs.TRANSACTIONS).read().isEmpty()
+
+
 def test_a_named_query_writes_its_whole_result(spark, snapshot, tmp_path):
     assert main(["query", "user_spend", "--snapshot", snapshot, "--output", str(tmp_path / "result")]) == 0
     assert values(spark.read.parquet(str(tmp_path / "result"))) == [(1, 80, 8)]

@@ -7,8 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.rows import DAY, day, feed, frame, transactions, values
-from txlake.operators.sketches import screen_ids
-from txlake.plans.maintenance import refresh_id_filter
+from txlake.plans.maintenance import refresh_id_filter, screen_ids
 from txlake.plans.retention import archive_transactions, compact_transactions
 from txlake.warehouse import Warehouse, specs
 from txlake.warehouse.swaps import Swaps
@@ -113,7 +112,8 @@ def test_the_id_filter_stays_current_after_a_load(spark, warehouse, history):
     table = warehouse.table(specs.TRANSACTIONS)
     table.append(transactions(spark, [{}] * history))
     refresh_id_filter(warehouse)
-    table.insert_absent(transactions(spark, [{"tx_id": "t1"}, {"tx_id": "later"}]))
+    batch = transactions(spark, [{"tx_id": "t1"}, {"tx_id": "later"}])
+    assert [table.insert_absent(batch).inserted for _ in range(2)] == [1 if history else 2, 0]
     asked = feed(spark, [{"tx_id": tx_id} for tx_id in ("t1", "later", "never")])
-    screened = screen_ids(asked, warehouse.table(specs.ID_FILTER).read())
+    screened = screen_ids(warehouse, asked)
     assert values(screened, "tx_id", "maybe_stored") == [("later", True), ("never", False), ("t1", True)]

@@ -90,7 +90,7 @@ def test_the_stored_id_filter_is_compact(warehouse, snapshot):
     stored = warehouse.table(specs.TRANSACTIONS)
     stored.create(history=table_path(snapshot, "raw_transactions"))
     refresh_id_filter(warehouse)
-    size = sum(path.stat().st_size for path in Path(warehouse.table(specs.ID_FILTER).path).glob("*.parquet"))
+    size = sum(path.stat().st_size for path in Path(warehouse.location).glob("*.filter/*.parquet"))
     assert size <= 4 * stored.read().count() + 1024
 
 

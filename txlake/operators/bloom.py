@@ -36,24 +36,10 @@ def probe(rows: DataFrame, keys: Sequence[str], bloom_filter: DataFrame, blocks:
     return probed.select(*rows.columns, F.expr(f"words IS NOT NULL AND {all_set}").alias("maybe_present"))
 
 
-def build_stored(rows: DataFrame, keys: Sequence[str], blocks: int) -> DataFrame:
-    """The filter in a form to be stored: each row, of which there is at least one, also has the number of ``blocks``.
-
-    More keys are added by appending their own filter of that size.
-    """
-    blank = rows.sparkSession.range(1, numPartitions=1).selectExpr("id AS block", "array_repeat(0L, 8) AS words")
-    return merge_stored(build(rows, keys, blocks).union(blank)).withColumn("blocks", F.lit(blocks).cast("long"))
-
-
-def stored_size(stored: DataFrame) -> int | None:
-    """The number of blocks of a stored filter, if there is one."""
-    return next((row.blocks for row in stored.select("blocks").take(1)), None)
-
-
-def merge_stored(stored: DataFrame) -> DataFrame:
-    """A stored filter and all that was appended to it, with one row per block again."""
+def merge(filters: DataFrame) -> DataFrame:
+    """One filter from the rows of several with the same number of blocks."""
     words = ", ".join(f"bit_or(words[{word}])" for word in range(len(_WORD_BITS)))
-    return stored.groupBy("block").agg(F.expr(f"array({words}) AS words"))
+    return filters.groupBy("block").agg(F.expr(f"array({words}) AS words"))
 
 
 def _hashed(rows: DataFrame, keys: Sequence[str], blocks: int) -> DataFrame:

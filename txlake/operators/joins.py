@@ -52,7 +52,7 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 class Lookup:
-    """A table with one row per key, computed once, to be attached to many rows.
+    """A table with one or a few rows per key, computed once, to be attached to many rows.
 
     A small table is broadcast, so the rows stay where they are. A large one is joined through a
     shuffle in which each hot key is salted over as many tasks as it needs. Null keys match.

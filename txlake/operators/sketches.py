@@ -10,7 +10,6 @@ from txlake.functions.columns import named, or_zero
 from txlake.functions.dates import by_day, week_start
 from txlake.functions.money import AMOUNT
 from txlake.functions.text import is_filled
-from txlake.operators import bloom
 from txlake.operators.joins import Lookup
 from txlake.operators.summaries import categorised
 from txlake.sources.scratch import checkpoint_and_measure
@@ -81,18 +80,6 @@ def heavy_merchants(transactions: DataFrame, min_share: float = 0.01) -> DataFra
     )
 
 
-def id_filter(transactions: DataFrame) -> DataFrame:
-    """A Bloom filter of the stored ids, at the size that their number calls for."""
-    return bloom.build_stored(transactions, ["tx_id"], bloom.blocks_for(transactions.count()))
-
-
-def screen_ids(feed: DataFrame, stored_filter: DataFrame) -> DataFrame:
-    """Each delivered id with ``maybe_stored``, which is never false for an id that is in the filter."""
-    ids = feed.filter(is_filled("tx_id")).groupBy("tx_id").agg(F.count("*").alias("feed_count"))
-    screened = bloom.probe(ids, ["tx_id"], bloom.merge_stored(stored_filter), bloom.stored_size(stored_filter) or 1)
-    return screened.withColumnRenamed("maybe_present", "maybe_stored")
-
-
 def audit_sample(transactions: DataFrame, size: int = 25) -> DataFrame:
     """From each date and category, the ``size`` rows whose id has the lowest SHA-256 digest, with weights.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from txlake.config import DEFAULT_POLICY, Policy
 from txlake.functions.columns import named
 from txlake.functions.dates import at_time, is_among
+from txlake.functions.text import is_filled
 from txlake.operators import cases, outliers, sketches, summaries, validation
 from txlake.operators.joins import ids_of
 from txlake.operators.ordering import first_per_key
@@ -31,14 +32,16 @@ def refresh_user_sketches(warehouse: Warehouse, dates: Sequence[date] | None = N
     return warehouse.table(specs.USER_SKETCHES).upsert(checkpoint(sketches.user_sketches(_stored_on(warehouse, dates))))
 
 
-def refresh_id_filter(warehouse: Warehouse) -> int:
-    """Build the filter of all taken ids anew, and return its number of rows.
+def refresh_id_filter(warehouse: Warehouse) -> None:
+    """Build the filter of all taken ids anew. From then on every load consults it, and adds its own ids."""
+    transactions = warehouse.table(specs.TRANSACTIONS)
+    transactions.key_filter.build(transactions.taken_keys())
 
-    From then on every load adds its ids. As the filter fills, it passes more ids that are not
-    stored, until it is built again at a larger size.
-    """
-    ids = warehouse.table(specs.TRANSACTIONS).taken_keys()
-    return warehouse.table(specs.ID_FILTER).rewrite(materialize(sketches.id_filter(ids)))
+
+def screen_ids(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
+    """Each delivered id with ``maybe_stored``, from the filter alone. That is never false for a stored id."""
+    ids = feed.filter(is_filled("tx_id")).groupBy("tx_id").agg(F.count("*").alias("feed_count"))
+    return warehouse.table(specs.TRANSACTIONS).key_filter.probe(ids).withColumnRenamed("maybe_present", "maybe_stored")
 
 
 def log_outliers(
@@ -83,7 +86,7 @@ def recover_miscategorised(warehouse: Warehouse, delivered: DataFrame, policy: P
     """
     transactions = warehouse.table(specs.TRANSACTIONS)
     candidates = checkpoint(first_per_key(validation.repairable_rows(delivered, policy), ["tx_id"], ["arrival_seq"]))
-    taken = transactions.read().select("tx_id").union(validation.storable_rows(delivered, policy).select("tx_id"))
+    taken = transactions.taken_keys().union(validation.storable_rows(delivered, policy).select("tx_id"))
     recovered = checkpoint(candidates.join(ids_of(candidates).screen(taken), "tx_id", "left_anti"))
     transactions.insert_absent(recovered)
     return recovered

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txlake.operators import sketches
-from txlake.plans.maintenance import refresh_id_filter, refresh_user_sketches
+from txlake.plans.maintenance import refresh_id_filter, refresh_user_sketches, screen_ids
 from txlake.plans.provisioning import sandbox
 from txlake.sources.snapshot import read_feed, read_transactions
 from txlake.warehouse import specs
@@ -30,7 +30,7 @@ def approx_known_id_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a compact filter of all stored ids and screen the incoming ids, so that few need an exact lookup."""
     warehouse = sandbox(spark, data_dir, specs.TRANSACTIONS)
     refresh_id_filter(warehouse)
-    return sketches.screen_ids(read_feed(spark, data_dir), warehouse.table(specs.ID_FILTER).read())
+    return screen_ids(warehouse, read_feed(spark, data_dir))
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,6 @@ class TableSpec:
         serial: A column that numbers new rows upwards, with gaps, unless they bring it along.
         partition: How rows are spread over folders.
         sort_by: The order inside files, which lets Parquet statistics skip what a read does not need.
-        key_filter: The table with a Bloom filter of the keys, which every write extends once it has been built.
     """
 
     name: str
@@ -49,7 +48,6 @@ class TableSpec:
     serial: str | None = None
     partition: Partition | None = None
     sort_by: tuple[str, ...] = ()
-    key_filter: "TableSpec | None" = None
 
     @property
     def folder_columns(self) -> list[str]:
@@ -114,8 +112,6 @@ DEAD_LETTERS = TableSpec(
 
 # Silver: validated transactions, the rows that failed, and the rows that look suspicious.
 
-ID_FILTER = TableSpec("id_filter", required(block=LONG, blocks=LONG, words=ArrayType(LONG)), sort_by=("block",))
-
 TRANSACTIONS = TableSpec(
     "raw_transactions",
     # The extra columns name a row's batch and delivery, and the daily run that stored it, if one did.
@@ -124,7 +120,6 @@ TRANSACTIONS = TableSpec(
     checks={"amount_positive": "amount > 0"},
     partition=Partition.by("tx_date"),
     sort_by=("category", "user_id"),
-    key_filter=ID_FILTER,
 )
 
 QUARANTINE = TableSpec(
@@ -190,6 +185,8 @@ USER_SKETCHES = TableSpec(
     partition=Partition("tx_month", "tx_date", month_start),
 )
 
+KEY_FILTER = TableSpec("key_filter", required(block=LONG, words=ArrayType(LONG)), sort_by=("block",))
+
 # What the streaming jobs keep and publish.
 
 COUNTED_PAYMENTS = TableSpec(
@@ -249,7 +246,7 @@ LAYER_TABLES = (TRANSACTIONS, ANOMALIES, DAILY_SUMMARY, DQ_RUN_LOG)
 
 ALL_TABLES = (
     *LAYER_TABLES,
-    *(BRONZE, PAYLOAD_RECEIPTS, DEAD_LETTERS, QUARANTINE, BRONZE_QUARANTINE, RUN_LOG, USER_SKETCHES, ID_FILTER),
+    *(BRONZE, PAYLOAD_RECEIPTS, DEAD_LETTERS, QUARANTINE, BRONZE_QUARANTINE, RUN_LOG, USER_SKETCHES),
     *(COUNTED_PAYMENTS, CONTENDERS, LEADERBOARD, QUALITY_WINDOWS, SCORED_OUTLIERS, RUNNING_OUTLIERS),
     *(PAYMENT_SLOTS, BURST_PARTS),
 )

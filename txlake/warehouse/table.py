@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from txlake.functions.dates import is_among
-from txlake.operators import bloom
 from txlake.operators.joins import KeySet
 from txlake.operators.ordering import first_per_key
 from txlake.sources.files import StoragePath, watch_folder
+from txlake.sources.scratch import materialize
 from txlake.warehouse.constraints import UNIQUE_KEY, ConstraintError, Offer, inspect
 from txlake.warehouse.folders import BucketedFolder, Folder
-from txlake.warehouse.specs import TableSpec
+from txlake.warehouse.key_filter import KeyFilter
+from txlake.warehouse.specs import KEY_FILTER, TableSpec
 from txlake.warehouse.swaps import Swaps
 
 log = logging.getLogger(__name__)
@@ -41,6 +42,7 @@ class Table:
 
     def __init__(self, spark: SparkSession, spec: TableSpec, path: str):
         self.spark, self.spec, self.path = spark, spec, path
+        self.key_filter = KeyFilter(Folder(spark, KEY_FILTER, f"{path}.filter"), spec.key)
         self._definition = StoragePath(spark, f"{path}/_table.json")
         stored = json.loads(self._definition.read_text()) if self._definition.exists() else {}
         self._history: str | None = stored.get("history")
@@ -83,6 +85,7 @@ class Table:
 
         These are null for a retired row.
         """
+        self._swaps.complete()
         streams = [self._folder.read_stream(), self._retired.read_stream()]
         if self._history:
             streams.append(watch_folder(self.spark, self._history, self.spec.schema))
@@ -107,7 +110,7 @@ class Table:
             clashes = sum(rows.join(keys, key, "left_semi").count() for keys in self._stored_keys(rows, key, offer))
             if clashes:
                 raise ConstraintError(self.spec.name, {UNIQUE_KEY: clashes})
-        return self._write(rows, offer)
+        return self._write(rows)
 
     def insert_absent(self, rows: DataFrame, order: Sequence[str] = (), key: Sequence[str] = ()) -> LoadCounts:
         """Insert, for each key that is not stored, its first row by ``order``.
@@ -121,7 +124,7 @@ class Table:
         if offer.row_count:
             needed = [name for name in rows.columns if name in self.spec.schema.names or name in order]
             firsts = first_per_key(rows.select(*needed), key, order)
-            inserted = self._write(self._without(firsts, self._stored_keys(rows, key, offer), key), offer)
+            inserted = self._write(self._without(firsts, self._stored_keys(rows, key, offer), key))
         log.info("%s: inserted %d of %d offered rows", self.spec.name, inserted, offer.row_count)
         return LoadCounts(offer.row_count, inserted, offer.partitions)
 
@@ -133,7 +136,7 @@ class Table:
         if maybe_stored:
             return self.insert_absent(rows)
         offer = inspect(self.spec, rows, self.spec.key, unique=False)
-        return LoadCounts(offer.row_count, self._write(rows, offer) if offer.row_count else 0, offer.partitions)
+        return LoadCounts(offer.row_count, self._write(rows) if offer.row_count else 0, offer.partitions)
 
     def upsert(self, rows: DataFrame) -> int:
         """Insert or replace rows by key, rewriting only their partitions. Other rows survive, even a crash."""
@@ -144,10 +147,9 @@ class Table:
         self._swaps.complete()
         if set(offer.partitions) & set(self._folder.partitions()):
             kept = self._read_partitions(offer.partitions).join(rows.select(*key), key, "left_anti")
-            content = self._folder.distribute(self.spec.project(rows).unionByName(kept))
-            self._swaps.swap(self._numbered(content, rows), offer.partitions)
+            self._swap_in(rows, kept, offer.partitions)
         elif offer.row_count:
-            self._write(rows, offer, overwrite=True)
+            self._write(rows, overwrite=True)
         log.info("%s: upserted %d rows", self.spec.name, offer.row_count)
         return offer.row_count
 
@@ -155,17 +157,22 @@ class Table:
         """Make the rows the whole content of their partitions, and empty the other ``partitions``."""
         offer = inspect(self.spec, rows, self.spec.key, unique=True)
         emptied = set(partitions).intersection(self._folder.partitions()).difference(offer.partitions)
-        self._write(rows, offer, overwrite=True)
+        self._write(rows, overwrite=True)
         for partition in emptied:
             self._folder.clear(partition)
         return offer.row_count
 
     def rewrite(self, rows: DataFrame) -> int:
         """Make the rows the whole content of the table, which then no longer reads its history."""
-        written = self.replace(rows, self._folder.partitions())
+        offer = inspect(self.spec, rows, self.spec.key, unique=True)
+        self._swaps.complete()
+        if partitions := self._folder.partitions():
+            self._swap_in(rows, self.spec.no_rows(self.spark), partitions)
+        else:
+            self._write(rows, overwrite=True)
         if self._history:
             self._define(None, self._buckets)
-        return written
+        return offer.row_count
 
     def retire(self, rows: DataFrame, whole_partitions: bool = False) -> int:
         """Remove stored rows but keep their keys taken, and return their number.
@@ -250,7 +257,10 @@ class Table:
             parts = [part.filter(F.col(name).between(*bounds)) for part in parts]
         if self._fixes_partition(key):
             parts = [part.filter(is_among(self.spec.partition.name, offer.partitions)) for part in parts]
-        offered = KeySet(self.spec.project(rows).select(*key), offer.keys)
+        keys, size = self.spec.project(rows).select(*key), offer.keys
+        if tuple(key) == self.spec.key and self.key_filter.is_built():
+            keys, size = materialize(self.key_filter.probe(keys).filter("maybe_present").select(*key)), None
+        offered = KeySet(keys, size)
         found = [offered.screen(part.select(*key)) for part in parts]
         # Only the table's own key is known not to repeat.
         return found if tuple(key) == self.spec.key else [keys.distinct() for keys in found]
@@ -265,18 +275,23 @@ class Table:
             rows = rows.join(marked, key, "left").filter("_stored IS NULL").drop("_stored")
         return rows
 
-    def _write(self, rows: DataFrame, offer: Offer, overwrite: bool = False) -> int:
+    def _write(self, rows: DataFrame, overwrite: bool = False) -> int:
         """Write rows and count them.
 
         Numbering and counting come after the last shuffle. There each task is committed once,
         so neither is upset when lost work is run again.
         """
         self._swaps.complete()
-        self._extend_key_filter(rows)
+        self.key_filter.extend(rows)
         content, written = self._numbered(self._folder.distribute(self.spec.project(rows)), rows), Observation()
         self._folder.save(content.observe(written, F.count("*").alias("rows")), overwrite)
         return written.get["rows"]
 
+    def _swap_in(self, rows: DataFrame, kept: DataFrame, partitions: Sequence[date]) -> None:
+        self.key_filter.extend(rows)
+        content = self._folder.distribute(self.spec.project(rows).unionByName(kept))
+        self._swaps.swap(self._numbered(content, rows), partitions)
+
     def _numbered(self, content: DataFrame, offered: DataFrame) -> DataFrame:
         serial = self.spec.serial
         if not serial or serial in offered.columns:
@@ -284,13 +299,6 @@ class Table:
         last = max((part.agg(F.max(serial)).first()[0] or 0 for part in self._stored_parts([serial])), default=0)
         return content.withColumn(serial, F.coalesce(serial, F.monotonically_increasing_id() + last + 1))
 
-    def _extend_key_filter(self, rows: DataFrame) -> None:
-        """If a filter of the keys has been built, add the new ones first: it must never deny a stored key."""
-        if spec := self.spec.key_filter:
-            stored = Folder(self.spark, spec, f"{self.path.rpartition('/')[0]}/{spec.name}")
-            if stored.has_data() and (blocks := bloom.stored_size(stored.read())):
-                stored.save(bloom.build_stored(rows, self.spec.key, blocks), overwrite=False)
-
 
 def _checksum(rows: DataFrame) -> tuple:
     """The number of rows, and a sum of their hashes that tells nulls from empty text and ignores order."""
