@@ -118,7 +118,7 @@ def _quoted_sources(numbered: DataFrame) -> DataFrame:
 
 
 def _reply_order(linked: DataFrame, longest: int) -> DataFrame:
-    """Each message's ``position`` and ``depth``, from a walk round the reply tree summed by pointer jumping.
+    """Each message's ``position`` and ``depth``, from a walk around the reply tree summed by pointer jumping.
 
     A stop of the walk is a message and the number of its replies already visited; message 0 is the
     parent of all that reply to none. Each stop holds what was entered and left since an earlier stop,
