@@ -12,7 +12,7 @@ from tests.comparison import assert_same_table
 from tests.llm.corpus import ODD_TEXTS, arrow_documents, documents, folded_words, prose, run_sql, with_clashing_columns
 from tests.rows import plan_of, values
 from txlake.llm import queries
-from txlake.llm.count_store import CountStore, build_shard, by_shard, is_token, lay_out, level_of
+from txlake.llm.count_store import CountStore, build_shard, is_token, lay_out, level_of, shard_of
 from txlake.llm.language_model import Smoothing, score_texts, train_model
 
 
@@ -46,7 +46,8 @@ def test_the_filter_never_undercounts_and_rarely_overcounts():
     random_numbers = np.random.default_rng(0)
     keys, absent = np.sort(random_numbers.integers(0, 2**64, (2, 50_000), np.uint64))
     counts = random_numbers.zipf(1.7, len(keys))
-    shards = [{"shard": number, **build_shard(keys[part], counts[part], 12)} for number, part in by_shard(keys, 7)]
+    parts = {number: shard_of(keys, 7) == number for number in random_numbers.permutation(7)}
+    shards = [{"shard": number, **build_shard(keys[part], counts[part], 12)} for number, part in parts.items()]
     store = CountStore(b"".join(lay_out(shards, 7)))
     assert (store.levels(keys) >= level_of(counts)).all()
     assert (store.levels(keys) > level_of(counts)).mean() < 0.01

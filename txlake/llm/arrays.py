@@ -53,6 +53,15 @@ class Lists:
         whole = cls(values.fill_null(0).to_numpy(), lengths)
         return whole.filter(values.is_valid().to_numpy(zero_copy_only=False)) if values.null_count else whole
 
+    @classmethod
+    def from_binary(cls, packed: pa.Array, dtype: type) -> "Lists":
+        """Read a column that ``to_binary`` made. Null lists are read as empty."""
+        packed = packed.cast(pa.large_binary()).fill_null(b"")
+        _, offsets, content = packed.buffers()
+        offsets = np.frombuffer(offsets, np.int64, len(packed) + 1, 8 * packed.offset)
+        values = np.frombuffer(content[offsets[0] : offsets[-1]], dtype)
+        return cls(values, np.diff(offsets) // values.itemsize)
+
     @cached_property
     def offsets(self) -> np.ndarray:
         """Where each list starts, and where the last one ends."""
@@ -90,3 +99,8 @@ class Lists:
     def to_arrow(self) -> pa.ListArray:
         """The lists as an Arrow column."""
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
+
+    def to_binary(self) -> pa.BinaryArray:
+        """Each list's bytes as an Arrow column, which Spark moves without looking at the items."""
+        offsets = pa.array(self.offsets * self.values.itemsize, pa.int32()).buffers()[1]
+        return pa.Array.from_buffers(pa.binary(), len(self.lengths), [None, offsets, pa.py_buffer(self.values)])

@@ -8,11 +8,10 @@ Keys are 64-bit hashes. Those of single tokens are odd, and their exact counts a
 """
 
 from collections.abc import Iterable, Iterator, Mapping
-from operator import itemgetter
 
 import numpy as np
 
-from txlake.llm.arrays import GOLDEN_GAMMA, run_starts, scramble
+from txlake.llm.arrays import GOLDEN_GAMMA, Lists, run_starts, scramble
 
 # An entry sets four bits in each of two words. At 12 bits an entry, one probe in 170 is wrongly positive.
 _WORDS_PER_ENTRY = 2
@@ -24,11 +23,11 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return _scaled(keys, np.uint64(shards))
 
 
-def by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
-    """Each shard's stretch of the sorted keys."""
+def by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, Lists]:
+    """The shards that some sorted keys fall in, and the keys of each."""
     numbers = shard_of(keys, shards)
     starts = run_starts(numbers)
-    return zip(numbers[starts].tolist(), map(slice, starts, [*starts[1:], len(keys)]), strict=True)
+    return numbers[starts], Lists(keys, np.diff(starts, append=len(keys)))
 
 
 def is_token(keys: np.ndarray) -> np.ndarray:
@@ -59,36 +58,28 @@ def build_shard(keys: np.ndarray, counts: np.ndarray, bits_per_entry: int) -> di
         "words": words.tobytes(),
         "top_level": int(levels.max()),
         "token_keys": keys[tokens].tobytes(),
-        "token_counts": pack_counts(counts[tokens]),
+        "token_counts": counts[tokens].astype(np.int64).tobytes(),
         "distinct_tokens": int(tokens.sum()),
         "tokens": int(counts[tokens].sum()),
     }
 
 
-def pack_counts(counts: np.ndarray) -> bytes:
-    """One byte for each count, followed by the few that need more."""
-    return np.minimum(counts, 255).astype(np.uint8).tobytes() + counts[counts >= 255].astype(np.int64).tobytes()
+def lay_out(rows: Iterable[Mapping], shards: int) -> Iterator[bytes]:
+    """The pieces of one buffer that holds the given stored shards, out of ``shards`` in all.
 
-
-def unpack_counts(packed: bytes, length: int) -> np.ndarray:
-    """The ``length`` counts that ``pack_counts`` was given."""
-    counts = np.frombuffer(packed[:length], np.uint8).astype(np.int64)
-    counts[counts == 255] = np.frombuffer(packed[length:], np.int64)
-    return counts
-
-
-def lay_out(rows: Iterable[Mapping], shards: int) -> list[bytes]:
-    """The pieces of one buffer that holds the given stored shards, out of ``shards`` in all."""
-    rows = sorted(rows, key=itemgetter("shard"))
-    # The last line, of a shard that cannot exist, ends every search.
-    directory = [*((row["shard"], len(row["words"]) // 8, row["top_level"]) for row in rows), (shards, 0, 0)]
-    return [
-        np.int64(len(directory)).tobytes(),
-        np.array(directory, np.int64).T.tobytes(),
-        *(row["words"] for row in rows),
-        *(row["token_keys"] for row in rows),
-        *(unpack_counts(row["token_counts"], row["distinct_tokens"]).tobytes() for row in rows),
-    ]
+    Their words pass through as they come, so they are never held twice. Token counts and a directory follow.
+    """
+    # The line of a shard that cannot exist ends every search.
+    directory, tokens, start = [(shards, 0, 0, 0)], [], 0
+    for row in rows:
+        directory.append((row["shard"], start, len(row["words"]) // 8, row["top_level"]))
+        tokens.append((row["shard"], row["token_keys"], row["token_counts"]))
+        start += len(row["words"]) // 8
+        yield row["words"]
+    tokens.sort()
+    yield from (keys for _, keys, _ in tokens)
+    yield from (counts for _, _, counts in tokens)
+    yield np.append(np.array(sorted(directory), np.int64).T, len(directory)).tobytes()
 
 
 class CountStore:
@@ -96,9 +87,9 @@ class CountStore:
 
     def __init__(self, buffer: bytes | memoryview):
         numbers = np.frombuffer(buffer, np.int64)
-        directory, content = np.split(numbers[1:], [3 * numbers[0]])
-        self._numbers, self._sizes, self._top_levels = directory.reshape(3, -1)
-        self._shards, self._starts = self._numbers[-1], np.cumsum(self._sizes) - self._sizes
+        content, directory = np.split(numbers[:-1], [-4 * numbers[-1]])
+        self._numbers, self._starts, self._sizes, self._top_levels = directory.reshape(4, -1)
+        self._shards = self._numbers[-1]
         self._words, tokens = np.split(content.view(np.uint64), [self._sizes.sum()])
         self._token_keys, self._token_counts = np.split(tokens, 2)
 

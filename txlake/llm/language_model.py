@@ -10,10 +10,10 @@ probe the same bits and give the same scores.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -26,7 +26,7 @@ from txlake.functions.columns import or_zero
 from txlake.llm import count_store
 from txlake.llm.arrays import Lists, chain_hash, run_starts
 from txlake.llm.batches import Columns, each_row, map_batches, slices, text_or_empty
-from txlake.llm.count_store import CountStore, by_shard, is_token, lay_out, pack_counts, unpack_counts
+from txlake.llm.count_store import CountStore, by_shard, is_token, lay_out
 from txlake.llm.shared_bytes import SharedBytes
 from txlake.llm.words import folded_word_hashes
 from txlake.sources.scratch import checkpoint, checkpoint_and_measure
@@ -190,8 +190,8 @@ class _Tally:
 
 def _count_ngrams(order: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     def packed(keys: np.ndarray, counts: np.ndarray) -> Columns:
-        rows = [(shard, keys[part].tobytes(), pack_counts(counts[part])) for shard, part in by_shard(keys, shards)]
-        return dict(zip(("shard", "keys", "counts"), zip(*rows, strict=True), strict=True))
+        numbers, parts = by_shard(keys, shards)
+        return {"shard": numbers, "keys": parts.to_binary(), "counts": Lists(counts, parts.lengths).to_binary()}
 
     tally = _Tally()
     for batch in slices(batches):
@@ -204,11 +204,10 @@ def _count_ngrams(order: int, shards: int, batches: Iterator[pa.RecordBatch]) ->
 
 
 def _build_shards(bits_per_entry: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for shard, rows in groupby(each_row(batches), itemgetter("shard")):
+    for shard, pieces in _runs(slices(batches, "keys"), "shard"):
         tally = _Tally()
-        for row in rows:
-            keys = np.frombuffer(row["keys"], np.uint64)
-            tally.add(keys, unpack_counts(row["counts"], len(keys)))
+        for rows in pieces:
+            tally.add(_unpacked(rows["keys"], np.uint64), _unpacked(rows["counts"], np.int64))
         stored = {"shard": shard, **count_store.build_shard(*tally.sums(), bits_per_entry)}
         yield {name: [value] for name, value in stored.items()}
 
@@ -227,30 +226,30 @@ def _score_at_the_shards(texts: DataFrame, model: LanguageModel, smoothing: Smoo
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for row in each_row(batches):
-            keys = _NGrams(pa.array(row["text"]), corpus.order).keys
-            parts = {shard: keys[part].tobytes() for shard, part in by_shard(keys, corpus.shards)}
-            yield {"shard": list(parts), "slice": [row["slice"]] * len(parts), "keys": list(parts.values())}
+            numbers, keys = by_shard(_NGrams(pa.array(row["text"]), corpus.order).keys, corpus.shards)
+            yield {"shard": numbers, "slice": np.full(len(numbers), row["slice"]), "keys": keys.to_binary()}
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        store = CountStore(b"".join(lay_out([], corpus.shards)))
-        for batch in batches:
-            levels, counts = [], []
-            for row in each_row([batch]):
-                if row["slice"] is None:
-                    store = CountStore(b"".join(lay_out([row], corpus.shards)))
-                else:
-                    found, exact = _probe(store, np.frombuffer(row["keys"], np.uint64))
-                    levels.append(found.tobytes())
-                    counts.append(exact.tobytes())
-            asked = batch.select(["slice", "shard"]).filter(batch["slice"].is_valid())
-            yield {"slice": asked["slice"], "shard": asked["shard"], "levels": levels, "counts": counts}
+        for _, pieces in _runs(slices(batches, "keys"), "shard"):
+            first = next(pieces)
+            store = CountStore(b"".join(lay_out(first.filter(first["slice"].is_null()).to_pylist(), corpus.shards)))
+            for rows in chain([first], pieces):
+                asked = rows.filter(rows["slice"].is_valid())
+                keys = Lists.from_binary(asked["keys"], np.uint64)
+                levels, exact = _probe(store, keys.values)
+                yield {
+                    "slice": asked["slice"],
+                    "shard": asked["shard"],
+                    "levels": Lists(levels, keys.lengths).to_binary(),
+                    "counts": Lists(exact, keys.sums(is_token(keys.values))).to_binary(),
+                }
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for _, (bundled, *answers) in groupby(each_row(batches), itemgetter("slice")):
-            levels = np.frombuffer(b"".join(row["levels"] for row in answers), np.uint8)
-            exact = np.frombuffer(b"".join(row["counts"] for row in answers), np.int64)
-            ngrams = _NGrams(pa.array(bundled["text"]), corpus.order)
-            yield {"doc_id": bundled["doc_id"], **ngrams.scores(levels, exact, corpus, smoothing)}
+        for _, pieces in _runs(batches, "slice"):
+            rows = pa.concat_batches(list(pieces))
+            levels, exact = _unpacked(rows["levels"], np.uint8), _unpacked(rows["counts"], np.int64)
+            ngrams = _NGrams(rows["text"][0].values, corpus.order)
+            yield {"doc_id": rows["doc_id"][0].values, **ngrams.scores(levels, exact, corpus, smoothing)}
 
     bundles = map_batches(texts, bundle, "doc_id array<long>, text array<string>")
     bundles = checkpoint(bundles.withColumn("slice", F.monotonically_increasing_id()))
@@ -265,3 +264,18 @@ def _score_at_the_shards(texts: DataFrame, model: LanguageModel, smoothing: Smoo
 def _gathered(rows: DataFrame, key: str, *order: str) -> DataFrame:
     """Each key's rows in one run, which a task can stream through without holding it."""
     return rows.repartition(key).sortWithinPartitions(key, *order)
+
+
+def _runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each key of gathered rows, with its rows in pieces. With many shards rows are tiny, so none is handled alone."""
+
+    def pieces() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            for start, end in pairwise([*run_starts(batch[key].to_numpy()), len(batch)]):
+                yield batch[key][start].as_py(), batch[start:end]
+
+    return ((value, map(itemgetter(1), run)) for value, run in groupby(pieces(), itemgetter(0)))
+
+
+def _unpacked(column: pa.Array, dtype: type) -> np.ndarray:
+    return Lists.from_binary(column, dtype).values

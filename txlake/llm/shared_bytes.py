@@ -6,14 +6,16 @@ from collections.abc import Iterable
 from pyspark.sql import SparkSession
 
 # It shows where the content begins in the broadcast's file. Its length aligns large content to eight bytes.
-_MARK = b"\xffcontent:"
+_MARK = b"\xffshared bytes"
 
 
 class SharedBytes:
     """The concatenation of ``parts``, readable on every worker."""
 
     def __init__(self, spark: SparkSession, parts: Iterable[bytes]):
-        marked = b"".join([_MARK, *parts])
+        marked = bytearray(_MARK)
+        for part in parts:
+            marked += part
         self._length = len(marked) - len(_MARK)
         self._broadcast = spark.sparkContext.broadcast(marked)
 

@@ -233,5 +233,5 @@ def _unpack_shards(codec: _Codec, packed: bool, batches: Iterator[pa.RecordBatch
                 "doc_id": pa.array(index["doc_id"][rows], mask=~index["has_id"][rows]),
                 "start": starts[rows],
                 "n_tokens": ids.lengths,
-                "ids": [of_one.tobytes() for of_one in ids.split()] if packed else ids.to_arrow(),
+                "ids": ids.to_binary() if packed else ids.to_arrow(),
             }
