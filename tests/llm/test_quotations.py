@@ -41,6 +41,37 @@ def test_a_thread_with_nested_rewrapped_and_unknown_quotations(spark):
     assert not any(word in plan_of(result) for word in ("Python", "Arrow", "Pandas"))
 
 
+def test_punctuation_neither_hides_a_quotation_nor_makes_one(spark):
+    texts = [
+        "Ça coûte 3.50 €, n'est-ce pas? Version 2 > version 1! See example.org for more.",
+        "-> See example.org for more.\n- > See example.org for more.\n. > See example.org for more.",
+        "\t> ÇA COÛTE 3,50 – n’est-\n\t> ce pas ?\nOui.",
+        "> version 2 > version 1\nAgreed.",
+        "> org for more.\nThat is only part of a sentence.",
+        "> ...\n>\nNothing was quoted.",
+    ]
+    result = threaded(spark, [(1, turn, "user", text) for turn, text in enumerate(texts)] * 3)
+    assert values(result, "turn", "reply_to", "n_quoted", "n_linked", "text") == [
+        (0, None, 0, 0, texts[0]),
+        (1, None, 0, 0, texts[1]),
+        (2, 0, 3, 1, "Oui."),
+        (3, 0, 1, 1, "Agreed."),
+        (4, None, 1, 0, "That is only part of a sentence."),
+        (5, None, 0, 0, "Nothing was quoted."),
+    ]
+
+
+def test_messages_that_differ_only_in_what_they_quote_both_stay(spark):
+    rows = [(1, 0, "user", "Tea?"), (1, 1, "user", "Coffee?")]
+    rows += [(1, 2, "user", f"> {question}\nYes.") for *_, question in rows]
+    assert values(threaded(spark, rows), "position", "reply_to", "text") == [
+        (0, None, "Tea?"),
+        (1, 0, "Yes."),
+        (2, None, "Coffee?"),
+        (3, 1, "Yes."),
+    ]
+
+
 def test_chains_stars_and_random_trees_are_recovered(spark, nothing_fits_in_memory):
     chance, rows, expected = random.Random(9), [], []
     shapes = [lambda turn: turn - 1, lambda turn: 0, chance.randrange, lambda turn: chance.choice([None, turn - 1])]

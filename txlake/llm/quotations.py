@@ -4,8 +4,9 @@ Lines that start with ``>`` are quotations, one level for each mark. Their passa
 hashed and joined to the message that first wrote them, which makes the quoting message a reply to
 it. The quotations are then removed, and each reply follows its parent.
 
-Everything is built from Spark's own functions. No step gathers a conversation in one task, so one
-may hold any share of the messages, as a long chain or as one message with countless replies.
+Everything is built from Spark's own functions. Messages are parsed where they are read, so quoted
+text is never shuffled and a message's own text only once. No step gathers a conversation in one task,
+so one may hold any share of the messages, as a long chain or as one message with countless replies.
 """
 
 from functools import reduce
@@ -20,7 +21,12 @@ from txlake.sources.scratch import materialize, materialize_and_measure
 
 _QUOTED_LINE = r"(?md)^[ \t]*>.*\n?"
 # The line with which mail programs in English, French, Spanish and German introduce a quotation.
-_ATTRIBUTION = r"(?md)^.{0,200}(?:wrote|writes|a écrit|escribió|schrieb .{1,80})\h?:[ \t\r]*\n(?=\s*>)"
+# Looking ahead for its colon spares nearly all other lines the search for the verb.
+_ATTRIBUTION = (
+    r"(?md)^(?=[^:\n]{0,300}+:).{0,200}(?:wrote|writes|a écrit|escribió|schrieb .{1,80})\h?:[ \t\r]*\n(?=\s*>)"
+)
+# Any character but letters, digits, layout and sentence ends. Marks after it quote nothing, as in "-> next".
+_PUNCTUATION = r"[^\p{L}\p{N}\n\t >](?<![.!?](?=\s))[\t >]*"
 
 _MESSAGE = ["conversation", "number"]
 _BLOCK_MESSAGES = 4096
@@ -41,65 +47,81 @@ def thread_by_quotations(messages: DataFrame) -> DataFrame:
     A repeated row counts once. Different messages with one turn are ordered by a hash of their
     content, null turns come last, and messages with a null ``conv_id`` form one conversation.
     """
-    numbered, (longest,) = materialize_and_measure(_numbered(messages), F.max("size"))
-    linked = numbered.drop("text").join(_quoted_sources(numbered), _MESSAGE, "left")
+    parsed = materialize(_parsed(messages))
+    numbered, (longest,) = materialize_and_measure(_numbered(parsed), F.max("size"))
+
+    def once(column: str) -> DataFrame:
+        return parsed.select("identity", column).dropDuplicates(["identity"])
+
+    passages = numbered.join(once("passages"), "identity").select(*_MESSAGE, "identity.turn", F.inline("passages"))
+    linked = numbered.join(_quoted_sources(materialize(passages)), _MESSAGE, "left")
     linked = materialize(linked.fillna(0, ["parent", "quote_depth", "n_quoted", "n_linked"]))
-    own_text = F.btrim(F.regexp_replace("text", _QUOTED_LINE, ""), F.lit(" \t\r\n"))
     return (
         linked.join(_reply_order(linked, longest), _MESSAGE)
-        .join(numbered.select(*_MESSAGE, own_text.alias("text")), _MESSAGE)
+        .join(once("text"), "identity")
         .select(
-            "conversation.conv_id",
-            *("position", "turn", "role", "text", "reply_to", "depth", "quote_depth", "n_quoted", "n_linked"),
+            *("identity.conv_id", "position", "identity.turn", "identity.role", "text"),
+            *("reply_to", "depth", "quote_depth", "n_quoted", "n_linked"),
         )
     )
 
 
-def _numbered(messages: DataFrame) -> DataFrame:
-    """The distinct messages with their ``number`` from 1, and the ``size`` of their ``conversation``."""
-    # As a struct, a null id joins like any other.
-    own = named(conversation=F.struct("conv_id"), turn="turn", role="role", text=F.coalesce("text", F.lit("")))
-    distinct = messages.select(*own).distinct().withColumn("row", F.lit(1))
-    fraction = f"CAST(pmod(xxhash64(role, text), {10**17}) AS DECIMAL(17)) * 1E-17BD"
-    order = F.expr(f"CAST(coalesce(turn, {2**63}) AS DECIMAL(19)) + CAST({fraction} AS DECIMAL(17, 17))")
-    return running_totals(distinct, ["conversation"], order, ["row"], _BLOCK_MESSAGES).select(
-        "conversation",
-        "turn",
-        "role",
-        *named(number="running_row", size="overall_row", text=F.regexp_replace("text", _ATTRIBUTION, "")),
-    )
-
-
-def _passages(messages: DataFrame) -> DataFrame:
-    """The ``level``, ``passage`` hash and ``length`` of each line and each sentence.
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Each row's ``identity``, its own ``text``, and the ``level``, hash and ``length`` of its ``passages``.
 
-    Sentences are taken from whole paragraphs of one level, so they survive a quotation being wrapped anew.
+    Passages are lines and sentences. Sentences are taken from whole paragraphs of one level, so they
+    survive a quotation being wrapped anew.
     """
-    lines = F.split("text", r"\r?\n")
-    levels = F.transform(lines, lambda line: F.regexp_count(F.regexp_extract(line, r"^[ \t>]*", 0), F.lit(">")))
-    bodies = F.transform(lines, lambda line: F.ltrim(line, F.lit(" \t>")))
+    whole = F.coalesce("text", F.lit(""))
+    # In a struct, nulls group and join like any other value.
+    identity = F.struct("conv_id", "turn", "role", F.unhex(F.md5(whole)).alias("digest"))
+    own_text = F.btrim(F.regexp_replace("text", _QUOTED_LINE, ""), F.lit(" \t\r\n"))
+    levels = "transform(lines, line -> octet_length(line) - octet_length(trim(LEADING '>' FROM line)))"
+    bodies = "transform(lines, line -> replace(line, '>'))"
     begins = "n = 0 OR n = size(levels) OR levels[n] <> levels[n - 1] OR bodies[n] = ''"
     paragraph = "struct(levels[cuts[n - 1]] AS level, slice(bodies, cuts[n - 1] + 1, cuts[n] - cuts[n - 1]) AS lines)"
-    sentences = F.split(F.array_join("lines", " "), r"(?<=[.!?])\s+")
-    source = [*_MESSAGE, "turn"]
+    paragraphs = F.expr(f"transform(sequence(1, size(cuts) - 1), n -> {paragraph})")
     return (
-        messages.select(*source, *named(levels=levels, bodies=bodies))
+        messages.select(*named(identity=identity, text=F.regexp_replace(whole, _ATTRIBUTION, "")))
+        .select("identity", *named(text=own_text, lines=F.split(_normalized(F.col("text")), "\n")))
+        .withColumns({"levels": F.expr(levels), "bodies": F.expr(bodies)})
         .withColumn("cuts", F.expr(f"filter(sequence(0, size(levels)), n -> {begins})"))
-        .selectExpr(*source, f"inline(transform(sequence(1, size(cuts) - 1), n -> {paragraph}))")
-        .select(*source, "level", F.explode(_normalized(F.array_union("lines", sentences))).alias("words"))
-        .select(*source, "level", *named(passage=F.xxhash64("words"), length=F.length("words")))
+        .select("identity", "text", F.flatten(F.transform(paragraphs, _passages)).alias("passages"))
+    )
+
+
+def _normalized(text: Column) -> Column:
+    """Only the letters, in lower case, the digits, line ends and quote marks, and a full stop after each sentence."""
+    plain = F.regexp_replace(F.lower(text), _PUNCTUATION, "")
+    # Plain replacements cost far less than a pattern that matches after every word.
+    for old, new in {" ": "", "\t": "", "!": ".", "?": "."}.items():
+        plain = F.replace(plain, F.lit(old), F.lit(new))
+    return plain
+
+
+def _passages(paragraph: Column) -> Column:
+    """The distinct lines and sentences of a normalised paragraph, hashed."""
+    lines = F.transform(paragraph["lines"], lambda line: F.replace(line, F.lit(".")))
+    sentences = F.split(F.array_join(paragraph["lines"], ""), r"\.")
+    return F.transform(
+        F.array_remove(F.array_union(lines, sentences), ""),
+        lambda words: F.struct(*named(level=paragraph["level"], passage=F.xxhash64(words), length=F.length(words))),
     )
 
 
-def _normalized(passages: Column) -> Column:
-    """The distinct passages that have a word, in lower case and with one space for all that is between words."""
-    plain = F.transform(passages, lambda passage: F.trim(F.regexp_replace(F.lower(passage), r"[^\p{L}\p{N}]+", " ")))
-    return F.array_remove(F.array_distinct(plain), "")
+def _numbered(parsed: DataFrame) -> DataFrame:
+    """Each distinct ``identity`` with its ``number`` from 1, and the ``size`` of its ``conversation``."""
+    distinct = parsed.select("identity").distinct()
+    distinct = distinct.withColumns({"conversation": F.struct("identity.conv_id"), "row": F.lit(1)})
+    fraction = f"CAST(pmod(xxhash64(identity), {10**17}) AS DECIMAL(17)) * 1E-17BD"
+    order = F.expr(f"CAST(coalesce(identity.turn, {2**63}) AS DECIMAL(19)) + CAST({fraction} AS DECIMAL(17, 17))")
+    counted = running_totals(distinct, ["conversation"], order, ["row"], _BLOCK_MESSAGES)
+    return counted.select("identity", "conversation", *named(number="running_row", size="overall_row"))
 
 
-def _quoted_sources(numbered: DataFrame) -> DataFrame:
+def _quoted_sources(passages: DataFrame) -> DataFrame:
     """For each message that quotes anything: its counts, and the number and turn of its ``parent``."""
-    passages, keys = materialize(_passages(numbered)), ["conversation", "passage"]
+    keys = ["conversation", "passage"]
     written = passages.filter("level = 0").groupBy(*keys)
     originals = Lookup(written.agg(*named(source=F.min("number"), source_turn=F.min("turn"))), keys)
     quoted = originals.attach(passages.filter("level > 0"), "left", spread_by="number")
