@@ -26,6 +26,7 @@ from txlake.functions.columns import or_zero
 from txlake.llm import count_store
 from txlake.llm.arrays import Lists, chain_hash, run_starts
 from txlake.llm.batches import Columns, each_row, map_batches, slices, text_or_empty
+from txlake.llm.byte_planes import pack_counts, pack_keys, unpack_counts, unpack_keys
 from txlake.llm.count_store import CountStore, by_shard, is_token, lay_out
 from txlake.llm.shared_bytes import SharedBytes
 from txlake.llm.words import folded_word_hashes
@@ -191,7 +192,7 @@ class _Tally:
 def _count_ngrams(order: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     def packed(keys: np.ndarray, counts: np.ndarray) -> Columns:
         numbers, parts = by_shard(keys, shards)
-        return {"shard": numbers, "keys": parts.to_binary(), "counts": Lists(counts, parts.lengths).to_binary()}
+        return {"shard": numbers, "keys": pack_keys(parts), "counts": pack_counts(Lists(counts, parts.lengths))}
 
     tally = _Tally()
     for batch in slices(batches):
@@ -207,7 +208,7 @@ def _build_shards(bits_per_entry: int, batches: Iterator[pa.RecordBatch]) -> Ite
     for shard, pieces in _runs(slices(batches, "keys"), "shard"):
         tally = _Tally()
         for rows in pieces:
-            tally.add(_unpacked(rows["keys"], np.uint64), _unpacked(rows["counts"], np.int64))
+            tally.add(unpack_keys(rows["keys"]).values, unpack_counts(rows["counts"]).values)
         stored = {"shard": shard, **count_store.build_shard(*tally.sums(), bits_per_entry)}
         yield {name: [value] for name, value in stored.items()}
 
@@ -227,7 +228,7 @@ def _score_at_the_shards(texts: DataFrame, model: LanguageModel, smoothing: Smoo
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for row in each_row(batches):
             numbers, keys = by_shard(_NGrams(pa.array(row["text"]), corpus.order).keys, corpus.shards)
-            yield {"shard": numbers, "slice": np.full(len(numbers), row["slice"]), "keys": keys.to_binary()}
+            yield {"shard": numbers, "slice": np.full(len(numbers), row["slice"]), "keys": pack_keys(keys)}
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for _, pieces in _runs(slices(batches, "keys"), "shard"):
@@ -235,19 +236,19 @@ def _score_at_the_shards(texts: DataFrame, model: LanguageModel, smoothing: Smoo
             store = CountStore(b"".join(lay_out(first.filter(first["slice"].is_null()).to_pylist(), corpus.shards)))
             for rows in chain([first], pieces):
                 asked = rows.filter(rows["slice"].is_valid())
-                keys = Lists.from_binary(asked["keys"], np.uint64)
+                keys = unpack_keys(asked["keys"])
                 levels, exact = _probe(store, keys.values)
                 yield {
                     "slice": asked["slice"],
                     "shard": asked["shard"],
                     "levels": Lists(levels, keys.lengths).to_binary(),
-                    "counts": Lists(exact, keys.sums(is_token(keys.values))).to_binary(),
+                    "counts": pack_counts(Lists(exact, keys.sums(is_token(keys.values)))),
                 }
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for _, pieces in _runs(batches, "slice"):
             rows = pa.concat_batches(list(pieces))
-            levels, exact = _unpacked(rows["levels"], np.uint8), _unpacked(rows["counts"], np.int64)
+            levels, exact = Lists.from_binary(rows["levels"], np.uint8).values, unpack_counts(rows["counts"]).values
             ngrams = _NGrams(rows["text"][0].values, corpus.order)
             yield {"doc_id": rows["doc_id"][0].values, **ngrams.scores(levels, exact, corpus, smoothing)}
 
@@ -275,7 +276,3 @@ def _runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, It
                 yield batch[key][start].as_py(), batch[start:end]
 
     return ((value, map(itemgetter(1), run)) for value, run in groupby(pieces(), itemgetter(0)))
-
-
-def _unpacked(column: pa.Array, dtype: type) -> np.ndarray:
-    return Lists.from_binary(column, dtype).values
