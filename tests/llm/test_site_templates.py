@@ -58,6 +58,16 @@ def extracted(spark, pages: list[tuple[str | None, str | None]]) -> list[str]:
         ("<table><tr><td>Site<tr><td>Side<td><h1>Title</h1><p>The story.<tr><td>Foot</table>", "Title\nThe story."),
         ("<main><div><h1>Title</h1></div><div><p>The story.<p>More.</div></main>", "Title\nThe story.\nMore."),
         ("<nav>Only a menu</nav>", ""),
+        ('<pre><code>x = 1 <span class="code-comment"># start here</span></code></pre>', "x = 1 # start here"),
+        ('<h2 id="related-work">Related work</h2><p>Body<h2 id="comments">Comments</h2>', "Related work\nBody"),
+        ('<h2><span id="Social_life">Social life</span></h2><p>They meet.', "Social life\nThey meet."),
+        ('<p>See the <a class="related-link">report</a> too. <a class="share">Share</a>', "See the report too."),
+        ("<p>One<button><p>Share</button><p>Two<object><p>No plug-in</object><p>Three", "One\nTwo\nThree"),
+        ("<p>One</p><button><p>Share</button><p>Two</p><video><p>No player</video><p>Three", "One\nTwo\nThree"),
+        ("<p>One<label>Never closed<p>Two", "One\nTwo"),
+        ('<h1>Site</h1><article class="post comments-open"><p>The story.</article>', "The story."),
+        ("<p>One<!--> two<!---> three<!-- no --!> four", "One two three four"),
+        ('<p><a hidden href="#">Skip</a>Shown</p><noframes>No frames</noframes><noembed>None</noembed>', "Shown"),
     ],
 )
 def test_markup_alone_gives_the_article(source, expected):

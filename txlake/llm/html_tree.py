@@ -14,13 +14,14 @@ from typing import NamedTuple
 import xxhash
 
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)
-    | <(script|style|title|textarea|noscript|iframe)(?=[\s>]).*?(?:</\1\s*>|\Z)
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+    | <(script|style|title|textarea|noscript|noembed|noframes|iframe)(?=[\s>]).*?(?:</\1\s*>|\Z)
     | <(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)
     | <[!?/][^>]*+(?:>|\Z)""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_TELLING_ATTRIBUTE = re.compile("class|hidden|style", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -34,6 +35,8 @@ _BLOCKS = PROSE | _FURNITURE | frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NOT_TEXT = frozenset("audio button canvas label object option select svg template video".split())
+# A block that opens inside one of these ends nothing outside it.
+_FENCES = frozenset("button object template".split())
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr"}, "p": _BLOCKS}
 _ENDED_BY |= {cell: {"td", "th", "tr"} for cell in ("td", "th")} | dict.fromkeys(HEADINGS, HEADINGS)
 
@@ -44,7 +47,7 @@ _FURNITURE_WORDS = frozenset(
     "copyright disclaimer footer masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
     "promo related replies share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
-_QUALIFIERS = frozenset("category has is layout no tag with without".split())
+_QUALIFIERS = frozenset("category closed disabled enabled has is layout no open tag with without".split())
 _ARTICLE_WORDS = frozenset("article content entry post story".split())
 
 
@@ -122,15 +125,18 @@ class Page:
             self._link_chars += len(text.strip()) if self._open_counts["a"] else 0
 
     def _enter(self, tag: str, attributes: str) -> None:
-        while tag in _ENDED_BY.get(self._current.tag, ()):
+        while tag in _ENDED_BY.get(self._current.tag, ()) and self._open[-1][0] not in _FENCES:
             self._close(self._current.tag)
         is_block = tag in _BLOCKS
         if is_block:
             self._end_block()
         if tag in _VOID or attributes[-2:] in ("/", " /", '"/', "'/"):
             return
-        marks = _marks(tag, attributes if tag != "a" or "class" in attributes else "")
-        mutes = not is_block and (tag in _NOT_TEXT or marks.is_furniture or marks.is_suspect)
+        # Most links differ only in their target, and would crowd out the remembered marks.
+        telling = attributes if tag != "a" or _TELLING_ATTRIBUTE.search(attributes) else ""
+        marks = _marks(tag, telling, tag in HEADINGS or self._current.tag in HEADINGS)
+        is_unwanted = tag in _NOT_TEXT or marks.is_furniture
+        mutes = not is_block and (is_unwanted or (marks.is_suspect and not self._continues_text(tag)))
         self._open.append((tag, is_block, mutes))
         self._open_counts[tag] += 1
         self._muted += mutes
@@ -138,8 +144,14 @@ class Page:
             self._current = Element(tag, marks, self._current, len(self.blocks))
             self.elements.append(self._current)
 
+    def _continues_text(self, tag: str) -> bool:
+        """A comment in highlighted code and a link in mid-sentence belong to the text, whatever they are named."""
+        if self._open_counts["pre"] or self._open_counts["code"]:
+            return True
+        return tag == "a" and bool(self._pieces) and self._pieces[-1].rstrip()[-1:].isalpha()
+
     def _close(self, tag: str) -> None:
-        if self._open_counts[tag] and (tag in _BLOCKS or not self._open[-1][1]):
+        if self._open_counts[tag] and (tag in _BLOCKS or tag in _NOT_TEXT or not self._open[-1][1]):
             while self._leave() != tag:
                 pass
         elif tag == "p":
@@ -184,12 +196,15 @@ def _unescape(text: str) -> str:
 
 
 @lru_cache(maxsize=4096)
-def _marks(tag: str, attributes: str) -> Marks:
+def _marks(tag: str, attributes: str, is_heading: bool) -> Marks:
     if tag in ("html", "body"):
         return Marks()
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     classes, role = values.get("class", ""), values.get("role", "").lower()
     names = [{part.lower() for part in _NAME_PART.findall(name)} for name in [*classes.split(), values.get("id", "")]]
+    # A heading's id spells out its title, in which any word may occur.
+    if is_heading and not names[-1] <= _FURNITURE_WORDS:
+        names.pop()
     names = [parts for parts in names if not parts & _QUALIFIERS]
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true"
     is_hidden = is_hidden or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
