@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.rows import DAY, amounts, day, plan_of, transactions, values
 from txlake import queries
 from txlake.functions.dates import is_among
+from txlake.operators import graphs
 from txlake.operators.graphs import connected_components
 from txlake.operators.joins import BROADCAST_BYTES, KeySet, Lookup
 from txlake.operators.ordering import first_per_key, middle_values, running_totals
@@ -95,6 +96,15 @@ def test_components_of_a_long_chain_a_star_and_scraps(spark):
     assert sorted(members.values()) == [[-2, -1], chain, star]
 
 
+def test_stars_of_any_size_are_contracted_in_three_steps(spark, monkeypatch):
+    edge_lists = Mock(wraps=scratch.materialize_and_measure)
+    monkeypatch.setattr(graphs, "materialize_and_measure", edge_lists)
+    links = spark.range(1, 2**15).selectExpr("id AS node", "bigint(-length(bin(id))) AS neighbour")
+    sizes = connected_components(links).groupBy("component").count()
+    assert values(sizes, "count") == [2**power + 1 for power in range(15)]
+    assert edge_lists.call_count == 1 + 3
+
+
 @pytest.mark.parametrize(
     "name", ["anomalies_stats_join", "anomalies_window", "anomaly_restatement", "robust_anomalies"]
 )

@@ -17,13 +17,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each step every node
     takes the label of the neighbour with the lowest hash, and nodes with the same label merge.
     The graph shrinks by a constant factor each time, so even a long chain takes few steps.
+    In every second step a node with one neighbour follows it whatever their hashes, so a star of
+    any size, such as a family of copies around its original, takes at most three.
     """
     steps: list[DataFrame] = []
     edges, count = _distinct_edges(links)
     while count:
         step = len(steps)
         lowest = f"least(xxhash64({step}, node), min(xxhash64({step}, neighbour)))"
-        label = f"if(xxhash64({step}, node) = {lowest}, node, min_by(neighbour, xxhash64({step}, neighbour)))"
+        # Not in every step, because a lone pair would only trade labels.
+        stays = f"xxhash64({step}, node) = {lowest}" + (" AND count(*) > 1" if step % 2 else "")
+        label = f"if({stays}, node, min_by(neighbour, xxhash64({step}, neighbour)))"
         both_ways = edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
         labels = Lookup(both_ways.groupBy("node").agg(F.expr(label).alias("label")), ["node"])
         steps.append(labels.table)
