@@ -11,7 +11,7 @@ import pytest
 
 from tests.metrics import task_totals
 from tests.rows import DAY, amounts, day, feed, frame, instant, transactions, values
-from txlake.session import in_parallel
+from txlake.session import in_parallel, settings
 from txlake.sources.feed import feed_schema
 from txlake.sources.files import watch_folder
 from txlake.streaming import bursts, leaderboard, loading, monitors, runner
@@ -124,6 +124,18 @@ def test_a_micro_batch_reads_no_history_yet_knows_what_other_jobs_did(spark, tmp
     assert table.read().count() == 5003
 
 
+@pytest.mark.parametrize("job", [loading.load_transactions, loading.maintain_summary], ids=lambda job: job.__name__)
+def test_state_is_spread_by_its_number_of_keys_and_resumes_without_a_replay(spark, warehouse, job):
+    table = warehouse.table(specs.TRANSACTIONS)
+    table.append(transactions(spark, [{}] * 700))
+    with settings(spark, {"spark.txlake.keysPerStateStore": "100"}):
+        runner.replay(feed(spark, [*[{}] * 298, {"tx_id": "t1"}, {"tx_id": "f1"}]), "arrival_seq", job, warehouse, 2)
+    state = Path(warehouse.location, "checkpoints", job.__name__, "state", "0")
+    assert len(list(state.glob("[0-9]*"))) == 10
+    assert not list(state.rglob("*.changelog"))
+    assert table.read().count() == 998
+
+
 def test_a_payment_of_one_user_shuffles_no_other_users_payments(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, bursts.watch_bursts)
     inbox.deliver(feed(spark, [{"user_id": number // 4} for number in range(4000)]))

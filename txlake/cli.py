@@ -108,6 +108,7 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="the folder in which Parquet files arrive")
     stream.add_argument("--max-files", type=int, help="the most files in one micro-batch")
+    stream.add_argument("--expected-rows", type=int, default=0, help="rows to come, which size a new stream's state")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running at an interval such as '1 minute'")
 
     query = command("query", _query, _output_option)
@@ -236,10 +237,10 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse)
     flows = job(arrivals, warehouse, _policy(args))
     if args.every:
-        runner.follow(flows, warehouse, args.every)
+        runner.follow(flows, warehouse, args.every, args.expected_rows)
         spark.streams.awaitAnyTermination()
     else:
-        runner.drain(flows, warehouse)
+        runner.drain(flows, warehouse, args.expected_rows)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:

@@ -59,6 +59,6 @@ def maintain_leaderboard(
         )
 
     return [
-        Flow("count_payments", uncounted, count, "update"),
+        Flow("count_payments", uncounted, count, "update", remembers=payments.spec),
         Flow("maintain_leaderboard", user_spend(payments.follow_keys("user_id", "amount")), refresh, "update"),
     ]

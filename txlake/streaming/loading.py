@@ -31,7 +31,7 @@ def land_messages(payloads: DataFrame, warehouse: Warehouse, policy: Policy = DE
     def land(batch: DataFrame, batch_id: int) -> None:
         land_payloads(warehouse, batch, policy, are_new=not begin_attempt(warehouse, name, batch_id))
 
-    return [Flow(name, offered_rows(sightings), land, "update")]
+    return [Flow(name, offered_rows(sightings), land, "update", remembers=specs.PAYLOAD_RECEIPTS)]
 
 
 def load_transactions(feed: DataFrame, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> list[Flow]:
@@ -39,13 +39,13 @@ def load_transactions(feed: DataFrame, warehouse: Warehouse, policy: Policy = DE
 
     A resend is recognised after any length of time, whichever job stored the original.
     """
-    name = "load_transactions"
+    name, unseen = "load_transactions", offered_rows(_sight_deliveries(feed, warehouse, policy))
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        with staged(batch) as sightings:
-            _store(offered_rows(sightings), warehouse, policy, begin_attempt(warehouse, name, batch_id))
+        with staged(batch) as delivered:
+            _store(delivered, warehouse, policy, begin_attempt(warehouse, name, batch_id))
 
-    return [Flow(name, _sight_deliveries(feed, warehouse, policy), load, "update")]
+    return [Flow(name, unseen, load, "update", remembers=specs.TRANSACTIONS)]
 
 
 def maintain_summary(feed: DataFrame, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> list[Flow]:
@@ -83,7 +83,8 @@ def maintain_summary(feed: DataFrame, warehouse: Warehouse, policy: Policy = DEF
                 lambda: summarise(sightings, batch_id),
             )
 
-    return [Flow(name, _sight_deliveries(feed, warehouse, policy, *summed), load_and_summarise, "update")]
+    sighted = _sight_deliveries(feed, warehouse, policy, *summed)
+    return [Flow(name, sighted, load_and_summarise, "update", remembers=specs.TRANSACTIONS)]
 
 
 def _sight_deliveries(feed: DataFrame, warehouse: Warehouse, policy: Policy, *stored_columns: str) -> DataFrame:
