@@ -10,11 +10,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import DAY, amounts, day, transactions, values
+from tests.metrics import task_totals
+from tests.rows import DAY, NOTHING_FITS_IN_MEMORY, amounts, day, transactions, values, write_snapshot
 from txlake.config import CATEGORIES
 from txlake.models import forecast, fraud, imputation, mixture, segments
 from txlake.operators.cases import fraud_labels
+from txlake.operators.joins import BROADCAST_BYTES
 from txlake.queries import learned
+from txlake.session import settings
 from txlake.sources.snapshot import read_table, read_transactions
 
 
@@ -66,6 +69,20 @@ def test_equal_rows_score_alike_and_each_oddity_raises_the_score(spark):
     assert min(scores["t1"], scores["t2"], scores["t3"]) > max(ordinary)
 
 
+def test_too_many_users_merchants_and_labels_to_broadcast_shuffle_few_rows_and_change_no_score(spark, tmp_path):
+    regulars = [{"user_id": n % 20, "merchant": f"shop {n % 7}", "amount": 1 + n % 90} for n in range(18_000)]
+    strangers = [{"user_id": 100 + n, "merchant": None, "category": None} for n in range(200)]
+    stalls = [{"user_id": None, "merchant": f"stall {n}"} for n in range(200)]
+    reviews = [{"tx_id": f"t{n}", "is_fraud": n % 3 == 0} for n in range(1, 18_400, 92)]
+    snapshot = write_snapshot(tmp_path, raw_transactions=regulars + strangers + stalls, tx_reviews=reviews)
+    expected = values(learned.multivariate_anomaly_scores(spark, snapshot))
+    with settings(spark, NOTHING_FITS_IN_MEMORY | {BROADCAST_BYTES: "4000"}), task_totals(spark) as totals:
+        found = values(learned.multivariate_anomaly_scores(spark, snapshot))
+    assert [row[:2] for row in found] == [row[:2] for row in expected]
+    assert [row[2] for row in found] == pytest.approx([row[2] for row in expected], abs=1e-12)
+    assert totals["shuffleWriteRecords"] < len(regulars) / 3
+
+
 def test_held_out_categories_are_predicted(spark, small_snapshot):
     result = learned.category_imputation(spark, small_snapshot).toPandas()
     stored = read_transactions(spark, small_snapshot).toPandas()

@@ -1,6 +1,7 @@
 """Scoring transactions for fraud, with the analysts' verdicts or without any labels."""
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from txlake.config import HOME_CURRENCY
 from txlake.functions.columns import named
-from txlake.operators.joins import Lookup, attach_all, broadcast_if_small, ids_of
+from txlake.operators.joins import CountedLookup, Lookup, attach_all, broadcast_if_small, ids_of
 from txlake.session import in_parallel
 from txlake.sources.scratch import checkpoint, materialize
 
@@ -20,6 +21,13 @@ SMOOTHING_ROWS = 5
 MIN_LOG_DEVIATION = 0.25
 
 
+class Norms(NamedTuple):
+    """The number of some transactions, and what is usual among them by category, user, merchant and currency."""
+
+    row_count: int
+    lookups: list[Lookup]
+
+
 def score_with_labels(
     transactions: DataFrame, labels: DataFrame, cutoff: date, home_currency: str = HOME_CURRENCY
 ) -> DataFrame:
@@ -42,22 +50,29 @@ def score_with_labels(
     return scores.select("tx_id", "tx_date", "is_fraud", "fraud_score")
 
 
-def score_without_labels(transactions: DataFrame) -> DataFrame:
-    """Give each transaction an ``anomaly_score``: the sum of how surprising its aspects are.
-
-    The aspects are its amount against its category, its amount against its payer's habits, its
-    currency together with whether the amount is round, and the rarity of its merchant.
-    """
+def learn_norms(transactions: DataFrame) -> Norms:
+    """What ``score_without_labels`` compares a transaction with."""
     rows = _with_basic_features(transactions)
     user_sums = named(user_rows=F.count("*"), user_sum=F.sum("log_amount"))
     row_count, *lookups = in_parallel(
         transactions.sparkSession,
         transactions.count,
         lambda: _category_sizes(rows),
-        lambda: Lookup(rows.groupBy("user_id").agg(*user_sums), ["user_id"]),
+        lambda: CountedLookup(rows.groupBy("user_id").agg(*user_sums), ["user_id"], "user_rows"),
         lambda: _row_counts(rows, ["merchant"], "merchant_rows"),
         lambda: _row_counts(rows, ["currency", "is_round"], "kind_rows"),
     )
+    return Norms(row_count, lookups)
+
+
+def score_without_labels(transactions: DataFrame, norms: Norms | None = None) -> DataFrame:
+    """Give each transaction an ``anomaly_score``: the sum of how surprising its aspects are.
+
+    The aspects are its amount against its category, its amount against its payer's habits, its
+    currency together with whether the amount is round, and the rarity of its merchant.
+    To score a part of a table, pass the ``norms`` of the whole.
+    """
+    rows, (row_count, lookups) = _with_basic_features(transactions), norms or learn_norms(transactions)
     habit = f"(user_sum - log_amount + {SMOOTHING_ROWS} * log_mean) / (user_rows - 1 + {SMOOTHING_ROWS})"
     score = (
         _tail_surprise("log_mean")
@@ -123,7 +138,7 @@ def _category_sizes(rows: DataFrame) -> Lookup:
 
 
 def _row_counts(rows: DataFrame, keys: list[str], name: str) -> Lookup:
-    return Lookup(rows.groupBy(*keys).agg(F.count("*").alias(name)), keys)
+    return CountedLookup(rows.groupBy(*keys).agg(F.count("*").alias(name)), keys, name)
 
 
 def _tail_surprise(centre: str) -> Column:

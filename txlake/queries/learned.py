@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from txlake.config import CATEGORIES
 from txlake.models import forecast, fraud, imputation, mixture, segments
 from txlake.operators.cases import fraud_labels
-from txlake.operators.joins import broadcast_if_small
+from txlake.operators.joins import broadcast_if_small, ids_of
 from txlake.sources.snapshot import read_table, read_transactions
 
 # The first dates that the models do not learn from, unless they are given others.
@@ -24,9 +24,12 @@ def fraud_classifier(spark: SparkSession, data_dir: str, cutoff: date = FRAUD_CU
 
 def multivariate_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how unusual each transaction is across amount, user, merchant and currency, without labels."""
-    labels = fraud_labels(read_table(spark, data_dir, "tx_reviews"))
-    scores = fraud.score_without_labels(read_transactions(spark, data_dir))
-    return scores.join(broadcast_if_small(labels), "tx_id", "left").select("tx_id", "is_fraud", "anomaly_score")
+    transactions = read_transactions(spark, data_dir)
+    labels = broadcast_if_small(fraud_labels(read_table(spark, data_dir, "tx_reviews")))
+    norms = fraud.learn_norms(transactions)
+    to_label, unlabelled = (fraud.score_without_labels(part, norms) for part in ids_of(labels).split(transactions))
+    scores = to_label.join(labels, "tx_id", "left").unionByName(unlabelled, allowMissingColumns=True)
+    return scores.select("tx_id", "is_fraud", "anomaly_score")
 
 
 def category_imputation(spark: SparkSession, data_dir: str, holdout_from: date = HOLDOUT_WEEK) -> DataFrame:
