@@ -12,11 +12,11 @@ from txlake.functions.columns import named, or_zero
 from txlake.functions.dates import at_time, shifted
 from txlake.functions.money import AMOUNT, TOTAL
 from txlake.functions.text import is_filled
-from txlake.operators.joins import Lookup, ids_of
+from txlake.operators.joins import KeySet, Lookup, ids_of
 from txlake.operators.ordering import running_totals
 from txlake.operators.summaries import daily_summary
 from txlake.operators.validation import passes, storable_rows, storage_rules
-from txlake.sources.scratch import checkpoint
+from txlake.sources.scratch import checkpoint, materialize
 
 CONTENT_FIELDS = ("user_id", "amount", "currency", "merchant", "category", "tx_date")
 
@@ -129,11 +129,18 @@ def reject_follow_up(feed: DataFrame, transactions: DataFrame, policy: Policy =
 
 
 def conflicting_redeliveries(feed: DataFrame, transactions: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The ids that exist in several versions, of which a first-write-wins load keeps only one."""
+    """The ids that exist in several versions, of which a first-write-wins load keeps only one.
+
+    Most ids occur once. Counting the ids' hashes finds those that may not, and only their rows are
+    compared, by the id itself and all its fields, so equal hashes of different ids do no harm.
+    """
     sent = storable_rows(feed, policy).select("tx_id", *CONTENT_FIELDS, F.lit(False).alias("is_stored"))
-    stored = ids_of(feed).screen(transactions).select("tx_id", *CONTENT_FIELDS, F.lit(True).alias("is_stored"))
+    stored = transactions.select("tx_id", *CONTENT_FIELDS, F.lit(True).alias("is_stored"))
+    id_hash = F.xxhash64("tx_id").alias("id_hash")
+    occurrences = sent.unionByName(ids_of(feed).screen(stored)).groupBy(id_hash).count()
+    repeated = KeySet(materialize(occurrences.filter("count > 1").select("id_hash")))
     versions = (
-        sent.unionByName(stored)
+        repeated.screen(sent.unionByName(stored).select("*", id_hash))
         .groupBy("tx_id", *CONTENT_FIELDS)
         .agg(F.expr("count_if(NOT is_stored) AS feed_count"), F.bool_or("is_stored").alias("is_stored"))
     )
