@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def task_totals(spark: SparkSession) -> Iterator[dict[str, int]]:
-    """A dictionary that, after the block, holds how much its stages read from files and shuffled."""
+    """A dictionary that, after the block, holds how much its stages read from files, shuffled and held in memory."""
     context, totals = spark._jsc.sc(), {}
 
     def stages() -> list:
@@ -21,5 +21,5 @@ def task_totals(spark: SparkSession) -> Iterator[dict[str, int]]:
     newest_first, during = stages().iterator(), []
     while (stage := newest_first.next()).stageId() > last_before:
         during.append(stage)
-    for name in ("inputRecords", "shuffleWriteRecords", "shuffleWriteBytes"):
+    for name in ("inputRecords", "shuffleWriteRecords", "shuffleWriteBytes", "peakExecutionMemory"):
         totals[name] = sum(getattr(stage, name)() for stage in during)

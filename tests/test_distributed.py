@@ -10,6 +10,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from tests.metrics import task_totals
 from tests.rows import DAY, amounts, day, plan_of, transactions, values
 from txlake import queries
 from txlake.functions.dates import is_among
@@ -176,6 +177,15 @@ def test_staged_rows_are_removed_but_an_existing_folder_never_is(spark, tmp_path
     assert tmp_path.exists()
 
 
+def test_staging_by_flags_sorts_nothing_and_lets_readers_skip_other_rows(spark):
+    numbers = spark.range(600).selectExpr("id", "id % 2 = 0 AS is_even", "id % 3 = 0 AS is_triple")
+    expected = values(numbers.filter("is_even AND NOT is_triple"))
+    with task_totals(spark) as totals, scratch.staged(numbers, "is_even", "is_triple") as rows:
+        assert values(rows.filter("is_even AND NOT is_triple")) == expected
+    assert totals["inputRecords"] == 600 + 200
+    assert totals["peakExecutionMemory"] == 0
+
+
 def test_parallel_steps_all_end_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

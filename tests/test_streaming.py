@@ -124,6 +124,32 @@ def test_a_micro_batch_reads_no_history_yet_knows_what_other_jobs_did(spark, tmp
     assert table.read().count() == 5003
 
 
+def test_only_the_summary_reads_the_history_back_from_the_first_micro_batch(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, loading.maintain_summary)
+    inbox.warehouse.table(specs.TRANSACTIONS).append(transactions(spark, [{}] * 5000))
+    with task_totals(spark) as totals:
+        inbox.deliver(feed(spark, amounts(7.0, 0.0)))
+    # The history is counted, taken into the state and summed.
+    assert 0 < totals["inputRecords"] < 3 * 5000 + 100
+    assert values(inbox.warehouse.table(specs.DAILY_SUMMARY).read(), "tx_count", "total_amount") == [(5001, 50_007)]
+
+
+def test_the_summary_passes_over_nulls_repeats_retired_ids_and_empty_deliveries(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, loading.maintain_summary)
+    table = inbox.warehouse.table(specs.TRANSACTIONS)
+    table.append(transactions(spark, [{}, {"category": None}, {"category": ""}, {"tx_id": "retired"}]))
+    table.retire(transactions(spark, [{"tx_id": "retired"}]))
+    inbox.deliver(feed(spark, []))
+    sent = enumerate([None, "", "a", "a", "t2", "retired"], start=1)
+    rows = feed(spark, [{"tx_id": tx_id, "amount": float(amount), "merchant": None} for amount, tx_id in sent])
+    inbox.deliver(rows, rows)
+    inbox.deliver(feed(spark, []))
+
+    summary = inbox.warehouse.table(specs.DAILY_SUMMARY).read()
+    assert values(summary, "category", "tx_count", "total_amount") == [("", 1, 10), ("food", 2, 13)]
+    assert values(inbox.warehouse.table(specs.QUARANTINE).read(), "arrival_seq", "tx_id") == [(1, None), (2, "")]
+
+
 @pytest.mark.parametrize("job", [loading.load_transactions, loading.maintain_summary], ids=lambda job: job.__name__)
 def test_state_is_spread_by_its_number_of_keys_and_resumes_without_a_replay(spark, warehouse, job):
     table = warehouse.table(specs.TRANSACTIONS)

Stage the history apart from arrivals in stream_summary_upsert

Symptom: The first micro-batch carries the whole transaction table, and the load, the quarantine and the summary read all of it back, six times in all.
Evidence: With 2.0 million stored and 0.9 million feed rows the query read 24,569,588 rows, of which 13,686,534 were those six scans of one staged batch.
Fix: The staged batch is partitioned into stored rows and arrivals, without a sort and without the stored ids, so only the summary reads the history, once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1755 -> 1828 s, shuffle 2.64 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 2.98 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 6303 -> 6127 s, shuffle 15.88 -> 15.85 GB, spill 6.60 -> 6.20 GB, read 28.90 -> 16.90 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 1476 -> 1476 MB; with hot keys, at 1 GB of input CPU 1759 -> 1876 s, shuffle 2.62 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 2.96 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -13,8 +13,12 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from txlake.functions.columns import named
+from txlake.session import settings
 from txlake.sources.files import StoragePath
 
+# Parquet's default, and so the most that a task buffers for one open file.
+_ROW_GROUP_BYTES = 128 * 2**20
+
 _lock = threading.Lock()
 _own_folders: dict[str, str] = {}
 
@@ -53,11 +57,14 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(frame: DataFrame) -> Iterator[DataFrame]:
-    """Materialize a frame for the length of a block only, as a stream that never ends must."""
+def staged(frame: DataFrame, *flags: str) -> Iterator[DataFrame]:
+    """Materialize a frame for the length of a block only, as a stream that never ends must.
+
+    It is partitioned by the boolean columns ``flags``, so a filter on those reads no other rows.
+    """
     path = new_folder(frame.sparkSession, "staged")
     with StoragePath(frame.sparkSession, path).short_lived_folder():
-        yield _write_and_read(frame, f"{path}/rows")
+        yield _write_apart(frame, f"{path}/rows", flags) if flags else _write_and_read(frame, f"{path}/rows")
 
 
 @contextmanager
@@ -103,3 +110,12 @@ def _save_and_measure(
 def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def _write_apart(frame: DataFrame, path: str, flags: Sequence[str]) -> DataFrame:
+    """A task keeps a file open for each partition instead of sorting its rows. They share the memory of one."""
+    spark, partitions = frame.sparkSession, 2 ** len(flags)
+    # Spark falls back on sorting as soon as it reaches this limit.
+    with settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(partitions + 1)}):
+        frame.write.option("parquet.block.size", _ROW_GROUP_BYTES // partitions).partitionBy(*flags).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)

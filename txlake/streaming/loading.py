@@ -57,9 +57,9 @@ def maintain_summary(feed: DataFrame, warehouse: Warehouse, policy: Policy = DEF
     name, keys = "maintain_summary", ["tx_date", "category"]
     summed = [*keys, "amount", "ingested_at"]
 
-    def summarise(sightings: DataFrame, batch_id: int) -> None:
-        loaded = validation.storable_rows(offered_rows(sightings), policy).select(*summed)
-        new_rows = loaded.unionByName(sightings.select("stored.*").select(*summed))
+    def summarise(delivered: DataFrame, stored: DataFrame, batch_id: int) -> None:
+        loaded = validation.storable_rows(delivered, policy).select(*summed)
+        new_rows = loaded.unionByName(stored.select(*summed))
         changes = summaries.categorised(new_rows).groupBy(*keys)
         changes = changes.agg(*summaries.amount_totals(), *named(processed_at=F.max("ingested_at"), is_new=F.lit(True)))
         before, after = (totals_after(warehouse, name, _RUNNING_TOTALS, number) for number in (batch_id - 1, batch_id))
@@ -76,11 +76,14 @@ def maintain_summary(feed: DataFrame, warehouse: Warehouse, policy: Policy = DEF
         )
 
     def load_and_summarise(batch: DataFrame, batch_id: int) -> None:
-        with staged(batch) as sightings:
+        # The first micro-batch brings the whole table. Only the summary needs those rows, and not their ids.
+        needed = batch.selectExpr("offered", *(f"stored.{column}" for column in summed), "offered IS NULL AS is_stored")
+        with staged(needed, "is_stored") as sightings:
+            delivered, stored = offered_rows(sightings.filter("NOT is_stored")), sightings.filter("is_stored")
             in_parallel(
                 warehouse.spark,
-                lambda: _store(offered_rows(sightings), warehouse, policy, begin_attempt(warehouse, name, batch_id)),
-                lambda: summarise(sightings, batch_id),
+                lambda: _store(delivered, warehouse, policy, begin_attempt(warehouse, name, batch_id)),
+                lambda: summarise(delivered, stored, batch_id),
             )
 
     sighted = _sight_deliveries(feed, warehouse, policy, *summed)
