@@ -4,10 +4,13 @@ import json
 import os
 import random
 import time
+from datetime import date
 from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.metrics import task_totals
 from tests.rows import DAY, amounts, day, feed, frame, instant, transactions, values
@@ -150,6 +153,40 @@ def test_the_summary_passes_over_nulls_repeats_retired_ids_and_empty_deliveries(
     assert values(inbox.warehouse.table(specs.QUARANTINE).read(), "arrival_seq", "tx_id") == [(1, None), (2, "")]
 
 
+def test_a_load_reads_each_row_once_from_the_feed_and_once_to_write_it(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, loading.load_transactions)
+    feed(spark, amounts(*[5.0] * 900, *[0.0] * 100)).write.parquet(inbox.path)
+    with task_totals(spark) as totals:
+        inbox.deliver()
+    assert totals["inputRecords"] == 2 * 1000
+    assert [inbox.warehouse.table(spec).read().count() for spec in (specs.TRANSACTIONS, specs.QUARANTINE)] == [900, 100]
+
+
+def test_a_repeated_load_of_nulls_copies_and_placeholder_dates_writes_each_row_once(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, loading.load_transactions)
+    inbox.deliver(feed(spark, []))
+    odd = [{"tx_id": None}, {"amount": None, "run_date": date.min, "received_at": instant()}, {"tx_date": "0001-01-01"}]
+    rows = feed(spark, [*odd, {"tx_id": "f3"}, {"merchant": None}])
+    inbox.deliver(rows, rows)
+    inbox.forget_last_commits()
+    inbox.deliver()
+    stored, rejected = (inbox.warehouse.table(spec).read() for spec in (specs.TRANSACTIONS, specs.QUARANTINE))
+    assert values(stored, "tx_id", "tx_date") == [("f3", date.min), ("f5", DAY)]
+    assert values(rejected, "run_date", "issues") == [(date.min, ["missing amount"]), (DAY, ["missing tx_id"])]
+
+
+@pytest.mark.parametrize(
+    ("amount", "spec", "broken"),
+    [(5.0, specs.TRANSACTIONS, "ingested_at_not_null"), (0.0, specs.QUARANTINE, "run_date_not_null")],
+)
+def test_a_stream_writes_nothing_to_a_table_whose_constraint_it_breaks(spark, tmp_path, amount, spec, broken):
+    inbox = Inbox(spark, tmp_path, loading.load_transactions)
+    rows = feed(spark, amounts(5.0, 0.0, amount)).withColumn("run_date", F.expr("if(arrival_seq = 3, NULL, run_date)"))
+    with pytest.raises(StreamingQueryException, match=rf"written to {spec.name}: the rows break {broken} \(1\)"):
+        inbox.deliver(rows)
+    assert inbox.warehouse.table(spec).read().isEmpty()
+
+
 @pytest.mark.parametrize("job", [loading.load_transactions, loading.maintain_summary], ids=lambda job: job.__name__)
 def test_state_is_spread_by_its_number_of_keys_and_resumes_without_a_replay(spark, warehouse, job):
     table = warehouse.table(specs.TRANSACTIONS)

Route and measure rows while staging in stream_load_if_absent

Symptom: The load and the quarantine each read the whole staged micro-batch to test their constraints, and again to write their share of it.
Evidence: With 2.0 million stored and 0.9 million feed rows, 14 scans read 3,995,561 rows from three staged batches that held 855,330.
Fix: Staging partitions storable from rejected rows and observes both tables' constraints on the way, so a write reads only its own rows and is still refused before it starts. stream_summary_upsert shares this.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1550 -> 1447 s, shuffle 2.15 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 2.80 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4902 -> 4824 s, shuffle 12.97 -> 12.95 GB, spill 2.84 -> 2.97 GB, read 26.99 -> 16.39 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 1444 -> 1332 s, shuffle 2.13 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 2.77 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -1,6 +1,10 @@
 """Streams that store what arrives, and the summary that follows from it."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from txlake.config import DEFAULT_POLICY, Policy
@@ -15,6 +19,7 @@ from txlake.sources.scratch import checkpoint, staged
 from txlake.streaming.memory import begin_attempt, first_sightings, offered_rows, totals_after
 from txlake.streaming.runner import Flow
 from txlake.warehouse import Warehouse, specs
+from txlake.warehouse.constraints import inspect, observe
 from txlake.warehouse.specs import TableSpec
 
 _RUNNING_TOTALS = TableSpec(
@@ -22,6 +27,19 @@ _RUNNING_TOTALS = TableSpec(
     required(tx_date=DATE, category=TEXT, total_amount=TOTAL, tx_count=LONG, max_amount=AMOUNT, processed_at=INSTANT),
 )
 
+_DELIVERY_KEY = ("run_date", "arrival_seq")
+_IS_REJECTED = "NOT is_stored AND NOT is_storable"
+
+
+class _StagedBatch(NamedTuple):
+    """A micro-batch's first sightings by where they go, and what was observed of the two parts that are written."""
+
+    stored: DataFrame
+    storable: DataFrame
+    rejected: DataFrame
+    of_storable: Observation
+    of_rejected: Observation
+
 
 def land_messages(payloads: DataFrame, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> list[Flow]:
     """Land JSON messages in Bronze, with a receipt for each and a dead letter for each broken one."""
@@ -39,11 +57,11 @@ def load_transactions(feed: DataFrame, warehouse: Warehouse, policy: Policy = DE
 
     A resend is recognised after any length of time, whichever job stored the original.
     """
-    name, unseen = "load_transactions", offered_rows(_sight_deliveries(feed, warehouse, policy))
+    name, unseen = "load_transactions", _sight_deliveries(feed, warehouse, policy).filter("offered IS NOT NULL")
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        with staged(batch) as delivered:
-            _store(delivered, warehouse, policy, begin_attempt(warehouse, name, batch_id))
+    def load(sightings: DataFrame, batch_id: int) -> None:
+        with _stage(sightings, policy) as batch:
+            _store(batch, warehouse, begin_attempt(warehouse, name, batch_id))
 
     return [Flow(name, unseen, load, "update", remembers=specs.TRANSACTIONS)]
 
@@ -57,9 +75,8 @@ def maintain_summary(feed: DataFrame, warehouse: Warehouse, policy: Policy = DEF
     name, keys = "maintain_summary", ["tx_date", "category"]
     summed = [*keys, "amount", "ingested_at"]
 
-    def summarise(delivered: DataFrame, stored: DataFrame, batch_id: int) -> None:
-        loaded = validation.storable_rows(delivered, policy).select(*summed)
-        new_rows = loaded.unionByName(stored.select(*summed))
+    def summarise(batch: _StagedBatch, batch_id: int) -> None:
+        new_rows = batch.storable.select(*summed).unionByName(batch.stored)
         changes = summaries.categorised(new_rows).groupBy(*keys)
         changes = changes.agg(*summaries.amount_totals(), *named(processed_at=F.max("ingested_at"), is_new=F.lit(True)))
         before, after = (totals_after(warehouse, name, _RUNNING_TOTALS, number) for number in (batch_id - 1, batch_id))
@@ -75,15 +92,13 @@ def maintain_summary(feed: DataFrame, warehouse: Warehouse, policy: Policy = DEF
             lambda: after.save(_RUNNING_TOTALS.project(totals), overwrite=True),
         )
 
-    def load_and_summarise(batch: DataFrame, batch_id: int) -> None:
+    def load_and_summarise(sightings: DataFrame, batch_id: int) -> None:
         # The first micro-batch brings the whole table. Only the summary needs those rows, and not their ids.
-        needed = batch.selectExpr("offered", *(f"stored.{column}" for column in summed), "offered IS NULL AS is_stored")
-        with staged(needed, "is_stored") as sightings:
-            delivered, stored = offered_rows(sightings.filter("NOT is_stored")), sightings.filter("is_stored")
+        with _stage(sightings, policy, *summed) as batch:
             in_parallel(
                 warehouse.spark,
-                lambda: _store(delivered, warehouse, policy, begin_attempt(warehouse, name, batch_id)),
-                lambda: summarise(delivered, stored, batch_id),
+                lambda: _store(batch, warehouse, begin_attempt(warehouse, name, batch_id)),
+                lambda: summarise(batch, batch_id),
             )
 
     sighted = _sight_deliveries(feed, warehouse, policy, *summed)
@@ -104,11 +119,35 @@ def _sight_deliveries(feed: DataFrame, warehouse: Warehouse, policy: Policy, *st
     return first_sightings(offers, taken, ["tx_id", "rejected_seq"])
 
 
-def _store(delivered: DataFrame, warehouse: Warehouse, policy: Policy, is_repeat: bool) -> None:
-    storable = validation.storable_rows(delivered, policy)
-    rejected = validation.rejected_rows(delivered, validation.storage_rules(policy))
-    in_parallel(
-        warehouse.spark,
-        lambda: warehouse.table(specs.TRANSACTIONS).insert_new(storable, maybe_stored=is_repeat),
-        lambda: warehouse.table(specs.QUARANTINE).insert_absent(rejected, key=["run_date", "arrival_seq"]),
-    )
+@contextmanager
+def _stage(sightings: DataFrame, policy: Policy, *stored_columns: str) -> Iterator[_StagedBatch]:
+    """Stage the parts of a micro-batch apart and measure them on the way, so that a write reads only its own rows."""
+    rules = validation.storage_rules(policy)
+    flags = {"is_stored": F.isnull("offered"), "is_storable": validation.passes(rules)}
+    rows = sightings.select("*", "offered.*").withColumns({**flags, "issues": validation.issues(rules)})
+    # Conformed only to be measured. What is staged is ``offered``, the row as delivered.
+    rows = validation.conform(rows, policy)
+    rows, of_storable = observe(specs.TRANSACTIONS, rows, specs.TRANSACTIONS.key, "is_storable")
+    rows, of_rejected = observe(specs.QUARANTINE, rows, _DELIVERY_KEY, _IS_REJECTED)
+    with staged(rows.select("offered", *(f"stored.{name}" for name in stored_columns), *flags), *flags) as parts:
+        yield _StagedBatch(
+            parts.filter("is_stored").select(*stored_columns),
+            validation.storable_rows(offered_rows(parts.filter("is_storable")), policy),
+            validation.rejected_rows(offered_rows(parts.filter(_IS_REJECTED)), rules),
+            of_storable,
+            of_rejected,
+        )
+
+
+def _store(batch: _StagedBatch, warehouse: Warehouse, is_repeat: bool) -> None:
+    def load() -> None:
+        table = warehouse.table(specs.TRANSACTIONS)
+        offer = inspect(table.spec, batch.storable, table.spec.key, unique=False, observed=batch.of_storable)
+        table.insert_new(batch.storable, maybe_stored=is_repeat, offer=offer)
+
+    def quarantine() -> None:
+        table = warehouse.table(specs.QUARANTINE)
+        offer = inspect(table.spec, batch.rejected, _DELIVERY_KEY, unique=False, observed=batch.of_rejected)
+        table.insert_absent(batch.rejected, key=_DELIVERY_KEY, offer=offer)
+
+    in_parallel(warehouse.spark, load, quarantine)

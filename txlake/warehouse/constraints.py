@@ -4,11 +4,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from txlake.functions.columns import named
+from txlake.functions.columns import named, or_zero
 from txlake.operators.joins import Size, row_bytes
 from txlake.warehouse.specs import TableSpec
 
@@ -38,31 +38,67 @@ class Offer:
         return self.keys.rows
 
 
-def inspect(spec: TableSpec, rows: DataFrame, key: Sequence[str], unique: bool) -> Offer:
+def inspect(
+    spec: TableSpec, rows: DataFrame, key: Sequence[str], unique: bool, observed: Observation | None = None
+) -> Offer:
     """Measure the rows in one pass, and raise if they break a constraint of the table.
 
     The key is required to be free of repeats only if ``unique`` is set, which costs a shuffle of the keys.
+    Otherwise rows that were ``observed`` as they were saved are not read again.
     """
+    violations = _violations(spec, rows)
+    if observed and not unique:
+        found = {**observed.get, UNIQUE_KEY: 0}
+    else:
+        measures = _measures(spec, key, violations)
+        measured = spec.project(rows).select(*key, *named(**measures))
+        if unique and key:
+            sums = (F.sum(name).alias(name) for name in measures if name != "_folder")
+            measured = measured.groupBy(*key).agg(F.max("_folder").alias("_folder"), *sums)
+        totals = _totals(spec, key, {name: F.col(name) for name in measures}, where=F.lit(True))
+        found = measured.agg(*totals, F.expr(f"count_if(_rows > 1) AS {UNIQUE_KEY}")).first()
+    broken = {name: found[name] for name in (*violations, UNIQUE_KEY) if found[name]}
+    if broken:
+        raise ConstraintError(spec.name, broken)
+    size, partitions = Size(found["_rows"], found["_key_bytes"]), sorted(map(date.fromisoformat, found["_folders"]))
+    return Offer(size, partitions, {name: found[name] for name in _numeric(spec, key)})
+
+
+def observe(spec: TableSpec, rows: DataFrame, key: Sequence[str], where: str) -> tuple[DataFrame, Observation]:
+    """Have the rows' next action also take the measures that ``inspect`` needs, of those that meet a condition.
+
+    The columns that the table's constraints name must be there, in the table's types.
+    """
+    observation, measures = Observation(), _measures(spec, key, _violations(spec, rows))
+    return rows.observe(observation, *_totals(spec, key, measures, F.expr(where))), observation
+
+
+def _violations(spec: TableSpec, rows: DataFrame) -> dict[str, Column]:
     violations = spec.violations()
     if spec.serial and spec.serial not in rows.columns:
         del violations[f"{spec.serial}_not_null"]
-    measures = {
+    return violations
+
+
+def _measures(spec: TableSpec, key: Sequence[str], violations: Mapping[str, Column]) -> dict[str, Column]:
+    return {
+        "_folder": F.col(spec.partition.name) if spec.partition else F.lit(None).cast("date"),
         "_rows": F.lit(1),
         "_key_bytes": row_bytes(StructType([spec.schema[name] for name in key])),
         **{name: broken.cast("int") for name, broken in violations.items()},
     }
-    folder = F.col(spec.partition.name) if spec.partition else F.lit(None).cast("date")
-    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in measures]
-    measured = spec.project(rows).select(*key, *named(_folder=folder, **measures))
-    if unique and key:
-        measured = measured.groupBy(*key).agg(F.max("_folder").alias("_folder"), *sums)
-    numeric = [name for name in key if spec.schema[name].dataType == LongType()]
-    ranges = [F.array(F.min(name), F.max(name)).alias(name) for name in numeric]
-    found = measured.agg(
-        F.collect_set("_folder").alias("_folders"), F.expr(f"count_if(_rows > 1) AS {UNIQUE_KEY}"), *sums, *ranges
-    ).first()
-    broken = {name: found[name] for name in (*violations, UNIQUE_KEY) if found[name]}
-    if broken:
-        raise ConstraintError(spec.name, broken)
-    size = Size(found["_rows"], found["_key_bytes"])
-    return Offer(size, sorted(found["_folders"]), {name: found[name] for name in numeric})
+
+
+def _totals(spec: TableSpec, key: Sequence[str], measures: Mapping[str, Column], where: Column) -> list[Column]:
+    counted = {name: F.when(where, measure) for name, measure in measures.items()}
+    numbers = {name: F.when(where, F.col(name)) for name in _numeric(spec, key)}
+    return [
+        # As text, because an observation passes dates through the Julian calendar.
+        F.collect_set(counted["_folder"]).cast("array<string>").alias("_folders"),
+        *(or_zero(F.sum(measure)).alias(name) for name, measure in counted.items() if name != "_folder"),
+        *(F.array(F.min(number), F.max(number)).alias(name) for name, number in numbers.items()),
+    ]
+
+
+def _numeric(spec: TableSpec, key: Sequence[str]) -> list[str]:
+    return [name for name in key if spec.schema[name].dataType == LongType()]

@@ -37,7 +37,8 @@ class Table:
     """A Parquet table with one writer at a time.
 
     Each write first checks the table's constraints and changes nothing if they are broken. It
-    evaluates its rows more than once, so pass in a plain scan or a materialized result.
+    evaluates its rows more than once, so pass in a plain scan or a materialized result. A caller
+    that has already inspected the same rows by the same key can spare it a pass with that ``offer``.
     """
 
     def __init__(self, spark: SparkSession, spec: TableSpec, path: str):
@@ -112,14 +113,16 @@ class Table:
                 raise ConstraintError(self.spec.name, {UNIQUE_KEY: clashes})
         return self._write(rows)
 
-    def insert_absent(self, rows: DataFrame, order: Sequence[str] = (), key: Sequence[str] = ()) -> LoadCounts:
+    def insert_absent(
+        self, rows: DataFrame, order: Sequence[str] = (), key: Sequence[str] = (), offer: Offer | None = None
+    ) -> LoadCounts:
         """Insert, for each key that is not stored, its first row by ``order``.
 
         Stored rows never change, so repeating a load, or one that was cut short, adds only what
         is missing. ``key`` defaults to the table's own.
         """
         key = list(key or self.spec.key)
-        offer = inspect(self.spec, rows, key, unique=False)
+        offer = offer or inspect(self.spec, rows, key, unique=False)
         inserted = 0
         if offer.row_count:
             needed = [name for name in rows.columns if name in self.spec.schema.names or name in order]
@@ -128,14 +131,14 @@ class Table:
         log.info("%s: inserted %d of %d offered rows", self.spec.name, inserted, offer.row_count)
         return LoadCounts(offer.row_count, inserted, offer.partitions)
 
-    def insert_new(self, rows: DataFrame, maybe_stored: bool = False) -> LoadCounts:
+    def insert_new(self, rows: DataFrame, maybe_stored: bool = False, offer: Offer | None = None) -> LoadCounts:
         """Insert rows whose keys are known to be distinct and new, without reading the table.
 
         With ``maybe_stored``, as when a write is tried again, the keys are looked up after all.
         """
         if maybe_stored:
-            return self.insert_absent(rows)
-        offer = inspect(self.spec, rows, self.spec.key, unique=False)
+            return self.insert_absent(rows, offer=offer)
+        offer = offer or inspect(self.spec, rows, self.spec.key, unique=False)
         return LoadCounts(offer.row_count, self._write(rows) if offer.row_count else 0, offer.partitions)
 
     def upsert(self, rows: DataFrame) -> int:
