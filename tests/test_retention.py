@@ -1,14 +1,18 @@
 """Writes that rewrite stored rows: upserts, compaction and archiving, also when they are cut short."""
 
 from contextlib import contextmanager
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from tests.metrics import task_totals
 from tests.rows import DAY, day, feed, frame, transactions, values
+from txlake.operators.joins import BROADCAST_BYTES
 from txlake.plans.maintenance import refresh_id_filter, screen_ids
 from txlake.plans.retention import archive_transactions, compact_transactions
+from txlake.session import settings
 from txlake.warehouse import Warehouse, specs
 from txlake.warehouse.swaps import Swaps
 
@@ -102,6 +106,31 @@ def test_archiving_resumes_orphans_nothing_and_keeps_ids_taken(spark, warehouse,
     assert values(archive.table(specs.ANOMALIES).read(), "id", "tx_id") == [(3, "t1"), (4, "t1")]
 
 
+@pytest.mark.parametrize("limit", [1_000_000, 50_000], ids=["all ids fit", "logged ids fit"])
+def test_archiving_reads_old_rows_once_each_to_inspect_match_copy_and_retire_them(spark, warehouse, tmp_path, limit):
+    warehouse.table(specs.TRANSACTIONS).append(transactions(spark, [{}] * 5000))
+    warehouse.table(specs.ANOMALIES).append(frame(spark, "anomalies", [{}] * 3))
+    with settings(spark, {BROADCAST_BYTES: str(limit)}), task_totals(spark) as totals:
+        assert archive_transactions(warehouse, Warehouse(spark, str(tmp_path / "archive")), day(1)) == 5000
+    assert 0 < totals["inputRecords"] < 4 * 5000 + 100
+
+
+@pytest.mark.parametrize(("old_count", "limit"), [(300, 1_000_000), (300, 2000), (300, 150), (300, 0), (5, 150)])
+def test_archiving_keeps_nulls_repeats_and_orphans_whichever_side_screens(spark, warehouse, tmp_path, old_count, limit):
+    archive, stored, log = Warehouse(spark, str(tmp_path / "archive")), *map(warehouse.table, specs.LAYER_TABLES[:2])
+    odd = [{"tx_id": "", "merchant": None, "category": None, "amount": 0}, {"tx_id": "new", "tx_date": day(1)}]
+    warehouse.table(replace(specs.TRANSACTIONS, checks={})).append(transactions(spark, [*[{}] * old_count, *odd]))
+    log.append(frame(spark, "anomalies", [{"tx_id": tx_id} for tx_id in ("t1", "t1", "", "T1", "new", "orphan")]))
+    old = values(stored.read().filter("tx_id <> 'new'"))
+    with settings(spark, {BROADCAST_BYTES: str(limit)}):
+        assert [archive_transactions(warehouse, archive, day(1)) for _ in range(2)] == [old_count + 1, 0]
+
+    assert values(archive.table(specs.TRANSACTIONS).read()) == old
+    assert values(archive.table(specs.ANOMALIES).read(), "id", "tx_id") == [(1, "t1"), (2, "t1"), (3, "")]
+    assert values(stored.read(), "tx_id") == ["new"]
+    assert values(log.read(), "tx_id") == ["T1", "new", "orphan"]
+
+
 def test_a_warehouse_is_not_its_own_archive(warehouse):
     with pytest.raises(ValueError, match="outside"):
         archive_transactions(warehouse, warehouse, DAY)

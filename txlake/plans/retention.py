@@ -3,11 +3,12 @@
 from dataclasses import replace
 from datetime import date
 
-from txlake.operators.joins import ids_of
+from txlake.operators.joins import naming
 from txlake.session import in_parallel
 from txlake.sources.files import StoragePath
 from txlake.sources.scratch import materialize
 from txlake.warehouse import Warehouse, specs
+from txlake.warehouse.constraints import inspect
 
 FILE_BYTES = 128 * 2**20
 
@@ -31,11 +32,15 @@ def archive_transactions(live: Warehouse, archive: Warehouse, before: date) -> i
         raise ValueError("the archive must lie outside the live warehouse")
     transactions, anomalies = live.table(specs.TRANSACTIONS), live.table(specs.ANOMALIES)
     old = transactions.read().filter(f"tx_date < DATE '{before.isoformat()}'")
-    logged = materialize(ids_of(old).select(anomalies.read()))
+    # Each set of rows is inspected once, for all the steps that follow.
+    unchecked = replace(specs.TRANSACTIONS, checks={})
+    of_old = inspect(unchecked, old, unchecked.key, unique=False)
+    logged = materialize(naming(anomalies.read(), old, of_old.keys))
+    of_logged = inspect(specs.ANOMALIES, logged, specs.ANOMALIES.key, unique=False)
     in_parallel(
         live.spark,
-        lambda: archive.table(replace(specs.TRANSACTIONS, checks={})).insert_absent(old),
-        lambda: archive.table(specs.ANOMALIES).insert_absent(logged),
+        lambda: archive.table(unchecked).insert_absent(old, offer=of_old),
+        lambda: archive.table(specs.ANOMALIES).insert_absent(logged, offer=of_logged),
     )
-    anomalies.retire(logged)
-    return transactions.retire(old, whole_partitions=True)
+    anomalies.retire(logged, offer=of_logged)
+    return transactions.retire(old, whole_partitions=True, offer=of_old)
